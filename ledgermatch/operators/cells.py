@@ -1,0 +1,85 @@
+"""Cleaning and screening of the text cells in uploaded files."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgermatch.functions.columns import first_match
+from ledgermatch.functions.parsing import clean_cell, parse_amount, parse_id, parse_time
+from ledgermatch.schemas import GATEWAY_UPLOAD, LEDGER_UPLOAD, TEXT, Table
+from ledgermatch.sources.books import Change, append
+
+MAX_ID_LENGTH = 50
+
+GATEWAY_QUARANTINE = Table("gateway_quarantine", {**GATEWAY_UPLOAD.columns, "reason": TEXT, "run_name": TEXT})
+LEDGER_QUARANTINE = Table("ledger_quarantine", {**LEDGER_UPLOAD.columns, "reason": TEXT, "run_name": TEXT})
+
+_PARSERS = {"gateway_id": parse_id, "account_id": parse_id, "amount": parse_amount, "ts": parse_time}
+
+
+def clean_cells(cells: DataFrame) -> DataFrame:
+    """Trim every cell and make the empty ones null."""
+    return cells.select([clean_cell(cell).alias(cell) for cell in cells.columns])
+
+
+def with_values(cells: DataFrame) -> DataFrame:
+    """Add ``<cell>_value`` for each cell that holds a number or a time; null where the text is malformed."""
+    return cells.withColumns({f"{cell}_value": _PARSERS[cell](cell) for cell in cells.columns if cell in _PARSERS})
+
+
+def value(cell: str) -> Column:
+    return F.col(f"{cell}_value")
+
+
+def is_malformed(cell: str) -> Column:
+    """The cell holds text that is not a value of its kind. An empty cell is not malformed."""
+    return F.col(cell).isNotNull() & value(cell).isNull()
+
+
+def is_outside(cell: str, allowed: tuple[str, ...]) -> Column:
+    return F.col(cell).isNull() | ~F.col(cell).isin(*allowed)
+
+
+def id_faults() -> dict[str, Column]:
+    """The ways in which a transaction id can be unfit for storing."""
+    return {"NO_ID": F.col("transaction_id").isNull(), "ID_TOO_LONG": F.length("transaction_id") > MAX_ID_LENGTH}
+
+
+def screen(cells: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Clean and parse the cells, and add the first of the ``faults`` that a row has as its ``reason``."""
+    return with_values(clean_cells(cells)).withColumn("reason", first_match(faults))
+
+
+def quarantine(table: Table, screened: DataFrame, run_name: str) -> Change:
+    """Keep the rows that have a ``reason``, with their cells, for someone to look at."""
+    return append(table, screened.where(F.col("reason").isNotNull()).withColumn("run_name", F.lit(run_name)))
+
+
+def normalize_gateway(screened: DataFrame) -> DataFrame:
+    """The sound rows of a gateway file, typed and named like callbacks."""
+    return screened.where(F.col("reason").isNull()).select(
+        F.col("transaction_id").alias("gtw_txn_id"),
+        value("gateway_id").alias("gateway_id"),
+        value("amount").alias("amount"),
+        "status",
+        value("ts").alias("log_timestamp"),
+    )
+
+
+def normalize_ledger(screened: DataFrame) -> DataFrame:
+    """The sound rows of a ledger file, typed and named like legs."""
+    return screened.where(F.col("reason").isNull()).select(
+        F.col("transaction_id").alias("gtw_txn_id"),
+        value("account_id").alias("account_id"),
+        "entry_type",
+        value("amount").alias("amount"),
+        "status",
+        value("ts").alias("created_at"),
+    )
+
+
+def clean_cells_sql(table: Table, source: str | None = None) -> str:
+    """``clean_cells`` for the SQL definitions of queries."""
+    cells = ", ".join(f"nullif(trim({cell}, ' '), '') AS {cell}" for cell in table.columns)
+    return f"SELECT {cells} FROM {source or table.name}"

@@ -1,0 +1,17 @@
+"""Published tables that are refreshed one day or month at a time."""
+
+from pyspark.sql import DataFrame
+
+from ledgermatch.sources.folders import Location
+
+
+def refresh_partitions(rows: DataFrame, folder: str, name: str, partition: str) -> DataFrame:
+    """Write ``rows`` over just their partitions of the table ``name`` in ``folder``, and return the whole table.
+
+    Rebalancing gives each partition few files, yet spreads a very large partition over many tasks.
+    """
+    spark = rows.sparkSession
+    path = (Location(spark, str(folder)) / name).path
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
