@@ -32,6 +32,12 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(~as_column(text).startswith("0000"), _parse(as_column(text), TIME_PATTERN, TIME))
 
 
+def search_pattern(text: str) -> str:
+    """A regular expression for a search text: ``_`` is any character, ``%`` any run, and ASCII case is ignored."""
+    wildcards = {"_": ".", "%": ".*"}
+    return "(?is)" + "".join(wildcards.get(character, rf"\x{{{ord(character):x}}}") for character in text)
+
+
 def _parse(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(kind))
 

@@ -25,17 +25,24 @@ _GROUP = "_group"
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate of ``value``. ``merge`` combines the results for two stretches of rows."""
+    """An aggregate of ``value`` from a group's first row ``up_to`` an offset from the current one.
+
+    ``merge`` combines the results for two stretches of rows.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
-    include_current: bool = True
+    up_to: int
+
+
+def _add(a: Column, b: Column) -> Column:
+    return or_zero(a) + or_zero(b)
 
 
 def running_sum(value: ColumnOrName, include_current: bool = True) -> Running:
     """The sum so far, 0 if there is nothing to add."""
-    return Running(as_column(value), F.sum, lambda a, b: or_zero(a) + or_zero(b), include_current)
+    return Running(as_column(value), F.sum, _add, 0 if include_current else -1)
 
 
 def running_count() -> Running:
@@ -44,12 +51,17 @@ def running_count() -> Running:
 
 
 def running_min(value: ColumnOrName, include_current: bool = True) -> Running:
-    return Running(as_column(value), F.min, F.least, include_current)
+    return Running(as_column(value), F.min, F.least, 0 if include_current else -1)
 
 
 def running_max(value: ColumnOrName, include_current: bool = True) -> Running:
     """The maximum so far. For a struct that starts with the order columns, that is the latest row."""
-    return Running(as_column(value), F.max, F.greatest, include_current)
+    return Running(as_column(value), F.max, F.greatest, 0 if include_current else -1)
+
+
+def group_sum(value: ColumnOrName) -> Running:
+    """The sum over the row's whole group, which saves a separate aggregate and join."""
+    return Running(as_column(value), F.sum, _add, Window.unboundedFollowing)
 
 
 def slice_by(rows: DataFrame, order: Sequence[ColumnOrName], name: str = SLICE) -> DataFrame:
@@ -74,17 +86,17 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Running
 ) -> DataFrame:
     """Add running aggregates over each group's rows in ``order``. Null keys are a group; no keys make one group."""
-    sliced = with_earlier_slices(slice_by(rows, [*keys, *order]), keys, **aggregates)
+    sliced = with_other_slices(slice_by(rows, [*keys, *order]), keys, **aggregates)
     in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
     results = {}
     for name, running in aggregates.items():
-        frame = in_slice.rowsBetween(Window.unboundedPreceding, 0 if running.include_current else -1)
+        frame = in_slice.rowsBetween(Window.unboundedPreceding, running.up_to)
         results[name] = running.merge(F.col(name), running.aggregate(running.value).over(frame))
     return sliced.withColumns(results).drop(SLICE)
 
 
-def with_earlier_slices(sliced: DataFrame, keys: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Add to sliced rows the aggregates of their group's rows in all earlier slices; null if there are none."""
+def with_other_slices(sliced: DataFrame, keys: Sequence[str], **aggregates: Running) -> DataFrame:
+    """Add to sliced rows the part of each aggregate that lies in other slices; null if there is none."""
     grouped = sliced.withColumn(_GROUP, F.struct(*keys) if keys else F.col(SLICE) >= 0)
     totals = grouped.groupBy(SLICE, _GROUP).agg(
         *(running.aggregate(running.value).alias(name) for name, running in aggregates.items())
@@ -93,8 +105,11 @@ def with_earlier_slices(sliced: DataFrame, keys: Sequence[str], **aggregates: Ru
     summary = F.struct(_GROUP, *aggregates)
     outermost = F.array_distinct(F.array(F.min(summary), F.max(summary)))
     edges = totals.groupBy(SLICE).agg(outermost.alias("_edges")).select(SLICE, F.inline("_edges"))
-    earlier = Window.partitionBy(_GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = edges.withColumns(
-        {name: running.aggregate(F.col(name)).over(earlier) for name, running in aggregates.items()}
-    )
-    return grouped.join(F.broadcast(carried), [SLICE, _GROUP], "left").drop(_GROUP)
+    in_group = Window.partitionBy(_GROUP).orderBy(SLICE)
+    carried = {}
+    for name, running in aggregates.items():
+        carried[name] = running.aggregate(F.col(name)).over(in_group.rowsBetween(Window.unboundedPreceding, -1))
+        if running.up_to == Window.unboundedFollowing:
+            later = Window.partitionBy(_GROUP).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+            carried[name] = running.merge(carried[name], running.aggregate(F.col(name)).over(later))
+    return grouped.join(F.broadcast(edges.withColumns(carried)), [SLICE, _GROUP], "left").drop(_GROUP)

@@ -5,21 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordering import running_sum, with_running
+from ledgermatch.operators.ordering import group_sum, running_sum, with_running
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """One row per group with ``n_values`` and the named percentiles of the non-null values.
+    """One row per group with ``n_rows``, ``n_values`` (those not null) and the named percentiles of the values.
 
     Percentile p is the value at position ``p * n / 100``, rounded up and counted from 1. Spark's own exact percentile
-    gathers a group's values in one task; this one walks a sliced histogram instead. Keys must not be null.
+    gathers a group's values in one task; this one walks a sliced histogram instead.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    cumulative = with_running(histogram, keys, [value], _reached=running_sum("_n"))
-    sizes = cumulative.groupBy(*keys).agg(F.sum("_n").alias("n_values"))
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"), F.count(value).alias("_values"))
+    cumulative = with_running(histogram, keys, [value], _reached=running_sum("_values"), n_values=group_sum("_values"))
     found = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("n_values") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return lookup(cumulative, sizes, keys, "inner").groupBy(*keys, "n_values").agg(*found)
+    return cumulative.groupBy(*keys, "n_values").agg(F.sum("_rows").alias("n_rows"), *found)

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import moment
@@ -28,13 +27,13 @@ def reconcile(
     *,
     gateway_path: str | None = None,
     ledger_path: str | None = None,
-    arrived_before: datetime | None = None,
+    only: Column | None = None,
     rule: LargeRule = LARGE_AT_RECONCILIATION,
     strict: bool = False,
 ) -> DataFrame:
     """Run one reconciliation job on the books, and return the evidence for the verdicts it stored.
 
-    Mode ``tables`` judges the stored backlog, or the part of it that ``arrived_before`` a time. It audits large
+    Mode ``tables`` judges the stored backlog, or ``only`` the callbacks that meet a condition. It audits large
     transfers, rolls back those that disagree and flags the callbacks it used. Overdrafts are reported in
     ``balance_adjustments``, or fail the job if it is ``strict``. Mode ``files`` judges the two CSV files instead.
 
@@ -44,14 +43,18 @@ def reconcile(
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     if mode == "files":
         return reconcile_uploads(books, job, gateway_path, ledger_path)
-    return run_recorded(books, job, partial(_settle_backlog, job=job, until=arrived_before, rule=rule, strict=strict))
 
+    def work(run: Run) -> None:
+        callbacks = books.callbacks if only is None else books.callbacks.where(only)
+        judged = judge(open_batch(callbacks, books.headers, books.accounts), books.legs, books.verdicts, rule)
+        write_balances(run, job, write_verdicts(run, job, judged), strict)
 
-def _settle_backlog(run: Run, job: Job, until: datetime | None, rule: LargeRule, strict: bool) -> None:
-    books, arrival = run.books, F.col("log_timestamp")
-    callbacks = books.callbacks.where(arrival.isNull() | (arrival < moment(until))) if until else books.callbacks
-    judged = judge(open_batch(callbacks, books.headers, books.accounts), books.legs, books.verdicts, rule)
-    write_balances(run, job, write_verdicts(run, job, judged), strict)
+    return run_recorded(books, job, work)
+
+
+def arrived_before(cutoff: datetime) -> Column:
+    """The callbacks that a run at that time would have seen. Those without a time count as the earliest."""
+    return F.col("log_timestamp").isNull() | (F.col("log_timestamp") < moment(cutoff))
 
 
 def write_verdicts(run: Run, job: Job, judged: DataFrame) -> DataFrame:
@@ -83,8 +86,8 @@ def reconcile_successive_runs(
     """Reconcile a growing log: one run up to each cutoff and one over the rest, each on what the last one left."""
     books = working_copy(spark, data_dir)
     runs = [
-        reconcile(books, next_job(books), arrived_before=cutoff).withColumn("run_no", F.lit(run_no))
-        for run_no, cutoff in enumerate([*cutoffs, None], start=1)
+        reconcile(books, next_job(books), only=seen).withColumn("run_no", F.lit(run_no))
+        for run_no, seen in enumerate([*map(arrived_before, cutoffs), None], start=1)
     ]
     return union_all(runs).select("gtw_txn_id", "log_id", "run_no", "result")
 
