@@ -1,5 +1,7 @@
 """Aggregates and lookups that most jobs on the payment tables share."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def with_account(rows: DataFrame, accounts: DataFrame, party: str, *columns: str
     return rows.join(wanted, f"{party}_account_id", how)
 
 
+def settled_transfers(headers: DataFrame, smallest: Decimal = Decimal(0)) -> DataFrame:
+    """The successful transfers that have a time and reach an amount."""
+    return headers.where((F.col("status") == "SUCCESS") & (F.col("amount") >= smallest) & F.isnotnull("created_at"))
+
+
 def first_verdicts(verdicts: DataFrame, *columns: str) -> DataFrame:
     """Columns of each transaction's first verdict. Overlapping runs may have stored several."""
     named = verdicts.where(F.col("gtw_txn_id").isNotNull()).select("gtw_txn_id", "recon_id", *columns)

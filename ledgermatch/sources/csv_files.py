@@ -85,10 +85,13 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(str(path))
 
 
+def with_headings(cells: DataFrame, layout: Layout) -> DataFrame:
+    return cells.select([F.col(cell).alias(heading) for cell, heading in layout.headings.items()])
+
+
 def write_cells(cells: DataFrame, layout: Layout, folder: str) -> str:
     """Write text cells under the layout's headings. Returns the path of the CSV table."""
-    headed = cells.select([F.col(cell).alias(heading) for cell, heading in layout.headings.items()])
-    return write_csv(headed, folder, layout.name)
+    return write_csv(with_headings(cells, layout), folder, layout.name)
 
 
 def read_cells(spark: SparkSession, path: str | None, layout: Layout, multiline: bool = True) -> DataFrame:
