@@ -31,7 +31,7 @@ def daily_counts(headers: DataFrame, gateways: DataFrame, first_day: date, n_day
 
 
 def daily_growth(history: DataFrame, lag: int = 28) -> float:
-    """The growth of all traffic per day, on a log scale: the median change between equal weekdays ``lag`` days apart."""
+    """The log growth of all traffic per day: the median change between equal weekdays ``lag`` days apart."""
     totals = history.groupBy("day").agg(F.sum("n").alias("n")).where("n > 0")
     pairs = totals.join(totals.select(F.date_add("day", lag).alias("day"), F.col("n").alias("n_before")), "day")
     return pairs.agg(or_zero(F.median(F.log(F.col("n") / F.col("n_before"))) / lag)).first()[0]

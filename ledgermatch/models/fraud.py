@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import DAY, MINUTE, seconds_between
 from ledgermatch.functions.columns import is_true, or_zero
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, union_all
 from ledgermatch.operators.ledger import match_ledger, settled_transfers, with_account
 from ledgermatch.operators.ordering import with_rank
-from ledgermatch.operators.timeline import join_time_range
+from ledgermatch.operators.timeline import join_time_range, latest_within, sum_within
 from ledgermatch.policy import LARGE_AT_RECONCILIATION
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
@@ -32,14 +32,18 @@ _TOP_STEP = 200
 def with_context(headers: DataFrame, accounts: DataFrame, callbacks: DataFrame, legs: DataFrame) -> DataFrame:
     """Add to each transfer what its records say, its sender's habits, and what the sender did just before."""
     sender, pair = ["sender_account_id"], ["sender_account_id", "receiver_account_id"]
-    times = ("created_at", "created_at")
-    sent = headers.select("gtw_txn_id", *pair, "amount", "status", "created_at")
-    receipts = settled_transfers(headers).selectExpr("receiver_account_id AS sender_account_id", "created_at", "amount")
-    recent = join_time_range(sent, sent, sender, times, (-_BURST_SECONDS, 0), sums={"n_recent": F.lit(1)})
-    funded = join_time_range(sent, receipts, sender, times, (-DAY, -1), latest={"last_received": F.col("amount")})
-
     reports = callbacks.groupBy("gtw_txn_id").agg(F.min("amount").alias("lowest"), F.max("amount").alias("highest"))
-    transfers = recent.join(funded.select("gtw_txn_id", "last_received"), "gtw_txn_id")
+    sent = headers.select("gtw_txn_id", *pair, "amount", "status", "created_at")
+    received = settled_transfers(headers).select("receiver_account_id", "created_at", "amount")
+    transfers = join_time_range(
+        sent,
+        union_all([sent, received.toDF(*sender, "created_at", "received")]),
+        on=sender,
+        row_time="created_at",
+        event_time="created_at",
+        n_recent=sum_within(F.isnull("received").cast("int"), -_BURST_SECONDS, 0),
+        last_received=latest_within("received", -DAY, -1),
+    )
     transfers = match_ledger(transfers.join(reports, "gtw_txn_id", "left"), legs)
 
     habits = headers.groupBy(*sender).agg(
@@ -75,6 +79,10 @@ def signals(hour_counts: list[int]) -> dict[str, Column]:
     }
 
 
+def _in_steps(signal: Column) -> Column:
+    return F.least(F.greatest(F.floor(signal * _STEPS_PER_UNIT), F.lit(0)), F.lit(_TOP_STEP)).cast("int")
+
+
 def with_surprise(steps: DataFrame, names: list[str]) -> DataFrame:
     """Add ``score`` and ``main_reason`` to rows whose named columns hold signals in whole steps."""
     histogram = steps.unpivot([], names, "signal", "step").groupBy("signal", "step").count().collect()
@@ -97,13 +105,10 @@ def with_surprise(steps: DataFrame, names: list[str]) -> DataFrame:
 
 
 def score_transfers(headers: DataFrame, accounts: DataFrame, callbacks: DataFrame, legs: DataFrame) -> DataFrame:
-    """Every transfer with its ``score``, its ``main_reason`` and its ``queue_position``, 1 being the most suspicious."""
+    """Every transfer with its ``score``, its ``main_reason`` and its ``queue_position``, counted from 1."""
     per_hour = dict(headers.groupBy(F.hour("created_at")).count().collect())
     measured = signals([per_hour.get(hour, 0) + 1 for hour in range(24)])
-    steps = [
-        F.least(F.greatest(F.floor(or_zero(value) * _STEPS_PER_UNIT), F.lit(0)), F.lit(_TOP_STEP)).cast("int").alias(name)
-        for name, value in measured.items()
-    ]
+    steps = [_in_steps(value).alias(name) for name, value in measured.items()]
     identity = ("gtw_txn_id", "sender_account_id", "amount")
     signalled = materialize(with_context(headers, accounts, callbacks, legs).select(*identity, *steps))
     scored = with_surprise(signalled, list(measured)).select(*identity, "score", "main_reason")

@@ -15,11 +15,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.clock import seconds_between
+from ledgermatch.functions.clock import clock_seconds, seconds_between
 from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.operators.joins import having_key_in, lookup, union_all
-from ledgermatch.operators.timeline import join_time_range
-from ledgermatch.quality.callbacks import unanswered, unidentified
+from ledgermatch.operators.ledger import ARRIVAL_ORDER
+from ledgermatch.operators.timeline import earliest_within, join_time_range, latest_within
+from ledgermatch.quality.callbacks import unidentified
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
 
@@ -31,14 +32,16 @@ _HEADER = ("gtw_txn_id", "created_at", *FIELDS)
 class LinkModel:
     """Weights of evidence as natural log odds.
 
-    ``delay`` is keyed by delay band and already spread over the period that the headers cover; ``answered`` applies
-    to a header that another callback names.
+    ``delay`` is keyed by delay band. The priors are those of one header that no callback names, and of one that is
+    already named by another.
     """
 
     agree: dict[str, float]
     disagree: dict[str, float]
     delay: dict[int, float]
-    answered: float
+    same_id: float
+    open_prior: float
+    answered_prior: float
 
 
 def delay_band(seconds: Column) -> Column:
@@ -46,30 +49,53 @@ def delay_band(seconds: Column) -> Column:
     return (F.signum(seconds) * F.length(F.bin(F.abs(seconds)))).cast("int")
 
 
-def learn(callbacks: DataFrame, headers: DataFrame) -> LinkModel:
-    """Estimate the weights from all callbacks whose id names a header. Every count is smoothed by one."""
-    pairs = callbacks.join(headers.select("gtw_txn_id", F.struct(*_HEADER).alias("header")), "gtw_txn_id")
+def with_first_report(headers: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """Each ``header`` as a struct, beside the fields of its first callback and ``n_callbacks``; null without any.
+
+    Learning from first callbacks gives every transfer one vote, however often it was reported.
+    """
+    first = F.min(F.struct(*ARRIVAL_ORDER, *FIELDS)).alias("first")
+    reports = callbacks.groupBy("gtw_txn_id").agg(first, F.count("*").alias("n_callbacks"))
+    paired = headers.select("gtw_txn_id", F.struct(*_HEADER).alias("header")).join(reports, "gtw_txn_id", "left")
+    return paired.select("header", "first.*", "n_callbacks").drop("log_id")
+
+
+def learn(transfers: DataFrame) -> LinkModel:
+    """Estimate the weights from the rows of ``with_first_report``. Every count is smoothed by one."""
     band = delay_band(seconds_between("header.created_at", "log_timestamp")).alias("band")
-    # At most three states per field times a few dozen bands.
-    patterns = pairs.groupBy(band, *(_agrees(field).alias(field) for field in FIELDS)).count().collect()
+    states = [band, (F.col("n_callbacks") > 1).alias("repeated"), *(_agrees(field).alias(field) for field in FIELDS)]
+    second = clock_seconds("header.created_at")
+    # There are at most 3^4 combinations of true, false and null for each of a few dozen bands.
+    patterns = transfers.groupBy(*states).agg(F.count("*").alias("count"), F.min(second), F.max(second)).collect()
 
-    values = headers.select([F.col(field).cast("string") for field in FIELDS]).unpivot([], None, "field", "value")
-    frequency = F.col("count").cast("double")
-    collisions = (F.sum(frequency * (frequency - 1)) + 1) / (F.sum(frequency) * (F.sum(frequency) - 1) + 2)
-    by_chance = dict(values.groupBy("field", "value").count().groupBy("field").agg(collisions).collect())
+    def n_with(column: str, state: bool | None) -> int:
+        return 1 + sum(row["count"] for row in patterns if row[column] is state)
 
-    agree, disagree = {}, {}
+    agree, disagree, by_chance = {}, {}, _agreement_by_chance(transfers.select("header.*"))
     for field in FIELDS:
-        n_same, n_other = (1 + sum(row["count"] for row in patterns if row[field] is same) for same in (True, False))
         chance = by_chance.get(field, 0.5)
-        rate = max(n_same / (n_same + n_other), chance)
+        rate = max(n_with(field, True) / (n_with(field, True) + n_with(field, False)), chance)
         agree[field], disagree[field] = math.log(rate / chance), math.log((1 - rate) / (1 - chance))
 
-    period = headers.agg(or_zero(seconds_between(F.min("created_at"), F.max("created_at")))).first()[0] + 1
-    n_pairs = sum(row["count"] for row in patterns)
-    n_alone = pairs.groupBy("gtw_txn_id").count().where("count = 1").count()
-    answered = math.log((n_pairs - n_alone + 1) / (n_pairs + 2))
-    return LinkModel(agree, disagree, _delay_weights(patterns, period), answered)
+    times = [time for row in patterns for time in row[-2:] if time is not None] or [0]
+    n_open, n_answered = n_with("repeated", None), n_with("repeated", True) + n_with("repeated", False)
+    return LinkModel(
+        agree,
+        disagree,
+        delay=_delay_weights(patterns, period=max(times) - min(times) + 1),
+        same_id=math.log(n_open + n_answered),
+        open_prior=-math.log(n_open),
+        answered_prior=math.log(n_with("repeated", True) / n_answered**2),
+    )
+
+
+def _agreement_by_chance(headers: DataFrame) -> dict[str, float]:
+    """Per field, the probability that two different headers have the same value."""
+    values = headers.select([F.col(field).cast("string") for field in FIELDS]).unpivot([], None, "field", "value")
+    frequency = F.col("count").cast("double")
+    collisions = (F.sum(frequency * (frequency - 1)) + 1) / (F.sum(frequency) * (F.sum(frequency) - 1) + 2)
+    chances = values.groupBy("field", "value").count().groupBy("field").agg(F.least(collisions, F.lit(0.999)))
+    return dict(chances.collect())
 
 
 def _delay_weights(patterns: list, period: int) -> dict[int, float]:
@@ -88,22 +114,21 @@ def _delay_weights(patterns: list, period: int) -> dict[int, float]:
     return {band: math.log(highest_from(band) * period) for band in bands}
 
 
-def link(lost: DataFrame, headers: DataFrame, open_headers: DataFrame, model: LinkModel) -> DataFrame:
+def link(lost: DataFrame, transfers: DataFrame, model: LinkModel) -> DataFrame:
     """The most likely header for each ``lost`` callback, with its ``probability`` and whether the id pointed to it.
 
-    ``open_headers`` are those that no callback names. Any other header is considered only if the id points to it.
+    A header that another callback names is considered only if the id points to it.
     """
-    n_headers, n_open = max(headers.count(), 1), max(open_headers.count(), 1)
-    candidates = union_all([_nearest_headers(lost, open_headers, model), _headers_by_id(lost, headers, open_headers)])
-    candidates = candidates.groupBy("log_id", "log_timestamp", *FIELDS, "header").agg(
-        is_true(F.max("by_id")).alias("by_id"), F.max("is_open").alias("is_open")
-    )
+    headers = transfers.select("header.*", F.isnull("n_callbacks").alias("is_open"))
+    candidates = union_all([_nearest_headers(lost, headers.where("is_open"), model), _headers_by_id(lost, headers)])
+    candidates = candidates.groupBy("log_id", "log_timestamp", *FIELDS, "header")
+    candidates = candidates.agg(is_true(F.max("by_id")).alias("by_id"))
 
     delay_weights = F.create_map(*(F.lit(item) for pair in model.delay.items() for item in pair))
     band = delay_band(seconds_between("header.created_at", "log_timestamp"))
     evidence = [
-        F.when(F.col("is_open"), -math.log(n_open)).otherwise(model.answered - math.log(n_headers)),
-        F.when(F.col("by_id"), math.log(n_headers)),
+        F.when(F.col("header.is_open"), model.open_prior).otherwise(model.answered_prior),
+        F.when(F.col("by_id"), model.same_id),
         F.when(band.isNotNull(), F.coalesce(F.try_element_at(delay_weights, band), F.lit(min(model.delay.values())))),
         *(F.when(_agrees(field), model.agree[field]).when(~_agrees(field), model.disagree[field]) for field in FIELDS),
     ]
@@ -126,33 +151,35 @@ def _nearest_headers(lost: DataFrame, open_headers: DataFrame, model: LinkModel)
     field_sets = [fields for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size)]
     blocks = F.array(*(F.xxhash64(F.lit(number), *fields) for number, fields in enumerate(field_sets)))
     rows, events = (table.withColumn("block", F.explode(blocks)) for table in (lost, open_headers))
-    times, header = ("log_timestamp", "created_at"), {"header": F.struct(*_HEADER)}
-    before = join_time_range(rows, events, ["block"], times, (-(2 ** max(model.delay)), 0), latest=header)
-    after = join_time_range(rows, events, ["block"], times, (1, 2 ** -min(model.delay)), earliest=header)
-    return before.unionByName(after).dropna(subset="header").withColumn("is_open", F.lit(True))
+    nearest = join_time_range(
+        rows,
+        events,
+        on=["block"],
+        row_time="log_timestamp",
+        event_time="created_at",
+        before=latest_within(F.struct(*open_headers.columns), -(2 ** max(model.delay)), 0),
+        after=earliest_within(F.struct(*open_headers.columns), 1, 2 ** -min(model.delay)),
+    )
+    return nearest.select(*lost.columns, F.explode(F.array("before", "after")).alias("header")).dropna(subset="header")
 
 
-def _headers_by_id(lost: DataFrame, headers: DataFrame, open_headers: DataFrame) -> DataFrame:
+def _headers_by_id(lost: DataFrame, headers: DataFrame) -> DataFrame:
     """The one header, if there is only one, whose id the callback's would be but for case, padding or a cut end."""
     stem = F.regexp_extract(F.lower(F.trim("gtw_txn_id")), r"^[\w-]+", 0)
     garbled = lost.withColumn("stem", stem).where("stem != ''")
     # Ids have at most 50 characters, so there are at most that many lengths.
     lengths = [row[0] for row in garbled.select(F.length("stem")).distinct().collect()]
-    stems = F.array_distinct(F.transform(F.lit(lengths).cast("array<int>"), lambda length: F.left(stem, length)))
-    owners = headers.select(F.explode(stems).alias("stem"), F.struct(*_HEADER).alias("header"))
-    owners = having_key_in(owners, garbled, "stem").groupBy("stem")
-    sole_owners = owners.agg(F.when(F.count("*") == 1, F.min("header")).alias("header")).dropna()
-    still_open = open_headers.select(F.col("gtw_txn_id").alias("open_id"))
-    sole_owners = sole_owners.join(still_open, F.col("header.gtw_txn_id") == F.col("open_id"), "left")
-    flags = {"by_id": F.lit(True), "is_open": F.col("open_id").isNotNull()}
-    return lookup(garbled, sole_owners, "stem", "inner").withColumns(flags)
+    cuts = F.array_distinct(F.array(*(F.left("stem", F.lit(length)) for length in lengths or [0])))
+    owners = headers.select(stem.alias("stem"), F.struct(*headers.columns).alias("header"))
+    owners = having_key_in(owners.withColumn("stem", F.explode(cuts)), garbled, "stem")
+    sole_owners = owners.groupBy("stem").agg(F.when(F.count("*") == 1, F.min("header")).alias("header")).dropna()
+    return lookup(garbled, sole_owners, "stem", "inner").withColumn("by_id", F.lit(True))
 
 
 def match_lost_callbacks(callbacks: DataFrame, headers: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Learn from the identified callbacks and link the others. A suggestion is ``accepted`` if it is likely enough."""
-    lost = materialize(unidentified(callbacks, headers))
-    open_headers = materialize(unanswered(headers, callbacks).select(*_HEADER))
-    linked = link(lost, headers, open_headers, learn(callbacks, headers))
+    transfers = materialize(with_first_report(headers, callbacks))
+    linked = link(materialize(unidentified(callbacks, headers)), transfers, learn(transfers))
     return linked.withColumn("accepted", F.col("probability") >= min_probability)
 
 

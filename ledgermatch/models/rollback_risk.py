@@ -41,7 +41,9 @@ _PRIOR_PRECISION = 20.0
 _LOWEST_RISK = 1e-6
 
 
-def labelled_submissions(headers: DataFrame, verdicts: DataFrame, accounts: DataFrame, gateways: DataFrame) -> DataFrame:
+def labelled_submissions(
+    headers: DataFrame, verdicts: DataFrame, accounts: DataFrame, gateways: DataFrame
+) -> DataFrame:
     """The features of each dated transfer, and its ``label``: null unless its first verdict was about the money."""
     result = F.col("result")
     rows = headers.dropna(subset="created_at").join(first_verdicts(verdicts, "result"), "gtw_txn_id", "left")
@@ -59,7 +61,7 @@ def labelled_submissions(headers: DataFrame, verdicts: DataFrame, accounts: Data
 
 
 def train(submissions: DataFrame, folder: str) -> None:
-    """Fit on the labelled rows and save to a new folder. Without examples of both labels, only the baseline is saved."""
+    """Fit on the labelled rows and save to a new folder. Unless both labels occur, only the baseline is saved."""
     model_folder = Location(submissions.sparkSession, str(folder))
     labelled = submissions.dropna(subset="label")
     rates = labelled.groupBy("gateway_id").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("baseline"))

@@ -49,7 +49,8 @@ def account_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Accounts grouped by payment behaviour into peer groups for monitoring."""
     books = Books(spark, data_dir)
     activity = scratch.materialize(account_activity(books.headers, books.accounts))
-    if activity.isEmpty():
+    # K-means needs at least two different points.
+    if not any(activity.agg(*(F.min(measure) < F.max(measure) for measure in MEASURES)).first()):
         return activity.withColumn("segment", F.lit(0))
     path = model_dir or (scratch.new_folder(spark, "segments") / "pipeline").path
     fit_segments(activity, path)

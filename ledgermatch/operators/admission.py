@@ -38,7 +38,7 @@ def unfunded_at_opening(checks: DataFrame) -> DataFrame:
         ["request_id"],
         claimed=running_sum(F.when(F.col("moves"), F.col("amount")), include_current=False),
     )
-    return claimed.where(F.col("claimed") + F.col("amount") > F.col("sender_balance")).select("request_id")
+    return materialize(claimed.where("claimed + amount > sender_balance").select("request_id"))
 
 
 def unfunded_in_turn(checks: DataFrame) -> DataFrame:

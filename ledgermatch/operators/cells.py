@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.parsing import clean_cell, parse_amount, parse_id, parse_time
+from ledgermatch.operators.joins import without
 from ledgermatch.schemas import GATEWAY_UPLOAD, LEDGER_UPLOAD, TEXT, Table
-from ledgermatch.sources.books import Change, append
+from ledgermatch.sources.books import Change, Run, append
 
 MAX_ID_LENGTH = 50
 
@@ -51,9 +52,15 @@ def screen(cells: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return with_values(clean_cells(cells)).withColumn("reason", first_match(faults))
 
 
-def quarantine(table: Table, screened: DataFrame, run_name: str) -> Change:
-    """Keep the rows that have a ``reason``, with their cells, for someone to look at."""
-    return append(table, screened.where(F.col("reason").isNotNull()).withColumn("run_name", F.lit(run_name)))
+def refused_rows(screened: DataFrame, run: Run) -> DataFrame:
+    return screened.where(F.col("reason").isNotNull()).withColumn("run_name", F.lit(run.name))
+
+
+def quarantine(table: Table, screened: DataFrame, run: Run) -> Change:
+    """Keep the refused rows with their cells and reason, unless an earlier run has kept the same."""
+    content = [column for column in table.columns if column != "run_name"]
+    kept = run.books.read(table).select(content).distinct()
+    return append(table, without(refused_rows(screened, run), kept, content))
 
 
 def normalize_gateway(screened: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Times are whole seconds. Each operator first reduces its input to at most one ro
 window function sees is bounded by a length of time and not by how busy the key is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.clock import DAY, clock_seconds, period_of
-from ledgermatch.functions.columns import is_true, or_zero, zero_filled
+from ledgermatch.functions.clock import DAY, clock_seconds, period_of, seconds_between
+from ledgermatch.functions.columns import ColumnOrName, as_column, is_true, or_zero, zero_filled
 from ledgermatch.operators.joins import lookup, union_all
 
 _SECOND = "_second"
@@ -18,87 +19,112 @@ _BLOCK = "_block"
 _ASKED = "_asked"
 
 
-def join_time_range(
-    rows: DataFrame,
-    events: DataFrame,
-    on: Sequence[str],
-    times: tuple[str, str],
-    offsets: tuple[int, int],
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
-    earliest: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Summarize, for every row, the events with its keys that lie in a range of time around it.
+@dataclass(frozen=True)
+class Nearby:
+    """A measure of the events from ``start`` to ``end`` seconds after a row's time, both included.
 
-    ``times`` names the time column of the rows and that of the events. ``offsets`` gives the start and the end of
-    the range, both included, in seconds from the row's time. Each mapping names new columns and gives expressions
-    over the events: ``sums`` are added up (0 without events), while ``latest`` and ``earliest`` are taken from the
-    last or the first event in the range (null without events), the lowest value winning within a second. Null keys
-    and null times match nothing.
+    ``per_second`` reduces the values of one second, and ``read`` turns a key's seconds into the answer.
     """
-    sums, latest, earliest = sums or {}, latest or {}, earliest or {}
-    start, end = offsets
-    second = F.col(_SECOND)
-    picks = {**latest, **earliest}
 
-    timed_rows = rows.withColumn(_SECOND, clock_seconds(times[0]))
-    values = [value.alias(name) for name, value in {**sums, **picks}.items()]
+    value: Column
+    start: int
+    end: int
+    per_second: Callable[[Column], Column]
+    read: Callable[[Column, WindowSpec], Column]
+
+
+def sum_within(value: ColumnOrName, start: int, end: int) -> Nearby:
+    """The sum over the events in the range, 0 without any."""
+
+    def read(values: Column, key: WindowSpec) -> Column:
+        # Spark recomputes a sliding frame for every row, but keeps a running total for a growing one.
+        return F.sum(values).over(_up_to(key, end)) - or_zero(F.sum(values).over(_up_to(key, start - 1)))
+
+    return Nearby(as_column(value), start, end, F.sum, read)
+
+
+def count_within(start: int, end: int) -> Nearby:
+    return sum_within(F.lit(1), start, end)
+
+
+def latest_within(value: ColumnOrName, start: int, end: int) -> Nearby:
+    """The last non-null value in the range, or null. Within a second, the lowest value wins."""
+
+    def read(values: Column, key: WindowSpec) -> Column:
+        last = F.max(_dated(values)).over(_up_to(key, end))
+        return F.when(last[_SECOND] >= F.col(_SECOND) + start, last["value"])
+
+    return Nearby(as_column(value), start, end, F.min, read)
+
+
+def earliest_within(value: ColumnOrName, start: int, end: int) -> Nearby:
+    """The first non-null value in the range, or null. Within a second, the lowest value wins."""
+
+    def read(values: Column, key: WindowSpec) -> Column:
+        first = F.min(_dated(values)).over(key.orderBy(F.desc(_SECOND)).rangeBetween(Window.unboundedPreceding, -start))
+        return F.when(first[_SECOND] <= F.col(_SECOND) + end, first["value"])
+
+    return Nearby(as_column(value), start, end, F.min, read)
+
+
+def _up_to(key: WindowSpec, offset: int) -> WindowSpec:
+    return key.orderBy(_SECOND).rangeBetween(Window.unboundedPreceding, offset)
+
+
+def _dated(values: Column) -> Column:
+    return F.when(values.isNotNull(), F.struct(_SECOND, values.alias("value")))
+
+
+def join_time_range(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], row_time: str, event_time: str, **measures: Nearby
+) -> DataFrame:
+    """Add to every row measures of the events that have its keys. Null keys and null times match nothing."""
+    second = F.col(_SECOND)
+    timed_rows = rows.withColumn(_SECOND, clock_seconds(row_time))
+    values = [measure.value.alias(name) for name, measure in measures.items()]
     marks = union_all(
         [
-            events.select(*on, clock_seconds(times[1]).alias(_SECOND), F.lit(False).alias(_ASKED), *values),
+            events.select(*on, clock_seconds(event_time).alias(_SECOND), F.lit(False).alias(_ASKED), *values),
             timed_rows.select(*on, _SECOND, F.lit(True).alias(_ASKED)),
         ]
     )
-    for column in (*on, _SECOND):
-        marks = marks.where(F.col(column).isNotNull())
-    seconds = marks.groupBy(*on, _SECOND).agg(
-        F.max(_ASKED).alias(_ASKED),
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.min(name).alias(name) for name in picks),
+    seconds = marks.dropna(subset=[*on, _SECOND]).groupBy(*on, _SECOND)
+    seconds = seconds.agg(
+        F.max(_ASKED).alias(_ASKED), *(measure.per_second(name).alias(name) for name, measure in measures.items())
     )
 
-    # A second near the edge of its block is copied into the neighbouring block, whose ranges reach it.
-    behind, ahead = min(start, 0), max(end, 0)
+    # A key's seconds are worked on in blocks. One near an edge is copied into the block whose ranges reach it.
+    behind = min(0, *(measure.start for measure in measures.values()))
+    ahead = max(0, *(measure.end for measure in measures.values()))
     block_length = max(DAY, 4 * (ahead - behind))
     blocks = F.sequence(period_of(second - ahead, block_length), period_of(second - behind, block_length))
     in_block = Window.partitionBy(*on, _BLOCK)
-
-    def up_to(offset: int):
-        return in_block.orderBy(second).rangeBetween(Window.unboundedPreceding, offset)
-
-    def dated(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.struct(_SECOND, name))
-
-    results = {name: F.sum(name).over(up_to(end)) - or_zero(F.sum(name).over(up_to(start - 1))) for name in sums}
-    for name in latest:
-        last = F.max(dated(name)).over(up_to(end))
-        results[name] = F.when(last[_SECOND] >= second + start, last[name])
-    for name in earliest:
-        first = F.min(dated(name)).over(in_block.orderBy(second.desc()).rangeBetween(Window.unboundedPreceding, -start))
-        results[name] = F.when(first[_SECOND] <= second + end, first[name])
-
     answers = (
         seconds.withColumn(_BLOCK, F.explode(blocks))
-        .withColumns(results)
+        .withColumns({name: measure.read(F.col(name), in_block) for name, measure in measures.items()})
         .where(F.col(_ASKED) & (F.col(_BLOCK) == period_of(second, block_length)))
-        .select(*on, _SECOND, *results)
+        .select(*on, _SECOND, *measures)
     )
-    return lookup(timed_rows, answers, [*on, _SECOND]).withColumns(zero_filled(*sums)).select(*rows.columns, *results)
+    sums = [name for name, measure in measures.items() if measure.per_second is F.sum]
+    return lookup(timed_rows, answers, [*on, _SECOND]).withColumns(zero_filled(*sums)).select(*rows.columns, *measures)
+
+
+def session_period(time: ColumnOrName, gap: int) -> Column:
+    """A stretch of time so short that all of a key's rows in it share a session."""
+    return period_of(clock_seconds(time), gap + 1).alias("period")
 
 
-def with_session_start(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, name: str) -> DataFrame:
-    """Add a struct with the ``order`` columns of the first row in each row's session.
+def sessions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap: int, *aggregates: Column) -> DataFrame:
+    """Per key and ``session_period``: the aggregates, and as ``opener`` the ``order`` of its session's first row.
 
-    The first ``order`` column is the time. A session lasts as long as no row comes more than ``gap`` seconds after
-    the one before. Rows in one period of ``gap + 1`` seconds always share a session, so only periods are put in
-    order. Keys and times must not be null.
+    The first ``order`` column is the time, which must not be null. A session lasts as long as no row comes more than
+    ``gap`` seconds after the one before. Only the periods are put in order, never the rows.
     """
     time = order[0]
-    placed = rows.withColumn(_BLOCK, period_of(clock_seconds(time), gap + 1))
-    periods = placed.groupBy(*keys, _BLOCK).agg(F.min(F.struct(*order)).alias(name), F.max(time).alias("_last"))
-    in_order = Window.partitionBy(*keys).orderBy(_BLOCK)
-    continues = is_true(clock_seconds(F.col(name)[time]) - clock_seconds(F.lag("_last").over(in_order)) <= gap)
-    starts = periods.withColumn(name, F.when(~continues, F.col(name))).select(
-        *keys, _BLOCK, F.last(name, ignorenulls=True).over(in_order).alias(name)
+    periods = rows.groupBy(*keys, session_period(time, gap)).agg(
+        F.min(F.struct(*order)).alias("_first"), F.max(time).alias("_last"), *aggregates
     )
-    return lookup(placed, starts, [*keys, _BLOCK], "inner").drop(_BLOCK)
+    in_order = Window.partitionBy(*keys).orderBy("period")
+    continues = is_true(seconds_between(F.lag("_last").over(in_order), F.col("_first")[time]) <= gap)
+    openers = periods.withColumn("opener", F.when(~continues, F.col("_first")))
+    return openers.withColumn("opener", F.last("opener", ignorenulls=True).over(in_order)).drop("_first", "_last")

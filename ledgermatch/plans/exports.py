@@ -14,7 +14,15 @@ from ledgermatch.schemas import STORED_TABLES
 from ledgermatch.session import run_together
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, Layout, read_cells, read_csv, write_cells, write_csv
+from ledgermatch.sources.csv_files import (
+    GATEWAY_FILE,
+    LEDGER_FILE,
+    Layout,
+    read_cells,
+    read_csv,
+    write_cells,
+    write_csv,
+)
 
 
 def in_window(layout: Layout, start: datetime, end: datetime) -> Column:

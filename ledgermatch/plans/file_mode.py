@@ -56,8 +56,8 @@ def reconcile_uploads(
         run.write(
             append(EVIDENCE, job.stamp(judged)),
             append_results(books, judged, job),
-            cells.quarantine(cells.GATEWAY_QUARANTINE, reported, run.name),
-            cells.quarantine(cells.LEDGER_QUARANTINE, posted, run.name),
+            cells.quarantine(cells.GATEWAY_QUARANTINE, reported, run),
+            cells.quarantine(cells.LEDGER_QUARANTINE, posted, run),
         )
 
     return run_recorded(books, job, work)

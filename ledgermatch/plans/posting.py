@@ -142,7 +142,7 @@ def posting_rounds(payments: DataFrame) -> DataFrame:
         if posted.isEmpty():
             break
         outcomes.append(posted.withColumn("posted_round", F.lit(number)))
-        receipts = posted.groupBy(F.col("receiver_account_id").alias("sender_account_id")).agg(total().alias("received"))
+        receipts = posted.groupBy("receiver_account_id").agg(total()).toDF("sender_account_id", "received")
         topped_up = lookup(waiting.where("shortfall > 0"), receipts, "sender_account_id")
         shortfall = (F.col("shortfall") - or_zero("received")).cast(TOTAL)
         waiting = materialize(topped_up.withColumn("shortfall", shortfall).drop("received"))

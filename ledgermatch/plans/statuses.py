@@ -27,13 +27,12 @@ def status_periods(callbacks: DataFrame) -> DataFrame:
     Nearly every transaction only ever has one status, and one aggregate settles those. Only the rest are sorted.
     """
     timed = callbacks.dropna(subset=["gtw_txn_id", "log_timestamp"]).select("gtw_txn_id", *ARRIVAL_ORDER, "status")
-    by_status = timed.groupBy("gtw_txn_id", "status").agg(F.count("*").alias("n"), F.min("log_timestamp").alias("first"))
     summary = materialize(
-        by_status.groupBy("gtw_txn_id").agg(
-            (F.count("*") > 1).alias("changes"),
+        timed.groupBy("gtw_txn_id").agg(
+            (F.min("status") != F.max("status")).alias("changes"),
             F.min("status").alias("status"),
-            F.min("first").alias("valid_from"),
-            F.sum("n").alias("n_callbacks"),
+            F.min("log_timestamp").alias("valid_from"),
+            F.count("*").alias("n_callbacks"),
         )
     )
     steady = summary.where(~F.col("changes")).drop("changes").withColumn("version_no", F.lit(1))
@@ -48,7 +47,9 @@ def _stretches(callbacks: DataFrame, sizes: DataFrame) -> DataFrame:
     starts = placed.where(~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous", "log_id")
     ends = sizes.select("gtw_txn_id", (F.col("n_callbacks") + 1).alias("position"))
     opened = running_max(F.struct("position", "log_timestamp", "status"), include_current=False)
-    boundaries = with_running(union_all([starts, ends]), ["gtw_txn_id"], ["position"], nth=running_count(), start=opened)
+    boundaries = with_running(
+        union_all([starts, ends]), ["gtw_txn_id"], ["position"], nth=running_count(), start=opened
+    )
     return boundaries.where(F.col("nth") > 1).select(
         "gtw_txn_id",
         (F.col("nth") - 1).alias("version_no"),

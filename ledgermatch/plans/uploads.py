@@ -35,7 +35,7 @@ def load_callbacks(books: Books, path: str) -> DataFrame:
     run = books.begin("load-callbacks")
     added, _ = run.write(
         append(CALLBACKS, numbered.withColumn("processed_flag", F.lit(False))),
-        cells.quarantine(cells.GATEWAY_QUARANTINE, screened, run.name),
+        cells.quarantine(cells.GATEWAY_QUARANTINE, screened, run),
     )
     run.commit()
     return added
@@ -77,7 +77,10 @@ def load_legs(books: Books, path: str) -> DataFrame:
     decided = scratch.materialize(decide_ledger_lines(upload, books.legs, books.headers, books.accounts))
     posting_order = ["created_at", "gtw_txn_id", F.desc("entry_type"), "account_id", "amount", "status"]
     numbered = with_rank(cells.normalize_ledger(decided), posting_order, "txn_id", after=books.last_id(LEGS))
-    books.commit("load-legs", append(LEGS, numbered), cells.quarantine(cells.LEDGER_QUARANTINE, decided, "load-legs"))
+
+    run = books.begin("load-legs")
+    run.write(append(LEGS, numbered), cells.quarantine(cells.LEDGER_QUARANTINE, decided, run))
+    run.commit()
     return decided.select(*upload.columns, "n_copies", F.coalesce("reason", F.lit("LOADED")).alias("decision"))
 
 

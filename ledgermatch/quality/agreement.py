@@ -17,7 +17,7 @@ from ledgermatch.sources.csv_files import LEDGER_FILE
 
 
 def compare_three_ways(headers: DataFrame, callbacks: DataFrame, legs: DataFrame) -> DataFrame:
-    """One finding per transaction in any of the tables. A single aggregate over their union replaces two outer joins."""
+    """One finding per transaction in any of the tables. One aggregate over their union saves two outer joins."""
     records = union_all(
         [
             headers.select("gtw_txn_id", F.struct("status", "amount").alias("header")),

@@ -8,7 +8,7 @@ from ledgermatch.functions.columns import is_true
 from ledgermatch.operators.inversions import count_overtakers
 from ledgermatch.operators.joins import last_per_key, lookup
 from ledgermatch.operators.ledger import ARRIVAL_ORDER
-from ledgermatch.operators.timeline import join_time_range
+from ledgermatch.operators.timeline import count_within, join_time_range, latest_within
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
 
@@ -68,10 +68,10 @@ def suggest_transfers(callbacks: DataFrame, headers: DataFrame, max_delay: int =
         materialize(unidentified(callbacks, headers).select("log_id", "gateway_id", "amount", "log_timestamp")),
         unanswered(headers, callbacks),
         on=["gateway_id", "amount"],
-        times=("log_timestamp", "created_at"),
-        offsets=(-max_delay, 0),
-        sums={"n_candidates": F.lit(1)},
-        latest={"best": F.struct("gtw_txn_id", "created_at")},
+        row_time="log_timestamp",
+        event_time="created_at",
+        n_candidates=count_within(-max_delay, 0),
+        best=latest_within(F.struct("gtw_txn_id", "created_at"), -max_delay, 0),
     )
     gap = seconds_between("best.created_at", "log_timestamp").alias("gap_seconds")
     return matched.select("log_id", "n_candidates", F.col("best.gtw_txn_id").alias("suggested_txn_id"), gap)

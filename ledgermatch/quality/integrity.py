@@ -1,7 +1,5 @@
 """Key and foreign-key checks. File tables enforce neither, so these queries find what a database would refuse."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +46,10 @@ FOREIGN_KEYS = (
 )
 
 
-def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values, as text, that several rows hold in any one of the columns. Takes one scan."""
-    as_text = rows.select([F.col(column).cast("string") for column in columns])
-    values = as_text.unpivot([], list(columns), "column_name", "key_value").dropna()
-    return values.groupBy("column_name", "key_value").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values, as text, that several rows hold in the column."""
+    counted = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows"))
+    return counted.where("n_rows > 1").select(F.col(column).cast("string").alias("key_value"), "n_rows")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -61,15 +58,19 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return child.join(parents, F.col(column) == F.col("_parent"), "left_anti")
 
 
-def _named(table: Table) -> Column:
-    return F.lit(table.name).alias("table_name")
+def _labels(table: Table, column: str) -> list[Column]:
+    return [F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name")]
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a primary or unique key."""
     books = Books(spark, data_dir)
     return union_all(
-        [repeated_values(books.read(table), keys).select(_named(table), "*") for table, keys in UNIQUE_KEYS.items()]
+        [
+            repeated_values(books.read(table), key).select(*_labels(table, key), "*")
+            for table, keys in UNIQUE_KEYS.items()
+            for key in keys
+        ]
     )
 
 
@@ -79,8 +80,7 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         [
             orphans(books.read(child), column, books.read(parent), *parent.key).select(
-                _named(child),
-                F.lit(column).alias("column_name"),
+                *_labels(child, column),
                 F.col(*child.key).cast("string").alias("row_key"),
                 F.col(column).cast("string").alias("ref_value"),
                 F.when(F.col(column).isNull(), "NULL_REFERENCE").otherwise("NO_PARENT").alias("reason"),

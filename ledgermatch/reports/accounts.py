@@ -78,7 +78,9 @@ def monthly_balances(legs: DataFrame, accounts: DataFrame, first_month: date, n_
     )
 
 
-def most_exposed(headers: DataFrame, legs: DataFrame, accounts: DataFrame, banks: DataFrame, limit: int = 10) -> DataFrame:
+def most_exposed(
+    headers: DataFrame, legs: DataFrame, accounts: DataFrame, banks: DataFrame, limit: int = 10
+) -> DataFrame:
     """Each bank's senders with the largest gaps between debits and credits in transfers that still stand."""
     standing = headers.where(F.col("status") != "ROLLEDBACK")
     exposures = (

@@ -109,7 +109,8 @@ def daily_match_rates(verdicts: DataFrame, headers: DataFrame) -> DataFrame:
 
     by_gateway = Window.partitionBy("gateway_id")
     last_quiet_day = F.coalesce(F.date_sub(F.lead("day").over(by_gateway.orderBy("day")), 1), "day")
-    calendar = daily.withColumn("until", last_quiet_day).withColumn("transfer_day", F.explode(F.sequence("day", "until")))
+    spans = daily.withColumn("until", last_quiet_day)
+    calendar = spans.withColumn("transfer_day", F.explode(F.sequence("day", "until")))
     own_day = F.col("transfer_day") == F.col("day")
     filled = calendar.select(
         "gateway_id", "transfer_day", *(F.when(own_day, F.col(name)).otherwise(0).alias(name) for name in counts)

@@ -75,8 +75,8 @@ def screen_unreported(legs: DataFrame, callbacks: DataFrame) -> DataFrame:
     word = F.pmod(F.xxhash64("gtw_txn_id"), F.lit(n_words)).alias("word")
 
     bloom_filter = materialize(callbacks.dropna(subset="gtw_txn_id").groupBy(word).agg(F.bit_or(mask).alias("bits")))
-    probed = lookup(legs.select("*", word), bloom_filter, "word")
-    return ledger_totals(probed.where(or_zero("bits").bitwiseAND(mask) != mask)).select("gtw_txn_id", "n_legs", "credit")
+    absent = lookup(legs.select("*", word), bloom_filter, "word").where(or_zero("bits").bitwiseAND(mask) != mask)
+    return ledger_totals(absent).select("gtw_txn_id", "n_legs", "credit")
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

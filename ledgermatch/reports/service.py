@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.clock import DAY, HOUR, MINUTE, moment, seconds_between, week_of
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.money import total
-from ledgermatch.operators.joins import lookup, union_all
+from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ledger import callback_totals
 from ledgermatch.operators.quantiles import exact_percentiles
-from ledgermatch.operators.timeline import with_session_start
+from ledgermatch.operators.timeline import sessions
 from ledgermatch.plans.judging import unprocessed
 from ledgermatch.policy import PERIOD_CLOSE
 from ledgermatch.schemas import OPEN_STATUSES
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.scratch import materialize
 
 # The buckets of the aging report and the age, in seconds, that each stays under.
 AGE_BUCKETS = {"HOUR": HOUR, "DAY": DAY, "WEEK": 7 * DAY, "MONTH": 30 * DAY}
@@ -30,7 +29,7 @@ def age_open_items(headers: DataFrame, callbacks: DataFrame, verdicts: DataFrame
 
     stuck = headers.where(F.col("status").isin(*OPEN_STATUSES))
     unjudged = lookup(unprocessed(callbacks), verdicts.select("gtw_txn_id").distinct(), "gtw_txn_id", "left_anti")
-    both = union_all([items(stuck, "OPEN_TRANSFER", "created_at"), items(unjudged, "UNJUDGED_CALLBACK", "log_timestamp")])
+    both = items(stuck, "OPEN_TRANSFER", "created_at").union(items(unjudged, "UNJUDGED_CALLBACK", "log_timestamp"))
     age = seconds_between("since", moment(now))
     bucket = first_match({"UNKNOWN": age.isNull(), **{name: age < end for name, end in AGE_BUCKETS.items()}}, "OLDER")
     return both.groupBy("kind", "gateway_id", bucket.alias("age_bucket")).agg(
@@ -59,14 +58,16 @@ def weekly_delay_percentiles(delays: DataFrame) -> DataFrame:
 
 def find_incidents(delays: DataFrame, min_delay: int = 5 * MINUTE, max_gap: int = 30 * MINUTE) -> DataFrame:
     """Runs of delayed transfers on one gateway, each created at most ``max_gap`` after the one before."""
-    delayed = materialize(delays.where(F.col("delay") >= min_delay))
-    in_incidents = with_session_start(delayed, ["gateway_id"], ["created_at"], max_gap, "first")
-    return in_incidents.groupBy("gateway_id", F.col("first.created_at").alias("started_at")).agg(
-        F.max("created_at").alias("ended_at"),
-        F.count("*").alias("n_transfers"),
-        total().alias("total_amount"),
-        F.max("delay").alias("max_delay_seconds"),
-    )
+    figures = {
+        "ended_at": (F.max, "created_at"),
+        "n_transfers": (F.sum, F.lit(1)),
+        "total_amount": (total, "amount"),
+        "max_delay_seconds": (F.max, "delay"),
+    }
+    per_period = [aggregate(value).alias(name) for name, (aggregate, value) in figures.items()]
+    periods = sessions(delays.where(F.col("delay") >= min_delay), ["gateway_id"], ["created_at"], max_gap, *per_period)
+    incidents = periods.groupBy("gateway_id", F.col("opener.created_at").alias("started_at"))
+    return incidents.agg(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items()))
 
 
 def open_items_aging(spark: SparkSession, data_dir: str, now: datetime = PERIOD_CLOSE) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import day_of
 from ledgermatch.functions.columns import first_match
-from ledgermatch.functions.money import debit_and_credit, is_credit, signed_amount, total
-from ledgermatch.operators.joins import first_per_key, lookup, union_all
-from ledgermatch.operators.ledger import ARRIVAL_ORDER, LEDGER_TOTALS_SQL, unbalanced_transactions, with_account
+from ledgermatch.functions.money import debit_and_credit, is_credit, total
+from ledgermatch.operators.joins import first_per_key, union_all
+from ledgermatch.operators.ledger import ARRIVAL_ORDER, LEDGER_TOTALS_SQL, with_account
 from ledgermatch.schemas import TOTAL
 from ledgermatch.sources.books import Books
 
@@ -23,15 +23,20 @@ VOLUME_LEVELS = {
 
 def trial_balance(legs: DataFrame) -> DataFrame:
     """Each day's debits and credits. The part of the difference that cancels on other days is a matter of timing."""
-    marked = lookup(legs, unbalanced_transactions(legs).select("gtw_txn_id", "imbalance"), "gtw_txn_id")
-    daily = marked.groupBy(day_of("created_at").alias("posting_day")).agg(
-        F.count("*").alias("n_legs"),
-        *debit_and_credit(),
-        total(-signed_amount()).alias("difference"),
-        total(-signed_amount(), where=F.col("imbalance").isNull()).alias("timing_difference"),
+    postings = legs.groupBy("gtw_txn_id", day_of("created_at").alias("posting_day"))
+    postings = postings.agg(F.count("*").alias("n_legs"), *debit_and_credit())
+    # Each of the two windows sees at most one row per calendar day.
+    difference = F.col("debit") - F.col("credit")
+    marked = postings.withColumn("balances", F.sum(difference).over(Window.partitionBy("gtw_txn_id")) == 0)
+    daily = marked.groupBy("posting_day").agg(
+        F.sum("n_legs").alias("n_legs"),
+        total("debit").alias("debit"),
+        total("credit").alias("credit"),
+        total(difference).alias("difference"),
+        total(difference, where=F.col("balances")).alias("timing_difference"),
     )
-    # This window sees one row per calendar day.
-    return daily.withColumn("cumulative_difference", F.sum("difference").over(Window.orderBy("posting_day")).cast(TOTAL))
+    so_far = F.sum("difference").over(Window.orderBy("posting_day"))
+    return daily.withColumn("cumulative_difference", so_far.cast(TOTAL))
 
 
 def gateway_settlement(callbacks: DataFrame, legs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def gateway_settlement(callbacks: DataFrame, legs: DataFrame, headers: DataFrame
     credited = legs.where(is_credit()).join(headers.select("gtw_txn_id", "gateway_id"), "gtw_txn_id")
 
     def side(rows: DataFrame, time: str, is_report: bool) -> DataFrame:
-        return rows.select("gateway_id", day_of(time).alias("settlement_day"), "amount", F.lit(is_report).alias("report"))
+        day = day_of(time).alias("settlement_day")
+        return rows.select("gateway_id", day, "amount", F.lit(is_report).alias("report"))
 
     report = F.col("report")
     both = union_all([side(reported, "log_timestamp", True), side(credited, "created_at", False)])

@@ -43,7 +43,8 @@ def compare_thresholds(
         )
     )
     every_variant = types.select("gateway_type").distinct().select("*", F.inline(F.array(*variants.values())))
-    return every_variant.join(figures, keys, "left").withColumns(zero_filled("n_flagged", "n_senders", "flagged_amount"))
+    complete = every_variant.join(figures, keys, "left")
+    return complete.withColumns(zero_filled("n_flagged", "n_senders", "flagged_amount"))
 
 
 def large_then_and_now(

@@ -10,7 +10,7 @@ from ledgermatch.operators.graphs import directed_triangles
 from ledgermatch.operators.joins import union_all
 from ledgermatch.operators.ledger import settled_transfers
 from ledgermatch.operators.ordering import running_min, with_running
-from ledgermatch.operators.timeline import join_time_range
+from ledgermatch.operators.timeline import earliest_within, join_time_range, latest_within
 from ledgermatch.policy import LARGE_AT_RECONCILIATION
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
@@ -62,12 +62,11 @@ def _detours(hops: DataFrame, within: int) -> DataFrame:
 
     departures = triangles.where("bc <= ca").join(spread.toDF("b", "c", "left_at", "span"), ["span", "b", "c"])
     arrivals = triangles.where("bc > ca").join(spread.toDF("c", "a", "back_at", "span"), ["span", "c", "a"])
-    at = F.col("at")
     forwards = join_time_range(
-        departures, hops.toDF("c", "a", "at"), ["c", "a"], ("left_at", "at"), (1, within), earliest={"back_at": at}
+        departures, hops.toDF("c", "a", "at"), ["c", "a"], "left_at", "at", back_at=earliest_within("at", 1, within)
     )
     backwards = join_time_range(
-        arrivals, hops.toDF("b", "c", "at"), ["b", "c"], ("back_at", "at"), (-within, -1), latest={"left_at": at}
+        arrivals, hops.toDF("b", "c", "at"), ["b", "c"], "back_at", "at", left_at=latest_within("at", -within, -1)
     )
     complete = union_all([forwards, backwards]).dropna(subset=["left_at", "back_at"])
     return complete.groupBy("a", "b", "left_at").agg(F.min("back_at").alias("back_at"))

@@ -84,7 +84,7 @@ def propagate_risk(flows: DataFrame, accounts: DataFrame, n_steps: int = 20, dam
     from_pool = moves.where("is_seed").groupBy("dst").agg((F.sum("share") / n_seeds).alias("share"))
     moves = materialize(union_all([moves.drop("is_seed"), from_pool]))
 
-    scores = flows.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("account_id"), F.lit(1.0).alias("score"))
+    scores = flows.sparkSession.range(1).selectExpr("bigint(NULL) AS account_id", "double(1) AS score")
     for step in range(1, n_steps + 1):
         moved = moves.join(scores, F.col("src").eqNullSafe(F.col("account_id")))
         scores = moved.groupBy(F.col("dst").alias("account_id")).agg(F.expr("sum(score * share) AS score"))

@@ -9,7 +9,14 @@ from ledgermatch.functions.clock import DAY, MINUTE, seconds_between
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ledger import settled_transfers, with_account
 from ledgermatch.operators.quantiles import exact_percentiles
-from ledgermatch.operators.timeline import join_time_range, with_session_start
+from ledgermatch.operators.timeline import (
+    count_within,
+    join_time_range,
+    latest_within,
+    session_period,
+    sessions,
+    sum_within,
+)
 from ledgermatch.policy import LARGE_AT_INTAKE, LARGE_AT_RECONCILIATION
 from ledgermatch.schemas import TOTAL
 from ledgermatch.sources.books import Books
@@ -18,14 +25,16 @@ from ledgermatch.sources.books import Books
 def repeated_charges(headers: DataFrame, max_gap: int = MINUTE) -> DataFrame:
     """Transfers that closely follow one with the same parties and amount, each with the first of its series."""
     same_payment = ["sender_account_id", "receiver_account_id", "amount"]
-    in_series = with_session_start(
-        settled_transfers(headers), same_payment, ["created_at", "gtw_txn_id"], max_gap, "original"
-    )
-    return in_series.where(F.col("gtw_txn_id") != F.col("original.gtw_txn_id")).select(
+    settled = settled_transfers(headers)
+    periods = sessions(settled, same_payment, ["created_at", "gtw_txn_id"], max_gap, F.count("*").alias("n"))
+    with_repeats = periods.where((F.col("n") > 1) | (F.col("period") > session_period("opener.created_at", max_gap)))
+    placed = settled.select("*", session_period("created_at", max_gap))
+    in_series = lookup(placed, with_repeats, [*same_payment, "period"], "inner")
+    return in_series.where(F.col("gtw_txn_id") != F.col("opener.gtw_txn_id")).select(
         "gtw_txn_id",
-        F.col("original.gtw_txn_id").alias("original_txn_id"),
+        F.col("opener.gtw_txn_id").alias("original_txn_id"),
         *same_payment,
-        seconds_between("original.created_at", "created_at").alias("seconds_after"),
+        seconds_between("opener.created_at", "created_at").alias("seconds_after"),
     )
 
 
@@ -43,9 +52,10 @@ def split_sums(
         pieces,
         pieces,
         on=["cust_id"],
-        times=("created_at", "created_at"),
-        offsets=(-DAY, 0),
-        sums={"n_pieces": F.lit(1), "window_amount": F.col("amount")},
+        row_time="created_at",
+        event_time="created_at",
+        n_pieces=count_within(-DAY, 0),
+        window_amount=sum_within("amount", -DAY, 0),
     )
     alerts = counted.where(F.col("n_pieces") >= min_pieces)
     return alerts.select("gtw_txn_id", "cust_id", "n_pieces", F.col("window_amount").cast(TOTAL))
@@ -69,9 +79,9 @@ def handed_on(
         taken.withColumnRenamed("sender_account_id", "account_id"),
         taken.withColumnRenamed("receiver_account_id", "account_id"),
         on=["account_id"],
-        times=("created_at", "created_at"),
-        offsets=(-DAY, -1),
-        latest={"source": F.struct("gtw_txn_id", "amount", "created_at")},
+        row_time="created_at",
+        event_time="created_at",
+        source=latest_within(F.struct("gtw_txn_id", "amount", "created_at"), -DAY, -1),
     )
     received = F.col("source.amount")
     return sourced.where(F.col("amount").between(received * min_share, received)).select(

@@ -8,16 +8,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Pool accounts and retry storms make join keys hot. These settings let Spark split a hot partition over many
-# tasks, even where the step after the join then needs a shuffle of its own.
+# tasks, even where the step after the join then needs a shuffle of its own. The limits are lower than Spark's, because
+# it measures compressed bytes and the rows of one key compress well.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

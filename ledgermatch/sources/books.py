@@ -75,7 +75,7 @@ class Books:
         self.version = 0
         self._runs: dict[str, int] = {}
         self._parts = {
-            name.removesuffix(".parquet"): [("append", (self.folder / name).path)]
+            name.removesuffix(".parquet"): [("append", name)]
             for name in self.folder.names()
             if name.endswith(".parquet")
         }
@@ -104,8 +104,9 @@ class Books:
 
     def last_id(self, table: Table) -> int:
         """The highest key of a table with numeric keys; 0 if it has no rows."""
-        paths = [path for _, path in self._parts.get(table.name, [])]
-        return (self._scan(table.ddl, paths).agg(F.max(*table.key)).first()[0] or 0) if paths else 0
+        keys = self._scan(table.ddl, [path for _, path in self._parts.get(table.name, [])]).select(*table.key)
+        highest = keys.orderBy(F.desc(*table.key)).first()
+        return highest[0] if highest else 0
 
     def has_run(self, name: str, batch_id: int = 0) -> bool:
         """Whether the run of that name is complete, or for a stream, that batch of it."""
@@ -130,11 +131,16 @@ class Books:
     def copy_to(self, folder: str) -> "Books":
         """Independent books in a new folder. They share the present files with these, so no data is copied."""
         copy = Books(self.spark, Location(self.spark, str(folder)).make_folder().path)
-        copy._publish(1, self._runs, self._parts)
+        shared = {
+            name: [(mode, self.folder.resolve(path)) for mode, path in parts] for name, parts in self._parts.items()
+        }
+        copy._publish(1, self._runs, shared)
         return copy
 
     def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*paths) if paths else no_rows(self.spark, ddl)
+        if not paths:
+            return no_rows(self.spark, ddl)
+        return self.spark.read.schema(ddl).parquet(*map(self.folder.resolve, paths))
 
     def _commit_file(self, version: int) -> Location:
         return self.folder / "_commits" / f"{version:010d}.json"
@@ -154,7 +160,7 @@ class Run:
         self.tables: list[Table] = []
         self._version = books.version + 1
         self._parts = dict(books._parts)
-        self._folder = books.folder / "_runs" / f"{self._version:010d}-{name}-{uuid.uuid4().hex[:12]}"
+        self._folder = f"_runs/{self._version:010d}-{name}-{uuid.uuid4().hex[:12]}"
 
     def write(self, *changes: Change) -> list[DataFrame]:
         """Write the changes side by side. Returns the rows of each as written, for later steps to build on."""
@@ -170,14 +176,14 @@ class Run:
         self.books._publish(self._version, {**self.books._runs, self.name: self.batch_id}, self._parts)
 
     def _path(self, change: Change) -> str:
-        return (self._folder / change.table.name).path
+        return f"{self._folder}/{change.table.name}"
 
     def _write(self, change: Change) -> DataFrame:
         rows = change.table.conform(change.rows)
         if change.mode == "upsert":
             rows = rows.withColumn(_VERSION, F.lit(self._version).cast("bigint"))
-        rows.write.parquet(self._path(change))
-        return self.books.spark.read.schema(change.table.ddl).parquet(self._path(change))
+        rows.write.parquet(self.books.folder.resolve(self._path(change)))
+        return self.books._scan(change.table.ddl, [self._path(change)])
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Books:

@@ -28,6 +28,10 @@ class Location:
     def absolute(self) -> "Location":
         return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
+    def resolve(self, path: str) -> str:
+        """A path that is relative to this folder in full. An absolute one stays as it is."""
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.hadoop_path, path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

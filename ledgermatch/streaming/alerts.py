@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgermatch.functions.clock import HOUR, clock_seconds, plus_seconds
 from ledgermatch.functions.money import is_large
 from ledgermatch.operators.joins import union_all
-from ledgermatch.operators.timeline import join_time_range
+from ledgermatch.operators.timeline import count_within, join_time_range
 from ledgermatch.plans.judging import attach_header, attach_sender_balance, first_per_txn
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
 from ledgermatch.schemas import CALLBACKS, FINAL_STATUSES, ID, MONEY, TEXT, TIME, Table
@@ -36,8 +36,8 @@ def alert_on_large(callbacks: DataFrame, books: Books, rule: LargeRule = LARGE_A
     """Raise one alert per transaction, in the first batch that reports a large amount for it."""
 
     def step(run: Run, candidates: DataFrame) -> None:
-        large = attach_sender_balance(attach_header(candidates, books.headers), books.accounts).where(is_large(rule=rule))
-        raised = first_per_txn(LARGE_ALERTS.conform(large), ["log_id"])
+        known = attach_sender_balance(attach_header(candidates, books.headers), books.accounts)
+        raised = first_per_txn(LARGE_ALERTS.conform(known.where(is_large(rule=rule))), ["log_id"])
         run.write(append(LARGE_ALERTS, raised.join(books.read(LARGE_ALERTS), "gtw_txn_id", "left_anti")))
 
     return into_books(callbacks.where(F.col("amount") >= rule.threshold), books, LARGE_ALERTS.name, step)
@@ -59,9 +59,9 @@ def alert_on_timeouts(callbacks: DataFrame, books: Books, patience: int = HOUR)
             known.where(is_pending),
             finals,
             on=["gtw_txn_id"],
-            times=("log_timestamp", "log_timestamp"),
-            offsets=(0, patience),
-            sums={"n_finals": F.lit(1)},
+            row_time="log_timestamp",
+            event_time="log_timestamp",
+            n_finals=count_within(0, patience),
         )
         unsettled = materialize(followed.where("n_finals = 0"))
         expired = second + patience < now
@@ -82,7 +82,8 @@ def close_timeouts(books: Books, patience: int = HOUR) -> None:
 
 
 def _timeouts(pending: DataFrame, patience: int) -> DataFrame:
-    return pending.withColumns({"pending_at": F.col("log_timestamp"), "deadline": plus_seconds("log_timestamp", patience)})
+    since = F.col("log_timestamp")
+    return pending.withColumns({"pending_at": since, "deadline": plus_seconds(since, patience)})
 
 
 def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def ingest_uploads(upload: DataFrame, books: Books) -> DataStreamWriter:
     def step(run: Run, screened: DataFrame) -> None:
         run.write(
             upsert(REPORTED_STATE, merge_reports(books.read(REPORTED_STATE), cells.normalize_gateway(screened))),
-            cells.quarantine(cells.GATEWAY_QUARANTINE, screened, f"{run.name}-{run.batch_id}"),
+            append(cells.GATEWAY_QUARANTINE, cells.refused_rows(screened, run)),
         )
 
     return into_books(cells.screen(upload, faults), books, REPORTED_STATE.name, step)

@@ -13,7 +13,7 @@ from ledgermatch.functions.columns import or_zero
 from ledgermatch.functions.money import is_credit, is_debit
 from ledgermatch.functions.verdicts import ledger_result, ledger_result_sql
 from ledgermatch.operators.joins import union_all
-from ledgermatch.operators.timeline import join_time_range
+from ledgermatch.operators.timeline import join_time_range, sum_within
 from ledgermatch.schemas import CALLBACKS, COUNT, ID, LEGS, MONEY, TEXT, TIME, TOTAL, Table
 from ledgermatch.sources.books import Books, Run, append, replace, working_copy
 from ledgermatch.streaming.replay import replay, table_feed
@@ -63,8 +63,9 @@ def close_matching(books: Books, reach: int = HOUR) -> None:
 
 def _decide(callbacks: DataFrame, legs: DataFrame, reach: int) -> DataFrame:
     amount = F.col("amount")
-    totals = {"n_legs": F.lit(1), "debit": F.when(is_debit(), amount), "credit": F.when(is_credit(), amount)}
-    matched = join_time_range(callbacks, legs, ["gtw_txn_id"], ("at", "at"), (-reach, reach), sums=totals)
+    terms = {"n_legs": F.lit(1), "debit": F.when(is_debit(), amount), "credit": F.when(is_credit(), amount)}
+    totals = {name: sum_within(term, -reach, reach) for name, term in terms.items()}
+    matched = join_time_range(callbacks, legs, ["gtw_txn_id"], "at", "at", **totals)
     return matched.withColumn("result", ledger_result(amount))
 
 

@@ -39,7 +39,8 @@ def reconcile_stream(
         batch = materialize(open_batch(offered, books.headers, books.accounts if accounts is None else accounts))
         legs, verdicts = (having_key_in(rows, batch, "gtw_txn_id") for rows in (books.legs, books.verdicts))
         write_balances(run, job, write_verdicts(run, job, judge(batch, legs, verdicts)))
-        run.write(replace(AWAITING_HEADER, offered.join(batch, "log_id", "left_anti")), job_record(books, job, "SUCCESS"))
+        headerless = offered.join(batch, "log_id", "left_anti")
+        run.write(replace(AWAITING_HEADER, headerless), job_record(books, job, "SUCCESS"))
 
     return into_books(callbacks, books, "reconcile", step)
 

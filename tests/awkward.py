@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from ledgermatch import schemas
-from tests.support import GATEWAYS, account, callback, header, leg, money, request
+from tests.support import GATEWAYS, account, callback, header, leg, money, payment_form
 
 POOL = 500
 AMOUNTS = ["0.01", 100, 100, 250.5, 9000, "9999.99", 10000, 10000, 18000, "19999.99", 20000, 20000, "20000.12", 25000]
@@ -170,7 +170,7 @@ def _requests(rng, ids, headers, account_ids, count):
         return _mostly(rng, _mostly(rng, rng.choice(account_ids), [POOL], 1 / 3), [None, 77], 0.04)
 
     return [
-        request(
+        payment_form(
             next(ids),
             _mostly(rng, f"new-{n}", [None, None, "", "new-1", "NEW-1", headers[5]["idempotency_key"]], 0.2),
             party(),
@@ -183,13 +183,16 @@ def _requests(rng, ids, headers, account_ids, count):
     ]
 
 
+def _as_text(rng, value):
+    return None if value is None else _mostly(rng, f"{value}", [f" {value}  "])
+
+
 def _upload(rng, rows, table, time_column):
     sources = {"transaction_id": "gtw_txn_id", "ts": time_column}
     odd_cells = {"amount": ODD_AMOUNTS, "ts": ODD_TIMES, "transaction_id": [None, "x" * 50, "x" * 51, *ODD_TEXT]}
     lines = [dict.fromkeys(table.columns)]
     for row in rng.choices(rows, k=len(rows)):
-        values = {cell: row[sources.get(cell, cell)] for cell in table.columns}
-        texts = {cell: None if value is None else _mostly(rng, f"{value}", [f" {value}  "]) for cell, value in values.items()}
+        texts = {cell: _as_text(rng, row[sources.get(cell, cell)]) for cell in table.columns}
         odd = [None, "", "007", "9" * 19, "debit"]
         lines.append({cell: _mostly(rng, text, odd_cells.get(cell, odd), 0.05) for cell, text in texts.items()})
     return lines

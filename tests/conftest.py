@@ -15,7 +15,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

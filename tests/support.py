@@ -99,7 +99,7 @@ def callback(log_id, txn, amount=100, arrived=0, status="SUCCESS", **others) ->
     return dict(zip(schemas.CALLBACKS.columns, (log_id, txn, 1, money(amount), status, at(arrived), False)), **others)
 
 
-def request(request_id, key, sender, receiver, amount, txn_type="UPI", outcome="SUCCESS") -> dict:
+def payment_form(request_id, key, sender, receiver, amount, txn_type="UPI", outcome="SUCCESS") -> dict:
     return dict(zip(schemas.REQUESTS.columns, (request_id, key, sender, receiver, amount, txn_type, outcome)))
 
 
