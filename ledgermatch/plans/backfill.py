@@ -10,7 +10,7 @@ from ledgermatch.functions.clock import day_of
 from ledgermatch.plans.judging import judge, judged_sql, open_batch
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.partitioned import refresh_partitions
+from ledgermatch.sources.publishing import refresh_partitions
 
 
 def judge_by_day(batch: DataFrame, legs: DataFrame, verdicts: DataFrame) -> DataFrame:

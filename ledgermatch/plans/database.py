@@ -39,10 +39,13 @@ def push_tables(books: Books, database: Database, tables: Sequence[Table] = RUN_
 
 
 def read_stored(database: Database, table: Table) -> DataFrame:
-    """A whole table of the database with the types of the books, read in parallel if its key is a number."""
+    """A whole table of the database with the types of the books, read in parallel if its key is a number.
+
+    Older databases don't note which job stored a verdict; there ``job_id`` reads as null.
+    """
     [key] = table.key
     rows = database.read_table(table.name, key if table.columns[key] == ID else None)
-    return table.conform(rows)
+    return table.conform(rows if "job_id" in rows.columns else rows.withColumn("job_id", F.lit(None)))
 
 
 def pull_tables(database: Database, books: Books, tables: Sequence[Table] = (*RUN_INPUTS, VERDICTS)) -> None:

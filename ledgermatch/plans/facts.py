@@ -10,7 +10,7 @@ from ledgermatch.functions.columns import or_zero
 from ledgermatch.operators import ledger
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.partitioned import refresh_partitions
+from ledgermatch.sources.publishing import refresh_partitions
 
 
 def transfer_facts(books: Books, headers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import is_large
+from ledgermatch.functions.money import is_large, total
 from ledgermatch.functions.verdicts import action_taken, final_result, internal_status, ledger_result, ledger_result_sql
 from ledgermatch.operators.joins import first_per_key
 from ledgermatch.operators.ledger import ARRIVAL_ORDER, LEDGER_TOTALS_SQL, match_ledger, with_account
@@ -96,6 +96,16 @@ def arrival_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.drop("created_at", "log_timestamp")
 
 
+def reconcile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next run would decide, by result and by the ledger's own verdict that a flag would hide."""
+    judged = judge_books(Books(spark, data_dir))
+    return judged.groupBy("result", "ledger_result", "action_taken").agg(
+        F.count("*").alias("n_transactions"),
+        total("gateway_amount").alias("gateway_total"),
+        total(F.col("debit") - F.col("credit")).alias("imbalance"),
+    )
+
+
 def judged_sql(
     callbacks: str = "gateway_logs", accounts: str = "accounts", verdicts: str = "reconciliation", within: str = ""
 ) -> str:
@@ -127,3 +137,12 @@ ARRIVAL_ORDER_RANKS_SQL = f"""
 WITH {judged_sql()}
 SELECT log_id, gtw_txn_id, expected_seq, actual_seq, expected_seq <> actual_seq AS out_of_order FROM ranked
 """
+
+RECONCILE_PREVIEW_SQL = f"""
+WITH {judged_sql()}
+SELECT result, ledger_result,
+       CASE WHEN gtw_txn_id IN (SELECT gtw_txn_id FROM rolled_back) THEN 'ROLLBACK' ELSE 'NONE' END AS action_taken,
+       count(*) AS n_transactions, coalesce(sum(amount), 0)::DECIMAL(25,2) AS gateway_total,
+       sum(debit - credit)::DECIMAL(25,2) AS imbalance
+FROM judged GROUP BY result, ledger_result, action_taken
+"""

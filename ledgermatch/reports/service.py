@@ -1,11 +1,11 @@
-"""Service levels of the gateways: open work, callback delays and outages."""
+"""Service levels: open work, callback delays, gateway outages and the wait for a verdict."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.clock import DAY, HOUR, MINUTE, moment, seconds_between, week_of
+from ledgermatch.functions.clock import DAY, HOUR, MINUTE, day_of, moment, seconds_between, week_of
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.money import total
 from ledgermatch.operators.joins import lookup
@@ -70,6 +70,18 @@ def find_incidents(delays: DataFrame, min_delay: int = 5 * MINUTE, max_gap: int
     return incidents.agg(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items()))
 
 
+def daily_verdict_lag(callbacks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per day of a transaction's first callback, how long it took from that callback to its first verdict."""
+    reported = callback_totals(callbacks).dropna()
+    judged = verdicts.groupBy("gtw_txn_id").agg(F.min("created_at").alias("judged_at"))
+    lags = reported.join(judged, "gtw_txn_id", "left").select(
+        day_of("first_callback_at").alias("arrival_day"), seconds_between("first_callback_at", "judged_at").alias("lag")
+    )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
+    daily = exact_percentiles(lags, ["arrival_day"], "lag", percents)
+    return daily.selectExpr("arrival_day", "n_rows AS n_reported", "n_values AS n_judged", *percents)
+
+
 def open_items_aging(spark: SparkSession, data_dir: str, now: datetime = PERIOD_CLOSE) -> DataFrame:
     """The age of the work still open per gateway: stuck transfers, and callbacks awaiting a verdict."""
     books = Books(spark, data_dir)
@@ -88,6 +100,12 @@ def gateway_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_incidents(callback_delays(books.headers, books.callbacks))
 
 
+def verdict_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly reconciliation keeps up: the share of each day's transactions judged, and how long they waited."""
+    books = Books(spark, data_dir)
+    return daily_verdict_lag(books.callbacks, books.verdicts)
+
+
 OPEN_ITEMS_AGING_SQL = f"""
 WITH items (kind, gateway_id, amount, since) AS (
     SELECT 'OPEN_TRANSFER', gateway_id, amount, created_at FROM gateway_txn WHERE status IN {OPEN_STATUSES}
@@ -134,3 +152,21 @@ SELECT gateway_id, min(created_at) AS started_at, max(created_at) AS ended_at, c
        sum(amount)::DECIMAL(25,2) AS total_amount, max(delay) AS max_delay_seconds
 FROM numbered GROUP BY gateway_id, n
 """
+
+VERDICT_LAG_SQL = """
+WITH reported AS (
+    SELECT gtw_txn_id, min(log_timestamp) AS first_at FROM gateway_logs
+    WHERE gtw_txn_id IS NOT NULL AND log_timestamp IS NOT NULL GROUP BY gtw_txn_id
+),
+waits AS (
+    SELECT first_at::DATE AS arrival_day, date_diff('second', first_at, min(created_at)) AS waited
+    FROM reported LEFT JOIN reconciliation USING (gtw_txn_id) GROUP BY gtw_txn_id, first_at
+),
+daily AS (
+    SELECT arrival_day, count(*) AS n_reported, count(waited) AS n, list(waited ORDER BY waited NULLS LAST) AS in_order
+    FROM waits GROUP BY arrival_day
+)
+SELECT arrival_day, n_reported, n AS n_judged, in_order[(50 * n + 99) // 100] AS p50_seconds,
+       in_order[(95 * n + 99) // 100] AS p95_seconds, in_order[n] AS max_seconds
+FROM daily
+"""

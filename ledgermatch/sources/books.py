@@ -83,9 +83,10 @@ class Books:
 
     def refresh(self) -> None:
         """Catch up with the runs that have completed since these books were opened."""
-        known = self.version
-        while self._commit_file(self.version + 1).exists():
-            self.version += 1
+        known, stride = self.version, 1
+        while stride:
+            found = self._commit_file(self.version + stride).exists()
+            self.version, stride = (self.version + stride, stride * 2) if found else (self.version, stride // 2)
         if self.version > known:
             state = json.loads(self._commit_file(self.version).read_text())
             self._runs, self._parts = state["runs"], state["parts"]
@@ -93,14 +94,7 @@ class Books:
     def read(self, table: Table) -> DataFrame:
         if table.required and table.name not in self._parts:
             raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
-        parts = self._parts.get(table.name, [])
-        rows = self._scan(table.ddl, [path for mode, path in parts if mode != "upsert"])
-        patch_paths = [path for mode, path in parts if mode == "upsert"]
-        if not patch_paths:
-            return rows
-        patches = self._scan(f"{table.ddl}, {_VERSION} bigint", patch_paths)
-        latest = patches if len(patch_paths) == 1 else last_per_key(patches, table.key, [_VERSION])
-        return without(rows, patches, table.key).unionByName(latest.drop(_VERSION))
+        return self._merge(table, self._parts.get(table.name, []))
 
     def last_id(self, table: Table) -> int:
         """The highest key of a table with numeric keys; 0 if it has no rows."""
@@ -122,11 +116,20 @@ class Books:
         run.write(*changes)
         run.commit()
 
-    def compact(self, tables: Sequence[Table], max_parts: int = 1) -> None:
-        """Rewrite each table that is spread over more than ``max_parts`` parts as one, to keep reading cheap."""
-        scattered = [table for table in tables if len(self._parts.get(table.name, [])) > max_parts]
-        if scattered:
-            self.commit("compact", *(replace(table, self.read(table)) for table in scattered))
+    def compact(self, tables: Sequence[Table], max_parts: int = 1, keep_oldest: int = 0) -> None:
+        """Rewrite as one the parts of each table that has more than ``max_parts``, to keep reading cheap.
+
+        The oldest part usually holds nearly all the rows, and ``keep_oldest=1`` spares rewriting it.
+        """
+        run = self.begin("compact")
+        for table in tables:
+            parts = self._parts.get(table.name, [])
+            if len(parts) > max_parts:
+                run._parts[table.name], folded = parts[:keep_oldest], parts[keep_oldest:]
+                overrides_kept_rows = keep_oldest and any(mode == "upsert" for mode, _ in folded)
+                run.write((upsert if overrides_kept_rows else append)(table, self._merge(table, folded)))
+        if run.tables:
+            run.commit()
 
     def copy_to(self, folder: str) -> "Books":
         """Independent books in a new folder. They share the present files with these, so no data is copied."""
@@ -137,6 +140,15 @@ class Books:
         copy._publish(1, self._runs, shared)
         return copy
 
+    def _merge(self, table: Table, parts: list) -> DataFrame:
+        rows = self._scan(table.ddl, [path for mode, path in parts if mode != "upsert"])
+        patch_paths = [path for mode, path in parts if mode == "upsert"]
+        if not patch_paths:
+            return rows
+        patches = self._scan(f"{table.ddl}, {_VERSION} bigint", patch_paths)
+        latest = patches if len(patch_paths) == 1 else last_per_key(patches, table.key, [_VERSION])
+        return without(rows, patches, table.key).unionByName(latest.drop(_VERSION))
+
     def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, ddl)

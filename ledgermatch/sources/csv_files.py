@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.schemas import SchemaError
 from ledgermatch.sources.folders import Location
+from ledgermatch.sources.publishing import new_edition
 
 # Quotes are doubled as in RFC 4180. A file with line breaks in its cells is read by one task, hence the row limit.
 WRITE_OPTIONS = {
@@ -72,9 +73,10 @@ LEDGER_FILE = Layout(
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write ``rows`` as the CSV table ``name`` inside ``folder``, in place of an earlier one. Returns its path."""
-    path = (Location(rows.sparkSession, str(folder)) / name).path
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return path
+    exports = Location(rows.sparkSession, str(folder))
+    with new_edition(exports) as draft:
+        rows.write.options(**WRITE_OPTIONS).csv((draft / name).path)
+    return (exports / name).path
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

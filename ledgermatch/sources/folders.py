@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +20,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -29,8 +30,8 @@ class Location:
         return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
 
     def resolve(self, path: str) -> str:
-        """A path that is relative to this folder in full. An absolute one stays as it is."""
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.hadoop_path, path).toString()
+        """A path that is relative to this folder in full. A URI stays as it is."""
+        return path if urlsplit(path).scheme else (self / path).path
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)

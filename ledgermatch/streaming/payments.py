@@ -9,19 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.operators.joins import having_key_in
-from ledgermatch.plans.jobs import EVIDENCE, job_record, next_job
+from ledgermatch.plans.jobs import EVIDENCE, next_job
 from ledgermatch.plans.judging import judge, open_batch, unprocessed
 from ledgermatch.plans.posting import POSTED, write_postings
 from ledgermatch.plans.reconcile import write_verdicts
 from ledgermatch.plans.rollback import write_balances
 from ledgermatch.policy import PERIOD_CLOSE
-from ledgermatch.schemas import CALLBACKS, REQUESTS, Table
-from ledgermatch.sources.books import Books, Run, replace, working_copy
+from ledgermatch.schemas import CALLBACKS, JOBS, REQUESTS, Table
+from ledgermatch.sources.books import Books, Run, upsert, working_copy
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.streaming.replay import replay, table_feed
 from ledgermatch.streaming.sink import into_books
 
-AWAITING_HEADER = Table("callbacks_awaiting_header", CALLBACKS.columns, CALLBACKS.key)
+# Callbacks that came before their header. One is flagged as processed here once a later batch has taken it up.
+DEFERRED = Table("callbacks_deferred", CALLBACKS.columns, CALLBACKS.key)
 
 
 def reconcile_stream(
@@ -35,12 +36,15 @@ def reconcile_stream(
 
     def step(run: Run, arrived: DataFrame) -> None:
         job = next_job(books, clock())
-        offered = unprocessed(arrived).unionByName(books.read(AWAITING_HEADER))
-        batch = materialize(open_batch(offered, books.headers, books.accounts if accounts is None else accounts))
+        fresh, waiting = unprocessed(arrived), unprocessed(books.read(DEFERRED))
+        balances = books.accounts if accounts is None else accounts
+        batch = materialize(open_batch(fresh.unionByName(waiting), books.headers, balances))
         legs, verdicts = (having_key_in(rows, batch, "gtw_txn_id") for rows in (books.legs, books.verdicts))
         write_balances(run, job, write_verdicts(run, job, judge(batch, legs, verdicts)))
-        headerless = offered.join(batch, "log_id", "left_anti")
-        run.write(replace(AWAITING_HEADER, headerless), job_record(books, job, "SUCCESS"))
+
+        taken_up = waiting.join(batch, "log_id", "left_semi").withColumn("processed_flag", F.lit(True))
+        deferred = fresh.join(batch, "log_id", "left_anti").unionByName(taken_up)
+        run.write(upsert(DEFERRED, deferred), upsert(JOBS, job.outcome(books.spark, "SUCCESS")))
 
     return into_books(callbacks, books, "reconcile", step)
 

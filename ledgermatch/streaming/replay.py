@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -42,7 +42,16 @@ def table_feed(books: Books, table: Table, order_by: str | None = None, n_delive
         fractions = [n / n_deliveries for n in range(1, n_deliveries + 1)]
         cuts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
         delivery = sum((is_true(position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    return Feed(rows, delivery, lambda inbox: read_feed(books.spark, inbox, table), format="parquet")
+    return Feed(rows, delivery, lambda inbox: read_feed(_sized_for_state(books.spark), inbox, table), format="parquet")
+
+
+def _sized_for_state(spark: SparkSession) -> SparkSession:
+    """Spark never coalesces a stream's state partitions, and its default of 200 would swamp a single machine."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) or not scratch.is_local(spark):
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
 
 
 def csv_feed(cells: DataFrame, layout: Layout, n_deliveries: int = N_DELIVERIES) -> Feed:

@@ -47,7 +47,7 @@ def into_books(
             run = books.begin(name, batch_id)
             step(run, rows)
             run.commit()
-        books.compact(run.tables, MAX_PARTS)
+        books.compact(run.tables, MAX_PARTS, keep_oldest=1)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     return writer.option("checkpointLocation", (books.folder / "_streams" / name).path)

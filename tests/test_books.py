@@ -33,9 +33,10 @@ def test_the_latest_row_of_each_key_wins_also_after_compaction(books, notes):
     expected = {1: "a", 2: "z", 3: "c", 4: "d", None: None}
     assert stored(books) == expected and books.last_id(NOTES) == 4
 
-    books.compact([NOTES])
-    assert stored(books) == expected
-    assert len({Path(file).parent for file in books.read(NOTES).inputFiles()}) == 1
+    for keep_oldest in (1, 0):
+        books.compact([NOTES], keep_oldest=keep_oldest)
+        assert stored(books) == expected
+        assert len({Path(file).parent for file in books.read(NOTES).inputFiles()}) == keep_oldest + 1
 
 
 def test_a_run_is_invisible_until_it_commits(books, notes):

@@ -2,16 +2,20 @@ from datetime import date
 from itertools import count
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ledgermatch.functions.clock import DAY
 from ledgermatch.plans import rollback
 from ledgermatch.plans.backfill import backfill
 from ledgermatch.plans.bookkeeping import append_audit
+from ledgermatch.plans.database import pull_tables, push_tables
+from ledgermatch.plans.database_mode import reconcile_database
 from ledgermatch.plans.jobs import Job
 from ledgermatch.plans.judging import judge_books
 from ledgermatch.plans.reconcile import reconcile, write_verdicts
 from ledgermatch.schemas import AUDIT, STORED_TABLES
 from ledgermatch.sources.books import Books
+from ledgermatch.sources.jdbc import embedded_database
 from tests.support import account, at, bag, by_key, callback, header, leg, money
 
 JOB = Job(7, at(1000))
@@ -106,6 +110,25 @@ def test_a_strict_run_that_would_overdraw_changes_nothing_and_can_be_restarted(b
     assert by_key(books.jobs, "job_id", "status", "message") == {7: ("SUCCESS", None)}
 
 
+def test_a_run_inside_a_database_makes_the_same_changes_all_together_or_not_at_all(spark, books, tmp_path):
+    tables, mirror = (*STORED_TABLES, AUDIT), Books(spark, tmp_path)
+    with embedded_database(spark) as database:
+        push_tables(books, database, tables)
+        database.execute('ALTER TABLE accounts ADD CONSTRAINT covered CHECK ("balance" >= 0)')
+        with pytest.raises(Py4JJavaError, match="COVERED"):
+            reconcile_database(database, JOB)
+        pull_tables(database, mirror, tables)
+        assert contents(mirror) == contents(books)
+        assert by_key(mirror.jobs, "job_id", "status") == {7: "FAILED"}
+
+        database.execute("ALTER TABLE accounts DROP CONSTRAINT covered")
+        reconcile_database(database, JOB)
+        pull_tables(database, mirror, tables)
+    reconcile(books, JOB)
+    assert contents(mirror) == contents(books) | {rollback.REVERSALS.name: {}}
+    assert by_key(mirror.jobs, "job_id", "status") == {7: "SUCCESS"}
+
+
 def test_readers_see_nothing_of_a_run_that_stopped_midway(books):
     before = contents(books)
     assert write_verdicts(books.begin(JOB.name), JOB, judge_books(books)).count() == 8

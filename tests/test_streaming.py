@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgermatch.functions.clock import HOUR
-from ledgermatch.plans.judging import judged_sql
+from ledgermatch.plans.judging import judged_sql, unprocessed
 from ledgermatch.schemas import CALLBACKS, HEADERS, LEGS
 from ledgermatch.sources.books import append
 from ledgermatch.streaming import alerts, feeds, matching, monitors, payments
@@ -61,7 +61,7 @@ def test_a_callback_waits_for_its_header_and_a_replayed_batch_changes_nothing(sp
     job = payments.reconcile_stream(feed.stream, books, lambda: START)
     feed.send(callback(1, "early"), callback(2, "late"))
     catch_up(job)
-    assert ids(books.read(payments.AWAITING_HEADER)) == [2]
+    assert ids(unprocessed(books.read(payments.DEFERRED))) == [2]
 
     books.commit("header", append(HEADERS, spark.createDataFrame([header("late")], HEADERS.ddl)))
     feed.send(callback(3, "early", arrived=5))
@@ -71,7 +71,7 @@ def test_a_callback_waits_for_its_header_and_a_replayed_batch_changes_nothing(sp
     expected = {"early": ("MISSING_INTERNAL", 1), "late": ("MISMATCH", 2)}
     assert by_key(books.verdicts, "gtw_txn_id", "result", "job_id") == expected
     assert by_key(books.accounts, "account_id", "balance") == {1: 100}
-    assert books.jobs.count() == 2 and ids(books.read(payments.AWAITING_HEADER)) == []
+    assert books.jobs.count() == 2 and ids(unprocessed(books.read(payments.DEFERRED))) == []
 
 
 def test_each_micro_batch_is_judged_like_a_batch_run_on_its_own_rows(spark, awkward_dir):
