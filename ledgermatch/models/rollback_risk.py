@@ -34,7 +34,7 @@ _CATEGORIES = [
     "sender_account_type",
     "receiver_account_type",
 ]
-_NUMBERS = ["amount_scale"]
+_NUMBERS = ["amount_scale", "baseline_odds"]
 
 # The ridge penalty is a fixed prior on each weight, so it protects a small training set and fades on a large one.
 _PRIOR_PRECISION = 20.0
@@ -57,7 +57,7 @@ def labelled_submissions(
         "same_bank": F.col("sender_bank_id") == F.col("receiver_bank_id"),
         "amount_scale": F.log10(F.col("amount") + 1) - 3,
     }
-    return rows.withColumns(derived).select("gtw_txn_id", "created_at", "label", *_CATEGORIES, *_NUMBERS)
+    return rows.withColumns(derived).select("gtw_txn_id", "created_at", "label", *_CATEGORIES, "amount_scale")
 
 
 def train(submissions: DataFrame, folder: str) -> None:
@@ -73,15 +73,21 @@ def train(submissions: DataFrame, folder: str) -> None:
             inputCols=_CATEGORIES + _NUMBERS, categoricalCols=_CATEGORIES, numFeatures=2**13, outputCol="features"
         )
         regression = LogisticRegression(regParam=_PRIOR_PRECISION / n_rows, standardization=False, tol=1e-5)
-        Pipeline(stages=[hasher, regression]).fit(labelled).save((model_folder / "pipeline").path)
+        fitted = Pipeline(stages=[hasher, regression]).fit(_with_baseline(labelled, model_folder))
+        fitted.save((model_folder / "pipeline").path)
+
+
+def _with_baseline(submissions: DataFrame, model_folder: Location) -> DataFrame:
+    """Add the gateway's rate, and its log odds as a feature on a scale so large that the penalty barely touches it."""
+    rates = submissions.sparkSession.read.parquet((model_folder / "baseline").path)
+    rated = submissions.join(rates, "gateway_id", "left").fillna({"baseline": 0.5})
+    return rated.withColumn("baseline_odds", F.log(F.col("baseline") / (1 - F.col("baseline"))) * 5)
 
 
 def score(submissions: DataFrame, folder: str) -> DataFrame:
     """Add the saved model's ``risk`` and the ``baseline`` it is measured against."""
-    spark = submissions.sparkSession
-    model_folder = Location(spark, str(folder))
-    rates = spark.read.parquet((model_folder / "baseline").path)
-    rated = submissions.join(rates, "gateway_id", "left").fillna({"baseline": 0.5})
+    model_folder = Location(submissions.sparkSession, str(folder))
+    rated = _with_baseline(submissions, model_folder)
     if not (model_folder / "pipeline").exists():
         return rated.withColumn("risk", F.col("baseline"))
     predicted = PipelineModel.load((model_folder / "pipeline").path).transform(rated)

@@ -5,6 +5,8 @@ Every rule here takes *checks*, with the columns ``request_id``, ``sender_accoun
 It returns the ``request_id`` of each check that fails.
 """
 
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from ledgermatch.sources.scratch import materialize
 
 _PARTIES = ["sender_account_id", "receiver_account_id"]
 _REVISION_SCHEMA = "request_id bigint, sender_account_id bigint, receiver_account_id bigint, unfunded boolean"
+_PASSES_BEFORE_MERGING = 8
 
 
 def tight_senders(checks: DataFrame) -> DataFrame:
@@ -41,15 +44,18 @@ def unfunded_at_opening(checks: DataFrame) -> DataFrame:
     return materialize(claimed.where("claimed + amount > sender_balance").select("request_id"))
 
 
-def unfunded_in_turn(checks: DataFrame) -> DataFrame:
+def unfunded_in_turn(checks: DataFrame, max_merged_rows: int = 1_000_000) -> DataFrame:
     """The live rule: requests take effect one at a time, and each sees all the money moved before it.
 
     The one-at-a-time outcome is found without a serial pass. Every request starts out believed funded. All tight
     accounts then replay their own payments and receipts in parallel, trusting the present belief about what they
     receive, and revise the belief about what they pay. Accounts touched by a revision replay again. A decision
     depends only on earlier ones, so each pass corrects at least the earliest wrong belief, and a pass without
-    revisions proves that all are right. The number of passes follows the longest chain of decisions that overturn
-    each other, which is a handful in ordinary traffic. A busy account is cut into slices like any hot group.
+    revisions proves that all are right.
+
+    Ordinary traffic settles in a handful of passes. A busy account is cut into slices like any hot group, and if it
+    keeps running dry, each pass settles only one more of them. So when passes drag on, neighbouring slices are merged
+    for as long as they stay under ``max_merged_rows``.
     """
     sides = F.array(
         F.struct(F.col("sender_account_id").alias("account_id"), F.lit(True).alias("pays")),
@@ -61,12 +67,21 @@ def unfunded_in_turn(checks: DataFrame) -> DataFrame:
 
     unfunded = checks.select("request_id").limit(0)
     unsettled = entries
-    while not (revisions := materialize(_revise(unsettled, unfunded))).isEmpty():
+    for n_passes in count(1):
+        revisions = materialize(_revise(unsettled, unfunded))
+        if revisions.isEmpty():
+            return unfunded
         upheld = unfunded.join(revisions, "request_id", "left_anti")
         unfunded = materialize(upheld.union(revisions.where("unfunded").select("request_id")))
-        touched = revisions.select(F.explode(F.array(*_PARTIES)).alias("account_id")).distinct()
-        unsettled = lookup(entries, touched, "account_id", "left_semi")
-    return unfunded
+        if n_passes >= _PASSES_BEFORE_MERGING and 2 * _largest_slice(entries) <= max_merged_rows:
+            unsettled = entries = entries.withColumn(SLICE, F.shiftright(SLICE, 1))
+        else:
+            touched = revisions.select(F.explode(F.array(*_PARTIES)).alias("account_id")).distinct()
+            unsettled = lookup(entries, touched, "account_id", "left_semi")
+
+
+def _largest_slice(entries: DataFrame) -> int:
+    return entries.groupBy(SLICE).count().agg(F.max("count")).first()[0]
 
 
 def _revise(entries: DataFrame, unfunded: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgermatch.schemas import CALLBACKS, COUNT, GATEWAY_UPLOAD, MONEY, STATUSE
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
 from ledgermatch.sources.csv_files import GATEWAY_FILE
 from ledgermatch.streaming.replay import csv_feed, replay, table_feed
-from ledgermatch.streaming.sink import event_time, into_books
+from ledgermatch.streaming.sink import event_time, into_books, salt
 
 PASSED_ON = Table("callbacks_passed_on", CALLBACKS.columns, CALLBACKS.key)
 SET_ASIDE = Table("callbacks_set_aside", CALLBACKS.columns, CALLBACKS.key)
@@ -25,14 +25,9 @@ REPORTED_STATE = Table(
 _IS_TRACKABLE = "gtw_txn_id IS NOT NULL AND log_timestamp IS NOT NULL"
 
 
-def dedupe_stream(callbacks: DataFrame, memory: str = "2 hours", n_salts: int = 64) -> DataFrame:
-    """One callback per transaction, whose repeats are suppressed for ``memory`` of log time and then forgotten.
-
-    A storm of repeats is first thinned under salted keys, so its transaction's own task sees only a few of them.
-    """
-    timed = callbacks.withColumns(
-        {"event_time": event_time("log_timestamp"), "salt": F.pmod(F.xxhash64("log_id"), F.lit(n_salts))}
-    )
+def dedupe_stream(callbacks: DataFrame, memory: str = "2 hours") -> DataFrame:
+    """One callback per transaction, whose repeats are suppressed for ``memory`` of log time and then forgotten."""
+    timed = callbacks.select("*", event_time("log_timestamp").alias("event_time"), salt("log_id"))
     thinned = timed.withWatermark("event_time", memory).dropDuplicatesWithinWatermark(["gtw_txn_id", "salt"])
     return thinned.dropDuplicatesWithinWatermark(["gtw_txn_id"]).select(callbacks.columns)
 

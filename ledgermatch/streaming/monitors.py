@@ -9,7 +9,7 @@ from ledgermatch.operators.joins import union_all
 from ledgermatch.schemas import CALLBACKS, COUNT, HEADERS, ID, LEGS, STATUSES, TIME, TOTAL, Table
 from ledgermatch.sources.books import working_copy
 from ledgermatch.streaming.replay import replay, table_feed
-from ledgermatch.streaming.sink import event_time, keep_current
+from ledgermatch.streaming.sink import event_time, keep_current, salt
 
 GATEWAY_HEALTH = Table(
     "gateway_health",
@@ -77,7 +77,8 @@ def busy_windows(headers: DataFrame, min_transfers: int = 5, slide: int = 5 * MI
         .withWatermark("opened", f"{slide * n_slides} seconds")
     )
     keys = ["sender_account_id", "window_start", "opened"]
-    sightings = windowed.select(*keys, "receiver_account_id").dropDuplicates()
+    thinned = windowed.select(*keys, "receiver_account_id", salt("gtw_txn_id")).dropDuplicates()
+    sightings = thinned.drop("salt").dropDuplicates()
     counted = union_all([windowed.select(*keys, "amount"), sightings]).groupBy(*keys)
     return counted.agg(
         F.count("amount").alias("n_transfers"),

@@ -29,6 +29,11 @@ def event_time(time: ColumnOrName) -> Column:
     return F.timestamp_seconds(clock_seconds(time))
 
 
+def salt(row_id: str, n_salts: int = 64) -> Column:
+    """A streaming de-duplication has no map-side step. A first one on salted keys thins out a hot key in its place."""
+    return F.pmod(F.xxhash64(row_id), F.lit(n_salts)).alias("salt")
+
+
 def into_books(
     stream: DataFrame, books: Books, name: str, step: Callable[[Run, DataFrame], object], output_mode: str = "append"
 ) -> DataStreamWriter:

@@ -126,7 +126,8 @@ def test_triangles_equal_trying_all_triples(cluster_like):
     assert_same_rows(found.collect(), expected)
 
 
-def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(cluster_like):
+@pytest.mark.parametrize("max_merged_rows", [0, 1000])
+def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(cluster_like, max_merged_rows):
     rng = random.Random(6)
     opening = {account: money(rng.randrange(150)) for account in range(12)}
     balances, checks, expected = dict(opening), [], []
@@ -140,4 +141,11 @@ def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(
             balances[sender] -= amount
             balances[receiver] += amount
     assert len(expected) > 10
-    assert_same_rows(unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS)).collect(), expected)
+    assert_same_rows(unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS), max_merged_rows).collect(), expected)
+
+
+def test_one_missing_cent_brings_down_a_long_chain_of_payments(cluster_like):
+    chain = random.Random(7).sample(range(1000), 500)
+    payments = enumerate(zip(chain, chain[1:]))
+    checks = [(n, *parties, money(10), money(0 if n else 9.99), True) for n, parties in payments]
+    assert unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS)).count() == len(checks)
