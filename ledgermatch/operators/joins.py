@@ -23,6 +23,18 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi").select(rows.columns)
 
 
+def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int = 1_000_000) -> list[DataFrame]:
+    """The tables without most rows that cannot join the batch, so that a small batch never shuffles a long history.
+
+    The batch is counted first. Up to ``max_rows``, the hashes of its keys are broadcast to filter the tables as they
+    are scanned. Beyond that, the tables are returned whole.
+    """
+    if batch.count() > max_rows:
+        return list(tables)
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return [table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi") for table in tables]
+
+
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``others``, with null equal to null. Keys must not be hot in ``others``."""
     taken = others.select([F.col(key).alias(f"_other_{key}") for key in keys])

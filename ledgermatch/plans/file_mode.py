@@ -11,14 +11,13 @@ from ledgermatch.functions.clock import parse_bound
 from ledgermatch.functions.columns import is_true
 from ledgermatch.functions.parsing import parse_amount_sql, parse_time_sql
 from ledgermatch.functions.verdicts import ledger_result_sql
-from ledgermatch.operators import cells
 from ledgermatch.operators.ordering import with_rank
 from ledgermatch.plans.exports import export_window, in_window
 from ledgermatch.plans.jobs import EVIDENCE, VERDICT_COLUMNS, Job, append_results, next_job, run_recorded
 from ledgermatch.plans.judging import classify, first_per_txn, skip_reconciled
 from ledgermatch.schemas import GATEWAY_UPLOAD, LEDGER_UPLOAD
 from ledgermatch.session import run_together
-from ledgermatch.sources import scratch
+from ledgermatch.sources import cells, scratch
 from ledgermatch.sources.books import Books, Run, append, working_copy
 from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, Layout, read_cells, write_cells
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.money import is_large
 from ledgermatch.functions.parsing import parse_amount, parse_amount_sql
+from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.operators.ledger import with_account
 from ledgermatch.policy import LARGE_AT_INTAKE, LargeRule
 from ledgermatch.schemas import FINAL_STATUSES
@@ -37,7 +38,8 @@ def flag_retries(requests: DataFrame, known_keys: DataFrame) -> DataFrame:
     """
     has_key = F.col("idempotency_key").isNotNull()
     first_uses = requests.where(has_key).groupBy("idempotency_key").agg(F.min("request_id").alias("request_id"))
-    fresh = first_uses.join(known_keys.select("idempotency_key"), "idempotency_key", "left_anti")
+    [used] = narrowed_to(requests, "idempotency_key", known_keys)
+    fresh = first_uses.join(used, "idempotency_key", "left_anti")
     marked = requests.join(fresh.select("request_id", F.lit(False).alias("is_retry")), "request_id", "left")
     return marked.withColumn("is_retry", F.coalesce("is_retry", has_key))
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import is_large, total
 from ledgermatch.functions.verdicts import action_taken, final_result, internal_status, ledger_result, ledger_result_sql
-from ledgermatch.operators.joins import first_per_key
+from ledgermatch.operators.joins import first_per_key, narrowed_to
 from ledgermatch.operators.ledger import ARRIVAL_ORDER, LEDGER_TOTALS_SQL, match_ledger, with_account
 from ledgermatch.operators.ordering import with_rank
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
@@ -83,9 +83,11 @@ def judge(
     return classify(skip_reconciled(deciding, verdicts), legs)
 
 
-def judge_books(books: Books, rule: LargeRule = LARGE_AT_RECONCILIATION) -> DataFrame:
-    """Judge the backlog of the books."""
-    return judge(open_batch(books.callbacks, books.headers, books.accounts), books.legs, books.verdicts, rule)
+def judge_books(books: Books, rule: LargeRule = LARGE_AT_RECONCILIATION, only: Column | None = None) -> DataFrame:
+    """Judge the backlog of the books, or ``only`` its callbacks that meet a condition."""
+    backlog = unprocessed(books.callbacks if only is None else books.callbacks.where(only))
+    headers, legs, verdicts = narrowed_to(backlog, "gtw_txn_id", books.headers, books.legs, books.verdicts)
+    return judge(open_batch(backlog, headers, books.accounts), legs, verdicts, rule)
 
 
 def arrival_order_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgermatch.operators.joins import union_all
 from ledgermatch.plans.bookkeeping import append_audit, mark_processed
 from ledgermatch.plans.file_mode import reconcile_uploads
 from ledgermatch.plans.jobs import EVIDENCE, VERDICT_COLUMNS, Job, append_results, next_job, run_recorded
-from ledgermatch.plans.judging import judge, judge_books, judged_sql, open_batch
+from ledgermatch.plans.judging import judge_books, judged_sql
 from ledgermatch.plans.rollback import REVERSALS, mark_rolled_back, reverse_legs, rollback_legs, write_balances
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
 from ledgermatch.schemas import HEADERS, MONEY, TOTAL
@@ -45,9 +45,7 @@ def reconcile(
         return reconcile_uploads(books, job, gateway_path, ledger_path)
 
     def work(run: Run) -> None:
-        callbacks = books.callbacks if only is None else books.callbacks.where(only)
-        judged = judge(open_batch(callbacks, books.headers, books.accounts), books.legs, books.verdicts, rule)
-        write_balances(run, job, write_verdicts(run, job, judged), strict)
+        write_balances(run, job, write_verdicts(run, job, judge_books(books, rule, only)), strict)
 
     return run_recorded(books, job, work)
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.parsing import parse_amount_sql, parse_id_sql, parse_time_sql
-from ledgermatch.operators import cells
 from ledgermatch.operators.joins import having_key_in, lookup, without
 from ledgermatch.operators.ordering import with_rank
 from ledgermatch.schemas import CALLBACKS, ENTRY_TYPES, GATEWAY_UPLOAD, LEDGER_UPLOAD, LEGS, STATUSES
-from ledgermatch.sources import scratch
+from ledgermatch.sources import cells, scratch
 from ledgermatch.sources.books import Books, append, working_copy
 from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, read_cells, write_cells
 

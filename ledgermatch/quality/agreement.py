@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.clock import day_of
 from ledgermatch.functions.columns import first_match, is_true
 from ledgermatch.functions.money import debit_and_credit
-from ledgermatch.operators.cells import clean_cells, clean_cells_sql
 from ledgermatch.operators.joins import union_all
 from ledgermatch.operators.ledger import ARRIVAL_ORDER, LEDGER_TOTALS_SQL
 from ledgermatch.schemas import LEDGER_UPLOAD
 from ledgermatch.sources.books import Books
+from ledgermatch.sources.cells import clean_cells, clean_cells_sql
 from ledgermatch.sources.csv_files import LEDGER_FILE
 
 

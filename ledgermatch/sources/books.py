@@ -73,6 +73,7 @@ class Books:
         if not self.folder.exists():
             raise FileNotFoundError(f"no such folder: {folder}")
         self.version = 0
+        self._highest_ids: dict[str, int | None] = {}
         self._runs: dict[str, int] = {}
         self._parts = {
             name.removesuffix(".parquet"): [("append", name)]
@@ -97,10 +98,12 @@ class Books:
         return self._merge(table, self._parts.get(table.name, []))
 
     def last_id(self, table: Table) -> int:
-        """The highest key of a table with numeric keys; 0 if it has no rows."""
-        keys = self._scan(table.ddl, [path for _, path in self._parts.get(table.name, [])]).select(*table.key)
-        highest = keys.orderBy(F.desc(*table.key)).first()
-        return highest[0] if highest else 0
+        """The highest key of a table with numeric keys; 0 if it has no rows. Each part is scanned only once."""
+        paths = [path for _, path in self._parts.get(table.name, [])]
+        if unseen := [path for path in paths if path not in self._highest_ids]:
+            highest = self._scan(table.ddl, unseen).agg(F.max(*table.key)).first()[0]
+            self._highest_ids |= dict.fromkeys(unseen, highest)
+        return max((self._highest_ids[path] for path in paths if self._highest_ids[path] is not None), default=0)
 
     def has_run(self, name: str, batch_id: int = 0) -> bool:
         """Whether the run of that name is complete, or for a stream, that batch of it."""
@@ -131,11 +134,13 @@ class Books:
         if run.tables:
             run.commit()
 
-    def copy_to(self, folder: str) -> "Books":
+    def copy_to(self, folder: str, leave_out: Sequence[Table] = ()) -> "Books":
         """Independent books in a new folder. They share the present files with these, so no data is copied."""
         copy = Books(self.spark, Location(self.spark, str(folder)).make_folder().path)
         shared = {
-            name: [(mode, self.folder.resolve(path)) for mode, path in parts] for name, parts in self._parts.items()
+            name: [(mode, self.folder.resolve(path)) for mode, path in parts]
+            for name, parts in self._parts.items()
+            if name not in (table.name for table in leave_out)
         }
         copy._publish(1, self._runs, shared)
         return copy
@@ -198,9 +203,9 @@ class Run:
         return self.books._scan(change.table.ddl, [self._path(change)])
 
 
-def working_copy(spark: SparkSession, data_dir: str) -> Books:
+def working_copy(spark: SparkSession, data_dir: str, leave_out: Sequence[Table] = ()) -> Books:
     """Books in scratch space that start as those in ``data_dir``, for running a job without changing them."""
-    return Books(spark, data_dir).copy_to(scratch.new_folder(spark, "books").path)
+    return Books(spark, data_dir).copy_to(scratch.new_folder(spark, "books").path, leave_out)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Folder operations on any file system that Spark can reach, such as HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import urlsplit
@@ -44,6 +46,18 @@ class Location:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
+    def new_subfolder(self, label: str) -> "Location":
+        return (self / f"{label}-{uuid.uuid4().hex}").make_folder()
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator["Location"]:
+        """A new folder inside this one, which is removed again when the block ends."""
+        made = self.new_subfolder(label)
+        try:
+            yield made
+        finally:
+            made.file_system.delete(made.hadoop_path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename, without ever replacing what is at ``target``."""
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):

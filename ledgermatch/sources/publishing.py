@@ -17,13 +17,14 @@ from ledgermatch.sources.folders import Location
 def new_edition(folder: Location) -> Iterator[Location]:
     """A draft folder whose entries take the place of their namesakes in ``folder`` when the block ends."""
     edition = uuid.uuid4().hex
-    draft, superseded = folder / "_drafts" / edition, folder / "_superseded" / edition
-    yield draft
-    for name in draft.names():
-        if not name.startswith("_"):
-            if (folder / name).exists():
-                (folder / name).move_to(superseded.make_folder() / name)
-            (draft / name).move_to(folder / name)
+    superseded = folder / "_superseded" / edition
+    with folder.temporary_subfolder("_draft") as draft:
+        yield draft / edition
+        for name in (draft / edition).names():
+            if not name.startswith("_"):
+                if (folder / name).exists():
+                    (folder / name).move_to(superseded.make_folder() / name)
+                (draft / edition / name).move_to(folder / name)
 
 
 def refresh_partitions(rows: DataFrame, folder: str, name: str, partition: str) -> DataFrame:

@@ -4,7 +4,6 @@ What is written here outlives any executor. Only folders that this module made a
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -36,25 +35,22 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """A fresh, empty folder that lasts until the enclosing ``scope`` or else the application ends."""
-    name = f"{label}-{uuid.uuid4().hex}"
     if enclosing := _scope.get():
-        return (enclosing / name).make_folder()
-    folder = (shared_folder(spark) / f"ledgermatch-{name}").make_folder()
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return folder
+        return enclosing.new_subfolder(label)
+    made = shared_folder(spark).new_subfolder(f"ledgermatch-{label}")
+    made.file_system.deleteOnExit(made.hadoop_path)
+    return made
 
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Free the working space of a block when it ends, so that a stream does not pile it up batch after batch."""
-    folder = new_folder(spark, "scope")
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        folder.file_system.delete(folder.hadoop_path, True)
-        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+    with shared_folder(spark).temporary_subfolder("ledgermatch-scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

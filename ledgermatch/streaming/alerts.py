@@ -88,7 +88,7 @@ def _timeouts(pending: DataFrame, patience: int) -> DataFrame:
 
 def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on large transfers the moment they are reported, once each, even if they arrive out of order."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[LARGE_ALERTS])
     feed = table_feed(books, CALLBACKS, "log_id")
     replay(alert_on_large(feed.stream, books), feed)
     return books.read(LARGE_ALERTS)
@@ -96,7 +96,7 @@ def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on payments that a gateway reported as pending, with no final status within an hour."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[TIMEOUT_ALERTS, WATCHED])
     feed = table_feed(books, CALLBACKS, "log_timestamp")
     replay(alert_on_timeouts(feed.stream, books), feed)
     close_timeouts(books)

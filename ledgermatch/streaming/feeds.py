@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermatch.functions.parsing import parse_amount_sql, parse_time_sql
-from ledgermatch.operators import cells
 from ledgermatch.operators.joins import having_key_in
 from ledgermatch.schemas import CALLBACKS, COUNT, GATEWAY_UPLOAD, MONEY, STATUSES, TEXT, TIME, Table
+from ledgermatch.sources import cells
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
 from ledgermatch.sources.csv_files import GATEWAY_FILE
 from ledgermatch.streaming.replay import csv_feed, replay, table_feed
@@ -73,7 +73,7 @@ def ingest_uploads(upload: DataFrame, books: Books) -> DataStreamWriter:
 
 def stream_dedupe_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the stored callbacks as a stream without repeats, and count what got through per transaction."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[PASSED_ON, SET_ASIDE])
     feed = table_feed(books, CALLBACKS, "log_timestamp")
     replay(pass_on_callbacks(feed.stream, books), feed)
     return books.read(PASSED_ON).groupBy("gtw_txn_id").agg(F.count("*").alias("n_passed"))
@@ -81,7 +81,7 @@ def stream_dedupe_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the gateway upload as a series of CSV files, and return each transaction's latest reported state."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[REPORTED_STATE])
     feed = csv_feed(books.read(GATEWAY_UPLOAD), GATEWAY_FILE)
     replay(ingest_uploads(feed.stream, books), feed)
     return books.read(REPORTED_STATE)

@@ -71,7 +71,7 @@ def _decide(callbacks: DataFrame, legs: DataFrame, reach: int) -> DataFrame:
 
 def stream_match_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stored callbacks and legs as two streams, waiting an hour for legs before calling them missing."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[MATCHES, IN_FLIGHT])
     callbacks, legs = table_feed(books, CALLBACKS, "log_timestamp"), table_feed(books, LEGS, "created_at")
     replay(match_live(callbacks.stream, legs.stream, books), callbacks, legs)
     close_matching(books)

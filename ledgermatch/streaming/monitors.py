@@ -89,7 +89,7 @@ def busy_windows(headers: DataFrame, min_transfers: int = 5, slide: int = 5 * MI
 
 def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts, value and failure rate per gateway, kept live from callbacks that arrive in any order."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[GATEWAY_HEALTH])
     feed = table_feed(books, CALLBACKS)
     replay(keep_current(hourly_health(feed.stream), books, GATEWAY_HEALTH), feed)
     return books.read(GATEWAY_HEALTH)
@@ -97,7 +97,7 @@ def stream_gateway_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's running debits, credits and net movement, kept live from legs that arrive in any order."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[POSITIONS])
     feed = table_feed(books, LEGS)
     replay(keep_current(account_positions(feed.stream), books, POSITIONS), feed)
     return books.read(POSITIONS)
@@ -105,7 +105,7 @@ def stream_account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on accounts that fire off five or more transfers within ten minutes."""
-    books = working_copy(spark, data_dir)
+    books = working_copy(spark, data_dir, leave_out=[VELOCITY_ALERTS])
     feed = table_feed(books, HEADERS, "created_at")
     replay(keep_current(busy_windows(feed.stream), books, VELOCITY_ALERTS), feed)
     return books.read(VELOCITY_ALERTS)

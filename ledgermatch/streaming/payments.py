@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermatch.functions.columns import or_zero
-from ledgermatch.operators.joins import having_key_in
+from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.plans.jobs import EVIDENCE, next_job
 from ledgermatch.plans.judging import judge, open_batch, unprocessed
 from ledgermatch.plans.posting import POSTED, write_postings
@@ -37,9 +37,9 @@ def reconcile_stream(
     def step(run: Run, arrived: DataFrame) -> None:
         job = next_job(books, clock())
         fresh, waiting = unprocessed(arrived), unprocessed(books.read(DEFERRED))
-        balances = books.accounts if accounts is None else accounts
-        batch = materialize(open_batch(fresh.unionByName(waiting), books.headers, balances))
-        legs, verdicts = (having_key_in(rows, batch, "gtw_txn_id") for rows in (books.legs, books.verdicts))
+        offered = fresh.unionByName(waiting)
+        headers, legs, verdicts = narrowed_to(offered, "gtw_txn_id", books.headers, books.legs, books.verdicts)
+        batch = materialize(open_batch(offered, headers, books.accounts if accounts is None else accounts))
         write_balances(run, job, write_verdicts(run, job, judge(batch, legs, verdicts)))
 
         taken_up = waiting.join(batch, "log_id", "left_semi").withColumn("processed_flag", F.lit(True))

@@ -1,5 +1,6 @@
 """Reading feeds, and committing micro-batches to the books exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,23 +40,25 @@ def into_books(
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``step`` and commits all it writes as one run.
 
-    The batch id is committed with the changes, so a batch that Spark replays after a failure changes nothing. The
-    caller chooses a trigger and starts the writer.
+    The ids of the query and the batch are committed with the changes, so a batch that Spark replays after a failure
+    changes nothing. The caller chooses a trigger and starts the writer.
     """
+    checkpoint = books.folder / "_streams" / name
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
         with scratch.scope(books.spark):
             # Stateful operators need their batch computed exactly once, also when it is replayed.
             rows = scratch.materialize(batch, books.spark)
-            if books.has_run(name, batch_id) or rows.isEmpty():
+            if books.has_run(f"{name}-{query_id}", batch_id) or rows.isEmpty():
                 return
-            run = books.begin(name, batch_id)
+            run = books.begin(f"{name}-{query_id}", batch_id)
             step(run, rows)
             run.commit()
         books.compact(run.tables, MAX_PARTS, keep_oldest=1)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    return writer.option("checkpointLocation", (books.folder / "_streams" / name).path)
+    return writer.option("checkpointLocation", checkpoint.path)
 
 
 def keep_current(aggregate: DataFrame, books: Books, table: Table) -> DataStreamWriter:

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgermatch.operators.cells import GATEWAY_QUARANTINE, LEDGER_QUARANTINE
 from ledgermatch.plans import exports, uploads
 from ledgermatch.plans.jobs import Job
 from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.schemas import SchemaError
+from ledgermatch.sources.cells import GATEWAY_QUARANTINE, LEDGER_QUARANTINE
 from ledgermatch.sources.csv_files import read_csv, write_csv
 from tests.support import START, account, assert_same_rows, at, by_key, callback, header, leg, money
 
@@ -65,6 +65,13 @@ def test_an_export_includes_both_bounds_and_replaces_the_one_before(make_books,
     assert lines_in(ledger) == [["Transaction ID", "Account ID", "Type", "Amount", "Status", "Timestamp"]]
 
 
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    path = write_csv(spark.range(1, numPartitions=1), tmp_path, "numbers")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('made-up failure')) AS id"), tmp_path, "numbers")
+    assert lines_in(path) == [["id"], ["0"]] and [entry.name for entry in tmp_path.iterdir()] == ["numbers"]
+
+
 def test_a_dump_takes_its_tables_from_the_catalog_by_default(spark, tmp_path):
     session = spark.newSession()
     session.range(1, numPartitions=1).createTempView("numbers")

@@ -13,6 +13,7 @@ from ledgermatch.operators import ordering, timeline
 from ledgermatch.operators.admission import unfunded_in_turn
 from ledgermatch.operators.graphs import connected_components, directed_triangles
 from ledgermatch.operators.inversions import count_overtakers
+from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.operators.quantiles import exact_percentiles
 from tests.support import assert_same_rows, at, by_key, money
 
@@ -55,6 +56,11 @@ def test_a_hot_group_is_spread_over_slices_of_similar_size(skewed):
     assert len(sizes) == 7 and max(sizes.values()) < 100
 
 
+def test_history_is_narrowed_only_for_a_batch_that_is_small_enough_to_broadcast(spark):
+    batch, history = spark.range(3), spark.range(100)
+    assert [narrowed_to(batch, "id", history, max_rows=limit)[0].count() for limit in (3, 2)] == [3, 100]
+
+
 def test_percentiles_are_exact(skewed):
     rows, expected = skewed.collect(), []
     for key, n_rows in Counter(row.key for row in rows).items():
@@ -141,7 +147,8 @@ def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(
             balances[sender] -= amount
             balances[receiver] += amount
     assert len(expected) > 10
-    assert_same_rows(unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS), max_merged_rows).collect(), expected)
+    unfunded = unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS), max_merged_rows)
+    assert_same_rows(unfunded.collect(), expected)
 
 
 def test_one_missing_cent_brings_down_a_long_chain_of_payments(cluster_like):

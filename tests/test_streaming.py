@@ -98,6 +98,14 @@ def test_a_replayed_batch_does_not_double_an_aggregate(make_books, inbox):
     assert by_key(books.read(monitors.POSITIONS), "account_id", "n_legs", "delta") == {1: (2, -70), 2: (1, 100)}
 
 
+def test_replaying_history_is_independent_of_a_live_job_on_the_same_books(spark, make_books, inbox):
+    books, feed = make_books(transaction_log=[leg(1, "stored", 5, "CREDIT")]), inbox(LEGS)
+    feed.send(leg(2, "live", 1, "DEBIT"))
+    catch_up(keep_current(monitors.account_positions(feed.stream), books, monitors.POSITIONS))
+    assert by_key(monitors.stream_account_positions(spark, books.folder.path), "account_id", "delta") == {5: 100}
+    assert by_key(books.read(monitors.POSITIONS), "account_id", "delta") == {1: -100}
+
+
 def test_repeats_are_suppressed_for_two_hours_and_then_forgotten(make_books, inbox):
     books, feed = make_books(), inbox(CALLBACKS)
     job = feeds.pass_on_callbacks(feed.stream, books)
