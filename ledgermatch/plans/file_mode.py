@@ -4,6 +4,8 @@ The files carry neither creation times nor balances, so nothing in them is out o
 stored, but no balance or header changes: an upload is not the ledger of record.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,26 +42,28 @@ def judge_files(callbacks: DataFrame, legs: DataFrame, verdicts: DataFrame) -> D
     return numbered.withColumns({"expected_seq": F.col("actual_seq"), "log_id": F.lit(None)})
 
 
-def reconcile_uploads(
-    books: Books, job: Job, gateway_path: str | None, ledger_path: str | None, multiline: bool = True
-) -> DataFrame:
-    """Judge a pair of CSV files, store the verdicts and quarantine unreadable rows. Returns the job's evidence."""
+def write_file_verdicts(
+    run: Run, job: Job, gateway_path: str | None, ledger_path: str | None, multiline: bool = True
+) -> None:
+    """Judge a pair of CSV files, and write the verdicts and the rows that could not be read."""
+    books = run.books
+    reported, posted = run_together(
+        books.spark,
+        lambda: screen_file(books.spark, gateway_path, GATEWAY_FILE, multiline),
+        lambda: screen_file(books.spark, ledger_path, LEDGER_FILE, multiline),
+    )
+    judged = judge_files(cells.normalize_gateway(reported), cells.normalize_ledger(posted), books.verdicts)
+    run.write(
+        append(EVIDENCE, job.stamp(judged)),
+        append_results(books, judged, job),
+        cells.quarantine(cells.GATEWAY_QUARANTINE, reported, run),
+        cells.quarantine(cells.LEDGER_QUARANTINE, posted, run),
+    )
 
-    def work(run: Run) -> None:
-        reported, posted = run_together(
-            books.spark,
-            lambda: screen_file(books.spark, gateway_path, GATEWAY_FILE, multiline),
-            lambda: screen_file(books.spark, ledger_path, LEDGER_FILE, multiline),
-        )
-        judged = judge_files(cells.normalize_gateway(reported), cells.normalize_ledger(posted), books.verdicts)
-        run.write(
-            append(EVIDENCE, job.stamp(judged)),
-            append_results(books, judged, job),
-            cells.quarantine(cells.GATEWAY_QUARANTINE, reported, run),
-            cells.quarantine(cells.LEDGER_QUARANTINE, posted, run),
-        )
 
-    return run_recorded(books, job, work)
+def _reconcile_pair(books: Books, paths: Sequence[str]) -> DataFrame:
+    job = next_job(books)
+    return run_recorded(books, job, lambda run: write_file_verdicts(run, job, *paths))
 
 
 def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_cells(books.read(GATEWAY_UPLOAD), GATEWAY_FILE, folder),
         lambda: write_cells(books.read(LEDGER_UPLOAD), LEDGER_FILE, folder),
     )
-    return reconcile_uploads(books, next_job(books), *paths).select("gtw_txn_id", *VERDICT_COLUMNS)
+    return _reconcile_pair(books, paths).select("gtw_txn_id", *VERDICT_COLUMNS)
 
 
 def export_then_reconcile(
@@ -80,7 +84,7 @@ def export_then_reconcile(
     """Export both logs for a range and judge the files, marking transactions whose legs the range cut off."""
     books = working_copy(spark, data_dir)
     paths = export_window(books.callbacks, books.legs, start, end, scratch.new_folder(spark, "export").path)
-    judged = reconcile_uploads(books, next_job(books), *paths)
+    judged = _reconcile_pair(books, paths)
     left_out = books.legs.where(~is_true(in_window(LEDGER_FILE, parse_bound(start), parse_bound(end))))
     cut = left_out.select("gtw_txn_id").distinct().withColumn("cut_by_range", F.lit(True))
     return judged.join(cut, "gtw_txn_id", "left").select(

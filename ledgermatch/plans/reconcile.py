@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.clock import moment
 from ledgermatch.operators.joins import union_all
 from ledgermatch.plans.bookkeeping import append_audit, mark_processed
-from ledgermatch.plans.file_mode import reconcile_uploads
+from ledgermatch.plans.file_mode import write_file_verdicts
 from ledgermatch.plans.jobs import EVIDENCE, VERDICT_COLUMNS, Job, append_results, next_job, run_recorded
 from ledgermatch.plans.judging import judge_books, judged_sql
 from ledgermatch.plans.rollback import REVERSALS, mark_rolled_back, reverse_legs, rollback_legs, write_balances
@@ -27,6 +27,7 @@ def reconcile(
     *,
     gateway_path: str | None = None,
     ledger_path: str | None = None,
+    multiline: bool = True,
     only: Column | None = None,
     rule: LargeRule = LARGE_AT_RECONCILIATION,
     strict: bool = False,
@@ -35,17 +36,19 @@ def reconcile(
 
     Mode ``tables`` judges the stored backlog, or ``only`` the callbacks that meet a condition. It audits large
     transfers, rolls back those that disagree and flags the callbacks it used. Overdrafts are reported in
-    ``balance_adjustments``, or fail the job if it is ``strict``. Mode ``files`` judges the two CSV files instead.
+    ``balance_adjustments``, or fail the job if it is ``strict``. Mode ``files`` judges the two CSV files instead;
+    turn ``multiline`` off if no cell has a line break, so that Spark can split very large files.
 
     All changes appear together or not at all, and a job id that has completed is not run again.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    if mode == "files":
-        return reconcile_uploads(books, job, gateway_path, ledger_path)
 
     def work(run: Run) -> None:
-        write_balances(run, job, write_verdicts(run, job, judge_books(books, rule, only)), strict)
+        if mode == "tables":
+            write_balances(run, job, write_verdicts(run, job, judge_books(books, rule, only)), strict)
+        elif mode == "files":
+            write_file_verdicts(run, job, gateway_path, ledger_path, multiline)
+        else:
+            raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
     return run_recorded(books, job, work)
 

@@ -9,6 +9,7 @@ from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ledger import LEDGER_TOTALS_SQL, ledger_totals, unbalanced_transactions
 from ledgermatch.schemas import OPEN_STATUSES, TOTAL
 from ledgermatch.sources.books import Books
+from ledgermatch.sources.scratch import materialize
 
 
 def unreported_transactions(legs: DataFrame, callbacks: DataFrame) -> DataFrame:
@@ -28,23 +29,30 @@ def unbalanced_transfers(legs: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def faulty_legs(legs: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per leg and fault."""
+    """One row per leg and fault.
+
+    The few transactions with a double posting are marked on the headers. One join then leaves only suspect legs, and
+    only those are matched with their originals.
+    """
     content = ["gtw_txn_id", "account_id", "entry_type", "amount"]
     postings = legs.groupBy(*content).agg(F.min("txn_id").alias("original_id"), F.count("*").alias("n_postings"))
-    checked = lookup(legs, postings.where("n_postings > 1"), content).join(
-        headers.select("gtw_txn_id", "sender_account_id", "receiver_account_id", F.col("status").alias("expected")),
-        "gtw_txn_id",
+    doubled = materialize(postings.where("n_postings > 1"))
+    transfers = headers.selectExpr("gtw_txn_id", "sender_account_id", "receiver_account_id", "status AS expected").join(
+        doubled.select("gtw_txn_id", F.lit(True).alias("has_double")).distinct(), "gtw_txn_id", "left"
     )
+
     party = F.when(is_debit(), F.col("sender_account_id")).otherwise(F.col("receiver_account_id"))
     settled = F.col("status") == "SUCCESS"
     faults = {
         "WRONG_ACCOUNT": F.col("account_id") != party,
-        "REPEATED": F.col("txn_id") > F.col("original_id"),
         "NOT_PAYABLE": settled & F.col("expected").isin(*OPEN_STATUSES, "FAILED"),
         "UNSETTLED": ~settled & (F.col("expected") == "SUCCESS"),
     }
-    found = F.explode(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
-    return checked.select("txn_id", found.alias("fault"), "gtw_txn_id", "account_id", "amount").dropna(subset="fault")
+    is_suspect = F.col("has_double") | first_match(faults).isNotNull()
+    suspects = lookup(lookup(legs, transfers, "gtw_txn_id", "inner").where(is_suspect), doubled, content)
+    faults["REPEATED"] = F.col("txn_id") > F.col("original_id")
+    found = F.explode(F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items()))))
+    return suspects.select("txn_id", found.alias("fault"), "gtw_txn_id", "account_id", "amount")
 
 
 def missing_gateway(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,7 @@ def test_readers_see_nothing_of_a_run_that_stopped_midway(books):
 def test_an_unknown_mode_is_refused(books):
     with pytest.raises(ValueError, match="mode"):
         reconcile(books, JOB, "tape")
+    assert by_key(books.jobs, "job_id", "status") == {7: "FAILED"}
 
 
 def test_auditing_and_marking_twice_change_nothing_more(books):
