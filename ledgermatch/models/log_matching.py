@@ -9,6 +9,7 @@ best header overall is the nearest in time, before or after, among those that ag
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import clock_seconds, seconds_between
 from ledgermatch.functions.columns import is_true, or_zero
-from ledgermatch.operators.joins import having_key_in, lookup, union_all
+from ledgermatch.operators.joins import lookup, narrowed_to, union_all
 from ledgermatch.operators.ledger import ARRIVAL_ORDER
 from ledgermatch.operators.timeline import earliest_within, join_time_range, latest_within
 from ledgermatch.quality.callbacks import unidentified
@@ -100,16 +101,16 @@ def _agreement_by_chance(headers: DataFrame) -> dict[str, float]:
 
 def _delay_weights(patterns: list, period: int) -> dict[int, float]:
     """The density of true delays against that of a random header, made to fall or stay level away from zero."""
-    counts = {0: 0}
+    counts = Counter({0: 0})
     for row in patterns:
         if row["band"] is not None:
-            counts[row["band"]] = counts.get(row["band"], 0) + row["count"]
+            counts[row["band"]] += row["count"]
     bands = range(min(counts), max(counts) + 1)
-    n_delays = sum(counts.values()) + len(bands)
-    density = {band: (counts.get(band, 0) + 1) / n_delays / 2 ** max(abs(band) - 1, 0) for band in bands}
+    n_delays = counts.total() + len(bands)
+    density = {band: (counts[band] + 1) / n_delays / 2 ** max(abs(band) - 1, 0) for band in bands}
 
     def highest_from(band: int) -> float:
-        return max(value for other, value in density.items() if other * band >= band * band)
+        return max(value for other, value in density.items() if other <= band <= 0 or 0 <= band <= other)
 
     return {band: math.log(highest_from(band) * period) for band in bands}
 
@@ -171,7 +172,7 @@ def _headers_by_id(lost: DataFrame, headers: DataFrame) -> DataFrame:
     lengths = [row[0] for row in garbled.select(F.length("stem")).distinct().collect()]
     cuts = F.array_distinct(F.array(*(F.left("stem", F.lit(length)) for length in lengths or [0])))
     owners = headers.select(stem.alias("stem"), F.struct(*headers.columns).alias("header"))
-    owners = having_key_in(owners.withColumn("stem", F.explode(cuts)), garbled, "stem")
+    [owners] = narrowed_to(garbled, "stem", owners.withColumn("stem", F.explode(cuts)))
     sole_owners = owners.groupBy("stem").agg(F.when(F.count("*") == 1, F.min("header")).alias("header")).dropna()
     return lookup(garbled, sole_owners, "stem", "inner").withColumn("by_id", F.lit(True))
 

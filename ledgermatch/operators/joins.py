@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few numbers each that are broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast narrow rows if a count has shown that there are few. Otherwise leave the join to Spark."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with repeated keys to an aggregate that has one row per key.
@@ -23,7 +31,7 @@ def having_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi").select(rows.columns)
 
 
-def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int = 1_000_000) -> list[DataFrame]:
+def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
     """The tables without most rows that cannot join the batch, so that a small batch never shuffles a long history.
 
     The batch is counted first. Up to ``max_rows``, the hashes of its keys are broadcast to filter the tables as they

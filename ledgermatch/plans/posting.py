@@ -11,7 +11,7 @@ from ledgermatch.functions.clock import moment
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.functions.money import total
 from ledgermatch.operators.admission import unfunded_at_opening, unfunded_in_turn
-from ledgermatch.operators.joins import lookup, union_all
+from ledgermatch.operators.joins import broadcast_if_small, lookup, union_all
 from ledgermatch.operators.ledger import apply_deltas, net_deltas, with_account
 from ledgermatch.operators.ordering import running_sum, with_rank, with_running
 from ledgermatch.plans.intake import SCREENED_SQL, payment_fault, screen_requests
@@ -139,11 +139,11 @@ def posting_rounds(payments: DataFrame) -> DataFrame:
     outcomes = []
     for number in count(1):
         posted = waiting.where("shortfall <= 0")
-        if posted.isEmpty():
+        if not (n_posted := posted.count()):
             break
         outcomes.append(posted.withColumn("posted_round", F.lit(number)))
         receipts = posted.groupBy("receiver_account_id").agg(total()).toDF("sender_account_id", "received")
-        topped_up = lookup(waiting.where("shortfall > 0"), receipts, "sender_account_id")
+        topped_up = lookup(waiting.where("shortfall > 0"), broadcast_if_small(receipts, n_posted), "sender_account_id")
         shortfall = (F.col("shortfall") - or_zero("received")).cast(TOTAL)
         waiting = materialize(topped_up.withColumn("shortfall", shortfall).drop("received"))
     outcomes.append(waiting.withColumn("posted_round", F.lit(None).cast("int")))

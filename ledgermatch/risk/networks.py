@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.functions.money import total
 from ledgermatch.operators.graphs import connected_components
-from ledgermatch.operators.joins import lookup, union_all
+from ledgermatch.operators.joins import broadcast_if_small, lookup, union_all
 from ledgermatch.operators.ledger import LEDGER_TOTALS_SQL, settled_transfers, unbalanced_transactions, with_account
 from ledgermatch.policy import LARGE_AT_INTAKE
 from ledgermatch.sources.books import Books
@@ -51,9 +51,9 @@ def follow_money(transfers: DataFrame, seeds: DataFrame) -> DataFrame:
     for n_hops in count(2):
         reached = materialize(reached)
         frontier = reached.where("improved")
-        if frontier.isEmpty():
+        if not (n_improved := frontier.count()):
             return reached.drop("improved")
-        onward = hops.join(frontier, "account_id").where(F.col("created_at") > F.col("reached_at"))
+        onward = hops.join(broadcast_if_small(frontier, n_improved), "account_id").where("created_at > reached_at")
         arrivals = onward.select(F.col("receiver_account_id").alias("account_id"), "created_at")
         known, new = F.min("reached_at"), F.min("created_at")
         reached = union_all([reached, arrivals]).groupBy("account_id")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ID = "bigint"
 COUNT = "bigint"
@@ -44,6 +45,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: bool = False
+    never_null: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -54,20 +56,44 @@ class Table:
         return rows.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.columns.items()))
 
     def check(self, rows: DataFrame) -> DataFrame:
-        """Return ``rows`` if they have exactly this table's columns and types, in any order."""
+        """Demand exactly this table's columns and types, in any order.
+
+        The rows that are returned fail the job that reads them at a null key or a null in a ``never_null`` column.
+        """
         expected, found = set(self.columns.items()), set(rows.dtypes)
         if expected != found:
             raise SchemaError(f"{self.name}: missing {sorted(expected - found)}, unexpected {sorted(found - expected)}")
-        return rows
-
-
-BANKS = Table("bank", {"bank_id": ID, "bank_code": TEXT, "bank_name": TEXT}, key=("bank_id",), required=True)
+        return rows.withColumns(
+            {
+                column: F.coalesce(column, F.raise_error(f"{self.name}.{column} must not be null"))
+                for column in (*self.key, *self.never_null)
+            }
+        )
+
+
+BANKS = Table(
+    "bank",
+    {"bank_id": ID, "bank_code": TEXT, "bank_name": TEXT},
+    key=("bank_id",),
+    required=True,
+    never_null=("bank_code", "bank_name"),
+)
 
 BRANCHES = Table(
-    "branch", {"branch_id": ID, "bank_id": ID, "ifsc": TEXT, "address": TEXT}, key=("branch_id",), required=True
+    "branch",
+    {"branch_id": ID, "bank_id": ID, "ifsc": TEXT, "address": TEXT},
+    key=("branch_id",),
+    required=True,
+    never_null=("bank_id", "ifsc"),
 )
 
-GATEWAYS = Table("gateway", {"gateway_id": ID, "name": TEXT, "type": TEXT}, key=("gateway_id",), required=True)
+GATEWAYS = Table(
+    "gateway",
+    {"gateway_id": ID, "name": TEXT, "type": TEXT},
+    key=("gateway_id",),
+    required=True,
+    never_null=("name", "type"),
+)
 
 # A balance is a sum of amounts, so it gets the wider type. Files that store it as MONEY are widened on reading.
 ACCOUNTS = Table(
@@ -85,6 +111,7 @@ ACCOUNTS = Table(
     },
     key=("account_id",),
     required=True,
+    never_null=("cust_id", "bank_id", "branch_id", "acc_no", "balance", "account_type"),
 )
 
 HEADERS = Table(
@@ -102,6 +129,7 @@ HEADERS = Table(
     },
     key=("gtw_txn_id",),
     required=True,
+    never_null=("idempotency_key", "gateway_id", "sender_account_id", "receiver_account_id", "amount", "status"),
 )
 
 LEGS = Table(
@@ -117,6 +145,7 @@ LEGS = Table(
     },
     key=("txn_id",),
     required=True,
+    never_null=("gtw_txn_id", "account_id", "entry_type", "amount", "status"),
 )
 
 CALLBACKS = Table(
@@ -132,6 +161,7 @@ CALLBACKS = Table(
     },
     key=("log_id",),
     required=True,
+    never_null=("status",),
 )
 
 VERDICTS = Table(

@@ -84,13 +84,14 @@ class Books:
 
     def refresh(self) -> None:
         """Catch up with the runs that have completed since these books were opened."""
+        # Commits are numbered without gaps, so doubling and halving the stride finds the last without a listing.
         known, stride = self.version, 1
         while stride:
             found = self._commit_file(self.version + stride).exists()
             self.version, stride = (self.version + stride, stride * 2) if found else (self.version, stride // 2)
         if self.version > known:
             state = json.loads(self._commit_file(self.version).read_text())
-            self._runs, self._parts = state["runs"], state["parts"]
+            self._runs, self._parts = state["runs"], self._parts | state["parts"]
 
     def read(self, table: Table) -> DataFrame:
         if table.required and table.name not in self._parts:

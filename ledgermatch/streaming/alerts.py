@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermatch.functions.clock import HOUR, clock_seconds, plus_seconds
 from ledgermatch.functions.money import is_large
-from ledgermatch.operators.joins import union_all
+from ledgermatch.operators.joins import narrowed_to, union_all
 from ledgermatch.operators.timeline import count_within, join_time_range
 from ledgermatch.plans.judging import attach_header, attach_sender_balance, first_per_txn
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
@@ -32,11 +32,18 @@ TIMEOUT_ALERTS = Table(
 WATCHED = Table("callbacks_watched", CALLBACKS.columns)
 
 
-def alert_on_large(callbacks: DataFrame, books: Books, rule: LargeRule = LARGE_AT_RECONCILIATION) -> DataStreamWriter:
-    """Raise one alert per transaction, in the first batch that reports a large amount for it."""
+def alert_on_large(
+    callbacks: DataFrame, payments: Books, books: Books, rule: LargeRule = LARGE_AT_RECONCILIATION
+) -> DataStreamWriter:
+    """Raise one alert per transaction, in the first batch that reports a large amount for it.
+
+    Headers and balances are read from ``payments``, which other jobs may be changing. Alerts go to ``books``.
+    """
 
     def step(run: Run, candidates: DataFrame) -> None:
-        known = attach_sender_balance(attach_header(candidates, books.headers), books.accounts)
+        payments.refresh()
+        [headers] = narrowed_to(candidates, "gtw_txn_id", payments.headers)
+        known = attach_sender_balance(attach_header(candidates, headers), payments.accounts)
         raised = first_per_txn(LARGE_ALERTS.conform(known.where(is_large(rule=rule))), ["log_id"])
         run.write(append(LARGE_ALERTS, raised.join(books.read(LARGE_ALERTS), "gtw_txn_id", "left_anti")))
 
@@ -90,7 +97,7 @@ def stream_large_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on large transfers the moment they are reported, once each, even if they arrive out of order."""
     books = working_copy(spark, data_dir, leave_out=[LARGE_ALERTS])
     feed = table_feed(books, CALLBACKS, "log_id")
-    replay(alert_on_large(feed.stream, books), feed)
+    replay(alert_on_large(feed.stream, Books(spark, data_dir), books), feed)
     return books.read(LARGE_ALERTS)
 
 

@@ -36,7 +36,7 @@ def reconcile_stream(
 
     def step(run: Run, arrived: DataFrame) -> None:
         job = next_job(books, clock())
-        fresh, waiting = unprocessed(arrived), unprocessed(books.read(DEFERRED))
+        fresh, waiting = unprocessed(arrived), unprocessed(books.read(DEFERRED)).dropna(subset="gtw_txn_id")
         offered = fresh.unionByName(waiting)
         headers, legs, verdicts = narrowed_to(offered, "gtw_txn_id", books.headers, books.legs, books.verdicts)
         batch = materialize(open_batch(offered, headers, books.accounts if accounts is None else accounts))

@@ -16,10 +16,12 @@ from ledgermatch.sources.jdbc import embedded_database
 from tests.support import account, assert_same_rows, at, by_key, callback, header, leg
 
 
-def test_a_delivery_with_the_wrong_columns_loads_nothing(make_books):
-    books = make_books(gateway_txn=[header("T")], transaction_log=[leg(1, "T", 1, "DEBIT")])
+def test_a_delivery_with_the_wrong_columns_or_a_forbidden_null_loads_nothing(make_books):
+    books = make_books(gateway_txn=[header("T")], transaction_log=[leg(1, "T", None, "DEBIT")])
     with pytest.raises(SchemaError, match="amount"):
         load_delivery(books, "bad", {HEADERS: books.headers, LEGS: books.legs.drop("amount")})
+    with pytest.raises(Exception, match="account_id must not be null"):
+        load_delivery(books, "bad", {HEADERS: books.headers, LEGS: books.legs})
     assert books.headers.count() == 1
 
 

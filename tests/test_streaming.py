@@ -74,7 +74,20 @@ def test_a_callback_waits_for_its_header_and_a_replayed_batch_changes_nothing(sp
     assert books.jobs.count() == 2 and ids(unprocessed(books.read(payments.DEFERRED))) == []
 
 
-def test_each_micro_batch_is_judged_like_a_batch_run_on_its_own_rows(spark, awkward_dir):
+def test_arrival_order_is_judged_within_each_micro_batch(make_books, inbox):
+    names = ("first", "second", "third", "fourth")
+    books = make_books(accounts=[account(1, 0)], gateway_txn=[header(name, created=n) for n, name in enumerate(names)])
+    feed = inbox(CALLBACKS)
+    job = payments.reconcile_stream(feed.stream, books, lambda: START)
+    feed.send(callback(1, "second", arrived=10), callback(2, "fourth", arrived=11), callback(3, "third", arrived=12))
+    catch_up(job)
+    feed.send(callback(4, "first", arrived=13))
+    catch_up(job)
+    results = by_key(books.verdicts, "gtw_txn_id", "result")
+    assert [results[name] == "OUT_OF_ORDER" for name in names] == [False, False, True, True]
+
+
+def test_only_the_order_verdict_depends_on_how_the_stream_is_cut(spark, awkward_dir):
     rows = payments.stream_reconcile(spark, awkward_dir).collect()
     uncut = run_sql(awkward_dir, f"WITH {judged_sql()} SELECT gtw_txn_id, log_id, is_large, ledger_result FROM judged")
     assert_same_rows([(row.gtw_txn_id, row.log_id, row.is_large, row.ledger_result) for row in rows], uncut[1])
