@@ -11,6 +11,7 @@ from ledgermatch.functions.columns import or_zero
 from ledgermatch.functions.money import signed_amount, total
 from ledgermatch.functions.parsing import search_pattern
 from ledgermatch.operators import ledger
+from ledgermatch.operators.joins import union_all
 from ledgermatch.operators.ordering import group_sum, running_count, running_sum, with_running
 from ledgermatch.schemas import TOTAL
 from ledgermatch.sources.books import Books
@@ -31,18 +32,23 @@ def top_matches(accounts: DataFrame, searches: Sequence[str], limit: int = 5) ->
 
 
 def statement_lines(legs: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each leg as a numbered line of its account's statement, with a running balance that ends at the stored one."""
+    """Each leg as a numbered line of its account's statement, with a running balance that ends at the stored one.
+
+    The stored balance travels as one more row of the account's group, which saves joining it to every leg.
+    """
     entries = legs.select("txn_id", "account_id", "created_at", signed_amount().alias("signed_amount"))
     lines = with_running(
-        entries.join(accounts.select("account_id", "balance"), "account_id"),
+        union_all([entries, accounts.select("account_id", "balance")]),
         ["account_id"],
         ["created_at", "txn_id"],
-        line_no=running_count(),
+        line_no=running_sum(F.isnotnull("txn_id").cast("int")),
         moved=running_sum("signed_amount"),
-        net=group_sum("signed_amount"),
+        opening=group_sum(F.coalesce("balance", -F.col("signed_amount"))),
+        n_accounts=group_sum(F.isnotnull("balance").cast("int")),
     )
-    balance_after = (F.col("balance") - F.col("net") + F.col("moved")).cast(TOTAL).alias("balance_after")
-    return lines.select("txn_id", "account_id", "line_no", "signed_amount", balance_after)
+    balance_after = (F.col("opening") + F.col("moved")).cast(TOTAL).alias("balance_after")
+    on_statement = lines.where("txn_id IS NOT NULL AND n_accounts > 0")
+    return on_statement.select("txn_id", "account_id", "line_no", "signed_amount", balance_after)
 
 
 def monthly_balances(legs: DataFrame, accounts: DataFrame, first_month: date, n_months: int) -> DataFrame:

@@ -7,14 +7,15 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Pool accounts and retry storms make join keys hot. These settings let Spark split a hot partition over many
-# tasks, even where the step after the join then needs a shuffle of its own. The limits are lower than Spark's, because
-# it measures compressed bytes and the rows of one key compress well.
+# Pool accounts and retry storms make join keys hot. These settings let Spark split a hot partition into pieces the
+# size of the other partitions, even where the step after the join then needs a shuffle of its own. The limits are far
+# below Spark's own, because it measures compressed bytes and millions of rows of one key can fit in a few megabytes.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

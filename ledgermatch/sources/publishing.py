@@ -27,12 +27,12 @@ def new_edition(folder: Location) -> Iterator[Location]:
                 (draft / edition / name).move_to(folder / name)
 
 
-def refresh_partitions(rows: DataFrame, folder: str, name: str, partition: str) -> DataFrame:
+def refresh_partitions(rows: DataFrame, folder: str, name: str, partition: str, key: str) -> DataFrame:
     """Put ``rows`` in place of just their partitions of the table ``name`` in ``folder``, and return the whole table.
 
-    Rebalancing gives each partition few files, yet spreads a very large partition over many tasks.
+    Ranges of partition and ``key`` give each partition few files, yet spread a very large one over many tasks.
     """
     table = Location(rows.sparkSession, str(folder)) / name
     with new_edition(table) as draft:
-        rows.hint("rebalance", partition).write.partitionBy(partition).parquet(draft.path)
+        rows.repartitionByRange(partition, key).write.partitionBy(partition).parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(rows.columns)

@@ -23,14 +23,12 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> Location:
     """The cluster's checkpoint folder. Only a local session may go without one, and then gets a temporary one."""
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        path = tempfile.mkdtemp(prefix="ledgermatch-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
-    return Location(spark, path)
+        if not configured and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ledgermatch-"))
+    return Location(spark, configured or context.getCheckpointDir())
 
 
 def new_folder(spark: SparkSession, label: str) -> Location:
