@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.functions.money import total
 from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordering import SLICE, running_sum, slice_by, with_other_slices, with_running
+from ledgermatch.operators.ordering import (
+    SLICE,
+    count_slices,
+    one_task_per_slice,
+    running_sum,
+    slice_by,
+    with_other_slices,
+    with_running,
+)
 from ledgermatch.sources.scratch import materialize
 
 _PARTIES = ["sender_account_id", "receiver_account_id"]
@@ -64,11 +72,12 @@ def unfunded_in_turn(checks: DataFrame, max_merged_rows: int = 1_000_000) -> Dat
     entries = checks.select("request_id", *_PARTIES, "amount", "moves", F.inline(sides)).where("pays OR moves")
     tight = tight_senders(checks).toDF("account_id", "balance")
     entries = slice_by(lookup(entries, tight, "account_id", "inner"), ["account_id", "request_id"])
+    n_slices = count_slices(entries)
 
     unfunded = checks.select("request_id").limit(0)
     unsettled = entries
     for n_passes in count(1):
-        revisions = materialize(_revise(unsettled, unfunded))
+        revisions = materialize(_replay(one_task_per_slice(_with_beliefs(unsettled, unfunded), n_slices)))
         if revisions.isEmpty():
             return unfunded
         upheld = unfunded.join(revisions, "request_id", "left_anti")
@@ -84,13 +93,14 @@ def _largest_slice(entries: DataFrame) -> int:
     return entries.groupBy(SLICE).count().agg(F.max("count")).first()[0]
 
 
-def _revise(entries: DataFrame, unfunded: DataFrame) -> DataFrame:
+def _with_beliefs(entries: DataFrame, unfunded: DataFrame) -> DataFrame:
+    """Add whether each request is believed ``unfunded``, and bring ``balance`` forward to the start of the slice."""
     believed = entries.join(unfunded.withColumn("unfunded", F.lit(True)), "request_id", "left")
     believed = believed.withColumn("unfunded", is_true("unfunded"))
     signed = F.when(F.col("pays"), -F.col("amount")).otherwise(F.col("amount"))
     effect = F.when(F.col("moves") & ~F.col("unfunded"), signed)
     opened = with_other_slices(believed, ["account_id"], carried=running_sum(effect))
-    return _replay(opened.withColumn("balance", F.col("balance") + or_zero("carried")).drop("carried"))
+    return opened.withColumn("balance", F.col("balance") + or_zero("carried")).drop("carried")
 
 
 def _replay(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordering import SLICE, running_max, slice_by, with_other_slices
+from ledgermatch.operators.ordering import (
+    SLICE,
+    count_slices,
+    one_task_per_slice,
+    running_max,
+    slice_by,
+    with_other_slices,
+)
 
 _ARRIVAL_SLICE = "_arrival_slice"
 
@@ -23,18 +30,19 @@ def count_overtakers(events: DataFrame) -> DataFrame:
     within a slice, and the third on a grid with one cell per pair of slices.
     """
     pairs = events.groupBy("started", "arrived").agg(F.count("*").alias("weight"))
-    by_arrival = with_other_slices(slice_by(pairs, ["arrived", "started"]), [], latest_start=running_max("started"))
-    by_arrival = by_arrival.withColumns(
+    by_arrival = slice_by(pairs, ["arrived", "started"])
+    opened = with_other_slices(by_arrival, [], latest_start=running_max("started")).withColumns(
         {"latest_start": F.coalesce("latest_start", "started"), "n_overtakers": F.lit(0).cast("bigint")}
     )
-    by_arrival = _count_within(by_arrival.withColumnRenamed(SLICE, _ARRIVAL_SLICE), _ARRIVAL_SLICE)
-    by_start = slice_by(by_arrival, ["started", "arrived"])
-    counted = lookup(_count_within(by_start, SLICE), _count_across(by_start), [_ARRIVAL_SLICE, SLICE])
+    near = _count_within(opened.withColumnRenamed(SLICE, _ARRIVAL_SLICE), _ARRIVAL_SLICE, count_slices(by_arrival))
+    by_start = slice_by(near, ["started", "arrived"])
+    near = _count_within(by_start, SLICE, count_slices(by_start))
+    counted = lookup(near, _count_across(by_start), [_ARRIVAL_SLICE, SLICE])
     overtakers = (F.col("n_overtakers") + or_zero("n_far")).alias("n_overtakers")
     return counted.select("started", "arrived", overtakers, "latest_start").where("n_overtakers > 0")
 
 
-def _count_within(pairs: DataFrame, slicing: str) -> DataFrame:
+def _count_within(pairs: DataFrame, slicing: str, n_slices: int) -> DataFrame:
     """Add the overtakers that share a slice with each pair, leaving out those counted by the other slicing."""
 
     def earlier_and_higher(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -61,7 +69,7 @@ def _count_within(pairs: DataFrame, slicing: str) -> DataFrame:
             rows["n_overtakers"] -= overtakers(_ARRIVAL_SLICE, "started")
         return rows
 
-    return pairs.groupBy(slicing).applyInPandas(count, pairs.schema)
+    return one_task_per_slice(pairs, n_slices, slicing).groupBy(slicing).applyInPandas(count, pairs.schema)
 
 
 def _count_across(pairs: DataFrame) -> DataFrame:

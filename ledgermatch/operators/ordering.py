@@ -64,9 +64,19 @@ def group_sum(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.sum, _add, Window.unboundedFollowing)
 
 
-def slice_by(rows: DataFrame, order: Sequence[ColumnOrName], name: str = SLICE) -> DataFrame:
+def slice_by(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the number of each row's slice. No row sorts before a row of a lower-numbered slice."""
-    return freeze(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    return freeze(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def count_slices(sliced: DataFrame) -> int:
+    """The number of slices in the result of ``slice_by``. Runs no job."""
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
+def one_task_per_slice(rows: DataFrame, n_slices: int, name: str = SLICE) -> DataFrame:
+    """Send each slice to a task of its own. Hashing would pile several slices of a hot group on one task."""
+    return rows.repartitionById(n_slices, name)
 
 
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
@@ -86,7 +96,8 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Running
 ) -> DataFrame:
     """Add running aggregates over each group's rows in ``order``. Null keys are a group; no keys make one group."""
-    sliced = with_other_slices(slice_by(rows, [*keys, *order]), keys, **aggregates)
+    sliced = slice_by(rows, [*keys, *order])
+    sliced = one_task_per_slice(with_other_slices(sliced, keys, **aggregates), count_slices(sliced))
     in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
     results = {}
     for name, running in aggregates.items():

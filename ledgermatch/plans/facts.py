@@ -54,7 +54,8 @@ def publish_facts(books: Books, folder: str, month: date | None = None) -> DataF
     """Write ``transfer_facts`` in ``folder`` by month, or refresh just one month of it. Returns the whole table."""
     headers = books.headers.where(month_of("created_at") == month.replace(day=1)) if month else books.headers
     facts = transfer_facts(books, headers).withColumn("transfer_month", month_of("transfer_day"))
-    return refresh_partitions(facts, folder, "transfer_facts", "transfer_month", key="gtw_txn_id").drop("transfer_month")
+    published = refresh_partitions(facts, folder, "transfer_facts", "transfer_month", key="gtw_txn_id")
+    return published.drop("transfer_month")
 
 
 def transfer_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def cluster_breaks(headers: DataFrame, legs: DataFrame) -> DataFrame:
     clusters = clusters.agg(
         F.count("*").alias("n_accounts"), F.sum("n_sent").alias("n_breaks"), total("gap").alias("exposure")
     )
-    return lookup(members, clusters, "cluster_id", "inner").select("account_id", *clusters.columns)
+    # One cluster may hold nearly all accounts. Once Spark knows that the clusters are few, it shuffles no account.
+    return lookup(members, materialize(clusters), "cluster_id", "inner").select("account_id", *clusters.columns)
 
 
 def follow_money(transfers: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -51,8 +51,9 @@ def test_running_aggregates_equal_plain_windows(skewed, keys):
     assert_same_rows(found.collect(), expected.collect())
 
 
-def test_a_hot_group_is_spread_over_slices_of_similar_size(skewed):
-    sizes = Counter(row[ordering.SLICE] for row in ordering.slice_by(skewed, ["key", "time", "id"]).collect())
+def test_a_hot_group_is_spread_evenly_over_the_tasks(skewed):
+    numbered = ordering.with_running(skewed, ["key"], ["time", "id"], n=ordering.running_count())
+    sizes = Counter(row.task for row in numbered.withColumn("task", F.spark_partition_id()).collect())
     assert len(sizes) == 7 and max(sizes.values()) < 100
 
 
