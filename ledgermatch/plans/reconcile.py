@@ -44,7 +44,7 @@ def reconcile(
 
     def work(run: Run) -> None:
         if mode == "tables":
-            write_balances(run, job, write_verdicts(run, job, judge_books(books, rule, only)), strict)
+            write_outcome(run, job, judge_books(books, rule, only), strict)
         elif mode == "files":
             write_file_verdicts(run, job, gateway_path, ledger_path, multiline)
         else:
@@ -58,13 +58,22 @@ def arrived_before(cutoff: datetime) -> Column:
     return F.col("log_timestamp").isNull() | (F.col("log_timestamp") < moment(cutoff))
 
 
-def write_verdicts(run: Run, job: Job, judged: DataFrame) -> DataFrame:
-    """Write the verdicts and all that follows from them except the balances. Returns the reversals.
+def write_outcome(run: Run, job: Job, judged: DataFrame, strict: bool = False) -> None:
+    """Write the verdicts for judged rows and all that follows from them."""
+    evidence = write_evidence(run, job, judged)
+    if not evidence.isEmpty():
+        write_balances(run, job, write_verdicts(run, job, evidence), strict)
 
-    The judging is computed once, into the evidence table, and every other table is derived from that.
-    """
-    books = run.books
+
+def write_evidence(run: Run, job: Job, judged: DataFrame) -> DataFrame:
+    """Compute the judging once, into the evidence table. Every other table is derived from the rows returned."""
     [evidence] = run.write(append(EVIDENCE, job.stamp(judged)))
+    return evidence
+
+
+def write_verdicts(run: Run, job: Job, evidence: DataFrame) -> DataFrame:
+    """Write the verdicts and all that follows from them except the balances. Returns the reversals."""
+    books = run.books
     reversals, *_ = run.write(
         append(REVERSALS, job.stamp(reverse_legs(rollback_legs(books.legs, evidence)))),
         append_results(books, evidence, job),
@@ -102,7 +111,8 @@ def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     books = working_copy(spark, data_dir)
     opening = books.accounts.select("account_id", F.col("balance").cast(MONEY).alias("old_balance"))
     job = next_job(books)
-    write_verdicts(books.begin(job.name), job, judge_books(books))
+    stopped = books.begin(job.name)
+    write_verdicts(stopped, job, write_evidence(stopped, job, judge_books(books)))
 
     books = Books(spark, books.folder.path)
     reconcile(books, job)

@@ -12,8 +12,7 @@ from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.plans.jobs import EVIDENCE, next_job
 from ledgermatch.plans.judging import judge, open_batch, unprocessed
 from ledgermatch.plans.posting import POSTED, write_postings
-from ledgermatch.plans.reconcile import write_verdicts
-from ledgermatch.plans.rollback import write_balances
+from ledgermatch.plans.reconcile import write_outcome
 from ledgermatch.policy import PERIOD_CLOSE
 from ledgermatch.schemas import CALLBACKS, JOBS, REQUESTS, Table
 from ledgermatch.sources.books import Books, Run, upsert, working_copy
@@ -40,7 +39,7 @@ def reconcile_stream(
         offered = fresh.unionByName(waiting)
         headers, legs, verdicts = narrowed_to(offered, "gtw_txn_id", books.headers, books.legs, books.verdicts)
         batch = materialize(open_batch(offered, headers, books.accounts if accounts is None else accounts))
-        write_balances(run, job, write_verdicts(run, job, judge(batch, legs, verdicts)))
+        write_outcome(run, job, judge(batch, legs, verdicts))
 
         taken_up = waiting.join(batch, "log_id", "left_semi").withColumn("processed_flag", F.lit(True))
         deferred = fresh.join(batch, "log_id", "left_anti").unionByName(taken_up)
