@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, at_most: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast narrow rows if a count has shown that there are few. Otherwise leave the join to Spark."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if at_most <= limit else rows
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

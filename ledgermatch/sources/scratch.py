@@ -33,8 +33,12 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def new_folder(spark: SparkSession, label: str) -> Location:
     """A fresh, empty folder that lasts until the enclosing ``scope`` or else the application ends."""
-    if enclosing := _scope.get():
-        return enclosing.new_subfolder(label)
+    enclosing = _scope.get()
+    return enclosing.new_subfolder(label) if enclosing else lasting_folder(spark, label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> Location:
+    """A fresh, empty folder that lasts until the application ends."""
     made = shared_folder(spark).new_subfolder(f"ledgermatch-{label}")
     made.file_system.deleteOnExit(made.hadoop_path)
     return made
@@ -51,7 +55,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that, in ``spark`` or else their own session.
 
     Later plans read only the columns they need and know the table's true size, so Spark broadcasts it exactly
@@ -59,7 +63,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table").path
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
