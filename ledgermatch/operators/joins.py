@@ -45,8 +45,17 @@ def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int =
 
 def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``others``, with null equal to null. Keys must not be hot in ``others``."""
+    return _compare_keys(rows, others, keys, "left_anti")
+
+
+def same_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``without`` leaves out."""
+    return _compare_keys(rows, others, keys, "left_semi")
+
+
+def _compare_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     taken = others.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ together, into slices of similar size, so a hot group or a crowded second spans
 on by itself and then corrected by what the slices before it hold. That correction has at most two rows per slice,
 however large the input is.
 
-Range boundaries come from a sample, so the slices are checkpointed: every later stage and every retry after a lost
+Range boundaries come from a sample, so the slices are written out: every later stage and every retry after a lost
 executor sees the same ones.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import ColumnOrName, as_column, or_zero
-from ledgermatch.sources.scratch import freeze
+from ledgermatch.sources.scratch import materialize
 
 SLICE = "_slice"
 _GROUP = "_group"
@@ -66,12 +66,12 @@ def group_sum(value: ColumnOrName) -> Running:
 
 def slice_by(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the number of each row's slice. No row sorts before a row of a lower-numbered slice."""
-    return freeze(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def count_slices(sliced: DataFrame) -> int:
-    """The number of slices in the result of ``slice_by``. Runs no job."""
-    return max(sliced.rdd.getNumPartitions(), 1)
+    """The number of slices in the result of ``slice_by``, which has a file for each. Runs no job."""
+    return max(len(sliced.inputFiles()), 1)
 
 
 def one_task_per_slice(rows: DataFrame, n_slices: int, name: str = SLICE) -> DataFrame:
@@ -82,7 +82,7 @@ def one_task_per_slice(rows: DataFrame, n_slices: int, name: str = SLICE) -> Dat
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
     """Number all rows by ``order`` without gaps, starting at ``after + 1``. Takes one shuffle."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = freeze(in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    placed = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     slices = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min(name)).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     for number, size, first_id in slices:

@@ -7,18 +7,24 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from ledgermatch.sources.scratch import is_local
+
 # Pool accounts and retry storms make join keys hot. These settings let Spark split a hot partition into pieces the
-# size of the other partitions, even where the step after the join then needs a shuffle of its own. The limits are far
-# below Spark's own, because it measures compressed bytes and millions of rows of one key can fit in a few megabytes.
+# size of the other partitions, even where the step after the join then needs a shuffle of its own.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# On one machine whole tables are smaller than a cluster's partitions, so a hot key would never reach Spark's limits.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -37,8 +43,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def allow_skew_splitting(spark: SparkSession) -> SparkSession:
-    """Apply each of ``SKEW_SETTINGS`` that the session's owner has not set."""
-    for name, value in SKEW_SETTINGS.items():
+    """Apply those settings for hot keys that the session's owner has not made. No job calls this by itself."""
+    for name, value in (SKEW_SETTINGS | (ONE_MACHINE_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

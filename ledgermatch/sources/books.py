@@ -1,9 +1,9 @@
 """The books: a folder of Parquet tables that jobs change all at once or not at all.
 
-A folder starts out with one ``<table>.parquet`` per table, and these are never modified. A run writes only the
-rows it adds or changes, to a folder of its own under ``_runs``. It completes by publishing the next numbered list
-of every table's parts under ``_commits``. Readers follow the latest list, so they see nothing of a run that stopped
-early, and a retry starts from clean tables. One job may write to a folder at a time.
+A folder starts out with one ``<table>.parquet`` per table. A run never modifies a file. It writes its new rows, and
+new versions of just those files whose rows it changes, to a folder of its own under ``_runs``. It completes by
+publishing the next numbered list of every table's paths under ``_commits``. Readers scan the paths in the latest
+list, so they see nothing of a run that stopped early. One job may write to a folder at a time.
 """
 
 import json
@@ -11,23 +11,22 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch import schemas
-from ledgermatch.operators.joins import last_per_key, without
+from ledgermatch.operators.joins import same_keys, without
 from ledgermatch.schemas import Table
-from ledgermatch.session import allow_skew_splitting, run_together
+from ledgermatch.session import run_together
 from ledgermatch.sources import scratch
 from ledgermatch.sources.folders import Location
 
-_VERSION = "_version"
-
 
 @dataclass(frozen=True)
 class Change:
-    """Rows for a run to write. Built by ``append``, ``upsert`` and ``replace``."""
+    """Rows for a run to write. Built by ``append``, ``upsert``, ``remove`` and ``replace``."""
 
     mode: str
     table: Table
@@ -44,6 +43,11 @@ def upsert(table: Table, rows: DataFrame) -> Change:
     return Change("upsert", table, rows)
 
 
+def remove(table: Table, rows: DataFrame) -> Change:
+    """Take out the stored rows that have the keys of these."""
+    return Change("remove", table, rows)
+
+
 def replace(table: Table, rows: DataFrame) -> Change:
     """Empty the table and load these rows."""
     return Change("replace", table, rows)
@@ -68,18 +72,15 @@ class Books:
     requests = _reader(schemas.REQUESTS)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = allow_skew_splitting(spark)
+        self.spark = spark
         self.folder = Location(spark, str(folder)).absolute()
         if not self.folder.exists():
             raise FileNotFoundError(f"no such folder: {folder}")
         self.version = 0
         self._highest_ids: dict[str, int | None] = {}
         self._runs: dict[str, int] = {}
-        self._parts = {
-            name.removesuffix(".parquet"): [("append", name)]
-            for name in self.folder.names()
-            if name.endswith(".parquet")
-        }
+        names = [name for name in self.folder.names() if name.endswith(".parquet")]
+        self._paths = {name.removesuffix(".parquet"): [name] for name in names}
         self.refresh()
 
     def refresh(self) -> None:
@@ -91,18 +92,18 @@ class Books:
             self.version, stride = (self.version + stride, stride * 2) if found else (self.version, stride // 2)
         if self.version > known:
             state = json.loads(self._commit_file(self.version).read_text())
-            self._runs, self._parts = state["runs"], self._parts | state["parts"]
+            self._runs, self._paths = state["runs"], self._paths | state["paths"]
 
     def read(self, table: Table) -> DataFrame:
-        if table.required and table.name not in self._parts:
+        if table.required and table.name not in self._paths:
             raise FileNotFoundError(f"{self.folder.path} has no table {table.name}")
-        return self._merge(table, self._parts.get(table.name, []))
+        return self._scan(table, self._paths.get(table.name, []))
 
     def last_id(self, table: Table) -> int:
-        """The highest key of a table with numeric keys; 0 if it has no rows. Each part is scanned only once."""
-        paths = [path for _, path in self._parts.get(table.name, [])]
+        """The highest key of a table with numeric keys; 0 if it has no rows. Each path is scanned only once."""
+        paths = self._paths.get(table.name, [])
         if unseen := [path for path in paths if path not in self._highest_ids]:
-            highest = self._scan(table.ddl, unseen).agg(F.max(*table.key)).first()[0]
+            highest = self._scan(table, unseen).agg(F.max(*table.key)).first()[0]
             self._highest_ids |= dict.fromkeys(unseen, highest)
         return max((self._highest_ids[path] for path in paths if self._highest_ids[path] is not None), default=0)
 
@@ -120,52 +121,28 @@ class Books:
         run.write(*changes)
         run.commit()
 
-    def compact(self, tables: Sequence[Table], max_parts: int = 1, keep_oldest: int = 0) -> None:
-        """Rewrite as one the parts of each table that has more than ``max_parts``, to keep reading cheap.
-
-        The oldest part usually holds nearly all the rows, and ``keep_oldest=1`` spares rewriting it.
-        """
-        run = self.begin("compact")
-        for table in tables:
-            parts = self._parts.get(table.name, [])
-            if len(parts) > max_parts:
-                run._parts[table.name], folded = parts[:keep_oldest], parts[keep_oldest:]
-                overrides_kept_rows = keep_oldest and any(mode == "upsert" for mode, _ in folded)
-                run.write((upsert if overrides_kept_rows else append)(table, self._merge(table, folded)))
-        if run.tables:
-            run.commit()
-
     def copy_to(self, folder: str, leave_out: Sequence[Table] = ()) -> "Books":
         """Independent books in a new folder. They share the present files with these, so no data is copied."""
         copy = Books(self.spark, Location(self.spark, str(folder)).make_folder().path)
         shared = {
-            name: [(mode, self.folder.resolve(path)) for mode, path in parts]
-            for name, parts in self._parts.items()
+            name: [self.folder.resolve(path) for path in paths]
+            for name, paths in self._paths.items()
             if name not in (table.name for table in leave_out)
         }
         copy._publish(1, self._runs, shared)
         return copy
 
-    def _merge(self, table: Table, parts: list) -> DataFrame:
-        rows = self._scan(table.ddl, [path for mode, path in parts if mode != "upsert"])
-        patch_paths = [path for mode, path in parts if mode == "upsert"]
-        if not patch_paths:
-            return rows
-        patches = self._scan(f"{table.ddl}, {_VERSION} bigint", patch_paths)
-        latest = patches if len(patch_paths) == 1 else last_per_key(patches, table.key, [_VERSION])
-        return without(rows, patches, table.key).unionByName(latest.drop(_VERSION))
-
-    def _scan(self, ddl: str, paths: list[str]) -> DataFrame:
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
-            return no_rows(self.spark, ddl)
-        return self.spark.read.schema(ddl).parquet(*map(self.folder.resolve, paths))
+            return no_rows(self.spark, table.ddl)
+        return self.spark.read.schema(table.ddl).parquet(*map(self.folder.resolve, paths))
 
     def _commit_file(self, version: int) -> Location:
         return self.folder / "_commits" / f"{version:010d}.json"
 
-    def _publish(self, version: int, runs: dict, parts: dict) -> None:
-        self._commit_file(version).publish_text(json.dumps({"runs": runs, "parts": parts}, indent=1))
-        self.version, self._runs, self._parts = version, runs, parts
+    def _publish(self, version: int, runs: dict, paths: dict) -> None:
+        self._commit_file(version).publish_text(json.dumps({"runs": runs, "paths": paths}, indent=1))
+        self.version, self._runs, self._paths = version, runs, paths
 
 
 class Run:
@@ -175,33 +152,41 @@ class Run:
         self.books = books
         self.name = name
         self.batch_id = batch_id
-        self.tables: list[Table] = []
         self._version = books.version + 1
-        self._parts = dict(books._parts)
+        self._paths = dict(books._paths)
         self._folder = f"_runs/{self._version:010d}-{name}-{uuid.uuid4().hex[:12]}"
 
     def write(self, *changes: Change) -> list[DataFrame]:
-        """Write the changes side by side. Returns the rows of each as written, for later steps to build on."""
-        written = run_together(self.books.spark, *(partial(self._write, change) for change in changes))
-        for change in changes:
-            earlier = [] if change.mode == "replace" else self._parts.get(change.table.name, [])
-            self._parts[change.table.name] = [*earlier, (change.mode, self._path(change))]
-            self.tables.append(change.table)
-        return written
+        """Write changes of different tables side by side. Returns the rows of each, for later steps to build on."""
+        return run_together(self.books.spark, *(partial(self._apply, change) for change in changes))
 
     def commit(self) -> None:
         """Make everything written visible. Fails if another run has completed since this one began."""
-        self.books._publish(self._version, {**self.books._runs, self.name: self.batch_id}, self._parts)
-
-    def _path(self, change: Change) -> str:
-        return f"{self._folder}/{change.table.name}"
-
-    def _write(self, change: Change) -> DataFrame:
-        rows = change.table.conform(change.rows)
-        if change.mode == "upsert":
-            rows = rows.withColumn(_VERSION, F.lit(self._version).cast("bigint"))
-        rows.write.parquet(self.books.folder.resolve(self._path(change)))
-        return self.books._scan(change.table.ddl, [self._path(change)])
+        self.books._publish(self._version, {**self.books._runs, self.name: self.batch_id}, self._paths)
+
+    def _apply(self, change: Change) -> DataFrame:
+        table, paths = change.table, [] if change.mode == "replace" else self._paths.get(change.table.name, [])
+        added = [] if change.mode == "remove" else [self._save(table, change.rows)]
+        rows = self.books._scan(table, added) if added else change.rows
+        if paths and change.mode in ("upsert", "remove"):
+            paths = self._rewrite_without(table, paths, rows)
+        self._paths[table.name] = paths + added
+        return rows
+
+    def _rewrite_without(self, table: Table, paths: list[str], rows: DataFrame) -> list[str]:
+        """The table's paths once the files that hold any of the rows' keys have been written anew without them."""
+        stored, folder = self.books._scan(table, paths), self.books.folder
+        holders = same_keys(stored.select(*table.key, "_metadata.file_path"), rows, table.key).select("file_path")
+        touched = {folder.relative(unquote(uri)) for (uri,) in holders.distinct().collect()}
+        if not touched:
+            return paths
+        untouched = {folder.relative(unquote(uri)) for uri in stored.inputFiles()} - touched
+        return [*sorted(untouched), self._save(table, without(self.books._scan(table, list(touched)), rows, table.key))]
+
+    def _save(self, table: Table, rows: DataFrame) -> str:
+        path = f"{self._folder}/{table.name}-{uuid.uuid4().hex[:8]}"
+        table.conform(rows).write.parquet(self.books.folder.resolve(path))
+        return path
 
 
 def working_copy(spark: SparkSession, data_dir: str, leave_out: Sequence[Table] = ()) -> Books:

@@ -35,6 +35,10 @@ class Location:
         """A path that is relative to this folder in full. A URI stays as it is."""
         return path if urlsplit(path).scheme else (self / path).path
 
+    def relative(self, uri: str) -> str:
+        """The reverse of ``resolve``."""
+        return uri.replace(":///", ":/", 1).removeprefix(f"{self.path}/")
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -66,9 +66,3 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def freeze(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint that keeps their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

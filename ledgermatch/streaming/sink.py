@@ -13,9 +13,6 @@ from ledgermatch.schemas import Table
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books, Run, upsert
 
-# A table that a stream writes is compacted once it has this many parts.
-MAX_PARTS = 100
-
 
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Watch a folder and its subfolders for Parquet files with the table's declared schema."""
@@ -55,7 +52,6 @@ def into_books(
             run = books.begin(f"{name}-{query_id}", batch_id)
             step(run, rows)
             run.commit()
-        books.compact(run.tables, MAX_PARTS, keep_oldest=1)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
     return writer.option("checkpointLocation", checkpoint.path)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgermatch.session import build_session
+from ledgermatch.session import allow_skew_splitting, build_session
 from ledgermatch.sources.books import Books
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -25,7 +25,7 @@ def spark():
 @pytest.fixture(scope="session")
 def cluster_like(spark):
     """A session that treats small tables as it would large ones: in many partitions, and without broadcasts."""
-    session = spark.newSession()
+    session = allow_skew_splitting(spark.newSession())
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "7")
@@ -34,6 +34,8 @@ def cluster_like(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

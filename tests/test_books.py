@@ -1,10 +1,9 @@
-from pathlib import Path
-
 import pytest
 
+from ledgermatch.operators.ordering import slice_by, with_rank
 from ledgermatch.schemas import ID, LEGS, TEXT, Table
 from ledgermatch.sources import scratch
-from ledgermatch.sources.books import Books, append, replace, upsert
+from ledgermatch.sources.books import Books, append, remove, replace, upsert
 from ledgermatch.sources.folders import Location
 from tests.support import by_key
 
@@ -25,18 +24,37 @@ def stored(books) -> dict:
     return by_key(Books(books.spark, books.folder.path).read(NOTES), "id", "text")
 
 
-def test_the_latest_row_of_each_key_wins_also_after_compaction(books, notes):
-    books.commit("one", append(NOTES, notes({1: "a", 2: "a", None: "a"})))
+def test_the_latest_row_of_each_key_wins_and_removed_rows_are_gone(books, notes):
+    books.commit("one", append(NOTES, notes({1: "a", 2: "a", 5: "a", None: "a"})))
     books.commit("two", upsert(NOTES, notes({2: "z", 3: "z", None: "z"})))
     books.commit("three", upsert(NOTES, notes({3: "c", None: None})))
     books.commit("four", append(NOTES, notes({4: "d"})))
-    expected = {1: "a", 2: "z", 3: "c", 4: "d", None: None}
-    assert stored(books) == expected and books.last_id(NOTES) == 4
+    books.commit("five", remove(NOTES, notes({5: None, 6: None})))
+    assert stored(books) == {1: "a", 2: "z", 3: "c", 4: "d", None: None} and books.last_id(NOTES) == 4
+
+
+def test_only_the_files_that_hold_a_changed_row_are_written_anew(spark, notes, tmp_path_factory):
+    books = Books(spark, tmp_path_factory.mktemp("100% my books"))
+    books.commit("old", append(NOTES, notes({1: "a", 2: "a"}).coalesce(1)))
+    untouched = set(books.read(NOTES).inputFiles())
+    books.commit("recent", append(NOTES, notes({3: "a", 4: "a"}).coalesce(1)))
+    before = set(books.read(NOTES).inputFiles())
+    books.commit("change", upsert(NOTES, notes({3: "b"})))
+    assert before & set(books.read(NOTES).inputFiles()) == untouched
+    assert stored(books) == {1: "a", 2: "a", 3: "b", 4: "a"}
+
 
-    for keep_oldest in (1, 0):
-        books.compact([NOTES], keep_oldest=keep_oldest)
-        assert stored(books) == expected
-        assert len({Path(file).parent for file in books.read(NOTES).inputFiles()}) == keep_oldest + 1
+def test_opening_books_changes_no_setting(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Books(session, tmp_path)
+    assert session.conf.getAll == before
+
+
+def test_a_scope_leaves_nothing_behind_of_ranking_or_slicing(spark):
+    with scratch.scope(spark):
+        files = [*with_rank(spark.range(9), ["id"], "rank").inputFiles(), *slice_by(spark.range(9), ["id"]).inputFiles()]
+    assert len(files) >= 2 and not any(Location(spark, file).exists() for file in files)
 
 
 def test_a_run_is_invisible_until_it_commits(books, notes):
@@ -65,9 +83,10 @@ def test_changing_a_copy_leaves_the_original_alone(books, notes, tmp_path_factor
 
 
 def test_books_can_be_moved(books, notes, tmp_path, tmp_path_factory):
-    books.commit("first", append(NOTES, notes({1: "kept"})))
+    books.commit("first", append(NOTES, notes({1: "kept", 2: "old"})))
+    books.commit("second", upsert(NOTES, notes({2: "new"})))
     moved = tmp_path.rename(tmp_path_factory.mktemp("elsewhere") / "the books")
-    assert stored(Books(books.spark, moved)) == {1: "kept"}
+    assert stored(Books(books.spark, moved)) == {1: "kept", 2: "new"}
 
 
 def test_a_missing_ledger_or_folder_is_an_error_and_not_an_empty_table(books, tmp_path):

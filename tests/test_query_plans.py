@@ -3,10 +3,12 @@
 import pytest
 
 from ledgermatch.operators.joins import lookup
+from ledgermatch.plans.jobs import next_job
 from ledgermatch.plans.judging import judge_books, open_batch
+from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.reports import accounts, dashboard
 from ledgermatch.session import allow_skew_splitting
-from ledgermatch.sources.books import Books
+from ledgermatch.sources.books import Books, working_copy
 from ledgermatch.sources.scratch import materialize
 
 
@@ -41,6 +43,14 @@ def test_a_run_reads_only_the_rows_and_columns_it_needs(spark, sample_dir, final
     assert "Not(EqualTo(processed_flag,true))" in plan and "idempotency_key" not in plan and "acc_no" not in plan
 
 
+def test_tables_that_a_run_has_changed_are_read_by_plain_scans(cluster_like, sample_dir, final_plan):
+    books = working_copy(cluster_like, sample_dir)
+    reconcile(books, next_job(books))
+    for table in (books.headers, books.callbacks, books.accounts):
+        plan = final_plan(table)
+        assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_limits_are_applied_before_the_shuffle(spark, sample_dir, final_plan):
     assert "row_number(), 5, Partial" in final_plan(accounts.search_accounts(spark, sample_dir))
     assert "row_number(), 10, Partial" in final_plan(accounts.top_exposed_accounts(spark, sample_dir))
