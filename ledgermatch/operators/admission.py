@@ -5,29 +5,26 @@ Every rule here takes *checks*, with the columns ``request_id``, ``sender_accoun
 It returns the ``request_id`` of each check that fails.
 """
 
-from itertools import count
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+from itertools import cycle
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.functions.money import total
-from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.ordering import (
-    SLICE,
-    count_slices,
-    one_task_per_slice,
-    running_sum,
-    slice_by,
-    with_other_slices,
-    with_running,
-)
+from ledgermatch.operators.joins import lookup, union_all
+from ledgermatch.operators.ordering import SLICE, count_slices, one_task_per_slice, running_sum, slice_by, with_running
 from ledgermatch.sources.scratch import materialize
+from ledgermatch.workers import ship_library
 
-_PARTIES = ["sender_account_id", "receiver_account_id"]
-_REVISION_SCHEMA = "request_id bigint, sender_account_id bigint, receiver_account_id bigint, unfunded boolean"
-_PASSES_BEFORE_MERGING = 8
+_BLOCK_ROWS = 4096
+# No real balance comes near this many cents. It keeps those that follow from wrong beliefs within 64 bits.
+_MAX_CENTS = 4 * 10**18
 
 
 def tight_senders(checks: DataFrame) -> DataFrame:
@@ -52,76 +49,132 @@ def unfunded_at_opening(checks: DataFrame) -> DataFrame:
     return materialize(claimed.where("claimed + amount > sender_balance").select("request_id"))
 
 
-def unfunded_in_turn(checks: DataFrame, max_merged_rows: int = 1_000_000) -> DataFrame:
+def unfunded_in_turn(checks: DataFrame) -> DataFrame:
     """The live rule: requests take effect one at a time, and each sees all the money moved before it.
 
-    The one-at-a-time outcome is found without a serial pass. Every request starts out believed funded. All tight
-    accounts then replay their own payments and receipts in parallel, trusting the present belief about what they
-    receive, and revise the belief about what they pay. Accounts touched by a revision replay again. A decision
-    depends only on earlier ones, so each pass corrects at least the earliest wrong belief, and a pass without
-    revisions proves that all are right.
+    Every request starts out believed funded. A pass replays slices of the requests in parallel, each from the balances
+    that the beliefs about other slices imply, and revises the beliefs about its own. A decision depends only on
+    earlier ones, so all before the earliest revision is final, and a pass without revisions proves that all are right.
 
-    Ordinary traffic settles in a handful of passes. A busy account is cut into slices like any hot group, and if it
-    keeps running dry, each pass settles only one more of them. So when passes drag on, neighbouring slices are merged
-    for as long as they stay under ``max_merged_rows``.
+    Passes take turns between two slicings. Slices of time settle chains of payments from account to account, and
+    slices of accounts settle one account's whole history. Ordinary traffic takes a handful of passes. The rule is
+    sequential in the worst case, a busy account that keeps running dry: then each turn settles one slice of time.
     """
-    sides = F.array(
-        F.struct(F.col("sender_account_id").alias("account_id"), F.lit(True).alias("pays")),
-        F.struct(F.col("receiver_account_id").alias("account_id"), F.lit(False).alias("pays")),
-    )
-    entries = checks.select("request_id", *_PARTIES, "amount", "moves", F.inline(sides)).where("pays OR moves")
-    tight = tight_senders(checks).toDF("account_id", "balance")
-    entries = slice_by(lookup(entries, tight, "account_id", "inner"), ["account_id", "request_id"])
-    n_slices = count_slices(entries)
-
-    unfunded = checks.select("request_id").limit(0)
-    unsettled = entries
-    for n_passes in count(1):
-        revisions = materialize(_replay(one_task_per_slice(_with_beliefs(unsettled, unfunded), n_slices)))
-        if revisions.isEmpty():
+    ship_library(checks.sparkSession)
+    tight = materialize(tight_senders(checks).toDF("account", "balance"))
+    payments = checks
+    for role, party in (("payer", "sender_account_id"), ("payee", "receiver_account_id")):
+        payments = payments.join(tight.selectExpr(f"account AS {party}", f"account AS {role}"), party, "left")
+    payments = payments.where("payer IS NOT NULL OR moves AND payee IS NOT NULL")
+    by_time = slice_by(payments.select("request_id", "payer", "payee", "amount", "moves"), ["request_id"])
+    slice_ends = dict(by_time.groupBy(SLICE).agg(F.max("request_id")).collect())
+    by_account = cache(lambda: _slice_by_account(by_time))
+
+    unfunded, is_open, accounts = checks.select("request_id").limit(0), F.lit(True), tight
+    for in_time in cycle((True, False, False)):
+        believed = (by_time if in_time else by_account().join(accounts, "account", "left_semi")).join(
+            unfunded.withColumn("unfunded", F.lit(True)), "request_id", "left"
+        )
+        rows = _with_openings(believed, tight if in_time else accounts, is_open)
+        in_order = one_task_per_slice(rows, count_slices(by_time if in_time else by_account()))
+        in_order = in_order.sortWithinPartitions(SLICE, "request_id", "payee")
+        revisions = materialize(in_order.mapInArrow(_replay, f"{SLICE} int, request_id bigint, unfunded boolean"))
+        first_slice, first_id = revisions.agg(F.min(SLICE), F.min("request_id")).first()
+        if first_id is None:
             return unfunded
         upheld = unfunded.join(revisions, "request_id", "left_anti")
         unfunded = materialize(upheld.union(revisions.where("unfunded").select("request_id")))
-        if n_passes >= _PASSES_BEFORE_MERGING and 2 * _largest_slice(entries) <= max_merged_rows:
-            unsettled = entries = entries.withColumn(SLICE, F.shiftright(SLICE, 1))
-        else:
-            touched = revisions.select(F.explode(F.array(*_PARTIES)).alias("account_id")).distinct()
-            unsettled = lookup(entries, touched, "account_id", "left_semi")
+        final_up_to = slice_ends[first_slice] if in_time else first_id
+        if final_up_to == max(slice_ends.values()):
+            return unfunded
+        is_open = F.col("request_id") > final_up_to
+        touched = by_time.join(revisions, "request_id", "left_semi").select(F.explode(F.array("payer", "payee")))
+        accounts = tight.join(touched.toDF("account").distinct(), "account", "left_semi")
 
 
-def _largest_slice(entries: DataFrame) -> int:
-    return entries.groupBy(SLICE).count().agg(F.max("count")).first()[0]
+def _slice_by_account(payments: DataFrame) -> DataFrame:
+    """Each payment as one row for its payer and one for its payee, in slices by ``account``."""
+    sides = F.expr("stack(2, payer, bigint(NULL), bigint(NULL), payee) AS (payer, payee)")
+    entries = payments.select("request_id", sides, "amount", "moves")
+    entries = entries.withColumn("account", F.coalesce("payer", "payee")).dropna(subset="account")
+    return slice_by(entries, ["account", "request_id"])
 
 
-def _with_beliefs(entries: DataFrame, unfunded: DataFrame) -> DataFrame:
-    """Add whether each request is believed ``unfunded``, and bring ``balance`` forward to the start of the slice."""
-    believed = entries.join(unfunded.withColumn("unfunded", F.lit(True)), "request_id", "left")
-    believed = believed.withColumn("unfunded", is_true("unfunded"))
-    signed = F.when(F.col("pays"), -F.col("amount")).otherwise(F.col("amount"))
-    effect = F.when(F.col("moves") & ~F.col("unfunded"), signed)
-    opened = with_other_slices(believed, ["account_id"], carried=running_sum(effect))
-    return opened.withColumn("balance", F.col("balance") + or_zero("carried")).drop("carried")
+def _with_openings(payments: DataFrame, accounts: DataFrame, is_open: Column) -> DataFrame:
+    """The open payments in cents, and for each slice and account a row without a request that holds its balance.
 
+    Payments that are final, and those believed funded in earlier slices, are folded into that balance.
+    """
+    unfunded = is_true("unfunded")
+    moved = F.when(F.col("moves") & ~unfunded, F.col("amount"))
+    sides = F.stack(F.lit(2), "payer", -moved, "payee", moved).alias("account", "moved")
+    entries = payments.select(F.when(is_open, F.col(SLICE)).alias(SLICE), sides).dropna(subset="account")
+    sums = entries.groupBy("account", SLICE).agg(F.sum("moved").alias("moved")).join(accounts, "account")
+    earlier_slices = Window.partitionBy("account").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    balance = F.col("balance") + or_zero(F.sum("moved").over(earlier_slices))
+    openings = sums.select(SLICE, F.col("account").alias("payee"), balance.alias("amount")).dropna(subset=SLICE)
+    steps = payments.where(is_open & (F.col("payer").isNotNull() | ~unfunded))
+    cents = F.greatest(F.least(F.col("amount") * 100, F.lit(_MAX_CENTS)), F.lit(-_MAX_CENTS)).cast("bigint")
+    return union_all([steps, openings]).select(
+        SLICE, "request_id", "payer", "payee", cents.alias("cents"), "moves", unfunded.alias("unfunded")
+    )
 
-def _replay(entries: DataFrame) -> DataFrame:
-    """Walk each slice in request order, and return the payments whose belief turns out wrong.
 
-    A payment sorts before its receipt, so a receiver in the same slice sees the fresh decision at once.
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The payments whose belief turns out wrong, from sorted rows. Only the balances of a slice stay in memory."""
+    openings = []
+    for block in _blocks(batches):
+        if block["request_id"].null_count:
+            openings.append(block.select(["payee", "cents"]))
+            continue
+        if openings:
+            accounts, balances = (column.to_numpy() for column in pa.Table.from_batches(openings).columns)
+            balances, openings = np.append(balances, 0), []  # The last place stands for all accounts outside the slice.
+        payer, payee = (
+            np.where(block[role].is_null(), -1, np.searchsorted(accounts, block[role].fill_null(0)))
+            for role in ("payer", "payee")
+        )
+        unfunded = _settle(balances, payer, payee, np.asarray(block["cents"]), np.asarray(block["moves"]))
+        decided = block.select([SLICE, "request_id"]).append_column("unfunded", pa.array(unfunded))
+        yield decided.filter(unfunded != np.asarray(block["unfunded"]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short runs of rows that are all opening balances or all payments."""
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(np.asarray(batch["request_id"].is_null()))) + 1
+        starts = np.union1d(changes, np.arange(0, len(batch), _BLOCK_ROWS)).tolist()
+        yield from (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
+def _settle(
+    balances: np.ndarray, payer: np.ndarray, payee: np.ndarray, cents: np.ndarray, moves: np.ndarray
+) -> np.ndarray:
+    """Which of a run of payments are unfunded. The others are applied to ``balances``.
+
+    Cumulative sums clear each payment that is covered even if all earlier ones leave its account and no doubtful one
+    arrives. Only the doubtful ones are then stepped through.
     """
-
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["request_id", "pays"], ascending=[True, False], ignore_index=True)
-        balances = dict(zip(rows["account_id"], rows["balance"]))
-        steps = rows[["request_id", "account_id", "amount", "pays", "moves", "unfunded"]].itertuples(name=None)
-        revised, decided_id, short = [], None, False
-        for position, request_id, account_id, amount, pays, moves, believed_short in steps:
-            if pays:
-                decided_id, short = request_id, balances[account_id] < amount
-                if short != believed_short:
-                    revised.append(position)
-            if moves and not (short if request_id == decided_id else believed_short):
-                balances[account_id] += -amount if pays else amount
-        revisions = rows.loc[revised, ["request_id", *_PARTIES, "unfunded"]]
-        return revisions.assign(unfunded=~revisions["unfunded"])
-
-    return entries.groupBy(SLICE).applyInPandas(walk, _REVISION_SCHEMA)
+    moved, sides = cents * moves, np.column_stack([payer, payee]).ravel()
+    order = np.argsort(sides, kind="stable")
+    own, first = np.argsort(order)[::2], np.searchsorted(sides[order], payer)
+
+    def margins(paid: np.ndarray, received: np.ndarray) -> np.ndarray:
+        effects = np.column_stack([-paid, received]).ravel()[order]
+        before = np.cumsum(effects) - effects
+        return balances[payer] + before[own] - before[first] - cents
+
+    doubtful = np.zeros(len(cents), bool)
+    while (newly := (payer >= 0) & ~doubtful & (margins(moved, moved * ~doubtful) < 0)).any():
+        doubtful |= newly
+    unfunded, changes, cleared = np.zeros(len(cents), bool), defaultdict(int), moved * ~doubtful
+    steps = np.column_stack([np.arange(len(cents)), payer, payee, moved, margins(cleared, cleared)])
+    for position, source, target, amount, margin in steps[doubtful].tolist():
+        if margin + changes[source] < 0:
+            unfunded[position] = True
+        else:
+            changes[source] -= amount
+            changes[target] += amount
+    np.add.at(balances, sides, np.outer(moved * ~unfunded, [-1, 1]).ravel())
+    balances[sides] = balances[sides].clip(-_MAX_CENTS, _MAX_CENTS)
+    return unfunded
