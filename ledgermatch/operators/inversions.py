@@ -27,7 +27,7 @@ def count_overtakers(events: DataFrame) -> DataFrame:
 
     The pairs are cut into slices by arrival and, separately, by start. An overtaker then lies in the same arrival
     slice, or else in the same start slice, or else in a different slice of each. The first two kinds are counted
-    within a slice, and the third on a grid with one cell per pair of slices.
+    within a slice, and the third on a grid with a cell for each pair of slices that share an event.
     """
     pairs = events.groupBy("started", "arrived").agg(F.count("*").alias("weight"))
     by_arrival = slice_by(pairs, ["arrived", "started"])
@@ -72,18 +72,22 @@ def _count_within(pairs: DataFrame, slicing: str, n_slices: int) -> DataFrame:
     return one_task_per_slice(pairs, n_slices, slicing).groupBy(slicing).applyInPandas(count, pairs.schema)
 
 
-def _count_across(pairs: DataFrame) -> DataFrame:
-    """Per grid cell, ``n_far``: the weight in cells with an earlier arrival slice and a later start slice."""
+def cells_by_level(pairs: DataFrame) -> DataFrame:
+    """The occupied cells of the grid, once for each bit of a start slice's number, with the higher bits as ``prefix``."""
+    n_levels = max((pairs.agg(F.max(SLICE)).first()[0] or 0).bit_length(), 1)
     cells = pairs.groupBy(_ARRIVAL_SLICE, SLICE).agg(F.sum("weight").alias("weight"))
-    later_starts = Window.partitionBy(_ARRIVAL_SLICE).orderBy(F.desc(SLICE))
-    runs = cells.select(
-        _ARRIVAL_SLICE,
-        F.sum("weight").over(later_starts).alias("weight"),
-        or_zero(F.lead(SLICE).over(later_starts)).alias("from_slice"),
-        F.col(SLICE).alias("to_slice"),
+    return cells.withColumn("level", F.explode(F.lit(list(range(n_levels))))).selectExpr(
+        "*", f"shiftright({SLICE}, level + 1) AS prefix", f"bit_get({SLICE}, level) AS bit"
     )
-    below = F.explode(F.sequence("from_slice", F.col("to_slice") - 1)).alias(SLICE)
-    grid = runs.where("from_slice < to_slice").select(_ARRIVAL_SLICE, below, "weight")
-    grid = grid.unionByName(cells.withColumn("weight", F.lit(None)))
-    earlier_arrivals = Window.partitionBy(SLICE).orderBy(_ARRIVAL_SLICE).rangeBetween(Window.unboundedPreceding, -1)
-    return grid.withColumn("n_far", F.sum("weight").over(earlier_arrivals)).where("weight IS NULL").drop("weight")
+
+
+def _count_across(pairs: DataFrame) -> DataFrame:
+    """Per grid cell, ``n_far``: the weight in cells with an earlier arrival slice and a later start slice.
+
+    Two start slices are compared at the highest bit in which their numbers differ, so empty cells cost nothing.
+    """
+    cells, keys = cells_by_level(pairs), ["level", "prefix", _ARRIVAL_SLICE]
+    earlier = Window.partitionBy("level", "prefix").orderBy(_ARRIVAL_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    later_starts = cells.groupBy(*keys).agg(F.sum(F.col("weight") * F.col("bit")).alias("n_far"))
+    counted = cells.where("bit = 0").join(later_starts.withColumn("n_far", F.sum("n_far").over(earlier)), keys)
+    return counted.groupBy(_ARRIVAL_SLICE, SLICE).agg(F.sum("n_far").alias("n_far"))

@@ -12,7 +12,7 @@ from ledgermatch.functions.clock import DAY
 from ledgermatch.operators import ordering, timeline
 from ledgermatch.operators.admission import unfunded_in_turn
 from ledgermatch.operators.graphs import connected_components, directed_triangles
-from ledgermatch.operators.inversions import count_overtakers
+from ledgermatch.operators.inversions import cells_by_level, count_overtakers
 from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.operators.quantiles import exact_percentiles
 from tests.support import assert_same_rows, at, by_key, money
@@ -112,6 +112,11 @@ def test_overtakers_equal_counting_all_pairs(cluster_like):
     assert_same_rows(found.collect(), [(*event, len(by), max(by)) for event, by in overtakers.items() if by])
 
 
+def test_the_grid_of_an_ordered_log_is_nearly_linear_in_its_slices(spark):
+    diagonal = spark.range(2000).selectExpr("int(id) AS _arrival_slice", f"int(id) AS {ordering.SLICE}", "1 AS weight")
+    assert cells_by_level(diagonal).count() == 2000 * 11
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(4).sample(range(1000, 1300), 300)
     edges = [*zip(chain, chain[1:]), *((99, n) for n in range(50)), (500, 500)]
@@ -133,12 +138,14 @@ def test_triangles_equal_trying_all_triples(cluster_like):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("max_merged_rows", [0, 1000])
-def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(cluster_like, max_merged_rows):
-    rng = random.Random(6)
+@pytest.mark.parametrize(("n_requests", "n_slices"), [(120, 32), (30_000, 3)])
+def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(spark, n_requests, n_slices):
+    rng, session = random.Random(6), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", n_slices)
     opening = {account: money(rng.randrange(150)) for account in range(12)}
     balances, checks, expected = dict(opening), [], []
-    for request_id in range(120):
+    for request_id in range(n_requests):
         sender, receiver = rng.choice([(0, rng.randint(1, 11)), (rng.randint(1, 11), 0), rng.sample(range(12), 2)])
         amount, moves = money(rng.randrange(1, 100)), rng.random() < 0.9
         checks.append((request_id, sender, receiver, amount, opening[sender], moves))
@@ -148,8 +155,7 @@ def test_live_funding_equals_a_serial_pass_when_a_hot_account_keeps_running_dry(
             balances[sender] -= amount
             balances[receiver] += amount
     assert len(expected) > 10
-    unfunded = unfunded_in_turn(cluster_like.createDataFrame(checks, CHECKS), max_merged_rows)
-    assert_same_rows(unfunded.collect(), expected)
+    assert_same_rows(unfunded_in_turn(session.createDataFrame(checks, CHECKS)).collect(), expected)
 
 
 def test_one_missing_cent_brings_down_a_long_chain_of_payments(cluster_like):
