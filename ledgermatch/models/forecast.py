@@ -37,6 +37,13 @@ def daily_growth(history: DataFrame, lag: int = 28) -> float:
     return pairs.agg(or_zero(F.median(F.log(F.col("n") / F.col("n_before"))) / lag)).first()[0]
 
 
+def weighted_median(days: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, as ``typical``, the lowest ``level`` up to which half the ``weight`` lies."""
+    group = Window.partitionBy(*keys)
+    is_reached = 2 * F.sum("weight").over(group.orderBy("level")) >= F.sum("weight").over(group)
+    return days.withColumn("reached", is_reached).where("reached").groupBy(*keys).agg(F.min("level").alias("typical"))
+
+
 def forecast_counts(counts: DataFrame, first_day: date) -> DataFrame:
     """Forecast the days from ``first_day`` on from the days before it.
 
@@ -45,12 +52,13 @@ def forecast_counts(counts: DataFrame, first_day: date) -> DataFrame:
     follows the new level.
     """
     offset, is_history = F.datediff("day", F.lit(first_day)), F.col("day") < first_day
-    trend = F.exp(F.greatest(offset, F.lit(-365)) * daily_growth(counts.where(is_history)))
+    log_trend = offset * daily_growth(counts.where(is_history))
     days = counts.withColumn("weekday", F.dayofweek("day"))
-    weight = F.round(F.pow(_WEEKLY_DECAY, -offset / 7) * 100).cast("int")
-    typical = days.where(is_history).groupBy("gateway_id", "weekday")
-    typical = typical.agg(F.percentile(F.col("n") / trend, 0.5, weight).alias("typical"))
-    fitted = days.join(typical, ["gateway_id", "weekday"]).withColumn("expected", F.col("typical") * trend)
+    history = days.where(is_history).withColumns(
+        {"level": or_zero(F.exp(F.log("n") - log_trend)), "weight": F.pow(_WEEKLY_DECAY, -offset / 7)}
+    )
+    fitted = days.join(weighted_median(history, ["gateway_id", "weekday"]), ["gateway_id", "weekday"])
+    fitted = fitted.withColumn("expected", F.col("typical") * F.exp(log_trend))
 
     def last_week(value: str, *keys: str) -> Column:
         return F.sum(F.when(offset.between(-7, -1), F.col(value))).over(Window.partitionBy("gateway_id", *keys))

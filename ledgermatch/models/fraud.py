@@ -24,9 +24,8 @@ from ledgermatch.sources.scratch import materialize
 
 _BURST_SECONDS = 10 * MINUTE
 
-# Signals are measured in tenths from 0 to 20, which bounds the histogram of each at 201 rows.
-_STEPS_PER_UNIT = 10
-_TOP_STEP = 200
+# Signals are counted in steps of about 5%, without a ceiling. Even a signal of a trillion takes under 600 of them.
+_STEPS_PER_LOG = 20
 
 
 def with_context(headers: DataFrame, accounts: DataFrame, callbacks: DataFrame, legs: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def signals(hour_counts: list[int]) -> dict[str, Column]:
 
 
 def _in_steps(signal: Column) -> Column:
-    return F.least(F.greatest(F.floor(signal * _STEPS_PER_UNIT), F.lit(0)), F.lit(_TOP_STEP)).cast("int")
+    return F.floor(F.log1p(F.greatest(signal, F.lit(0))) * _STEPS_PER_LOG).cast("int")
 
 
 def with_surprise(steps: DataFrame, names: list[str]) -> DataFrame:
@@ -88,7 +87,7 @@ def with_surprise(steps: DataFrame, names: list[str]) -> DataFrame:
     histogram = steps.unpivot([], names, "signal", "step").groupBy("signal", "step").count().collect()
     surprises = []
     for name in names:
-        counts = np.zeros(_TOP_STEP + 1)
+        counts = np.zeros(max((row["step"] for row in histogram), default=0) + 1)
         for row in histogram:
             if row["signal"] == name:
                 counts[row["step"]] = row["count"]

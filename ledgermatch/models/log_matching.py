@@ -5,7 +5,8 @@ gateway, amount and status agree with the true header and how long callbacks tak
 by chance, that gives each piece of evidence a weight, and the weights add up to the log odds of a pair.
 
 No list of candidates is formed or capped. Agreement never lowers the odds and a longer delay never raises them, so the
-best header overall is the nearest in time, before or after, among those that agree on some set of the fields.
+best header is the nearest in time, before or after, among those that agree on some set of the fields. Its rivals,
+all the headers that agree on the same fields, are counted by their delay, and their odds lower its probability.
 """
 
 import math
@@ -20,12 +21,13 @@ from ledgermatch.functions.clock import clock_seconds, seconds_between
 from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.operators.joins import lookup, narrowed_to, union_all
 from ledgermatch.operators.ledger import ARRIVAL_ORDER
-from ledgermatch.operators.timeline import earliest_within, join_time_range, latest_within
+from ledgermatch.operators.ordering import running_max, running_min, running_sum, with_running
 from ledgermatch.quality.callbacks import unidentified
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
 
 FIELDS = ("gateway_id", "amount", "status")
+_FIELD_SETS = [fields for size in (1, 2, 3) for fields in combinations(FIELDS, size)]
 _HEADER = ("gtw_txn_id", "created_at", *FIELDS)
 
 
@@ -121,47 +123,96 @@ def link(lost: DataFrame, transfers: DataFrame, model: LinkModel) -> DataFrame:
     A header that another callback names is considered only if the id points to it.
     """
     headers = transfers.select("header.*", F.isnull("n_callbacks").alias("is_open"))
-    candidates = union_all([_nearest_headers(lost, headers.where("is_open"), model), _headers_by_id(lost, headers)])
+    seconds = materialize(_open_seconds(headers.where("is_open")))
+    candidates = union_all([_nearest_headers(lost, seconds, model), _headers_by_id(lost, headers)])
     candidates = candidates.groupBy("log_id", "log_timestamp", *FIELDS, "header")
     candidates = candidates.agg(is_true(F.max("by_id")).alias("by_id"))
 
     delay_weights = F.create_map(*(F.lit(item) for pair in model.delay.items() for item in pair))
     band = delay_band(seconds_between("header.created_at", "log_timestamp"))
+    by_fields = sum(
+        F.when(_agrees(field), model.agree[field]).when(~_agrees(field), model.disagree[field]).otherwise(0)
+        for field in FIELDS
+    )
     evidence = [
         F.when(F.col("header.is_open"), model.open_prior).otherwise(model.answered_prior),
         F.when(F.col("by_id"), model.same_id),
         F.when(band.isNotNull(), F.coalesce(F.try_element_at(delay_weights, band), F.lit(min(model.delay.values())))),
-        *(F.when(_agrees(field), model.agree[field]).when(~_agrees(field), model.disagree[field]) for field in FIELDS),
     ]
-    odds = F.exp(sum(map(or_zero, evidence)))
+    odds = F.exp(sum(map(or_zero, evidence), by_fields))
+    candidate = F.struct(
+        -odds,
+        "header.gtw_txn_id",
+        "by_id",
+        odds.alias("odds"),
+        F.exp(by_fields + model.open_prior).alias("odds_by_fields"),
+        sum(is_true(_agrees(field)).cast("int") * 2**bit for bit, field in enumerate(FIELDS)).alias("agreement"),
+        _block([F.when(_agrees(field), F.col(field)) for field in FIELDS]).alias("block"),
+    )
+    # A callback has at most two candidates for each set of fields, and one by its id.
+    listed = candidates.groupBy("log_id", "log_timestamp").agg(F.sort_array(F.collect_list(candidate)).alias("listed"))
+    unlike_best = "c.by_id OR c.agreement & listed[0].agreement != listed[0].agreement"
+    other_odds = F.expr(f"aggregate(listed, 0D, (sum, c) -> sum + IF({unlike_best}, c.odds, 0)) AS other_odds")
+    best = materialize(listed.select("log_id", "log_timestamp", F.col("listed")[0].alias("best"), other_odds))
     # The added 1 stands for a callback that belongs to no transfer at all, which is held as likely beforehand.
-    ranked = candidates.groupBy("log_id").agg(
-        F.min(F.struct(-odds, "header.gtw_txn_id", "by_id")).alias("best"),
-        (F.max(odds) / (F.sum(odds) + 1)).alias("probability"),
+    all_odds = F.col("best.odds_by_fields") * or_zero("delay_odds") + F.col("other_odds") + 1
+    linked = best.join(_odds_of_alike(best, seconds, model), "log_id", "left").select(
+        "log_id",
+        F.col("best.gtw_txn_id").alias("suggested_txn_id"),
+        (F.col("best.odds") / F.greatest(all_odds, "best.odds")).alias("probability"),
+        "best.by_id",
     )
-    best = ranked.select("log_id", F.col("best.gtw_txn_id").alias("suggested_txn_id"), "probability", "best.by_id")
-    return lost.select("log_id").join(best, "log_id", "left").fillna({"probability": 0.0, "by_id": False})
+    return lost.select("log_id").join(linked, "log_id", "left").fillna({"probability": 0.0, "by_id": False})
 
 
 def _agrees(field: str) -> Column:
     return F.col(field) == F.col(f"header.{field}")
 
 
-def _nearest_headers(lost: DataFrame, open_headers: DataFrame, model: LinkModel) -> DataFrame:
+def _block(values: list[Column]) -> Column:
+    """A key for the values of the fields, of which the null ones don't matter."""
+    return F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
+
+
+def _blocks() -> Column:
+    blocks = [_block([F.when(F.lit(field in fields), F.col(field)) for field in FIELDS]) for fields in _FIELD_SETS]
+    return F.explode(F.array(*blocks)).alias("block")
+
+
+def _open_seconds(open_headers: DataFrame) -> DataFrame:
+    """Per ``block`` and ``second``, the number of open headers and the lowest of them.
+
+    These rows are walked in slices of block and time, so a block as broad as one status is spread over all tasks.
+    """
+    header, second = F.struct(*open_headers.columns).alias("header"), clock_seconds("created_at").alias("second")
+    placed = open_headers.dropna(subset="created_at").select(_blocks(), second, header)
+    return placed.groupBy("block", "second").agg(F.min("header").alias("header"), F.count("*").alias("n"))
+
+
+def _nearest_headers(lost: DataFrame, seconds: DataFrame, model: LinkModel) -> DataFrame:
     """For every set of fields, the open headers that agree on it and are nearest before and after the callback."""
-    field_sets = [fields for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size)]
-    blocks = F.array(*(F.xxhash64(F.lit(number), *fields) for number, fields in enumerate(field_sets)))
-    rows, events = (table.withColumn("block", F.explode(blocks)) for table in (lost, open_headers))
-    nearest = join_time_range(
-        rows,
-        events,
-        on=["block"],
-        row_time="log_timestamp",
-        event_time="created_at",
-        before=latest_within(F.struct(*open_headers.columns), -(2 ** max(model.delay)), 0),
-        after=earliest_within(F.struct(*open_headers.columns), 1, 2 ** -min(model.delay)),
-    )
-    return nearest.select(*lost.columns, F.explode(F.array("before", "after")).alias("header")).dropna(subset="header")
+    callback, second = F.struct(*lost.columns).alias("callback"), clock_seconds("log_timestamp").alias("second")
+    rows = union_all([seconds.drop("n"), lost.dropna(subset="log_timestamp").select(_blocks(), second, callback)])
+    dated = F.when(F.col("header").isNotNull(), F.struct("second", "header"))
+    rows = with_running(rows, ["block"], ["second", "callback.log_id"], before=running_max(dated))
+    rows = with_running(rows, ["block"], [F.desc("second"), F.desc("callback.log_id")], after=running_min(dated))
+    nearest = F.explode(F.array("before.header", "after.header")).alias("header")
+    band = delay_band(seconds_between("header.created_at", "log_timestamp"))
+    return rows.dropna(subset="callback").select("callback.*", nearest).where(band.isin(*model.delay))
+
+
+def _odds_of_alike(best: DataFrame, seconds: DataFrame, model: LinkModel) -> DataFrame:
+    """Per callback, the ``delay_odds`` summed over all open headers in the block of its best candidate."""
+    bands = range(min(model.delay) - 1, max(model.delay) + 1)
+    longest_delays = [2**band - 1 if band >= 0 else -(2 ** (-band - 1)) for band in bands]
+    edges = best.dropna(subset="log_timestamp").withColumn("delay", F.explode(F.lit(longest_delays)))
+    edges = edges.select("log_id", "best.block", (clock_seconds("log_timestamp") - F.col("delay") - 1).alias("second"))
+    rows = union_all([seconds.drop("header"), edges])
+    counted = with_running(rows, ["block"], ["second", "log_id"], n_before=running_sum("n")).dropna(subset="log_id")
+    counts = counted.groupBy("log_id").agg(F.sort_array(F.collect_list("n_before"), asc=False).alias("n"))
+    odds = F.lit([math.exp(model.delay[band]) for band in bands[1:]])
+    in_bands = F.transform(odds, lambda each, at: each * (F.col("n")[at] - F.col("n")[at + 1]))
+    return counts.select("log_id", F.aggregate(in_bands, F.lit(0.0), lambda a, b: a + b).alias("delay_odds"))
 
 
 def _headers_by_id(lost: DataFrame, headers: DataFrame) -> DataFrame:
@@ -177,11 +228,11 @@ def _headers_by_id(lost: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(garbled, sole_owners, "stem", "inner").withColumn("by_id", F.lit(True))
 
 
-def match_lost_callbacks(callbacks: DataFrame, headers: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Learn from the identified callbacks and link the others. A suggestion is ``accepted`` if it is likely enough."""
+def match_lost_callbacks(callbacks: DataFrame, headers: DataFrame, min_probability: float = 2 / 3) -> DataFrame:
+    """Learn from the identified callbacks and link the others. A near tie is too unlikely to be ``accepted``."""
     transfers = materialize(with_first_report(headers, callbacks))
     linked = link(materialize(unidentified(callbacks, headers)), transfers, learn(transfers))
-    return linked.withColumn("accepted", F.col("probability") >= min_probability)
+    return linked.withColumn("accepted", F.col("probability") > min_probability)
 
 
 def learned_log_matching(spark: SparkSession, data_dir: str) -> DataFrame:

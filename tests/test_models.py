@@ -122,6 +122,30 @@ def test_linkage_accepts_no_transfer_for_a_stray_callback(make_books):
     assert by_key(linked.where("accepted"), "log_id", "suggested_txn_id") == {n: f"T{n}" for n in range(0, 200, 20)}
 
 
+def test_linkage_shares_its_belief_among_equal_transfers_and_accepts_none(make_books):
+    headers = [header(f"T{n}", amount=n + 1, created=1000 * n) for n in range(200)]
+    callbacks = [callback(n, f"T{n}", n + 1, 1000 * n + n % 4) for n in range(200)]
+    headers += [header(f"equal {n}", amount=777, created=500) for n in range(5)]
+    headers += [header(f"near {n}", amount=888, created=1500 + n) for n in range(2)]
+    callbacks += [*(callback(900 + n, None, 777, 501) for n in range(5)), callback(999, None, 888, 1502)]
+    books = make_books(gateway_txn=headers, gateway_logs=callbacks)
+    linked = by_key(log_matching.match_lost_callbacks(books.callbacks, books.headers), "log_id", "probability", "accepted")
+    assert linked.pop(999) == (pytest.approx(0.5, abs=0.01), False)
+    assert len(linked) == 5 and all(0.19 < chance <= 0.2 and not accepted for chance, accepted in linked.values())
+
+
+def test_the_faintest_weight_still_tips_a_median(spark):
+    days = spark.createDataFrame([(1, 10.0, 1.0), (1, 20.0, 1.0), (1, 30.0, 0.9**200)], "key int, level double, weight double")
+    assert forecast.weighted_median(days, ["key"]).collect() == [(1, 20)]
+
+
+def test_the_end_of_a_long_burst_outranks_its_beginning(spark, make_books):
+    burst = [header(f"T{n}", created=n) for n in range(1, 601)]
+    books = make_books(accounts=[account(1, 5000)], gateway_txn=burst)
+    scores = by_key(fraud.fraud_risk_scores(spark, books.folder.path), "gtw_txn_id", "score")
+    assert scores["T600"] > scores["T300"] > scores["T60"]
+
+
 def test_made_up_fraud_comes_first_in_the_queue(spark, make_books):
     rng = random.Random(2)
     draws = [(rng.randint(80, 400), rng.randrange(30) * DAY + rng.randrange(20000)) for _ in range(1500)]
