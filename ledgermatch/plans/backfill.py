@@ -30,7 +30,7 @@ def backfill(books: Books, folder: str, days: Collection[date | None] | None = N
         day = F.col("batch_day")
         judged = judged.where(day.isin(*filter(None, days)) | (day.isNull() & (None in days)))
     verdicts = judged.select("gtw_txn_id", "log_id", "batch_day", "result")
-    return refresh_partitions(verdicts, folder, "daily_verdicts", "batch_day", key="log_id")
+    return refresh_partitions(verdicts, folder, "daily_verdicts", "batch_day", key="log_id", only=days)
 
 
 def reconcile_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

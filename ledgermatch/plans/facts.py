@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.clock import day_of, month_of
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.operators import ledger
+from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.publishing import refresh_partitions
@@ -24,10 +25,11 @@ def transfer_facts(books: Books, headers: DataFrame) -> DataFrame:
         .join(books.branches.select("branch_id", "ifsc"), "branch_id", "left")
     )
     gateways = books.gateways.withColumnsRenamed({"name": "gateway_name", "type": "gateway_type"})
+    legs, callbacks, verdicts = narrowed_to(headers, "gtw_txn_id", books.legs, books.callbacks, books.verdicts)
     facts = (
-        ledger.match_ledger(headers, books.legs)
-        .join(ledger.callback_totals(books.callbacks), "gtw_txn_id", "left")
-        .join(ledger.first_verdicts(books.verdicts, "result"), "gtw_txn_id", "left")
+        ledger.match_ledger(headers, legs)
+        .join(ledger.callback_totals(callbacks), "gtw_txn_id", "left")
+        .join(ledger.first_verdicts(verdicts, "result"), "gtw_txn_id", "left")
         .transform(ledger.with_account, accounts, "sender", "bank", "ifsc", how="left")
         .transform(ledger.with_account, accounts, "receiver", "bank", how="left")
         .join(gateways, "gateway_id", "left")
@@ -52,9 +54,10 @@ def transfer_facts(books: Books, headers: DataFrame) -> DataFrame:
 
 def publish_facts(books: Books, folder: str, month: date | None = None) -> DataFrame:
     """Write ``transfer_facts`` in ``folder`` by month, or refresh just one month of it. Returns the whole table."""
-    headers = books.headers.where(month_of("created_at") == month.replace(day=1)) if month else books.headers
+    months = [month.replace(day=1)] if month else None
+    headers = books.headers.where(month_of("created_at").isin(months)) if months else books.headers
     facts = transfer_facts(books, headers).withColumn("transfer_month", month_of("transfer_day"))
-    published = refresh_partitions(facts, folder, "transfer_facts", "transfer_month", key="gtw_txn_id")
+    published = refresh_partitions(facts, folder, "transfer_facts", "transfer_month", key="gtw_txn_id", only=months)
     return published.drop("transfer_month")
 
 

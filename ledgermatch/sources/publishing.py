@@ -5,34 +5,48 @@ Nothing is deleted: what is replaced is kept under ``_superseded``, which reader
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgermatch.sources.folders import Location
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @contextmanager
-def new_edition(folder: Location) -> Iterator[Location]:
-    """A draft folder whose entries take the place of their namesakes in ``folder`` when the block ends."""
+def new_edition(folder: Location, withdrawn: Collection[str] = ()) -> Iterator[Location]:
+    """A draft folder whose entries take the place of their namesakes in ``folder`` when the block ends.
+
+    Entries named in ``withdrawn`` are superseded even if the draft has nothing in their place.
+    """
     edition = uuid.uuid4().hex
     superseded = folder / "_superseded" / edition
     with folder.temporary_subfolder("_draft") as draft:
         yield draft / edition
-        for name in (draft / edition).names():
-            if not name.startswith("_"):
-                if (folder / name).exists():
-                    (folder / name).move_to(superseded.make_folder() / name)
+        written = {name for name in (draft / edition).names() if not name.startswith("_")}
+        for name in sorted(written.union(withdrawn)):
+            if (folder / name).exists():
+                (folder / name).move_to(superseded.make_folder() / name)
+            if name in written:
                 (draft / edition / name).move_to(folder / name)
 
 
-def refresh_partitions(rows: DataFrame, folder: str, name: str, partition: str, key: str) -> DataFrame:
-    """Put ``rows`` in place of just their partitions of the table ``name`` in ``folder``, and return the whole table.
+def refresh_partitions(
+    rows: DataFrame, folder: str, name: str, partition: str, key: str, only: Collection[date | None] | None = None
+) -> DataFrame:
+    """Put ``rows`` in place of the table ``name`` in ``folder``, or of ``only`` some of its partitions by date.
 
-    Ranges of partition and ``key`` give each partition few files, yet spread a very large one over many tasks.
+    A partition for which there are no rows any more becomes empty. Returns the whole table. Ranges of partition and
+    ``key`` give each partition few files, yet spread a very large one over many tasks.
     """
-    table = Location(rows.sparkSession, str(folder)) / name
-    with new_edition(table) as draft:
+    table = (Location(rows.sparkSession, str(folder)) / name).make_folder()
+    if only is None:
+        replaced = [entry for entry in table.names() if entry.startswith(f"{partition}=")]
+    else:
+        replaced = [f"{partition}={day or _NULL_PARTITION}" for day in only]
+    with new_edition(table, replaced) as draft:
         rows.repartitionByRange(partition, key).write.partitionBy(partition).parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(rows.columns)

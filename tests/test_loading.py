@@ -57,6 +57,15 @@ def test_refreshing_a_month_of_facts_leaves_the_others_alone(make_books, tmp_pat
     assert by_key(refreshed, "gtw_txn_id", "amount") == {"october": 1, "november": 2, "undated": 1}
 
 
+def test_a_header_that_moved_to_another_month_is_published_once(make_books, tmp_path):
+    publish_facts(make_books(gateway_txn=[header("moved", created=30 * DAY), header("undated", created=None)]), tmp_path)
+    redated = make_books(gateway_txn=[header("moved")])
+    for month in (10, 11):
+        published = publish_facts(redated, tmp_path, date(2025, month, 1))
+    assert by_key(published, "gtw_txn_id", "transfer_day") == {"moved": date(2025, 10, 15), "undated": None}
+    assert publish_facts(redated, tmp_path).count() == 1
+
+
 def test_rows_that_a_database_would_refuse_are_found(make_books):
     # These rows are corrupted on purpose.
     books = make_books(
