@@ -21,17 +21,18 @@ from ledgermatch.schemas import GATEWAY_UPLOAD, LEDGER_UPLOAD
 from ledgermatch.session import run_together
 from ledgermatch.sources import cells, scratch
 from ledgermatch.sources.books import Books, Run, append, working_copy
-from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, Layout, read_cells, write_cells
+from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, Layout, Upload, read_upload, write_cells
 
 
-def screen_file(spark: SparkSession, path: str | None, layout: Layout, multiline: bool = True) -> DataFrame:
+def screen_file(spark: SparkSession, path: str | None, layout: Layout) -> Upload:
     """Parse a file once. Rows without an id, or with an amount or time that cannot be read, get a ``reason``."""
     faults = {
         "NO_ID": F.col("transaction_id").isNull(),
         "BAD_AMOUNT": cells.is_malformed("amount"),
         "BAD_TIME": cells.is_malformed("ts"),
     }
-    return scratch.materialize(cells.screen(read_cells(spark, path, layout, multiline), faults))
+    upload = read_upload(spark, path, layout)
+    return Upload(scratch.materialize(cells.screen(upload.cells, faults)), upload.file_id)
 
 
 def judge_files(callbacks: DataFrame, legs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -42,22 +43,20 @@ def judge_files(callbacks: DataFrame, legs: DataFrame, verdicts: DataFrame) -> D
     return numbered.withColumns({"expected_seq": F.col("actual_seq"), "log_id": F.lit(None)})
 
 
-def write_file_verdicts(
-    run: Run, job: Job, gateway_path: str | None, ledger_path: str | None, multiline: bool = True
-) -> None:
+def write_file_verdicts(run: Run, job: Job, gateway_path: str | None, ledger_path: str | None) -> None:
     """Judge a pair of CSV files, and write the verdicts and the rows that could not be read."""
     books = run.books
     reported, posted = run_together(
         books.spark,
-        lambda: screen_file(books.spark, gateway_path, GATEWAY_FILE, multiline),
-        lambda: screen_file(books.spark, ledger_path, LEDGER_FILE, multiline),
+        lambda: screen_file(books.spark, gateway_path, GATEWAY_FILE),
+        lambda: screen_file(books.spark, ledger_path, LEDGER_FILE),
     )
-    judged = judge_files(cells.normalize_gateway(reported), cells.normalize_ledger(posted), books.verdicts)
+    judged = judge_files(cells.normalize_gateway(reported.cells), cells.normalize_ledger(posted.cells), books.verdicts)
     run.write(
         append(EVIDENCE, job.stamp(judged)),
         append_results(books, judged, job),
-        cells.quarantine(cells.GATEWAY_QUARANTINE, reported, run),
-        cells.quarantine(cells.LEDGER_QUARANTINE, posted, run),
+        cells.quarantine(cells.GATEWAY_QUARANTINE, reported.cells, run, reported.file_id),
+        cells.quarantine(cells.LEDGER_QUARANTINE, posted.cells, run, posted.file_id),
     )
 
 

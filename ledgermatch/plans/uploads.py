@@ -10,7 +10,7 @@ from ledgermatch.operators.ordering import with_rank
 from ledgermatch.schemas import CALLBACKS, ENTRY_TYPES, GATEWAY_UPLOAD, LEDGER_UPLOAD, LEGS, STATUSES
 from ledgermatch.sources import cells, scratch
 from ledgermatch.sources.books import Books, append, working_copy
-from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, read_cells, write_cells
+from ledgermatch.sources.csv_files import GATEWAY_FILE, LEDGER_FILE, read_upload, write_cells
 
 # What makes two callbacks the same, in the order in which new ones are numbered.
 _CALLBACK_CONTENT = ("log_timestamp", "gtw_txn_id", "gateway_id", "amount", "status")
@@ -25,7 +25,8 @@ def load_callbacks(books: Books, path: str) -> DataFrame:
         "BAD_AMOUNT": cells.is_malformed("amount"),
         "BAD_TIME": cells.is_malformed("ts"),
     }
-    screened = scratch.materialize(cells.screen(read_cells(books.spark, path, GATEWAY_FILE), faults))
+    upload = read_upload(books.spark, path, GATEWAY_FILE)
+    screened = scratch.materialize(cells.screen(upload.cells, faults))
     uploaded = cells.normalize_gateway(screened)
     stored = having_key_in(books.callbacks, uploaded, "gtw_txn_id").select(*_CALLBACK_CONTENT).distinct()
     fresh = without(uploaded.select(*_CALLBACK_CONTENT).distinct(), stored, _CALLBACK_CONTENT)
@@ -34,7 +35,7 @@ def load_callbacks(books: Books, path: str) -> DataFrame:
     run = books.begin("load-callbacks")
     added, _ = run.write(
         append(CALLBACKS, numbered.withColumn("processed_flag", F.lit(False))),
-        cells.quarantine(cells.GATEWAY_QUARANTINE, screened, run),
+        cells.quarantine(cells.GATEWAY_QUARANTINE, screened, run, upload.file_id),
     )
     run.commit()
     return added
@@ -72,15 +73,15 @@ def decide_ledger_lines(upload: DataFrame, legs: DataFrame, headers: DataFrame,
 
 def load_legs(books: Books, path: str) -> DataFrame:
     """Append the legs of a ledger file that fill a missing side of a transfer. Returns the decision on each line."""
-    upload = read_cells(books.spark, path, LEDGER_FILE)
-    decided = scratch.materialize(decide_ledger_lines(upload, books.legs, books.headers, books.accounts))
+    upload = read_upload(books.spark, path, LEDGER_FILE)
+    decided = scratch.materialize(decide_ledger_lines(upload.cells, books.legs, books.headers, books.accounts))
     posting_order = ["created_at", "gtw_txn_id", F.desc("entry_type"), "account_id", "amount", "status"]
     numbered = with_rank(cells.normalize_ledger(decided), posting_order, "txn_id", after=books.last_id(LEGS))
 
     run = books.begin("load-legs")
-    run.write(append(LEGS, numbered), cells.quarantine(cells.LEDGER_QUARANTINE, decided, run))
+    run.write(append(LEGS, numbered), cells.quarantine(cells.LEDGER_QUARANTINE, decided, run, upload.file_id))
     run.commit()
-    return decided.select(*upload.columns, "n_copies", F.coalesce("reason", F.lit("LOADED")).alias("decision"))
+    return decided.select(*LEDGER_FILE.cells, "n_copies", F.coalesce("reason", F.lit("LOADED")).alias("decision"))
 
 
 def load_gateway_upload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import first_match
 from ledgermatch.functions.parsing import clean_cell, parse_amount, parse_id, parse_time
-from ledgermatch.operators.joins import without
 from ledgermatch.schemas import GATEWAY_UPLOAD, LEDGER_UPLOAD, TEXT, Table
 from ledgermatch.sources.books import Change, Run, append
+from ledgermatch.sources.csv_files import RAW_LINE
 
 MAX_ID_LENGTH = 50
 
-GATEWAY_QUARANTINE = Table("gateway_quarantine", {**GATEWAY_UPLOAD.columns, "reason": TEXT, "run_name": TEXT})
-LEDGER_QUARANTINE = Table("ledger_quarantine", {**LEDGER_UPLOAD.columns, "reason": TEXT, "run_name": TEXT})
+_FINDINGS = dict.fromkeys((RAW_LINE, "reason", "file_id", "run_name"), TEXT)
+GATEWAY_QUARANTINE = Table("gateway_quarantine", {**GATEWAY_UPLOAD.columns, **_FINDINGS})
+LEDGER_QUARANTINE = Table("ledger_quarantine", {**LEDGER_UPLOAD.columns, **_FINDINGS})
 
 _PARSERS = {"gateway_id": parse_id, "account_id": parse_id, "amount": parse_amount, "ts": parse_time}
 
 
 def clean_cells(cells: DataFrame) -> DataFrame:
     """Trim every cell and make the empty ones null."""
-    return cells.select([clean_cell(cell).alias(cell) for cell in cells.columns])
+    return cells.withColumns({cell: clean_cell(cell) for cell in cells.columns if cell != RAW_LINE})
 
 
 def with_values(cells: DataFrame) -> DataFrame:
@@ -52,15 +53,15 @@ def screen(cells: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return with_values(clean_cells(cells)).withColumn("reason", first_match(faults))
 
 
-def refused_rows(screened: DataFrame, run: Run) -> DataFrame:
-    return screened.where(F.col("reason").isNotNull()).withColumn("run_name", F.lit(run.name))
+def refused_rows(screened: DataFrame, run: Run, file_id: str | None = None) -> DataFrame:
+    origin = {"file_id": F.lit(file_id), "run_name": F.lit(run.name)}
+    return screened.where(F.col("reason").isNotNull()).withColumns(origin)
 
 
-def quarantine(table: Table, screened: DataFrame, run: Run) -> Change:
-    """Keep the refused rows with their cells and reason, unless an earlier run has kept the same."""
-    content = [column for column in table.columns if column != "run_name"]
-    kept = run.books.read(table).select(content).distinct()
-    return append(table, without(refused_rows(screened, run), kept, content))
+def quarantine(table: Table, screened: DataFrame, run: Run, file_id: str) -> Change:
+    """Keep all refused rows of a file with their cells and reason, unless an earlier run kept those of that file."""
+    is_new = run.books.read(table).where(F.col("file_id") == file_id).isEmpty()
+    return append(table, refused_rows(screened, run, file_id).where(F.lit(is_new)))
 
 
 def normalize_gateway(screened: DataFrame) -> DataFrame:

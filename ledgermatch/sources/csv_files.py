@@ -1,11 +1,15 @@
 """CSV files that keep every character, and the two layouts in which logs are exchanged."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from pathlib import PurePath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgermatch.operators.joins import union_all
 from ledgermatch.schemas import SchemaError
 from ledgermatch.sources.folders import Location
 from ledgermatch.sources.publishing import new_edition
@@ -26,6 +30,23 @@ WRITE_OPTIONS = {
 # With enforceSchema off, a file whose header differs from the others fails the read and is not bound by position.
 READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
+RAW_LINE = "raw_line"
+
+# A line of complete cells. One of only blanks does not count, because the reader that splits files would drop it.
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf'\A(?![\x00-\x20]++\z)(?:[^"]*+|{_CELL}(?:,{_CELL})*+)\z'
+
+
+@dataclass(frozen=True)
+class Upload:
+    """An uploaded file's cells, with the ``raw_line`` of each row that has too many or too few.
+
+    ``file_id`` follows from the file's name and content, and so tells a repeated upload from a new one.
+    """
+
+    cells: DataFrame
+    file_id: str
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -79,12 +100,9 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     return (exports / name).path
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file or folder as text columns; an empty field is null.
-
-    Pass ``multiline=False`` for very large single files without line breaks in cells, so that Spark can split them.
-    """
-    return spark.read.options(**READ_OPTIONS, multiLine=multiline).csv(str(path))
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or folder as text columns, one task per file; an empty field is null."""
+    return spark.read.options(**READ_OPTIONS, multiLine=True).csv(str(path))
 
 
 def with_headings(cells: DataFrame, layout: Layout) -> DataFrame:
@@ -96,23 +114,46 @@ def write_cells(cells: DataFrame, layout: Layout, folder: str) -> str:
     return write_csv(with_headings(cells, layout), folder, layout.name)
 
 
-def read_cells(spark: SparkSession, path: str | None, layout: Layout, multiline: bool = True) -> DataFrame:
-    """Read an exchange file. Columns are found by heading, in any order, and extra ones are ignored."""
+def read_cells(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read back what ``write_cells`` wrote."""
+    return _by_heading(read_csv(spark, path), layout)
+
+
+def read_upload(spark: SparkSession, path: str | None, layout: Layout) -> Upload:
+    """Read an exchange file or a folder of them. Columns are found by heading, in any order; extra ones are ignored.
+
+    A parallel scan of the lines comes first. A file in which every line is a whole record is then split over tasks
+    like any text. Only a file with line breaks or stray quotes in its cells has to be parsed by one task.
+    """
     if not path:
         raise ValueError(f"no path was given for the {layout.name} file")
-    rows = read_csv(spark, path, multiline)
-    missing = [heading for heading in layout.headings.values() if heading not in rows.columns]
-    if missing:
+    headings = read_csv(spark, path).columns
+    if missing := [heading for heading in layout.headings.values() if heading not in headings]:
         raise SchemaError(f"{path} lacks the headings {missing}")
-    return _by_heading(rows, layout)
+    lines = spark.read.text(str(path)).groupBy("_metadata.file_path")
+    is_record, checksum = F.col("value").rlike(_WHOLE_RECORD), F.xxhash64("value").cast("decimal(28,0)")
+    files = lines.agg(F.every(is_record).alias("can_split"), F.sum(checksum).alias("checksum")).collect()
+    parts = [
+        _configured(spark.read, headings, multiline=not can_split).csv(paths)
+        for can_split in (True, False)
+        if (paths := [unquote(file.file_path) for file in files if file.can_split == can_split])
+    ]
+    identity = f"{PurePath(str(path)).name}:{sum(int(file.checksum) for file in files) % 2**64:016x}"
+    return Upload(_by_heading(union_all(parts), layout, RAW_LINE), identity)
 
 
 def stream_cells(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Watch a folder and its subfolders for exchange files with exactly the layout's headings."""
-    schema = ", ".join(f"`{heading}` string" for heading in layout.headings.values())
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS, multiLine=True, recursiveFileLookup=True)
-    return _by_heading(reader.csv(str(folder)), layout)
+    reader = _configured(spark.readStream, layout.headings.values(), multiline=True).option("recursiveFileLookup", True)
+    return _by_heading(reader.csv(str(folder)), layout, RAW_LINE)
+
+
+def _configured(reader, headings: Iterable[str], multiline: bool):
+    schema = StructType([StructField(name, StringType()) for name in (*headings, RAW_LINE)])
+    return reader.schema(schema).options(
+        **READ_OPTIONS, multiLine=multiline, columnNameOfCorruptRecord=RAW_LINE, columnPruning=False
+    )
 
 
-def _by_heading(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.select([F.col(heading).alias(cell) for cell, heading in layout.headings.items()])
+def _by_heading(rows: DataFrame, layout: Layout, *others: str) -> DataFrame:
+    return rows.select(*(F.col(heading).alias(cell) for cell, heading in layout.headings.items()), *others)

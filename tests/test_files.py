@@ -11,7 +11,7 @@ from ledgermatch.plans.jobs import Job
 from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.schemas import SchemaError
 from ledgermatch.sources.cells import GATEWAY_QUARANTINE, LEDGER_QUARANTINE
-from ledgermatch.sources.csv_files import read_csv, write_csv
+from ledgermatch.sources.csv_files import GATEWAY_FILE, read_csv, read_upload, write_csv
 from tests.support import START, account, assert_same_rows, at, by_key, callback, header, leg, money
 
 GATEWAY_CSV = """Status,Note,Timestamp,Amount,Gateway ID,Transaction ID
@@ -123,3 +123,25 @@ def test_loading_a_ledger_file_twice_fills_the_missing_side_once(make_books, fil
     assert set(by_key(books.read(LEDGER_QUARANTINE), "reason", "ts")) == {"ALREADY_POSTED", "MALFORMED"}
     uploads.load_legs(books, files["ledger_path"])
     assert by_key(books.legs, "txn_id", "account_id", "created_at") == {9: (1, at(0)), 10: (2, at(1))}
+
+
+def test_each_new_file_has_all_its_bad_rows_quarantined_with_their_whole_lines(make_books, tmp_path):
+    books, headings = make_books(), "Transaction ID,Gateway ID,Amount,Status,Timestamp"
+    no_id, ragged = ",1,5,SUCCESS,2025-10-15 12:00:00", "T,1,1,000.00,SUCCESS,2025-10-15 12:00:09"
+    for name, lines, n_kept in [("a", [no_id], 1), ("b", [no_id, no_id], 3), ("a", [no_id], 3), ("a", [ragged], 4)]:
+        (tmp_path / name).write_text("\n".join([headings, *lines]))
+        uploads.load_callbacks(books, tmp_path / name)
+        assert books.read(GATEWAY_QUARANTINE).count() == n_kept
+    assert books.read(GATEWAY_QUARANTINE).select("raw_line").dropna().collect() == [(ragged,)]
+
+
+@pytest.mark.parametrize(("odd_id", "is_split"), [('a,"b"', True), ("two\nlines", False), ('"\r"', False)])
+def test_one_large_file_is_split_over_tasks_unless_a_cell_has_a_line_break(spark, tmp_path, odd_id, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    rows = [(odd_id if n % 500 == 0 else f"T{n}", "1", "5.00", "SUCCESS", "2025-10-15 12:00:00") for n in range(2000)]
+    with (tmp_path / "big file.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([GATEWAY_FILE.headings.values(), *rows])
+    cells = read_upload(session, tmp_path / "big file.csv", GATEWAY_FILE).cells
+    assert (cells.rdd.getNumPartitions() > 3) == is_split
+    assert_same_rows(cells.collect(), [(*row, None) for row in rows])
