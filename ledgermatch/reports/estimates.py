@@ -1,23 +1,17 @@
 """Cheap estimates from mergeable sketches, for dashboards and for screening between full runs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import day_of, month_of
-from ledgermatch.functions.columns import or_zero
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import broadcast_if_small, union_all
 from ledgermatch.operators.ledger import ledger_totals
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
 
 # Sketches of 2^14 registers have a standard error of 0.8%.
 _HLL_BITS = 14
-
-# A Bloom filter that sets 6 bits of one word per id, with 3 ids per word, hides about 0.15% of absent ids.
-_BITS_PER_ID = 6
-_IDS_PER_WORD = 3
+_MERGE_GROUPS = 256
 
 
 def active_senders(headers: DataFrame) -> DataFrame:
@@ -53,8 +47,11 @@ def heavy_accounts(legs: DataFrame, share: float = 0.002) -> DataFrame:
     the estimates at three quarters of the share therefore keeps both promises.
     """
     n_reported, n_counters = int(2 / share), int(20 / share)
-    sketch = F.expr(f"approx_top_k(account_id, {n_reported}, {n_counters})")
-    top = legs.agg(sketch.alias("top"), F.count("*").alias("total_legs"))
+    # Sketches are merged in two levels, so that no task has to take one from every input split.
+    groups = legs.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    merged = groups.agg(F.expr(f"approx_top_k_accumulate(account_id, {n_counters}) AS sketch"), F.count("*").alias("n"))
+    estimate = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_counters}), {n_reported})")
+    top = merged.groupBy(F.lit("all")).agg(estimate.alias("top"), F.sum("n").alias("total_legs"))
     listed = top.select(F.inline("top").alias("account_id", "est_legs"), "total_legs")
     return listed.where(F.col("est_legs") >= F.col("total_legs") * (0.75 * share))
 
@@ -62,20 +59,14 @@ def heavy_accounts(legs: DataFrame, share: float = 0.002) -> DataFrame:
 def screen_unreported(legs: DataFrame, callbacks: DataFrame) -> DataFrame:
     """Ledger totals of nearly all transactions without a callback, and never of one that has a callback.
 
-    The callbacks' ids go into a Bloom filter that is itself a table of 64-bit words. While that table is small, Spark
-    broadcasts it and the ledger is screened without a shuffle; beyond that, it is joined like any other.
+    Only 8-byte hashes of the ids are shuffled, and only the legs of the few unreported hashes are totalled. A
+    transaction is missed if a reported one happens to have its hash.
     """
-    n_words = callbacks.count() // _IDS_PER_WORD + 1
-    bit_source = F.xxhash64("gtw_txn_id", F.lit("bits"))
-    # Each six bits of the hash name one bit of the word.
-    distances = [F.shiftright(bit_source, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_ID)]
-    mask = reduce(
-        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("bigint"), n) for n in distances)
-    )
-    word = F.pmod(F.xxhash64("gtw_txn_id"), F.lit(n_words)).alias("word")
-
-    bloom_filter = materialize(callbacks.dropna(subset="gtw_txn_id").groupBy(word).agg(F.bit_or(mask).alias("bits")))
-    absent = lookup(legs.select("*", word), bloom_filter, "word").where(or_zero("bits").bitwiseAND(mask) != mask)
+    id_hash = F.xxhash64("gtw_txn_id").alias("id_hash")
+    sides = [table.select(id_hash, F.lit(table is callbacks).alias("is_reported")) for table in (legs, callbacks)]
+    hashes = union_all(sides).groupBy("id_hash").agg(F.max("is_reported").alias("is_reported"))
+    unreported = materialize(hashes.where("NOT is_reported").select("id_hash"))
+    absent = legs.select("*", id_hash).join(broadcast_if_small(unreported, unreported.count()), "id_hash", "left_semi")
     return ledger_totals(absent).select("gtw_txn_id", "n_legs", "credit")
 
 

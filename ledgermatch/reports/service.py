@@ -16,6 +16,7 @@ from ledgermatch.plans.judging import unprocessed
 from ledgermatch.policy import PERIOD_CLOSE
 from ledgermatch.schemas import OPEN_STATUSES
 from ledgermatch.sources.books import Books
+from ledgermatch.sources.scratch import materialize
 
 # The buckets of the aging report and the age, in seconds, that each stays under.
 AGE_BUCKETS = {"HOUR": HOUR, "DAY": DAY, "WEEK": 7 * DAY, "MONTH": 30 * DAY}
@@ -71,15 +72,19 @@ def find_incidents(delays: DataFrame, min_delay: int = 5 * MINUTE, max_gap: int
 
 
 def daily_verdict_lag(callbacks: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per day of a transaction's first callback, how long it took from that callback to its first verdict."""
+    """Per day of a transaction's first callback, how many are judged and how long their first verdict took.
+
+    A verdict without a time counts as a verdict, but has no part in the percentiles.
+    """
     reported = callback_totals(callbacks).dropna()
-    judged = verdicts.groupBy("gtw_txn_id").agg(F.min("created_at").alias("judged_at"))
-    lags = reported.join(judged, "gtw_txn_id", "left").select(
-        day_of("first_callback_at").alias("arrival_day"), seconds_between("first_callback_at", "judged_at").alias("lag")
-    )
+    judged = verdicts.groupBy("gtw_txn_id").agg(F.min("created_at").alias("judged_at"), F.lit(True).alias("is_judged"))
+    lag = seconds_between("first_callback_at", "judged_at").alias("lag")
+    lags = reported.join(judged, "gtw_txn_id", "left")
+    lags = materialize(lags.select(day_of("first_callback_at").alias("arrival_day"), "is_judged", lag))
+    counts = lags.groupBy("arrival_day").agg(F.count("*").alias("n_reported"), F.count("is_judged").alias("n_judged"))
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
     daily = exact_percentiles(lags, ["arrival_day"], "lag", percents)
-    return daily.selectExpr("arrival_day", "n_rows AS n_reported", "n_values AS n_judged", *percents)
+    return counts.join(daily.select("arrival_day", *percents), "arrival_day")
 
 
 def open_items_aging(spark: SparkSession, data_dir: str, now: datetime = PERIOD_CLOSE) -> DataFrame:
@@ -159,14 +164,16 @@ WITH reported AS (
     WHERE gtw_txn_id IS NOT NULL AND log_timestamp IS NOT NULL GROUP BY gtw_txn_id
 ),
 waits AS (
-    SELECT first_at::DATE AS arrival_day, date_diff('second', first_at, min(created_at)) AS waited
+    SELECT first_at::DATE AS arrival_day, date_diff('second', first_at, min(created_at)) AS waited,
+           count(recon_id) > 0 AS is_judged
     FROM reported LEFT JOIN reconciliation USING (gtw_txn_id) GROUP BY gtw_txn_id, first_at
 ),
 daily AS (
-    SELECT arrival_day, count(*) AS n_reported, count(waited) AS n, list(waited ORDER BY waited NULLS LAST) AS in_order
+    SELECT arrival_day, count(*) AS n_reported, count(waited) AS n, list(waited ORDER BY waited NULLS LAST) AS in_order,
+           count(*) FILTER (is_judged) AS n_judged
     FROM waits GROUP BY arrival_day
 )
-SELECT arrival_day, n_reported, n AS n_judged, in_order[(50 * n + 99) // 100] AS p50_seconds,
+SELECT arrival_day, n_reported, n_judged, in_order[(50 * n + 99) // 100] AS p50_seconds,
        in_order[(95 * n + 99) // 100] AS p95_seconds, in_order[n] AS max_seconds
 FROM daily
 """

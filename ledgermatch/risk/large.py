@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import zero_filled
 from ledgermatch.functions.money import is_large, signed_amount, total
-from ledgermatch.operators.joins import union_all
+from ledgermatch.operators.joins import having_key_in, union_all
 from ledgermatch.operators.ledger import STANDING_LEGS_SQL, standing_legs, with_account
 from ledgermatch.operators.ordering import running_sum, with_running
 from ledgermatch.policy import AUDIT_LIMIT, LARGE_AT_INTAKE, LARGE_AT_RECONCILIATION, LargeRule
@@ -55,6 +55,8 @@ def large_then_and_now(
     Transfers and legs are laid on one timeline per account, which is walked backwards from the stored balance.
     """
     candidates = headers.where(F.col("amount") >= rule.threshold)
+    senders = candidates.select(F.col("sender_account_id").alias("account_id"))
+    legs = having_key_in(legs, senders, "account_id")
     timeline = union_all(
         [
             with_account(candidates, accounts, "sender", "balance").select(
