@@ -1,5 +1,7 @@
 """Cleaning what gateways send: removing repeated callbacks, and ingesting uploaded files."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,17 +24,24 @@ REPORTED_STATE = Table(
     key=("gtw_txn_id",),
 )
 
+MEMORY = timedelta(hours=2)
+
 _IS_TRACKABLE = "gtw_txn_id IS NOT NULL AND log_timestamp IS NOT NULL"
 
 
-def dedupe_stream(callbacks: DataFrame, memory: str = "2 hours") -> DataFrame:
-    """One callback per transaction, whose repeats are suppressed for ``memory`` of log time and then forgotten."""
+def dedupe_stream(callbacks: DataFrame, memory: timedelta = MEMORY) -> DataFrame:
+    """One callback per transaction of a feed in time order. Repeats are suppressed for ``memory`` of log time.
+
+    Spark keeps a key for the watermark's delay and then waits for the watermark, which lags by that delay again. So
+    the delay is half the memory, and that is also how far out of order a callback may be.
+    """
     timed = callbacks.select("*", event_time("log_timestamp").alias("event_time"), salt("log_id"))
-    thinned = timed.withWatermark("event_time", memory).dropDuplicatesWithinWatermark(["gtw_txn_id", "salt"])
+    marked = timed.withWatermark("event_time", f"{memory.total_seconds() / 2} seconds")
+    thinned = marked.dropDuplicatesWithinWatermark(["gtw_txn_id", "salt"])
     return thinned.dropDuplicatesWithinWatermark(["gtw_txn_id"]).select(callbacks.columns)
 
 
-def pass_on_callbacks(callbacks: DataFrame, books: Books, memory: str = "2 hours") -> DataStreamWriter:
+def pass_on_callbacks(callbacks: DataFrame, books: Books, memory: timedelta = MEMORY) -> DataStreamWriter:
     """Store a feed without its repeats. Callbacks that lack an id or a time are set aside."""
 
     def step(run: Run, rows: DataFrame) -> None:

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.operators.joins import narrowed_to
-from ledgermatch.plans.jobs import EVIDENCE, next_job
+from ledgermatch.plans.jobs import EVIDENCE, next_job, record
 from ledgermatch.plans.judging import judge, open_batch, unprocessed
 from ledgermatch.plans.posting import POSTED, write_postings
 from ledgermatch.plans.reconcile import write_outcome
 from ledgermatch.policy import PERIOD_CLOSE
-from ledgermatch.schemas import CALLBACKS, JOBS, REQUESTS, Table
-from ledgermatch.sources.books import Books, Run, upsert, working_copy
+from ledgermatch.schemas import CALLBACKS, REQUESTS, Table
+from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.streaming.replay import replay, table_feed
 from ledgermatch.streaming.sink import into_books
@@ -29,12 +29,15 @@ def reconcile_stream(
 ) -> DataStreamWriter:
     """Run every micro-batch of callbacks as a reconciliation job of its own, with arrival order judged within it.
 
-    A callback whose header has not arrived is kept and joins each later batch until it has. Large transfers are
-    tested against the live balances, or against fixed ``accounts``, which makes that test independent of batching.
+    Every callback is added to the stored log, whether or not it decides anything. One whose header has not arrived
+    joins each later batch until it has. Large transfers are tested against the live balances, or against fixed
+    ``accounts``, which makes that test independent of batching.
     """
 
     def step(run: Run, arrived: DataFrame) -> None:
         job = next_job(books, clock())
+        [stored] = narrowed_to(arrived, "log_id", books.callbacks)
+        run.write(append(CALLBACKS, arrived.dropDuplicates(["log_id"]).join(stored, "log_id", "left_anti")))
         fresh, waiting = unprocessed(arrived), unprocessed(books.read(DEFERRED)).dropna(subset="gtw_txn_id")
         offered = fresh.unionByName(waiting)
         headers, legs, verdicts = narrowed_to(offered, "gtw_txn_id", books.headers, books.legs, books.verdicts)
@@ -43,7 +46,7 @@ def reconcile_stream(
 
         taken_up = waiting.join(batch, "log_id", "left_semi").withColumn("processed_flag", F.lit(True))
         deferred = fresh.join(batch, "log_id", "left_anti").unionByName(taken_up)
-        run.write(upsert(DEFERRED, deferred), upsert(JOBS, job.outcome(books.spark, "SUCCESS")))
+        run.write(upsert(DEFERRED, deferred), record(books, job, "SUCCESS"))
 
     return into_books(callbacks, books, "reconcile", step)
 

@@ -72,6 +72,7 @@ def test_a_callback_waits_for_its_header_and_a_replayed_batch_changes_nothing(sp
     assert by_key(books.verdicts, "gtw_txn_id", "result", "job_id") == expected
     assert by_key(books.accounts, "account_id", "balance") == {1: 100}
     assert books.jobs.count() == 2 and ids(unprocessed(books.read(payments.DEFERRED))) == []
+    assert by_key(books.callbacks, "log_id", "processed_flag") == {1: True, 2: True, 3: False}
 
 
 def test_arrival_order_is_judged_within_each_micro_batch(make_books, inbox):
@@ -132,6 +133,16 @@ def test_repeats_are_suppressed_for_two_hours_and_then_forgotten(make_books, inb
     assert [key.gtw_txn_id for operator in (0, 1) for key in state_keys(books, operator)] == ["U", "U"]
 
 
+@pytest.mark.parametrize(("now", "passed"), [(2 * HOUR - 1, [1, 2]), (2 * HOUR + 1, [1, 2, 3])])
+def test_a_transaction_is_forgotten_just_after_two_hours(make_books, inbox, now, passed):
+    books, feed = make_books(), inbox(CALLBACKS)
+    job = feeds.pass_on_callbacks(feed.stream, books)
+    for rows in ([callback(1, "T"), callback(2, "U", arrived=now)], [callback(3, "T", arrived=now)]):
+        feed.send(*rows)
+        catch_up(job)
+    assert ids(books.read(feeds.PASSED_ON)) == passed
+
+
 def test_every_transaction_gets_through_the_deduplication(spark, awkward_dir):
     passed = by_key(feeds.stream_dedupe_callbacks(spark, awkward_dir), "gtw_txn_id", "n_passed")
     _, limits = run_sql(
