@@ -1,43 +1,23 @@
 """Vectorised work on whole texts inside Spark tasks, a few megabytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.sources import scratch
+from ledgermatch.workers import ship_library
 
 CHUNK_BYTES = 2 << 20
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Make this library importable in the executors' Python, whether or not it is installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was loaded from an archive, which spark-submit has already distributed.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch.lasting_folder(SparkSession.builder.getOrCreate(), "code") / f"{package.name}.zip"
-    target.publish_bytes(content.getvalue())
-    context.addPyFile(target.absolute().path)
-
-
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that hands ``compute`` chunks of whole texts, with null as empty, and takes a value for each."""
-    ship_library(spark.sparkContext)
+    ship_library(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, chunk_bytes)])

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from ledgermatch.llm.batches import boundaries, ship_library
+from ledgermatch.llm.batches import boundaries
 from ledgermatch.llm.corpus import read_table
 from ledgermatch.llm.files import locate
 from ledgermatch.llm.tokens import ID, encode_documents, read_tokenizer
 from ledgermatch.sources import scratch
 from ledgermatch.sources.folders import Location
+from ledgermatch.workers import ship_library
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -71,7 +72,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     With ``wanted``, only the frames of its ``doc_id`` values are read; unknown ids give no row. A frame that fails
     its checksum is an error.
     """
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     source = Location(spark, str(folder)).absolute()
     shards = json.loads((source / MANIFEST).read_text())
     if wanted is None:

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession, datasource
 
-from ledgermatch.llm.batches import ship_library
 from ledgermatch.llm.files import locate
 from ledgermatch.llm.warc_records import encode_record, join_block, read_records, split_block
+from ledgermatch.workers import ship_library
 
 # The columns that hold one header each. The last is an extension field of this library.
 HEADERS = {
@@ -64,7 +64,7 @@ _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull)
 
 def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session. Spark offers predicates to Python sources only once that is switched on."""
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
