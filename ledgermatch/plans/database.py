@@ -1,6 +1,6 @@
 """Exchanging the payment tables with a relational database."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,18 +79,21 @@ def load_and_extract(books: Books, database: Database) -> DataFrame:
     return match_ledger(batch, read_stored(database, LEGS), repeats=True).select(*batch.columns, "n_legs")
 
 
-def database_load_and_extract(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Bulk load the payment tables into a database, and read the input of a reconciliation run back from it.
+def on_database(spark: SparkSession, database: Database | None, job: Callable[[Database], DataFrame]) -> DataFrame:
+    """Run a job on ``database``, or else on the one that the setting ``spark.ledgermatch.jdbc.url`` names.
 
-    The address comes from ``database`` or the setting ``spark.ledgermatch.jdbc.url``. A local session without either
-    uses a database inside its own process.
+    A local session without either uses a database inside its own process, which lasts only for the job.
     """
-    books = Books(spark, data_dir)
     url = spark.conf.get(URL_SETTING, None)
     if database or url:
-        return load_and_extract(books, database or Database(spark, url))
+        return job(database or Database(spark, url))
     with embedded_database(spark) as embedded:
-        return materialize(load_and_extract(books, embedded))
+        return materialize(job(embedded))
+
+
+def database_load_and_extract(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Bulk load the payment tables into a database, and read the input of a reconciliation run back from it."""
+    return on_database(spark, database, partial(load_and_extract, Books(spark, data_dir)))
 
 
 DATABASE_LOAD_AND_EXTRACT_SQL = """

@@ -12,7 +12,15 @@ from ledgermatch.plans.bookkeeping import append_audit, mark_processed
 from ledgermatch.plans.file_mode import write_file_verdicts
 from ledgermatch.plans.jobs import EVIDENCE, VERDICT_COLUMNS, Job, append_results, next_job, run_recorded
 from ledgermatch.plans.judging import judge_books, judged_sql
-from ledgermatch.plans.rollback import REVERSALS, mark_rolled_back, reverse_legs, rollback_legs, write_balances
+from ledgermatch.plans.rollback import (
+    HELD,
+    REVERSALS,
+    hold_overdrafts,
+    mark_rolled_back,
+    reverse_legs,
+    rollback_legs,
+    write_balances,
+)
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
 from ledgermatch.schemas import HEADERS, MONEY, TOTAL
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
@@ -27,26 +35,26 @@ def reconcile(
     *,
     gateway_path: str | None = None,
     ledger_path: str | None = None,
-    multiline: bool = True,
     only: Column | None = None,
     rule: LargeRule = LARGE_AT_RECONCILIATION,
     strict: bool = False,
+    hold: bool = False,
 ) -> DataFrame:
     """Run one reconciliation job on the books, and return the evidence for the verdicts it stored.
 
     Mode ``tables`` judges the stored backlog, or ``only`` the callbacks that meet a condition. It audits large
     transfers, rolls back those that disagree and flags the callbacks it used. Overdrafts are reported in
-    ``balance_adjustments``, or fail the job if it is ``strict``. Mode ``files`` judges the two CSV files instead;
-    turn ``multiline`` off if no cell has a line break, so that Spark can split very large files.
+    ``balance_adjustments``, or fail the job if it is ``strict``. With ``hold``, the rollbacks that would cause them
+    wait in ``held_rollbacks`` instead. Mode ``files`` judges two CSV files and only stores the verdicts.
 
     All changes appear together or not at all, and a job id that has completed is not run again.
     """
 
     def work(run: Run) -> None:
         if mode == "tables":
-            write_outcome(run, job, judge_books(books, rule, only), strict)
+            write_outcome(run, job, judge_books(books, rule, only), strict, hold)
         elif mode == "files":
-            write_file_verdicts(run, job, gateway_path, ledger_path, multiline)
+            write_file_verdicts(run, job, gateway_path, ledger_path)
         else:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
@@ -58,11 +66,11 @@ def arrived_before(cutoff: datetime) -> Column:
     return F.col("log_timestamp").isNull() | (F.col("log_timestamp") < moment(cutoff))
 
 
-def write_outcome(run: Run, job: Job, judged: DataFrame, strict: bool = False) -> None:
+def write_outcome(run: Run, job: Job, judged: DataFrame, strict: bool = False, hold: bool = False) -> None:
     """Write the verdicts for judged rows and all that follows from them."""
     evidence = write_evidence(run, job, judged)
     if not evidence.isEmpty():
-        write_balances(run, job, write_verdicts(run, job, evidence), strict)
+        write_balances(run, job, write_verdicts(run, job, evidence, hold), strict)
 
 
 def write_evidence(run: Run, job: Job, judged: DataFrame) -> DataFrame:
@@ -71,14 +79,18 @@ def write_evidence(run: Run, job: Job, judged: DataFrame) -> DataFrame:
     return evidence
 
 
-def write_verdicts(run: Run, job: Job, evidence: DataFrame) -> DataFrame:
+def write_verdicts(run: Run, job: Job, evidence: DataFrame, hold: bool = False) -> DataFrame:
     """Write the verdicts and all that follows from them except the balances. Returns the reversals."""
-    books = run.books
+    books, orders = run.books, evidence
+    if hold:
+        held = hold_overdrafts(reverse_legs(rollback_legs(books.legs, evidence)), books.accounts).dropna()
+        [held] = run.write(append(HELD, job.stamp(held).withColumn("released_on", F.lit(None))))
+        orders = evidence.join(held, "gtw_txn_id", "left_anti")
     reversals, *_ = run.write(
-        append(REVERSALS, job.stamp(reverse_legs(rollback_legs(books.legs, evidence)))),
+        append(REVERSALS, job.stamp(reverse_legs(rollback_legs(books.legs, orders)))),
         append_results(books, evidence, job),
         append_audit(books, evidence, job.run_time),
-        upsert(HEADERS, mark_rolled_back(books.headers, evidence, job.run_time)),
+        upsert(HEADERS, mark_rolled_back(books.headers, orders, job.run_time)),
         mark_processed(evidence),
     )
     return reversals
@@ -136,7 +148,7 @@ FROM judged
 """
 
 
-def _balances_sql(rolled_back: str) -> str:
+def balances_sql(rolled_back: str) -> str:
     return f"""
     SELECT account_id, a.balance AS old_balance, coalesce(delta, 0)::DECIMAL(25,2) AS delta,
            (a.balance + coalesce(delta, 0))::DECIMAL(25,2) AS balance
@@ -149,7 +161,7 @@ def _balances_sql(rolled_back: str) -> str:
 RECONCILE_RESTART_SQL = f"""
 WITH {judged_sql()}
 SELECT account_id, old_balance, delta, balance AS new_balance, balance < 0 AS overdrawn
-FROM ({_balances_sql("rolled_back")})
+FROM ({balances_sql("rolled_back")})
 """
 
 
@@ -162,7 +174,7 @@ after_{run_no} AS MATERIALIZED (
         WHERE log_timestamp IS NULL OR log_timestamp < TIMESTAMP '{cutoff}'
     ),
     undone AS (SELECT gtw_txn_id FROM {earlier} WHERE result IN ('MISMATCH', 'AMOUNT_MISMATCH')),
-    balances AS ({_balances_sql("undone")}),
+    balances AS ({balances_sql("undone")}),
     history AS (SELECT gtw_txn_id FROM reconciliation UNION ALL SELECT gtw_txn_id FROM {earlier}),
     {judged_sql("seen", "balances", "history")}
     SELECT gtw_txn_id, log_id, {run_no} AS run_no, result FROM judged UNION ALL SELECT * FROM {earlier}

@@ -80,6 +80,30 @@ RULES = {
 }
 
 
+def required(table: Table) -> list[Rule]:
+    return [not_null(column) for column in (*table.key, *table.never_null)]
+
+
+# The rest of the schema's rules: those on master data, headers, verdicts, runs and audit rows.
+REMAINING_RULES = {
+    schemas.BANKS: [*required(schemas.BANKS), max_length("bank_code", 20), max_length("bank_name", 100)],
+    schemas.BRANCHES: [*required(schemas.BRANCHES), max_length("ifsc", 20), max_length("address", 255)],
+    schemas.GATEWAYS: [*required(schemas.GATEWAYS), one_of("type", schemas.GATEWAY_TYPES), max_length("name", 100)],
+    schemas.ACCOUNTS: required(schemas.ACCOUNTS),
+    schemas.HEADERS: required(schemas.HEADERS),
+    schemas.LEGS: [max_length("gtw_txn_id", 50)],
+    schemas.CALLBACKS: [not_null("log_id")],
+    schemas.VERDICTS: [
+        not_null("recon_id"),
+        one_of("result", schemas.RESULTS),
+        max_length("gtw_txn_id", 50),
+        *(max_length(column, 100) for column in ("gateway_status", "internal_status", "action_taken")),
+    ],
+    schemas.JOBS: [not_null("job_id"), not_null("status"), one_of("status", schemas.JOB_STATUSES)],
+    schemas.AUDIT: [not_null("audit_id"), max_length("gtw_txn_id", 50), max_length("remark", 100)],
+}
+
+
 def offending_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per broken rule and row, with the whole row as JSON. Takes one scan."""
     offenders = rows.where(" OR ".join(f"({rule.broken_when})" for rule in rules))
@@ -88,9 +112,14 @@ def offending_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def scorecard(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule, with ``n_rows`` and ``n_broken``. Takes one scan."""
+    """One row per rule, with ``n_rows``, its column's ``n_null``, and ``n_broken``. Takes one scan."""
     scores = [
-        F.struct(*rule.labels(), F.count("*").alias("n_rows"), F.count_if(F.expr(rule.broken_when)).alias("n_broken"))
+        F.struct(
+            *rule.labels(),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(rule.column)).alias("n_null"),
+            F.count_if(F.expr(rule.broken_when)).alias("n_broken"),
+        )
         for rule in rules
     ]
     return rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
@@ -109,12 +138,23 @@ def check_rules(books: Books, rules: Mapping[Table, Sequence[Rule]] = RULES) ->
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data quality scorecard: how many stored and incoming rows break each column rule."""
-    return check_rules(working_copy(spark, data_dir))
+    return check_rules(working_copy(spark, data_dir)).drop("n_null")
+
+
+def remaining_schema_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check required values, allowed values and lengths in master data, headers, verdicts, runs and audit rows."""
+    return check_rules(working_copy(spark, data_dir), REMAINING_RULES)
+
+
+def _scorecard_sql(rules: Mapping[Table, Sequence[Rule]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{table.name}' AS table_name, '{rule.column}' AS column_name, '{rule.name}' AS rule_name,
+                   count(*) AS n_rows, count(*) - count({rule.column}) AS n_null,
+                   count(*) FILTER ({rule.broken_when}) AS n_broken FROM {table.name}"""
+        for table, own_rules in rules.items()
+        for rule in own_rules
+    )
 
 
-RULE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{table.name}' AS table_name, '{rule.column}' AS column_name, '{rule.name}' AS rule_name,
-               count(*) AS n_rows, count(*) FILTER ({rule.broken_when}) AS n_broken FROM {table.name}"""
-    for table, rules in RULES.items()
-    for rule in rules
-)
+RULE_VIOLATIONS_SQL = f"SELECT * EXCLUDE (n_null) FROM ({_scorecard_sql(RULES)})"
+REMAINING_SCHEMA_CHECKS_SQL = _scorecard_sql(REMAINING_RULES)

@@ -21,6 +21,8 @@ OPEN_STATUSES = ("INITIATED", "PENDING")
 HEADER_STATUSES = ("INITIATED", "PENDING", "SUCCESS", "FAILED", "ROLLEDBACK")
 ENTRY_TYPES = ("DEBIT", "CREDIT")
 ACCOUNT_TYPES = ("SAVINGS", "CURRENT")
+GATEWAY_TYPES = ("UPI", "NET_BANKING", "BANK_TRANSFER")
+JOB_STATUSES = ("RUNNING", "SUCCESS", "FAILED")
 RESULTS = (
     "MATCH",
     "MISMATCH",
@@ -193,6 +195,13 @@ AUDIT = Table(
     key=("audit_id",),
 )
 
+MOVEMENTS = Table(
+    "cash_movements",
+    {"movement_id": ID, "account_id": ID, "kind": TEXT, "amount": MONEY, "created_at": TIME, "booked": FLAG},
+    key=("movement_id",),
+    never_null=("account_id", "kind", "amount", "booked"),
+)
+
 REQUESTS = Table(
     "transfer_requests",
     {

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from ledgermatch import schemas
-from tests.support import GATEWAYS, account, callback, header, leg, money, payment_form
+from tests.support import GATEWAYS, account, callback, header, leg, money, movement, payment_form
 
 POOL = 500
 AMOUNTS = ["0.01", 100, 100, 250.5, 9000, "9999.99", 10000, 10000, 18000, "19999.99", 20000, 20000, "20000.12", 25000]
@@ -61,6 +61,11 @@ def awkward_tables(seed: int, n_transfers: int = 600) -> dict[str, list[dict]]:
         "transfer_requests": _requests(rng, ids, headers, account_ids, n_transfers // 2),
         "gateway_upload": _upload(rng, callbacks, schemas.GATEWAY_UPLOAD, "log_timestamp"),
         "ledger_upload": _upload(rng, legs + _legs(rng, ids, headers, [77]), schemas.LEDGER_UPLOAD, "created_at"),
+        "large_transaction_audit": [
+            {"audit_id": next(ids), "gtw_txn_id": _mostly(rng, row["gtw_txn_id"], [None]), "amount": row["amount"]}
+            for row in rng.choices(headers, k=n_transfers)
+        ],
+        "cash_movements": _movements(rng, ids, account_ids),
     }
 
 
@@ -165,6 +170,12 @@ def _verdicts(rng, ids, headers):
     ]
 
 
+def _movements(rng, ids, account_ids):
+    times, kinds = [None, datetime(2025, 12, 1), datetime(2025, 12, 2)], ["DEPOSIT", "DEPOSIT", "WITHDRAWAL"]
+    choices = (account_ids, AMOUNTS, times, kinds, [True, False, False])
+    return [movement(next(ids), *map(rng.choice, choices)) for _ in range(200)]
+
+
 def _requests(rng, ids, headers, account_ids, count):
     def party():
         return _mostly(rng, _mostly(rng, rng.choice(account_ids), [POOL], 1 / 3), [None, 77], 0.04)

@@ -12,7 +12,14 @@ import pyarrow.parquet as pq
 
 from ledgermatch import schemas
 
-TABLES = (*schemas.STORED_TABLES, schemas.REQUESTS, schemas.GATEWAY_UPLOAD, schemas.LEDGER_UPLOAD)
+TABLES = (
+    *schemas.STORED_TABLES,
+    schemas.AUDIT,
+    schemas.MOVEMENTS,
+    schemas.REQUESTS,
+    schemas.GATEWAY_UPLOAD,
+    schemas.LEDGER_UPLOAD,
+)
 START = datetime(2025, 10, 15, 12)
 
 _ARROW_TYPES = {
@@ -95,6 +102,24 @@ def leg(txn_id, txn, account_id, entry_type, amount=100, created=0, status="SUCC
     return dict(zip(schemas.LEGS.columns, values))
 
 
+def legs_of(headers) -> list[dict]:
+    """A faultless pair of legs for each header."""
+    return [
+        leg(2 * n + side, row["gtw_txn_id"], row[f"{party}_account_id"], entry_type, row["amount"], row["created_at"])
+        for n, row in enumerate(headers)
+        for side, (party, entry_type) in enumerate([("sender", "DEBIT"), ("receiver", "CREDIT")])
+    ]
+
+
+def verdict(recon_id, txn, result="MATCH", action="NONE", amount=100, created=0, **others) -> dict:
+    row = dict(recon_id=recon_id, gtw_txn_id=txn, result=result, action_taken=action)
+    return dict(row, gateway_amount=money(amount), created_at=at(created), **others)
+
+
+def movement(movement_id, account_id, amount, created, kind="DEPOSIT", booked=False) -> dict:
+    return dict(zip(schemas.MOVEMENTS.columns, (movement_id, account_id, kind, money(amount), at(created), booked)))
+
+
 def callback(log_id, txn, amount=100, arrived=0, status="SUCCESS", **others) -> dict:
     return dict(zip(schemas.CALLBACKS.columns, (log_id, txn, 1, money(amount), status, at(arrived), False)), **others)
 

@@ -7,10 +7,10 @@ from py4j.protocol import Py4JJavaError
 from ledgermatch.functions.clock import DAY
 from ledgermatch.plans import rollback
 from ledgermatch.plans.backfill import backfill
-from ledgermatch.plans.bookkeeping import append_audit
+from ledgermatch.plans.bookkeeping import append_audit, large_transfer_audit
 from ledgermatch.plans.database import pull_tables, push_tables
-from ledgermatch.plans.database_mode import reconcile_database
-from ledgermatch.plans.jobs import Job
+from ledgermatch.plans.database_mode import reconcile_in_database
+from ledgermatch.plans.jobs import Job, run_recorded
 from ledgermatch.plans.judging import judge_books
 from ledgermatch.plans.reconcile import reconcile, write_evidence, write_verdicts
 from ledgermatch.schemas import AUDIT, STORED_TABLES
@@ -116,13 +116,13 @@ def test_a_run_inside_a_database_makes_the_same_changes_all_together_or_not_at_a
         push_tables(books, database, tables)
         database.execute('ALTER TABLE accounts ADD CONSTRAINT covered CHECK ("balance" >= 0)')
         with pytest.raises(Py4JJavaError, match="COVERED"):
-            reconcile_database(database, JOB)
+            reconcile_in_database(database, JOB)
         pull_tables(database, mirror, tables)
         assert contents(mirror) == contents(books)
         assert by_key(mirror.jobs, "job_id", "status") == {7: "FAILED"}
 
         database.execute("ALTER TABLE accounts DROP CONSTRAINT covered")
-        reconcile_database(database, JOB)
+        reconcile_in_database(database, JOB)
         pull_tables(database, mirror, tables)
     reconcile(books, JOB)
     assert contents(mirror) == contents(books) | {rollback.REVERSALS.name: {}}
@@ -136,6 +136,29 @@ def test_readers_see_nothing_of_a_run_that_stopped_midway(books):
     assert contents(books) == before
 
 
+def test_a_run_that_loses_the_race_to_commit_is_recorded_as_failed(books):
+    with pytest.raises(FileExistsError):
+        run_recorded(books, JOB, lambda run: Books(books.spark, books.folder.path).commit("another job"))
+    [(status, message)] = books.jobs.select("status", "message").collect()
+    assert status == "FAILED" and "cannot move" in message
+
+
+def test_a_job_that_the_given_record_holds_as_successful_is_not_run_again(make_books):
+    books = make_books(reconciliation_jobs=[{"job_id": 7, "status": "SUCCESS", "message": "as given"}])
+    run_recorded(books, JOB, lambda run: pytest.fail("the job ran again"))
+    assert by_key(books.jobs, "job_id", "message") == {7: "as given"}
+
+
+def test_an_audit_row_entered_by_hand_does_not_stand_in_for_that_of_the_run(spark, make_books):
+    books = make_books(
+        accounts=[account(1, 0)],
+        gateway_txn=[header("T")],
+        gateway_logs=[callback(1, "T", 20000)],
+        large_transaction_audit=[{"audit_id": 5, "gtw_txn_id": "T", "remark": "by hand"}],
+    )
+    assert by_key(large_transfer_audit(spark, books.folder.path), "audit_id", "amount") == {6: 20000}
+
+
 def test_an_unknown_mode_is_refused(books):
     with pytest.raises(ValueError, match="mode"):
         reconcile(books, JOB, "tape")
@@ -176,3 +199,7 @@ def test_redoing_a_backfill_day_replaces_only_that_day(make_books, tmp_path):
     redone = backfill(make_books(**tables, transaction_log=late_legs), tmp_path, [date(2025, 10, 16), None])
     expected = {"first day": "MISSING_INTERNAL", "second day": "MISMATCH", "undated": "MISMATCH"}
     assert by_key(redone, "gtw_txn_id", "result") == expected
+
+    judged_since = [{"recon_id": n, "gtw_txn_id": name} for n, name in enumerate(arrivals)]
+    emptied = backfill(make_books(**tables, reconciliation=judged_since), tmp_path, [date(2025, 10, 15), None])
+    assert by_key(emptied, "gtw_txn_id", "result") == {"second day": "MISMATCH"}
