@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 from ledgermatch.llm.batches import boundaries, raw_bytes, text_function
 
 ID = np.dtype("<u4")
-CHUNK_BYTES = 6 << 20
-MEMORY_BYTES = 64 << 20
+CHUNK_BYTES = 3 << 20
+MEMORY_BYTES = 40 << 20
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -74,6 +74,7 @@ class Encoder:
         self._may_cut = self._ask(_cut(probe)[0]).flatten().equals(self._ask(probe).flatten())
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         fragments, firsts = _cut(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
         coded = fragments.dictionary_encode()
         per_fragment = self._recall(coded.dictionary).take(coded.indices)
