@@ -81,7 +81,8 @@ def resolve_revisits(spark: SparkSession, folder: str, content: Column) -> DataF
 
 def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The archived pages, with the html of revisits filled in."""
-    return resolve_revisits(spark, folder, F.col("payload").cast("string")).selectExpr("page_id", "url", "content AS html")
+    records = resolve_revisits(spark, folder, F.col("payload").cast("string"))
+    return records.selectExpr("page_id", "url", "content AS html")
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ ARCHIVE_ROUND_TRIP_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), linked AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS original
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
+        AS original
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

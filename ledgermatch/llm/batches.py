@@ -16,7 +16,7 @@ CHUNK_BYTES = 2 << 20
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """A column function that hands ``compute`` chunks of whole texts, with null as empty, and takes a value for each."""
+    """A column function that has ``compute`` turn chunks of whole texts, null read as empty, into a value each."""
     ship_library(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:

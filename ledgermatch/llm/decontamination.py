@@ -23,7 +23,8 @@ MAX_BROADCAST_SHINGLES = 10_000_000
 
 
 def _words() -> Column:
-    return F.filter(F.split(ascii_lower(F.coalesce("text", F.lit(""))), SEPARATORS), lambda word: word != "").alias("words")
+    stretches = F.split(ascii_lower(F.coalesce("text", F.lit(""))), SEPARATORS)
+    return F.filter(stretches, lambda word: word != "").alias("words")
 
 
 def _shingle(size: int) -> Column:
@@ -45,7 +46,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int | None = WINDOW_WO
 
 
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    sized = windows.selectExpr("phrase", "length", "split(phrase, ' ') AS words", f"least(length, {shingle_words}) AS size")
+    sized = windows.selectExpr(
+        "phrase", "length", "split(phrase, ' ') AS words", f"least(length, {shingle_words}) AS size"
+    )
     placed = sized.withColumn("position", F.explode(F.expr("sequence(0, length - size)")))
     shingle = F.get(F.array(*(_shingle(size + 1) for size in range(shingle_words))), F.col("size") - 1)
     return placed.select("phrase", "length", "size", F.col("position").alias("offset"), shingle.alias("shingle"))
@@ -72,7 +75,8 @@ def _candidates(postings: DataFrame, shingles: DataFrame) -> DataFrame:
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")).alias("rarest")
     # Windows with the same prefix in the same place are joined as one, which bounds the rows per posting.
     prefixes = counted.groupBy("phrase", "length").agg(rarest).select("rarest.shingle", "rarest.offset", "length")
-    aligned = join_summary(postings, prefixes.distinct(), "shingle", "inner").withColumn("start", F.expr("position - offset"))
+    aligned = join_summary(postings, prefixes.distinct(), "shingle", "inner")
+    aligned = aligned.withColumn("start", F.expr("position - offset"))
     in_bounds = aligned.where("start >= 0 AND start + length <= n_words")
     return in_bounds.groupBy("document").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
 
@@ -96,7 +100,7 @@ def _search(
 def find_windows(
     docs: DataFrame, benchmark: DataFrame, window_words: int | None = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Every occurrence of a window: ``doc_id``, ``item_id``, its ``start`` and ``length`` in words, and its ``phrase``."""
+    """Every occurrence of a window: ``doc_id``, ``item_id``, ``start`` and ``length`` in words, and ``phrase``."""
     verified, _ = _search(docs, benchmark, window_words, shingle_words)
     return verified.select("document.doc_id", "item_id", "start", "length", "phrase")
 
@@ -147,7 +151,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
 ), runs AS (

@@ -34,7 +34,8 @@ _PARAGRAPHS = set(
     "figcaption address summary fieldset legend".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(("td", "th"), {"td", "th", "tr"})
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th", "tr"}
+_ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "tr": {"tr"}, "td": _CELLS, "th": _CELLS}
 _FURNITURE_TAGS = set("nav header footer aside form menu dialog button select svg template".split())
 _FURNITURE_WORDS = set(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer contentinfo sidebar aside "
@@ -143,13 +144,14 @@ def _settle(elements: list[_Element], blocks: list[tuple[str, _Element, int]]) -
     for element in elements[1:]:
         parent = element.parent
         element.article = element if element.tag == "article" else parent.article
-        is_slot = element.tag in _CONTAINERS and (element.children or element.tag != "div" or 2 * element.chars > page.chars)
-        element.slot = element if is_slot else parent.slot
+        is_paragraph = element.tag == "div" and not element.children and 2 * element.chars <= page.chars
+        element.slot = element if element.tag in _CONTAINERS and not is_paragraph else parent.slot
         # A wrapper such as <div class="has-sidebar"> holds the article itself, and an article's header holds its title.
         holds_article = element.has_title and (2 * (element.chars - element.link_chars) > page.chars or element.article)
         is_link_list = element.tag in ("ul", "ol", "div", "td") and 3 * element.link_chars > 2 * element.chars
         is_suspect = element.is_furniture or (is_link_list and not element.has_title)
-        element.is_furniture = parent.is_furniture or (is_suspect and not holds_article and element.tag not in ("html", "body"))
+        is_exempt = holds_article or element.tag in ("html", "body")
+        element.is_furniture = parent.is_furniture or (is_suspect and not is_exempt)
 
 
 def outline(html: str) -> dict[str, list[tuple]]:

@@ -58,7 +58,9 @@ def _word_languages(model: LanguageModel, texts: pa.Array) -> pa.ListArray:
     words, owner, probabilities = model.label(texts)
     votes = np.vstack([np.zeros(len(words)), probabilities])
     winners = pa.array([UNDETERMINED, *model.languages]).take(votes.argmax(axis=0))
-    labels = pa.StructArray.from_arrays([words.dictionary_decode(), winners, votes.max(axis=0)], ["word", "lang", "score"])
+    labels = pa.StructArray.from_arrays(
+        [words.dictionary_decode(), winners, votes.max(axis=0)], ["word", "lang", "score"]
+    )
     return pa.ListArray.from_arrays(boundaries(np.bincount(owner, minlength=len(texts))).astype(np.int32), labels)
 
 

@@ -89,7 +89,9 @@ class LanguageModel:
         marginals, expected_steps = forward_backward(potentials, is_first, np.exp(self.transitions))
         truth = labels == np.arange(len(self.languages))[:, None]
         word, feature = map(np.concatenate, zip(*features))
-        by_weight = [np.bincount(feature, np.bincount(codes, row)[word], 1 << FEATURE_BITS) for row in truth - marginals]
+        by_weight = [
+            np.bincount(feature, np.bincount(codes, row)[word], 1 << FEATURE_BITS) for row in truth - marginals
+        ]
         seen_steps = (truth[:, :-1] & ~is_first[1:]).astype(np.float32) @ truth[:, 1:].T
         return np.array(by_weight, np.float32), seen_steps - expected_steps
 

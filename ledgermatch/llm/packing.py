@@ -72,7 +72,8 @@ def _rank(rows: DataFrame, capacity: int) -> tuple[DataFrame, np.ndarray, np.nda
     in_order = rows.withColumn("is_piece", F.isnull("sequence_id")).repartitionByRange(*order)
     marks = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     sliced = materialize(in_order.sortWithinPartitions(*order).withColumns(marks))
-    runs = sorted(sliced.groupBy("slice", "is_piece", "size").agg(F.count("*"), F.min("place")).collect(), key=_last)
+    runs = sliced.groupBy("slice", "is_piece", "size").agg(F.count("*"), F.min("place").alias("first")).collect()
+    runs.sort(key=lambda run: run.first)
     counts, firsts = np.zeros((2, 2, capacity + 1), np.int64)
     shifts, seen = [0] * (runs[-1].slice + 1 if runs else 0), 0
     for number, is_piece, size, n_rows, first_place in runs:
@@ -86,10 +87,6 @@ def _rank(rows: DataFrame, capacity: int) -> tuple[DataFrame, np.ndarray, np.nda
     return sliced.withColumn("rank", F.col("place") + _pick(shifts, "slice") - first), counts[1], counts[0]
 
 
-def _last(values: Sequence[int]) -> int:
-    return values[-1]
-
-
 def _pick(values: Sequence[int], index: str) -> Column:
     return F.get(F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<bigint>"), F.col(index))
 
@@ -108,11 +105,11 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
 def _sweep(ranked: DataFrame, waiting: np.ndarray, gaps: np.ndarray, new_ids: range) -> DataFrame:
     """One round: pieces that found a gap, with their ``offset``; pieces that did not; and the gaps still of use.
 
-    Short pieces of one length move in bundles, so that tiny ones need few rounds. A bundle has fewer pieces than the mean
-    gap has yet to take, and at most half its tokens, which keeps enough short pieces back to fill the small gaps.
+    Short pieces of one length move in bundles, so that tiny ones need few rounds. A bundle has fewer pieces than the
+    mean gap has yet to take, and at most half its tokens, which keeps short pieces back to fill the small gaps.
     """
     capacity, sizes = len(waiting) - 1, np.arange(len(waiting))
-    shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
+    shortest = int(np.flatnonzero(waiting)[0])
     n_gaps = gaps[shortest:].sum() + len(new_ids)
     half_load = waiting @ sizes // n_gaps // 2
     per_bundle = np.minimum(waiting, half_load // sizes.clip(1)).clip(max=waiting.sum() // n_gaps - 1).clip(1)

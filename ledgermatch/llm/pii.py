@@ -35,7 +35,7 @@ class SpanModel:
 
 
 def fit_span_model(annotated: DataFrame, sample_spans: int = SAMPLE_SPANS, precision: float = PRECISION) -> SpanModel:
-    """Learn from documents whose private ``spans`` (``start``, ``end``) are known, on at most ``sample_spans`` proposals.
+    """Learn from at most ``sample_spans`` proposals in documents with known private ``spans`` (start, end).
 
     A proposal is right if it equals an annotated span. A third of the documents is held out to calibrate the scores,
     and to give each kind the lowest threshold that reaches ``precision``.
@@ -73,7 +73,7 @@ def _selected_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     scored = propose_spans(docs).withColumn("probability", F.when(F.col("is_base"), 1.0).otherwise(probability))
     threshold = F.create_map(*(F.lit(value) for pair in model.thresholds.items() for value in pair))[F.col("kind")]
     selected = F.col("is_base") | (F.col("probability") > threshold)
-    order = Window.partitionBy("document").orderBy("start", F.desc("end"), F.desc("is_base"), F.desc("probability"), "kind")
+    order = Window.partitionBy("document").orderBy("start", *map(F.desc, ("end", "is_base", "probability")), "kind")
     covered = F.max(F.when(selected, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     ordered = scored.withColumn("covered", F.coalesce(covered, F.lit(0)))
     adds_text = F.col("is_base") | (selected & (F.col("end") > F.col("covered")))
@@ -99,7 +99,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     spans = materialize(_selected_spans(docs, model))
     n_spans = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
-    joined = docs.select(document_key(), F.struct("*").alias("row")).join(broadcast_if_small(spans, n_spans), "document", "left")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    joined = keyed.join(broadcast_if_small(spans, n_spans), "document", "left")
     has_spans = F.col("spans").isNotNull()
     blocks = F.when(has_spans, F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0))
 

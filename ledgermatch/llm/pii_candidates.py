@@ -46,7 +46,9 @@ GENERATORS = {
         r"(?:(?:\.| dot | ?[\[(]dot[\])] ?)[\p{L}0-9-]++)++",
         "mailbox",
     ),
-    "national_id": Generator(r"[0-9A-Z](?<!\w\w)(?:[0-9]{2}-[0-9]{2}-[0-9]{4}|[A-Z]?[0-9]{6,8}[A-Z]?)(?!\w)", "identity"),
+    "national_id": Generator(
+        r"[0-9A-Z](?<!\w\w)(?:[0-9]{2}-[0-9]{2}-[0-9]{4}|[A-Z]?[0-9]{6,8}[A-Z]?)(?!\w)", "identity"
+    ),
     "local_phone": Generator(r"[(0-9](?<![\w+].)[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}(?!\w)", "telephone"),
     "iban": Generator(r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)", "account"),
     "colon_address": Generator(r"(?<![\w:])(?:[0-9a-fA-F]{1,4}+::?){2,7}[0-9a-fA-F]{1,4}+(?!\w)", "device"),
@@ -130,7 +132,9 @@ def _features() -> Column:
         F.length(value),
         *(F.regexp_count(value, F.lit(f"[{members}]")) for members in _CHARACTER_COUNTS),
         *map(value.rlike, _SHAPES),
-        *(before.rlike(rf"(?iu)(?<!\p{{L}})({'|'.join(words)})( (number|no|is|me at))?\W*\z") for words in CUES.values()),
+        *(before.rlike(
+            rf"(?iu)(?<!\p{{L}})({'|'.join(words)})( (number|no|is|me at))?\W*\z"
+        ) for words in CUES.values()),
         *map(before.rlike, _BEFORE),
         *map(after.rlike, _AFTER),
     ]

@@ -43,12 +43,14 @@ _CASES = [
     (["#.#.#.####", "3##.###.#.9##", "#.##.###", "#" * 16 + " " + "#" * 16, "~~~~~-##", *_CODES], ["", "build"], False),
 ]
 _LINKS = [(" ", ""), (": ", ""), (" number ", ""), (" is ", ""), ("=", ""), (' = "', '"'), (": '", "'")]
-_OPENINGS = ["", "Please note the ", "as we said, ", "Hier steht ", "et voici le ", "Done.\n", "one | ", "NOW!! ", "in 12 "]
+_OPENINGS = [
+    "", "Please note the ", "as we said, ", "Hier steht ", "et voici le ", "Done.\n", "one | ", "NOW!! ", "in 12 "
+]
 _ENDINGS = ["", ".", ", and so on", " und mehr", "\nNext line", " | two", "!! YES", " 34 times"]
 
 
 def made_up_examples(spark: SparkSession, n_examples: int) -> DataFrame:
-    """Documents with one value each, and ``spans`` that list it if it is private. The same number gives the same rows."""
+    """Documents with one value each, and ``spans`` that list it if it is private. They are the same every time."""
     cases = [dict(formats=formats, cues=cues, private=private) for formats, cues, private in _CASES]
 
     def draw(choices: Column, *salt: Column) -> Column:
@@ -57,7 +59,9 @@ def made_up_examples(spark: SparkSession, n_examples: int) -> DataFrame:
     def one_of(choices: list, kind: str = "string") -> Column:
         return draw(F.from_json(F.lit(json.dumps(choices)), f"array<{kind}>"), F.lit(str(choices[-1])))
 
-    signs = F.from_json(F.lit(json.dumps({sign: list(to) for sign, to in _SIGNS.items()})), "map<string, array<string>>")
+    signs = F.from_json(
+        F.lit(json.dumps({sign: list(to) for sign, to in _SIGNS.items()})), "map<string, array<string>>"
+    )
     drawn = spark.range(n_examples).select(
         "id",
         one_of(cases, "struct<formats: array<string>, cues: array<string>, private: boolean>").alias("kind"),
@@ -74,4 +78,6 @@ def made_up_examples(spark: SparkSession, n_examples: int) -> DataFrame:
         F.concat_ws("", F.when(cue != "", F.col("link")[1]), one_of(_ENDINGS)).alias("after"),
     )
     span = "named_struct('start', length(before), 'end', length(before || value))"
-    return parts.selectExpr("doc_id", "before || value || after AS text", f"filter(array({span}), span -> private) AS spans")
+    return parts.selectExpr(
+        "doc_id", "before || value || after AS text", f"filter(array({span}), span -> private) AS spans"
+    )

@@ -128,7 +128,9 @@ def _peer_group(level: Column) -> Column:
 def group_quartiles(sketches: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """The ``quartiles`` of each metric for the corpus, and for all other ``peers`` of at least ``min_group``."""
     levels = sketches.withColumn("level", F.explode(F.lit([0, 1, 2])))
-    merged = levels.groupBy(_peer_group(F.col("level")).alias("peers"), "metric", "bucket").agg(F.sum("count").alias("n"))
+    merged = levels.groupBy(
+        _peer_group(F.col("level")).alias("peers"), "metric", "bucket"
+    ).agg(F.sum("count").alias("n"))
     sketch = Window.partitionBy("peers", "metric")  # a few thousand buckets at most
     running = {"below": F.sum("n").over(sketch.orderBy("bucket")), "total": F.sum("n").over(sketch)}
     value = F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH) - _ZERO
@@ -136,7 +138,9 @@ def group_quartiles(sketches: DataFrame, min_group: int = MIN_GROUP) -> DataFram
     def quartile(name: str, quarter: int) -> Column:
         return F.min(F.when(F.expr(f"metric = '{name}' AND 4 * below >= {quarter} * total"), value))
 
-    quartiles = [F.array(*(quartile(name, quarter) for quarter in (1, 2, 3))).alias(name) for name in (*METRICS, "length")]
+    quartiles = [
+        F.array(*(quartile(name, quarter) for quarter in (1, 2, 3))).alias(name) for name in (*METRICS, "length")
+    ]
     large = merged.repartition("peers").withColumns(running).where(f"total >= {min_group} OR peers.level = 2")
     return large.groupBy("peers").agg(F.struct(*quartiles).alias("quartiles"))
 

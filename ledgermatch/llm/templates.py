@@ -3,8 +3,8 @@
 A token's *occurrence vector* is its count on every page of a host. Tokens that a template prints together have equal
 vectors, which content almost never has, so they form an *equivalence class* (Arasu and Garcia-Molina, "Extracting
 Structured Data from Web Pages", 2003). A frequent class is valid if it includes markup, and on most pages has the same
-order and opens inside the same other class. The valid classes, nested, are the template. What they leave open are the slots,
-and the slot that takes the most text across the host is the article.
+order and opens inside the same other class. The valid classes, nested, are the template. What they leave open are the
+slots, and the slot that takes the most text across the host is the article.
 
 A vector is only ever held as an order-free hash, so a host of any size is aggregated in parallel. A template has at
 most ``1 / min_share`` times the tokens of its host's average page.
@@ -30,7 +30,7 @@ MIN_PAGES_FOR_PROSE = 8
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse every page once into a stored table of ``page_id``, ``url``, ``host``, a ``page`` number and its outline."""
+    """Parse every page once into a stored table of ``page_id``, ``url``, ``host``, ``page`` number and outline."""
     kind = to_arrow_type(StructType.fromDDL(SCHEMA))
     parse = text_function(pages.sparkSession, lambda htmls: pa.array(map(outline, htmls.to_pylist()), kind), SCHEMA)
     parsed = pages.select("page_id", "url", parse("html").alias("outline"))
@@ -55,7 +55,8 @@ def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES, min_share:
     frequent = materialize(repeated.where(F.col("support") >= min_share * F.col("count")).drop("count"))
     classes = broadcast_if_small(frequent.select("host", "token", "class_id"), frequent.count())
 
-    members = occurrences.join(classes, ["host", "token"]).join(classes.toDF("host", "parent", "outer"), ["host", "parent"])
+    members = occurrences.join(classes, ["host", "token"])
+    members = members.join(classes.toDF("host", "parent", "outer"), ["host", "parent"])
     on_page = members.groupBy("class_id", "page").agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"]).alias("order"),
         F.nullif(F.min_by("outer", "pos"), F.col("class_id")).alias("parent_class"),
@@ -102,10 +103,13 @@ def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     chosen = pages.withColumn("main", F.array_max(F.transform("regions", rate))["region"])
     inside = chosen.withColumn("blocks", F.transform(F.filter("blocks", in_main), describe))
     # Where the template seems to print most of the article, the host has published that article many times.
-    fixed_surplus = "aggregate(blocks, 0L, (sum, b) -> sum + IF(b.is_prose, IF(b.support > 0, 1, -1) * length(b.text), 0))"
+    signed_length = "IF(b.support > 0, 1, -1) * length(b.text)"
+    fixed_surplus = f"aggregate(blocks, 0L, (sum, b) -> sum + IF(b.is_prose, {signed_length}, 0))"
     judged = inside.withColumn("is_reprint", F.expr(f"forall(blocks, b -> b.support > 0) OR {fixed_surplus} > 0"))
     own = f"filter(blocks, b -> b.support < IF(b.is_prose, {MIN_PAGES_FOR_PROSE}, 1))"
-    return judged.select("page_id", "url", F.concat_ws("\n", F.expr(f"IF(is_reprint, blocks, {own}).text")).alias("text"))
+    return judged.select(
+        "page_id", "url", F.concat_ws("\n", F.expr(f"IF(is_reprint, blocks, {own}).text")).alias("text")
+    )
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:

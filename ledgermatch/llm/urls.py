@@ -52,7 +52,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Per class, ``grams`` has each gram's own share of the probability and the weight its context leaves to shorter ones."""
+    """Per class, ``grams`` has each gram's share of the probability and the weight left to shorter contexts."""
 
     grams: DataFrame
     n_grams: int
@@ -150,7 +150,9 @@ def _score(spellings: DataFrame, model: UrlModel) -> DataFrame:
         f"aggregate(orders, {_UNSEEN}D, (lower, at) -> nvl(at.{name}_share, 0) + nvl(at.{name}_escape, 1) * lower)"
         for name in _CLASSES
     )
-    ratios = endings.groupBy("gram").agg(by_order.alias("orders")).selectExpr("gram", f"ln({rejected} / {accepted}) AS ratio")
+    ratios = endings.groupBy("gram").agg(by_order.alias("orders")).selectExpr(
+        "gram", f"ln({rejected} / {accepted}) AS ratio"
+    )
     return join_summary(grams, ratios, "gram").groupBy("digest").agg(F.round(F.avg("ratio"), 9).alias("score"))
 
 

@@ -19,7 +19,8 @@ _MAX_HEADER_BYTES = 1 << 24
 def encode_record(headers: Mapping[str, object], block: bytes, level: int = 1) -> bytes:
     """A record as one gzip member. Null headers are left out, and line breaks in a value are percent-encoded."""
     fields = {**headers, "Content-Length": len(block)}
-    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    lines = [line.replace("\r", "%0D").replace("\n", "%0A") for line in lines]
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
     body = zlib.compress(record, level, wbits=-15) + struct.pack("<II", zlib.crc32(record), len(record))
     return _GZIP_HEADER + struct.pack("<I", len(_GZIP_HEADER) + 4 + len(body)) + body

@@ -158,7 +158,8 @@ class WarcReader(datasource.DataSourceReader):
     def _rows(self, partition: FileRange) -> Iterator[tuple]:
         known = set(_NAMES.values())
         with io.BufferedReader(locate(self.address)[0].open_input_file(partition.path), 1 << 18) as file:
-            for headers, block in read_records(file, partition.start, partition.end, self._is_wanted, self.with_payload):
+            records = read_records(file, partition.start, partition.end, self._is_wanted, self.with_payload)
+            for headers, block in records:
                 others = [pair for pair in headers.items() if pair[0] not in known]
                 content = (None, None) if block is None else split_block(headers, block)
                 yield *(_value(headers, column) for column in HEADERS), others, *content
@@ -177,7 +178,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.address, self.split_bytes = address, split_bytes
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> WrittenFile:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        rows = (
+            row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist()
+        )
         name, cuts, size = f"pages-{uuid.uuid4().hex}.warc.gz", [0], 0
         if (first := next(rows, None)) is None:
             return WrittenFile(name, [])
@@ -185,7 +188,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
             for row in chain([first], rows):
                 if size - cuts[-1] >= self.split_bytes:
                     cuts.append(size)
-                headers = {header: row.get(column) for column, header in HEADERS.items()} | dict(row.get("other_headers") or ())
+                headers = {header: row.get(column) for column, header in HEADERS.items()}
+                headers.update(row.get("other_headers") or ())
                 size += file.write(encode_record(headers, join_block(row.get("http_headers"), row.get("payload"))))
         return WrittenFile(name, [*cuts, size])
 

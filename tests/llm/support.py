@@ -12,7 +12,9 @@ PAGES = "page_id bigint, url string, html string"
 BENCHMARK = "item_id bigint, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING = ["document", "row", "count", "spans", "words", "found", "fingerprint", "host", "digest", "score", "size", "a.b"]
+CLASHING = [
+    "document", "row", "count", "spans", "words", "found", "fingerprint", "host", "digest", "score", "size", "a.b"
+]
 
 _SYLLABLES = {
     "aa": "ka ki ku ma mi na no ra ri ta".split(),

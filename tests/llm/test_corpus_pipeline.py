@@ -17,7 +17,9 @@ def write_corpus(spark, folder, rows) -> str:
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    clean = [(key, prose(key, 200, lang), lang) for key, lang in enumerate(["aa", "bb"] * 5)] + [(None, prose("no id", 50))]
+    clean = [
+        (key, prose(key, 200, lang), lang) for key, lang in enumerate(["aa", "bb"] * 5)
+    ] + [(None, prose("no id", 50))]
     unclear = [(20, None, "aa"), (21, "", "aa"), (22, "12 34", "bb")]
     copies = [(30, clean[0][1].upper(), "aa"), clean[1]]
     quoting = [(40, f"{prose(40, 30)} {ITEM}", "aa")]

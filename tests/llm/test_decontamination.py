@@ -31,11 +31,17 @@ def test_search_equals_sliding_every_window_over_every_text(cluster_like, window
         return "".join(dice.choice(["a", "A", "É"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(size))
 
     items = [(key, babble(size)) for key, size in enumerate([7, 9, 10, 11, 25, 25])]
-    items += [(10, "Rare"), (11, "two words"), (12, "two words"), (12, "two words"), (13, None), (14, "?!"), (None, "no id here")]
+    items += [(10, "Rare"), (11, "two words"), (12, "two words"), (12, "two words"), (13, None), (14, "?!"), (
+        None, "no id here"
+    )]
     rows = [(key, babble(dice.randint(0, 150))) for key in range(40)]
-    rows += [(50, None), (51, ""), (52, "RARE"), (52, "RARE"), (52, "two"), (None, "x two-words no id here"), (53, items[4][1].replace("É", "é"))]
+    rows += [(50, None), (51, ""), (52, "RARE"), (52, "RARE"), (52, "two"), (None, "x two-words no id here"), (
+        53, items[4][1].replace("É", "é")
+    )]
     rows += [(54, f"{prose(1, 100_000)} {items[5][1]}")]
-    found = decontamination.measure_contamination(documents(cluster_like, rows), table(cluster_like, BENCHMARK, items), window_words)
+    found = decontamination.measure_contamination(
+        documents(cluster_like, rows), table(cluster_like, BENCHMARK, items), window_words
+    )
     expected = [(key, *plain_search(text, items, window_words)) for key, text in rows]
     assert_same_rows([(*row[:3], tuple(row.item_ids)) for row in found.collect()], expected)
 
@@ -43,7 +49,9 @@ def test_search_equals_sliding_every_window_over_every_text(cluster_like, window
 def test_only_rows_with_a_whole_window_are_dropped(spark):
     item = prose(1, 14).split()
     clean = [(1, " ".join(item[:9])), (2, None), (3, "same id, other text"), (None, "no id")]
-    docs, benchmark = documents(spark, [*clean, (3, "So: " + " ".join(item[4:]))]), table(spark, BENCHMARK, [(7, " ".join(item))])
+    docs, benchmark = documents(
+        spark, [*clean, (3, "So: " + " ".join(item[4:]))]
+    ), table(spark, BENCHMARK, [(7, " ".join(item))])
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)

@@ -28,7 +28,9 @@ def test_forward_backward_equals_summing_over_all_labellings(monkeypatch, block)
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(key, prose(key, 60, lang), lang) for key in range(40) for lang in ("aa", "bb", "cc")]
-    return language.fit_language_model(documents(spark, [*rows, (1, None, "aa"), (2, "123", "digits"), (3, "text", None)]))
+    return language.fit_language_model(
+        documents(spark, [*rows, (1, None, "aa"), (2, "123", "digits"), (3, "text", None)])
+    )
 
 
 def test_words_are_labelled_through_switches_of_language(spark, model):

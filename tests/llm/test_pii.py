@@ -43,9 +43,12 @@ def model(spark):
 
 def test_base_spans_equal_the_plain_patterns(cluster_like, model):
     dice = random.Random(5)
-    parts = [*"@.+- ()_\n😀é", "a", "b.c", "1.2.", "255", "256", "007", "4111111111111111", "4111 1111-1111 1111", "+49 30 ", "x@y.z"]
+    parts = [*"@.+- ()_\n😀é", "a", "b.c", "1.2.", "255", "256", "007", "+49 30 ", "x@y.z"]
+    parts += ["4111111111111111", "4111 1111-1111 1111"]
     rows = [(key, "".join(dice.choices(parts, k=40))) for key in range(300)]
-    rows += [(300, None), (301, ""), (None, "a@b.c_d@e.f"), (302, "1.2.3.4"), (302, "1.2.3.4"), (302, " 1.2.3.4.5.6.7.8")]
+    rows += [
+        (300, None), (301, ""), (None, "a@b.c_d@e.f"), (302, "1.2.3.4"), (302, "1.2.3.4"), (302, " 1.2.3.4.5.6.7.8")
+    ]
     found = pii.find_personal_data(documents(cluster_like, rows), model).collect()
     base = [(key, *sorted((s.kind, s.start, s.end) for s in spans if s.kind in PLAIN_RULES)) for key, spans in found]
     assert_same_rows(base, [(key, *sorted(plain_spans(text))) for key, text in rows])
@@ -111,7 +114,9 @@ def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     trees = fit_trees(rows[:1000], labels[:1000], n_trees=10, depth=3)
     assert ((trees.scores(rows[1000:]) > 0) == labels[1000:]).all()
     frame = spark.createDataFrame([(row,) for row in rows[1000:1050].tolist()], "features array<double>")
-    assert [row[0] for row in frame.select(trees.score(F.col("features"))).collect()] == pytest.approx(trees.scores(rows[1000:1050]))
+    assert [
+        row[0] for row in frame.select(trees.score(F.col("features"))).collect()
+    ] == pytest.approx(trees.scores(rows[1000:1050]))
 
 
 def test_calibration_recovers_a_curve_and_thresholds_reach_their_precision():

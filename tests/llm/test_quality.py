@@ -25,7 +25,9 @@ def plain_counts(text):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"\n\r\x0b\x1c\u00a0é#<😀", "a ", "a a b a ", "b\n"])).map("".join), max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from([*"\n\r\x0b\x1c\u00a0é#<😀", "a ", "a a b a ", "b\n"])).map("".join), max_size=5)
+)
 def test_counts_equal_the_plain_definition(texts):
     found = quality.count_texts(pa.array(["skipped", *texts])[1:]).to_pylist()
     assert [tuple(row.values())[:5] for row in found] == [plain_counts(text) for text in texts]
@@ -39,14 +41,18 @@ def test_what_is_usual_in_one_group_is_an_outlier_in_another(cluster_like):
     rows += [(key, listing(key), "aa", "prices") for key in range(200, 235)]
     rows += [(key, listing(key), None, None) for key in range(300, 335)]
     rows += [(key, listing(1), "aa", "essays") for key in range(1000, 1200)]  # copies do not become the norm
-    rows += [(2000, listing(2), "aa", "tiny"), (2001, prose(3, 90), "aa", "tiny"), (2002, prose(4, 90).upper(), "zz", "tiny")]
+    rows += [
+        (2000, listing(2), "aa", "tiny"), (2001, prose(3, 90), "aa", "tiny"), (2002, prose(4, 90).upper(), "zz", "tiny")
+    ]
     outliers = by_key(quality.judge_quality(documents(cluster_like, rows), min_group=15), "doc_id", "outliers")
     assert {key for key, names in outliers.items() if names} == {*range(1000, 1200), 2000, 2002}
     assert "symbols" in outliers[2000] and outliers[2002] == "capitals"
 
 
 def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
-    measured = quality.measure_documents(documents(spark, [(key, prose(key, 10 + 7 * key), "aa", "s") for key in range(101)]))
+    measured = quality.measure_documents(
+        documents(spark, [(key, prose(key, 10 + 7 * key), "aa", "s") for key in range(101)])
+    )
     halves = [quality.sketch_metrics(measured.where(f"doc_id % 2 = {rest}")) for rest in (0, 1)]
     lengths = by_key(quality.group_quartiles(halves[0].union(halves[1])), "peers.level", "quartiles.length")
     assert lengths[0] == lengths[2] == pytest.approx(10 + 7 * np.array([25, 50, 75]), rel=quality.ACCURACY)
@@ -55,9 +61,13 @@ def test_merged_sketches_give_the_quartiles_of_all_rows(spark):
 def test_odd_rows_and_an_empty_table(spark):
     ten, long = "a b c d e f g h i j", " ".join(f"w{number}" for number in range(300_000))
     at_limit = f"a b c d e {' '.join(map(str, range(40)))} a b c d e"
-    rows = [(1, None), (2, ""), (3, ten[:-2]), (4, ten), (4, ten), (None, long), (6, at_limit), (7, at_limit.replace(" 39", ""))]
+    rows = [(1, None), (2, ""), (3, ten[:-2]), (4, ten), (4, ten), (None, long), (6, at_limit), (
+        7, at_limit.replace(" 39", "")
+    )]
     found = quality.judge_quality(documents(spark, rows)).collect()
-    assert_same_rows([row[:7] for row in found], [(key, *plain_counts(text or ""), key in (1, 2, 3, 7)) for key, text in rows])
+    assert_same_rows(
+        [row[:7] for row in found], [(key, *plain_counts(text or ""), key in (1, 2, 3, 7)) for key, text in rows]
+    )
     assert not any(row.kept and row.base_failed or row.kept is None for row in found)
     assert quality.judge_quality(documents(spark, [])).collect() == []
 
@@ -65,5 +75,7 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
     found = by_key(quality.quality_verdicts(spark, sample_dir), "doc_id", "kept", "base_failed")
     labels = run_sql(sample_dir, "SELECT doc_id, quality FROM labels")
-    kept = {wanted: [found[key][0] for key, good in labels if good == wanted and not found[key][1]] for wanted in (0, 1)}
+    kept = {
+        wanted: [found[key][0] for key, good in labels if good == wanted and not found[key][1]] for wanted in (0, 1)
+    }
     assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.1

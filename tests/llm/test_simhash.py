@@ -54,7 +54,9 @@ def test_every_difference_within_the_distance_spares_a_signature(max_distance):
 def test_links_connect_what_all_pairs_would_however_crowded(cluster_like, max_distance, crowd):
     dice = random.Random(max_distance)
     centres = [dice.getrandbits(64) for _ in range(3)]
-    near = {dice.choice(centres) ^ sum(1 << bit for bit in dice.sample(range(0, 64, 3), dice.randint(2, 5))) for _ in range(300)}
+    near = {dice.choice(centres) ^ sum(
+        1 << bit for bit in dice.sample(range(0, 64, 3), dice.randint(2, 5))
+    ) for _ in range(300)}
     values = sorted(value - (1 << 63) for value in near)
     frame = table(cluster_like, "fingerprint bigint", [(value,) for value in values], clashing=False)
     links = simhash.link_fingerprints(frame, max_distance, crowd).distinct().collect()
@@ -72,7 +74,9 @@ def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other = prose(1, 200_000), prose(2, 50)
-    rows = [(5, long), (3, long + " more"), (None, long), (7, other), (7, other), (7, "same id"), (None, "no id"), (9, None), (8, " ")]
+    rows = [(5, long), (
+        3, long + " more"
+    ), (None, long), (7, other), (7, other), (7, "same id"), (None, "no id"), (9, None), (8, " ")]
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -7,7 +7,8 @@ from tests.support import assert_same_rows, by_key
 
 # Neither layout says by tag or class which part is which, so only comparing pages can tell.
 LAYOUTS = {
-    "divs": """<div class=k1><div class=k2>The Daily Example</div><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div>
+    "divs": """<div class=k1><div class=k2>The Daily Example</div>
+        <ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div>
         <div class=k3><div class=k4><h1>{title}</h1>{first}<div class=k5>Sign up to read on.</div>{rest}
         <p>All views are the author's own.</p></div><div class=k6><p>{about}</p><p>{teaser}</p></div>
         <div class=k7>{comments}</div></div><div class=k9>Printed {teaser}</div>""",
@@ -46,12 +47,18 @@ def test_single_pages_broken_markup_and_odd_rows(spark):
         "": "",
         "bare  text < 3": "bare text < 3",
         "<nav><p>Only a menu</nav><script>if (a<b) x='</p>'</script><!-- <p>no -->": "",
-        "<P title='a>b'>caf&eacute; &amp;amp; &#x1F600;\n<B>bo</b>ld<br>next</span></div><p>open": "café &amp; 😀 bold\nnext\nopen",
-        """<body class=has-sidebar><header><h1>Site</h1></header><div class=cookieNotice>We use cookies, a lot of them.</div>
-        <article><header><h1>Title</h1></header><p>One <span class=ad>Buy!</span>two.</p><aside>Aside</aside><ul><li>a<li>b</ul>
+        "<P title='a>b'>caf&eacute; &amp;amp; &#x1F600;\n<B>bo</b>ld<br>next</span></div><p>open": (
+            "café &amp; 😀 bold\nnext\nopen"
+        ),
+        """<body class=has-sidebar><header><h1>Site</h1></header>
+        <div class=cookieNotice>We use cookies, a lot of them.</div>
+        <article><header><h1>Title</h1></header><p>One <span class=ad>Buy!</span>two.</p>
+        <aside>Aside</aside><ul><li>a<li>b</ul>
         <form><p>Name</p></form><div id=comments><article><p>First! And a much longer one.</p></article></div></article>
         <footer>End</footer>""": "Title\nOne two.\na\nb",
-        "<h1>Above</h1><form><div><p>Wrapped in a form.</p><h1>Own title</h1></div></form>": "Wrapped in a form.\nOwn title",
+        "<h1>Above</h1><form><div><p>Wrapped in a form.</p><h1>Own title</h1></div></form>": (
+            "Wrapped in a form.\nOwn title"
+        ),
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{long}<script>never closed": long,
     }

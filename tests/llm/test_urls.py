@@ -53,7 +53,9 @@ def test_scores_equal_the_plain_models_and_separate_unseen_urls(cluster_like):
         return f"{words[0]}.test/{'-'.join(words[1:])}"
 
     known, unseen = ({key: spelling(key) for key in keys} for keys in (range(400), range(400, 440)))
-    pages, new = (table(cluster_like, PAGES, [(key, f"http://{text}") for key, text in some.items()]) for some in (known, unseen))
+    pages, new = (
+        table(cluster_like, PAGES, [(key, f"http://{text}") for key, text in some.items()]) for some in (known, unseen)
+    )
     model = urls.fit_url_model(pages.withColumn("is_accepted", F.col("page_id") % 2 == 1))
     found = by_key(urls.judge_urls(new, rules=(), model=model, threshold=0.5), "page_id", "score", "verdict")
     counted = [row.page_id for row in pages.where(F.xxhash64("url") % 5 != 0).collect()]
