@@ -23,6 +23,7 @@ from ledgermatch.plans.rollback import (
 )
 from ledgermatch.policy import LARGE_AT_RECONCILIATION, LargeRule
 from ledgermatch.schemas import HEADERS, MONEY, TOTAL
+from ledgermatch.session import run_together
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
 
 MODES = ("tables", "files")
@@ -70,7 +71,12 @@ def write_outcome(run: Run, job: Job, judged: DataFrame, strict: bool = False, h
     """Write the verdicts for judged rows and all that follows from them."""
     evidence = write_evidence(run, job, judged)
     if not evidence.isEmpty():
-        write_balances(run, job, write_verdicts(run, job, evidence, hold), strict)
+        orders = write_holds(run, job, evidence) if hold else evidence
+        run_together(
+            run.books.spark,
+            lambda: write_balances(run, job, write_reversals(run, job, orders), strict),
+            lambda: write_verdicts(run, job, evidence, orders),
+        )
 
 
 def write_evidence(run: Run, job: Job, judged: DataFrame) -> DataFrame:
@@ -79,21 +85,28 @@ def write_evidence(run: Run, job: Job, judged: DataFrame) -> DataFrame:
     return evidence
 
 
-def write_verdicts(run: Run, job: Job, evidence: DataFrame, hold: bool = False) -> DataFrame:
-    """Write the verdicts and all that follows from them except the balances. Returns the reversals."""
-    books, orders = run.books, evidence
-    if hold:
-        held = hold_overdrafts(reverse_legs(rollback_legs(books.legs, evidence)), books.accounts).dropna()
-        [held] = run.write(append(HELD, job.stamp(held).withColumn("released_on", F.lit(None))))
-        orders = evidence.join(held, "gtw_txn_id", "left_anti")
-    reversals, *_ = run.write(
-        append(REVERSALS, job.stamp(reverse_legs(rollback_legs(books.legs, orders)))),
+def write_holds(run: Run, job: Job, evidence: DataFrame) -> DataFrame:
+    """Store the rollbacks that would overdraw an account, and return the evidence without them."""
+    held = hold_overdrafts(reverse_legs(rollback_legs(run.books.legs, evidence)), run.books.accounts).dropna()
+    [held] = run.write(append(HELD, job.stamp(held).withColumn("released_on", F.lit(None))))
+    return evidence.join(held, "gtw_txn_id", "left_anti")
+
+
+def write_reversals(run: Run, job: Job, orders: DataFrame) -> DataFrame:
+    """Write and return the counter-entries for the judged rows that order a rollback."""
+    [reversals] = run.write(append(REVERSALS, job.stamp(reverse_legs(rollback_legs(run.books.legs, orders)))))
+    return reversals
+
+
+def write_verdicts(run: Run, job: Job, evidence: DataFrame, orders: DataFrame) -> None:
+    """Write the verdicts, audit rows and processed flags, and mark the headers that ``orders`` roll back."""
+    books = run.books
+    run.write(
         append_results(books, evidence, job),
         append_audit(books, evidence, job.run_time),
         upsert(HEADERS, mark_rolled_back(books.headers, orders, job.run_time)),
         mark_processed(evidence),
     )
-    return reversals
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +137,8 @@ def reconcile_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     opening = books.accounts.select("account_id", F.col("balance").cast(MONEY).alias("old_balance"))
     job = next_job(books)
     stopped = books.begin(job.name)
-    write_verdicts(stopped, job, write_evidence(stopped, job, judge_books(books)))
+    evidence = write_evidence(stopped, job, judge_books(books))
+    write_verdicts(stopped, job, evidence, orders=evidence)
 
     books = Books(spark, books.folder.path)
     reconcile(books, job)

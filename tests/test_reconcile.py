@@ -12,7 +12,7 @@ from ledgermatch.plans.database import pull_tables, push_tables
 from ledgermatch.plans.database_mode import reconcile_in_database
 from ledgermatch.plans.jobs import Job, run_recorded
 from ledgermatch.plans.judging import judge_books
-from ledgermatch.plans.reconcile import reconcile, write_evidence, write_verdicts
+from ledgermatch.plans.reconcile import reconcile, write_evidence, write_reversals, write_verdicts
 from ledgermatch.schemas import AUDIT, STORED_TABLES
 from ledgermatch.sources.books import Books
 from ledgermatch.sources.jdbc import embedded_database
@@ -132,7 +132,9 @@ def test_a_run_inside_a_database_makes_the_same_changes_all_together_or_not_at_a
 def test_readers_see_nothing_of_a_run_that_stopped_midway(books):
     before = contents(books)
     stopped = books.begin(JOB.name)
-    assert write_verdicts(stopped, JOB, write_evidence(stopped, JOB, judge_books(books))).count() == 8
+    evidence = write_evidence(stopped, JOB, judge_books(books))
+    write_verdicts(stopped, JOB, evidence, orders=evidence)
+    assert write_reversals(stopped, JOB, evidence).count() == 8
     assert contents(books) == before
 
 
