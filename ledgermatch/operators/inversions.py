@@ -73,7 +73,7 @@ def _count_within(pairs: DataFrame, slicing: str, n_slices: int) -> DataFrame:
 
 
 def cells_by_level(pairs: DataFrame) -> DataFrame:
-    """The occupied cells of the grid, once for each bit of a start slice's number, with the higher bits as ``prefix``."""
+    """The grid's occupied cells, once for each bit of a start slice's number, with the higher bits as ``prefix``."""
     n_levels = max((pairs.agg(F.max(SLICE)).first()[0] or 0).bit_length(), 1)
     cells = pairs.groupBy(_ARRIVAL_SLICE, SLICE).agg(F.sum("weight").alias("weight"))
     return cells.withColumn("level", F.explode(F.lit(list(range(n_levels))))).selectExpr(

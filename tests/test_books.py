@@ -53,7 +53,9 @@ def test_opening_books_changes_no_setting(spark, tmp_path):
 
 def test_a_scope_leaves_nothing_behind_of_ranking_or_slicing(spark):
     with scratch.scope(spark):
-        files = [*with_rank(spark.range(9), ["id"], "rank").inputFiles(), *slice_by(spark.range(9), ["id"]).inputFiles()]
+        files = [
+            *with_rank(spark.range(9), ["id"], "rank").inputFiles(), *slice_by(spark.range(9), ["id"]).inputFiles()
+        ]
     assert len(files) >= 2 and not any(Location(spark, file).exists() for file in files)
 
 

@@ -58,7 +58,9 @@ def test_refreshing_a_month_of_facts_leaves_the_others_alone(make_books, tmp_pat
 
 
 def test_a_header_that_moved_to_another_month_is_published_once(make_books, tmp_path):
-    publish_facts(make_books(gateway_txn=[header("moved", created=30 * DAY), header("undated", created=None)]), tmp_path)
+    publish_facts(
+        make_books(gateway_txn=[header("moved", created=30 * DAY), header("undated", created=None)]), tmp_path
+    )
     redated = make_books(gateway_txn=[header("moved")])
     for month in (10, 11):
         published = publish_facts(redated, tmp_path, date(2025, month, 1))

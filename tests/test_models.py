@@ -129,13 +129,17 @@ def test_linkage_shares_its_belief_among_equal_transfers_and_accepts_none(make_b
     headers += [header(f"near {n}", amount=888, created=1500 + n) for n in range(2)]
     callbacks += [*(callback(900 + n, None, 777, 501) for n in range(5)), callback(999, None, 888, 1502)]
     books = make_books(gateway_txn=headers, gateway_logs=callbacks)
-    linked = by_key(log_matching.match_lost_callbacks(books.callbacks, books.headers), "log_id", "probability", "accepted")
+    linked = by_key(
+        log_matching.match_lost_callbacks(books.callbacks, books.headers), "log_id", "probability", "accepted"
+    )
     assert linked.pop(999) == (pytest.approx(0.5, abs=0.01), False)
     assert len(linked) == 5 and all(0.19 < chance <= 0.2 and not accepted for chance, accepted in linked.values())
 
 
 def test_the_faintest_weight_still_tips_a_median(spark):
-    days = spark.createDataFrame([(1, 10.0, 1.0), (1, 20.0, 1.0), (1, 30.0, 0.9**200)], "key int, level double, weight double")
+    days = spark.createDataFrame(
+        [(1, 10.0, 1.0), (1, 20.0, 1.0), (1, 30.0, 0.9**200)], "key int, level double, weight double"
+    )
     assert forecast.weighted_median(days, ["key"]).collect() == [(1, 20)]
 
 

@@ -9,7 +9,19 @@ from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.plans.rollback import HELD, REVERSALS
 from ledgermatch.quality import proofs, rules, verdicts
 from ledgermatch.schemas import MOVEMENTS
-from tests.support import account, assert_same_rows, at, by_key, callback, header, leg, legs_of, money, movement, verdict
+from tests.support import (
+    account,
+    assert_same_rows,
+    at,
+    by_key,
+    callback,
+    header,
+    leg,
+    legs_of,
+    money,
+    movement,
+    verdict,
+)
 
 
 def balances(books) -> list:
@@ -114,7 +126,9 @@ def test_the_audit_trail_is_checked_by_count_and_amount(spark, make_books):
     large = [verdict(n, txn, "LARGE_TRANSACTION", amount=each) for n, (txn, each) in enumerate(judged)]
     books = make_books(
         reconciliation=[*large, verdict(99, "t "), verdict(-1, "first counts")],
-        large_transaction_audit=[dict(audit_id=n, gtw_txn_id=txn, amount=money(x)) for n, (txn, x) in enumerate(audited)],
+        large_transaction_audit=[
+            dict(audit_id=n, gtw_txn_id=txn, amount=money(x)) for n, (txn, x) in enumerate(audited)
+        ],
     )
     expected = [(txn, len(a), len(b), next(iter(a), None), finding) for txn, (a, b, finding) in cases.items()]
     assert_same_rows(proofs.audit_trail_gaps(spark, books.folder.path).collect(), expected)
