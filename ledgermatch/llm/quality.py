@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.batches import boundaries, flatten, raw_bytes, split_words, text_function
-from ledgermatch.llm.corpus import read_table
-from ledgermatch.operators.joins import broadcast_if_small
+from ledgermatch.llm.corpus import join_summary, read_table
+from ledgermatch.operators.joins import lookup
 from ledgermatch.sources.scratch import materialize
 
 SYMBOLS = "#*$%&|<>"
@@ -151,12 +151,11 @@ def apply_limits(measured: DataFrame, quartiles: DataFrame, fence: float = FENCE
     The narrowest peer group that has quartiles applies. Ratios scatter more in a text shorter than is typical there,
     so its fences widen with the square root of that shortfall.
     """
-    quartiles = materialize(quartiles)
-    n_groups, judged = quartiles.count(), measured
-    for level in range(3):
-        peers = broadcast_if_small(quartiles.toDF("peers", f"level_{level}"), n_groups)
-        judged = judged.withColumn("peers", _peer_group(F.lit(level))).join(peers, "peers", "left")
-    judged = judged.withColumn("quartiles", F.coalesce("level_0", "level_1", "level_2"))
+    groups = measured.select("lang", "source").distinct().withColumn("level", F.explode(F.lit([0, 1, 2])))
+    own_group = _peer_group(F.lit(0)).alias("group")
+    offered = lookup(groups.select(own_group, _peer_group(F.col("level")).alias("peers")), quartiles, "peers", "inner")
+    narrowest = offered.groupBy("group").agg(F.min_by("quartiles", "peers.level").alias("quartiles"))
+    judged = join_summary(measured.select("*", own_group), narrowest, "group")
     widening = F.sqrt(F.greatest(F.try_divide(F.col("quartiles.length")[1], F.col("n_words")), F.lit(1.0)))
     outliers = []
     for name, metric in METRICS.items():
