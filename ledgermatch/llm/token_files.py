@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from ledgermatch.llm.batches import boundaries
+from ledgermatch.llm.batches import boundaries, chunks
 from ledgermatch.llm.corpus import read_table
 from ledgermatch.llm.files import locate
-from ledgermatch.llm.tokens import ID, encode_documents, read_tokenizer
+from ledgermatch.llm.tokens import CHUNK_BYTES, ID, encoder_for, read_tokenizer
 from ledgermatch.sources import scratch
 from ledgermatch.sources.folders import Location
 from ledgermatch.workers import ship_library
@@ -59,8 +59,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     width = 2 if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else 4
     order = ["doc_id", F.xxhash64("text")]
     ranges = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
-    encoded = encode_documents(ranges.sortWithinPartitions(*order), tokenizer, end_id)
-    shards = sorted(encoded.mapInArrow(partial(_write_shard, target.path, width, level), _SHARDS).collect())
+    ship_library(docs.sparkSession)
+    write = partial(_write_shard, target.path, tokenizer, end_id, width, level)
+    shards = sorted(ranges.sortWithinPartitions(*order).mapInArrow(write, _SHARDS).collect())
     starts = boundaries([shard.n_tokens for shard in shards]).tolist()
     listed = [dict(shard.asDict(), start=start) for shard, start in zip(shards, starts)]
     (target / MANIFEST).publish_text(json.dumps(listed))
@@ -87,18 +88,22 @@ def _checksum(content: bytes) -> int:
     return xxh64_intdigest(content) & 0xFFFFFFFF
 
 
-def _write_shard(folder: str, width: int, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    folder: str, tokenizer: str, end_id: int, width: int, level: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Encode and write a task's texts in one process, so that the ids never travel through the JVM."""
     if (first := next(batches, None)) is None:
         return
     number = TaskContext.get().partitionId()
     name = f"tokens-{number:06d}-{uuid.uuid4().hex}.zst"
     file_system, path = locate(f"{folder}/{name}")
-    compressor = zstandard.ZstdCompressor(level=level)
+    encoder, compressor = encoder_for(tokenizer), zstandard.ZstdCompressor(level=level)
     entries, doc_ids, n_tokens = bytearray(), [], 0
     with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
         for batch in chain([first], batches):
             doc_ids.append(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-            for token_ids in batch["token_ids"]:
+            encoded = (encoder.encode(texts, end_id) for texts in chunks(batch["text"], CHUNK_BYTES))
+            for token_ids in chain.from_iterable(encoded):
                 content = np.frombuffer(token_ids.as_buffer(), ID).astype(f"<u{width}").tobytes()
                 entries += _ENTRY.pack(file.write(compressor.compress(content)), len(content), _checksum(content))
                 n_tokens += len(content) // width
