@@ -1,27 +1,45 @@
 """Finding benchmark passages in documents by a prefix-filtered set join, with Spark's built-in functions only.
 
 A *window* is a run of consecutive words of a benchmark item, or the whole item if it is shorter. It is treated as the
-set of its word shingles, ordered by how rare they are in the corpus. A document that contains the window contains
-every one of them, so the necessary prefix of that order is its single rarest shingle (Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008). Only that shingle is joined. Its positions in window and
-document fix where the window would have to lie; that place must be inside the document, and its words are then
-compared exactly, so hash collisions change nothing.
+set of its word shingles, ordered by how rare they are in the corpus. A span of text that has ``t`` of a window's ``n``
+shingles has one of the first ``n - t + 1``, so only that *prefix* is joined (Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection", 2008). Bounds on length and position thin out the candidates. The rest are verified on
+the words themselves, so hash collisions change nothing.
+
+A verbatim quote has all the shingles. Its prefix is the rarest one, whose position fixes where the window must lie.
+An edited quote has only a share of them, in any order, and is verified by sliding a span of the window's size.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.columns import or_zero
 from ledgermatch.llm.corpus import ascii_lower, document_key, drop_documents, join_summary, read_table
 from ledgermatch.operators.joins import broadcast_if_small, lookup
 from ledgermatch.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 4
+MIN_CONTAINMENT = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A set of bare 8-byte hashes is worth broadcasting up to this size, since the alternative shuffles every shingle.
 MAX_BROADCAST_SHINGLES = 10_000_000
 
 
+@dataclass(frozen=True)
+class _Index:
+    """The two sides of the join. ``counts`` has the number of ``postings`` of each shingle in all documents."""
+
+    windows: DataFrame
+    shingles: DataFrame
+    postings: DataFrame
+    counts: DataFrame
+    lengths: DataFrame
+
+
 def _words() -> Column:
     stretches = F.split(ascii_lower(F.coalesce("text", F.lit(""))), SEPARATORS)
     return F.filter(stretches, lambda word: word != "").alias("words")
@@ -32,9 +50,9 @@ def _shingle(size: int) -> Column:
     return F.xxhash64(F.lit(size), *(F.get("words", F.col("position") + step) for step in range(size)))
 
 
-def _phrase() -> Column:
+def _phrase(start: str = "start", length: str = "length") -> Column:
     """``length`` of the ``words`` from ``start`` on. Unlike ``slice``, this does not copy a long document each time."""
-    return F.expr("concat_ws(' ', transform(sequence(start, start + length - 1), place -> words[place])) AS phrase")
+    return F.expr(f"concat_ws(' ', transform(sequence({start}, {start} + {length} - 1), at -> words[at])) AS phrase")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int | None = WINDOW_WORDS) -> DataFrame:
@@ -45,13 +63,19 @@ def benchmark_windows(benchmark: DataFrame, window_words: int | None = WINDOW_WO
     return starts.select("item_id", _phrase(), "length").distinct()
 
 
+def _window_key() -> Column:
+    """A short key for the ``phrase``, so that the shingles of a long window do not each carry all of it."""
+    return F.unhex(F.sha2("phrase", 256)).alias("window")
+
+
 def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
-    sized = windows.selectExpr(
-        "phrase", "length", "split(phrase, ' ') AS words", f"least(length, {shingle_words}) AS size"
-    )
+    """Each window's distinct shingles: as text in ``gram``, as a hash in ``shingle``, and their first ``offset``."""
+    size = F.least("length", F.lit(shingle_words)).alias("size")
+    sized = windows.select(_window_key(), "length", size, F.split("phrase", " ").alias("words"))
     placed = sized.withColumn("position", F.explode(F.expr("sequence(0, length - size)")))
     shingle = F.get(F.array(*(_shingle(size + 1) for size in range(shingle_words))), F.col("size") - 1)
-    return placed.select("phrase", "length", "size", F.col("position").alias("offset"), shingle.alias("shingle"))
+    named = placed.withColumns({"gram": _phrase("position", "size"), "shingle": shingle})
+    return named.groupBy("window", "length", "size", "gram", "shingle").agg(F.min("position").alias("offset"))
 
 
 def _postings(docs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -68,41 +92,97 @@ def _postings(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     return found.where("shingle IS NOT NULL OR coalesce(position, 0) = 0").drop("probe")
 
 
-def _candidates(postings: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each ``document`` with the ``spans`` where a window's rarest shingle is in place and the window has room."""
-    postings = postings.where("shingle IS NOT NULL")
-    counted = lookup(shingles, postings.groupBy("shingle").count(), "shingle")
-    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")).alias("rarest")
+def _index(docs: DataFrame, benchmark: DataFrame, window_words: int | None, shingle_words: int) -> _Index:
+    windows = materialize(benchmark_windows(benchmark, window_words))
+    shingles = materialize(_window_shingles(windows, shingle_words))
+    scanned = materialize(_postings(docs, shingles))
+    postings, lengths = scanned.where("shingle IS NOT NULL"), scanned.select("document", "n_words").distinct()
+    return _Index(windows, shingles, postings, postings.groupBy("shingle").count(), lengths)
+
+
+def _prefixes(index: _Index, min_containment: float) -> DataFrame:
+    """Each window's rarest shingles, just so many that a span with none of them has fewer than ``needed``."""
+    entry = F.struct(or_zero("count").alias("count"), "shingle", "offset")
+    counted = lookup(index.shingles, index.counts, "shingle").groupBy("window", "length", "size")
+    ordered = counted.agg(F.sort_array(F.collect_list(entry)).alias("by_rarity"), F.count("*").alias("n_shingles"))
+    bounded = ordered.withColumn("needed", F.ceil(F.col("n_shingles") * F.lit(Decimal(str(min_containment)))))
+    prefix = F.expr("slice(by_rarity, 1, int(n_shingles - needed) + 1)")
+    return bounded.select("*", F.inline(prefix)).drop("by_rarity", "count")
+
+
+def _read_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``phrase`` at each distinct ``document``, ``start`` and ``length``. Each text is split only once."""
+    wanted = materialize(spans.groupBy("document").agg(F.collect_set(F.struct("start", "length")).alias("spans")))
+    n_spans = wanted.agg(F.sum(F.size("spans"))).first()[0] or 0
+    suspects = docs.select(document_key(), "text").join(broadcast_if_small(wanted, n_spans), "document")
+    placed = suspects.select("document", "spans", _words()).select("document", "words", F.inline("spans"))
+    return placed.select("document", "start", "length", _phrase())
+
+
+def _verbatim_quotes(docs: DataFrame, index: _Index) -> DataFrame:
+    """Every ``document`` and ``start`` at which all words of a window follow in order."""
     # Windows with the same prefix in the same place are joined as one, which bounds the rows per posting.
-    prefixes = counted.groupBy("phrase", "length").agg(rarest).select("rarest.shingle", "rarest.offset", "length")
-    aligned = join_summary(postings, prefixes.distinct(), "shingle", "inner")
+    prefixes = _prefixes(index, 1).select("shingle", "offset", "length").distinct()
+    aligned = join_summary(index.postings, prefixes, "shingle", "inner")
     aligned = aligned.withColumn("start", F.expr("position - offset"))
-    in_bounds = aligned.where("start >= 0 AND start + length <= n_words")
-    return in_bounds.groupBy("document").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    phrases = _read_spans(docs, aligned.where("start >= 0 AND start + length <= n_words"))
+    return phrases.join(broadcast_if_small(index.windows.drop("length"), index.windows.count()), "phrase")
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, window_words: int | None, shingle_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """The verified occurrences of windows, and the number of words of each document."""
-    windows = materialize(benchmark_windows(benchmark, window_words))
-    shingles = _window_shingles(windows, shingle_words)
-    postings = materialize(_postings(docs, shingles))
-    candidates = materialize(_candidates(postings, shingles))
-    n_spans = candidates.agg(F.sum(F.size("spans"))).first()[0] or 0
-    suspects = docs.select(document_key(), "text").join(broadcast_if_small(candidates, n_spans), "document")
-    spans = suspects.select("document", "spans", _words()).select("document", "words", F.inline("spans"))
-    phrases = spans.select("document", "start", "length", _phrase())
-    verified = phrases.join(broadcast_if_small(windows.drop("length"), windows.count()), "phrase")
-    return verified, postings.select("document", "n_words").distinct()
+def _edited_quotes(docs: DataFrame, index: _Index, min_containment: float) -> DataFrame:
+    """Each ``document`` and ``window`` that reach ``min_containment``, with the ``start`` of the best span."""
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+    postings = index.postings.distinct()
+    commonest_first = Window.partitionBy("document").orderBy(F.desc("count"), F.desc("shingle"))
+    ranked = lookup(postings, index.counts, "shingle").withColumn("remaining", F.count("*").over(commonest_first))
+    probes = join_summary(ranked, _prefixes(index, min_containment), "shingle", "inner")
+    # All shared shingles follow the rarest of them in the document's own order, so enough must remain from there.
+    in_bounds = probes.where("n_words - size + 1 >= needed AND remaining >= needed")
+    pairs = in_bounds.select("document", "window", "n_shingles", "needed").distinct()
+    sought = pairs.join(broadcast_if_small(index.shingles, index.shingles.count()), "window")
+    shared = materialize(sought.join(postings, ["document", "shingle"]))
+    grams = _read_spans(docs, shared.selectExpr("document", "position AS start", "size AS length"))
+    keys = ["document", "position", "size", "gram"]
+    best = _best_spans(shared.join(grams.toDF(*keys).distinct(), keys)).where("overlap >= needed")
+    return best.selectExpr("document", "window", "start", "overlap / n_shingles AS containment")
+
+
+def _best_spans(shared: DataFrame) -> DataFrame:
+    """For each document and window, the first ``start`` of a span with the highest ``overlap`` in distinct shingles.
+
+    An occurrence counts for the spans that hold it but not the same shingle's previous one. Those start in one
+    interval, so a running sum over the intervals' ends gives the overlap of every span.
+    """
+    pair = ["document", "window", "n_shingles", "needed"]
+    previous = F.lag("position", default=-1).over(Window.partitionBy(*pair, "gram").orderBy("position"))
+    opened = shared.withColumn("opens", F.greatest(previous + 1, F.expr("position + size - length")))
+    ends = opened.selectExpr(*pair, "stack(2, opens, 1, position + 1, -1) AS (start, change)")
+    overlaps = ends.withColumn("overlap", F.sum("change").over(Window.partitionBy(*pair).orderBy("start")))
+    first_best = F.min_by("start", F.struct(-F.col("overlap"), "start"))
+    return overlaps.groupBy(*pair).agg(F.max("overlap").alias("overlap"), first_best.alias("start"))
 
 
 def find_windows(
     docs: DataFrame, benchmark: DataFrame, window_words: int | None = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Every occurrence of a window: ``doc_id``, ``item_id``, ``start`` and ``length`` in words, and ``phrase``."""
-    verified, _ = _search(docs, benchmark, window_words, shingle_words)
-    return verified.select("document.doc_id", "item_id", "start", "length", "phrase")
+    quotes = _verbatim_quotes(docs, _index(docs, benchmark, window_words, shingle_words))
+    return quotes.select("document.doc_id", "item_id", "start", "length", "phrase")
+
+
+def find_edited_items(
+    docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Each ``doc_id`` and ``item_id`` where a span as long as the item has ``min_containment`` of its shingles.
+
+    ``containment`` is the highest share that any such span has, and ``start`` the first word of the first one that
+    does. A span may run past the end of the text. Repeated rows count once, and texts without words match nothing.
+    """
+    index = _index(docs, benchmark, None, shingle_words)
+    items = index.windows.select("item_id", _window_key())
+    quotes = join_summary(_edited_quotes(docs, index, min_containment), items, "window", "inner")
+    return quotes.select("document.doc_id", "item_id", "start", "containment")
 
 
 def measure_contamination(
@@ -113,12 +193,12 @@ def measure_contamination(
     Words ignore the case of A-Z and all other ASCII but letters and digits. An item without words has no window. An
     item without an id hits words like any other, but is not listed.
     """
-    verified, lengths = _search(docs, benchmark, window_words, shingle_words)
+    index = _index(docs, benchmark, window_words, shingle_words)
     places = F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)")))
-    hits = verified.groupBy("document").agg(
+    hits = _verbatim_quotes(docs, index).groupBy("document").agg(
         F.size(F.array_distinct(places)).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    return lookup(docs.select(document_key()), lengths.join(hits, "document", "left"), "document").select(
+    return lookup(docs.select(document_key()), index.lengths.join(hits, "document", "left"), "document").select(
         "document.doc_id",
         F.col("n_words").cast("bigint"),
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
@@ -127,10 +207,17 @@ def measure_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int | None = WINDOW_WORDS, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = WINDOW_WORDS,
+    shingle_words: int = SHINGLE_WORDS,
+    min_containment: float | None = None,
 ) -> DataFrame:
-    """The documents in which no window occurs."""
-    return drop_documents(docs, _search(docs, benchmark, window_words, shingle_words)[0])
+    """The documents in which no window occurs: verbatim, or with ``min_containment`` of its shingles if given."""
+    index = _index(docs, benchmark, window_words, shingle_words)
+    if min_containment is None:
+        return drop_documents(docs, _verbatim_quotes(docs, index))
+    return drop_documents(docs, _edited_quotes(docs, index, min_containment))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,11 @@ def test_search_equals_sliding_every_window_over_every_text(cluster_like, window
         return "".join(dice.choice(["a", "A", "É"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(size))
 
     items = [(key, babble(size)) for key, size in enumerate([7, 9, 10, 11, 25, 25])]
-    items += [(10, "Rare"), (11, "two words"), (12, "two words"), (12, "two words"), (13, None), (14, "?!"), (
-        None, "no id here"
-    )]
+    items += [(10, "Rare"), (11, "two words"), (12, "two words"), (12, "two words")]
+    items += [(13, None), (14, "?!"), (None, "no id here")]
     rows = [(key, babble(dice.randint(0, 150))) for key in range(40)]
-    rows += [(50, None), (51, ""), (52, "RARE"), (52, "RARE"), (52, "two"), (None, "x two-words no id here"), (
-        53, items[4][1].replace("É", "é")
-    )]
+    rows += [(50, None), (51, ""), (52, "RARE"), (52, "RARE"), (52, "two")]
+    rows += [(None, "x two-words no id here"), (53, items[4][1].replace("É", "é"))]
     rows += [(54, f"{prose(1, 100_000)} {items[5][1]}")]
     found = decontamination.measure_contamination(
         documents(cluster_like, rows), table(cluster_like, BENCHMARK, items), window_words
@@ -49,15 +47,50 @@ def test_search_equals_sliding_every_window_over_every_text(cluster_like, window
 def test_only_rows_with_a_whole_window_are_dropped(spark):
     item = prose(1, 14).split()
     clean = [(1, " ".join(item[:9])), (2, None), (3, "same id, other text"), (None, "no id")]
-    docs, benchmark = documents(
-        spark, [*clean, (3, "So: " + " ".join(item[4:]))]
-    ), table(spark, BENCHMARK, [(7, " ".join(item))])
+    docs = documents(spark, [*clean, (3, "So: " + " ".join(item[4:]))])
+    benchmark = table(spark, BENCHMARK, [(7, " ".join(item))])
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), clean)
     assert decontamination.find_windows(docs, benchmark).collect() == [(3, 7, 1, 10, " ".join(item[4:]))]
 
 
+def best_span(text, item):
+    words, item = words_of(text), words_of(item)
+    size = min(len(item), decontamination.SHINGLE_WORDS)
+
+    def shingles(run):
+        return {run[at : at + size] for at in range(len(run) - size + 1)}
+
+    overlaps = [len(shingles(item) & shingles(words[at : at + len(item)])) for at in range(len(words) + 1)]
+    return overlaps.index(max(overlaps)), max(overlaps) / len(shingles(item))
+
+
+@pytest.mark.parametrize("min_containment", [0.3, 0.8])
+def test_edited_items_equal_comparing_every_span_with_every_item(cluster_like, min_containment):
+    dice = random.Random(4)
+    items = [(key, " ".join(dice.choices("abc", k=size))) for key, size in enumerate([2, 4, 5, 8, 13, 13, 30])]
+    items += [items[3], (None, "a a a a a a"), (10, None), (11, "")]
+    rows = [(key, " ".join(dice.choices("abc", k=dice.randint(0, 120)))) for key in range(40)]
+    rows += [rows[1], (50, None), (None, items[6][1][4:]), (51, "a " * 3000)]
+    found = decontamination.find_edited_items(
+        documents(cluster_like, rows), table(cluster_like, BENCHMARK, items), min_containment
+    )
+    spans = {(key, item_id, *best_span(text, item)) for key, text in rows for item_id, item in items if item}
+    expected = [span for span in spans if span[3] >= min_containment]
+    assert any(span[3] < 1 for span in expected) and len(expected) < len(spans)
+    assert_same_rows(found.collect(), expected)
+
+
+def test_an_edited_item_is_dropped_but_not_its_parts_far_apart(spark):
+    first, second = prose(1, 20), prose(2, 20)
+    clean = [(1, f"{first} {prose(3, 60)} {second}"), (2, None)]
+    docs = documents(spark, [*clean, (3, f"Quiz: {first} namely {second}"), (4, f"{second}. {first}")])
+    benchmark = table(spark, BENCHMARK, [(7, f"{first} {second}")])
+    kept = decontamination.drop_contaminated(docs, benchmark, window_words=None, min_containment=0.8)
+    assert_same_rows(kept.select("doc_id", "text").collect(), clean)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "an item")]), ([(1, "a text")], [])])
 def test_empty_tables(spark, rows, items):
     found = decontamination.measure_contamination(documents(spark, rows), table(spark, BENCHMARK, items))
