@@ -15,11 +15,15 @@ from ledgermatch.operators.ordering import (
     slice_by,
     with_other_slices,
 )
+from ledgermatch.sources.scratch import materialize
+
+# A task holds one slice in memory, at a few hundred bytes for each pair.
+SLICE_PAIRS = 1_000_000
 
 _ARRIVAL_SLICE = "_arrival_slice"
 
 
-def count_overtakers(events: DataFrame) -> DataFrame:
+def count_overtakers(events: DataFrame, slice_pairs: int = SLICE_PAIRS) -> DataFrame:
     """Summarize who overtook each distinct pair of the non-null integer columns ``started`` and ``arrived``.
 
     An event overtakes another if it started strictly later and arrived strictly earlier. The result has the pairs
@@ -27,15 +31,17 @@ def count_overtakers(events: DataFrame) -> DataFrame:
 
     The pairs are cut into slices by arrival and, separately, by start. An overtaker then lies in the same arrival
     slice, or else in the same start slice, or else in a different slice of each. The first two kinds are counted
-    within a slice, and the third on a grid with a cell for each pair of slices that share an event.
+    within a slice, and the third on a grid with a cell for each pair of slices that share an event. The pairs are
+    counted first, so that a slice has no more than about ``slice_pairs`` however large the input is.
     """
-    pairs = events.groupBy("started", "arrived").agg(F.count("*").alias("weight"))
-    by_arrival = slice_by(pairs, ["arrived", "started"])
+    pairs = materialize(events.groupBy("started", "arrived").agg(F.count("*").alias("weight")))
+    n_slices = max(pairs.count() // slice_pairs + 1, len(pairs.inputFiles()))
+    by_arrival = slice_by(pairs, ["arrived", "started"], n_slices)
     opened = with_other_slices(by_arrival, [], latest_start=running_max("started")).withColumns(
         {"latest_start": F.coalesce("latest_start", "started"), "n_overtakers": F.lit(0).cast("bigint")}
     )
     near = _count_within(opened.withColumnRenamed(SLICE, _ARRIVAL_SLICE), _ARRIVAL_SLICE, count_slices(by_arrival))
-    by_start = slice_by(near, ["started", "arrived"])
+    by_start = slice_by(near, ["started", "arrived"], n_slices)
     near = _count_within(by_start, SLICE, count_slices(by_start))
     counted = lookup(near, _count_across(by_start), [_ARRIVAL_SLICE, SLICE])
     overtakers = (F.col("n_overtakers") + or_zero("n_far")).alias("n_overtakers")

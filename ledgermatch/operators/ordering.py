@@ -64,9 +64,13 @@ def group_sum(value: ColumnOrName) -> Running:
     return Running(as_column(value), F.sum, _add, Window.unboundedFollowing)
 
 
-def slice_by(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the number of each row's slice. No row sorts before a row of a lower-numbered slice."""
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+def slice_by(rows: DataFrame, order: Sequence[ColumnOrName], n_slices: int | None = None) -> DataFrame:
+    """Add the number of each row's slice. No row sorts before a row of a lower-numbered slice.
+
+    Without ``n_slices``, Spark chooses their number as it does for any shuffle.
+    """
+    ranges = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def count_slices(sliced: DataFrame) -> int:
