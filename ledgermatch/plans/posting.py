@@ -11,7 +11,7 @@ from ledgermatch.functions.clock import moment
 from ledgermatch.functions.columns import or_zero
 from ledgermatch.functions.money import total
 from ledgermatch.operators.admission import unfunded_at_opening, unfunded_in_turn
-from ledgermatch.operators.joins import broadcast_if_small, lookup, union_all
+from ledgermatch.operators.joins import broadcast_if_small, lookup, narrowed_to, union_all
 from ledgermatch.operators.ledger import apply_deltas, net_deltas, with_account
 from ledgermatch.operators.ordering import running_sum, with_rank, with_running
 from ledgermatch.plans.intake import SCREENED_SQL, payment_fault, screen_requests
@@ -20,7 +20,7 @@ from ledgermatch.plans.reconcile import reconcile
 from ledgermatch.policy import PERIOD_CLOSE
 from ledgermatch.schemas import ACCOUNTS, CALLBACKS, HEADERS, ID, LEGS, REQUESTS, TEXT, TOTAL, Table
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.scratch import Journal, materialize
 
 FundingRule = Callable[[DataFrame], DataFrame]
 
@@ -130,24 +130,26 @@ def posting_rounds(payments: DataFrame) -> DataFrame:
     """The ``posted_round`` of each payment if the unfunded ones are resubmitted under the bulk rule; null if never.
 
     A sender's payments never overtake each other, so one is posted as soon as the opening balance and all receipts
-    cover the sender's running total up to it. That total is computed once. Each pass then only lowers the
-    ``shortfall`` of the waiting payments by what their sender has just received.
+    cover the sender's running total up to it. Its ``shortfall`` against the opening balance is computed once. Each
+    pass then writes only the payments whose shortfall their sender's receipts have just come to cover.
     """
     totalled = with_running(payments, ["sender_account_id"], ["request_id"], needed=running_sum("amount"))
     shortfall = (F.col("needed") - F.col("sender_balance")).cast(TOTAL)
-    waiting = materialize(totalled.withColumn("shortfall", shortfall).drop("needed", "sender_balance"))
-    outcomes = []
+    queued = materialize(totalled.withColumn("shortfall", shortfall).drop("needed", "sender_balance"))
+    posted = Journal(queued.where("shortfall <= 0").withColumn("posted_round", F.lit(1)))
+    payee, received = F.col("receiver_account_id").alias("sender_account_id"), total().alias("received")
     for number in count(1):
-        posted = waiting.where("shortfall <= 0")
-        if not (n_posted := posted.count()):
+        if not (n_posted := posted.latest().count()):
             break
-        outcomes.append(posted.withColumn("posted_round", F.lit(number)))
-        receipts = posted.groupBy("receiver_account_id").agg(total()).toDF("sender_account_id", "received")
-        topped_up = lookup(waiting.where("shortfall > 0"), broadcast_if_small(receipts, n_posted), "sender_account_id")
-        shortfall = (F.col("shortfall") - or_zero("received")).cast(TOTAL)
-        waiting = materialize(topped_up.withColumn("shortfall", shortfall).drop("received"))
-    outcomes.append(waiting.withColumn("posted_round", F.lit(None).cast("int")))
-    return union_all(outcomes).select("request_id", "amount", "posted_round")
+        [history] = narrowed_to(posted.latest(), "receiver_account_id", posted.so_far())
+        earlier = or_zero(F.sum(F.when(F.col("posted_round") < number, F.col("amount")))).alias("earlier")
+        receipts = history.groupBy(payee).agg(received, earlier).where("received > earlier")
+        topped_up = lookup(queued, broadcast_if_small(receipts, n_posted), "sender_account_id", "inner")
+        covered = topped_up.where("shortfall > earlier AND shortfall <= received")
+        posted.append(covered.withColumn("posted_round", F.lit(number + 1)))
+    at_the_end = lookup(queued, posted.so_far().groupBy(payee).agg(received), "sender_account_id")
+    never = at_the_end.where(F.col("shortfall") > or_zero("received"))
+    return union_all([posted.so_far(), never]).select("request_id", "amount", "posted_round")
 
 
 def post_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.columns import is_true, or_zero
+from ledgermatch.functions.columns import or_zero
 from ledgermatch.functions.money import total
 from ledgermatch.operators.graphs import connected_components
 from ledgermatch.operators.joins import broadcast_if_small, lookup, union_all
 from ledgermatch.operators.ledger import LEDGER_TOTALS_SQL, settled_transfers, unbalanced_transactions, with_account
 from ledgermatch.policy import LARGE_AT_INTAKE
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.scratch import Journal, materialize
 
 # Steps that run as one plan share a single shuffle of the edges. Longer plans cost more to optimize than that saves.
 _STEPS_PER_PLAN = 5
@@ -43,26 +43,20 @@ def follow_money(transfers: DataFrame, seeds: DataFrame) -> DataFrame:
     """The accounts at the end of any trail of ever later transfers that starts with a seed transfer.
 
     Pass k finds each account's earliest arrival in at most k hops. Only accounts whose arrival has just become
-    earlier can open new trails, so only their transfers are followed in the next pass.
+    earlier can open new trails, so only they are written, and only their transfers are followed in the next pass.
     """
     hops = materialize(transfers.selectExpr("sender_account_id AS account_id", "receiver_account_id", "created_at"))
-    reached = seeds.groupBy(F.col("receiver_account_id").alias("account_id")).agg(
-        F.min("created_at").alias("reached_at"), F.lit(1).alias("min_hops"), F.lit(True).alias("improved")
-    )
+    receiver, earliest = F.col("receiver_account_id").alias("account_id"), F.min("reached_at").alias("reached_at")
+    arrivals = Journal(seeds.groupBy(receiver).agg(F.min("created_at").alias("reached_at"), F.lit(1).alias("n_hops")))
     for n_hops in count(2):
-        reached = materialize(reached)
-        frontier = reached.where("improved")
+        frontier = arrivals.latest()
         if not (n_improved := frontier.count()):
-            return reached.drop("improved")
+            return arrivals.so_far().groupBy("account_id").agg(earliest, F.min("n_hops").alias("min_hops"))
         onward = hops.join(broadcast_if_small(frontier, n_improved), "account_id").where("created_at > reached_at")
-        arrivals = onward.select(F.col("receiver_account_id").alias("account_id"), "created_at")
-        known, new = F.min("reached_at"), F.min("created_at")
-        reached = union_all([reached, arrivals]).groupBy("account_id")
-        reached = reached.agg(
-            F.least(known, new).alias("reached_at"),
-            F.coalesce(F.min("min_hops"), F.lit(n_hops)).alias("min_hops"),
-            is_true(known.isNull() | (new < known)).alias("improved"),
-        )
+        both = union_all([arrivals.so_far(), onward.select(receiver, "created_at")])
+        offers = both.groupBy("account_id").agg(earliest, F.min("created_at").alias("offered"))
+        improved = offers.where("reached_at IS NULL AND offered IS NOT NULL OR offered < reached_at")
+        arrivals.append(improved.withColumns({"reached_at": F.col("offered"), "n_hops": F.lit(n_hops)}))
 
 
 def propagate_risk(flows: DataFrame, accounts: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:

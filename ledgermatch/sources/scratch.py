@@ -62,7 +62,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     when it is small. That makes this the way to cut lineage in loops.
     """
     spark = spark or rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(_write_table(spark, rows, compression))
+
+
+class Journal:
+    """A working table that only grows, for loops in which each pass changes a few rows of a large state."""
+
+    def __init__(self, first_rows: DataFrame):
+        self._spark, self._schema, self._paths = first_rows.sparkSession, first_rows.schema, []
+        self.append(first_rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Compute ``rows`` once and add them. Only the columns of the first rows are kept."""
+        self._paths.append(_write_table(self._spark, rows.select(self._schema.names)))
+
+    def latest(self) -> DataFrame:
+        """The rows that were added last."""
+        return self._spark.read.schema(self._schema).parquet(self._paths[-1])
+
+    def so_far(self) -> DataFrame:
+        """All rows up to now. The result does not change when more are added."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths)
+
+
+def _write_table(spark: SparkSession, rows: DataFrame, compression: str | None = None) -> str:
     path = new_folder(spark, "table").path
     writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path

@@ -15,6 +15,7 @@ from ledgermatch.operators.graphs import connected_components, directed_triangle
 from ledgermatch.operators.inversions import cells_by_level, count_overtakers
 from ledgermatch.operators.joins import narrowed_to
 from ledgermatch.operators.quantiles import exact_percentiles
+from ledgermatch.sources.scratch import Journal
 from tests.support import assert_same_rows, at, by_key, money
 
 CHECKS = """request_id bigint, sender_account_id bigint, receiver_account_id bigint, amount decimal(15,2),
@@ -104,14 +105,37 @@ def test_a_session_ends_only_at_a_gap_beyond_the_limit(spark):
     assert [starts[n] for n in range(len(times))] == [0, 0, 0, 0, 4, 4, 4, 7]
 
 
-def test_overtakers_equal_counting_all_pairs(cluster_like):
+@pytest.mark.parametrize("slice_pairs", [20, 1000])
+def test_overtakers_equal_counting_all_pairs(cluster_like, slice_pairs):
     rng = random.Random(3)
     events = [(rng.randrange(60), rng.randrange(60)) for _ in range(500)] + [(30, 30)] * 200 + [(0, 99), (99, 0)]
     overtakers = {event: [start for start, end in events if start > event[0] and end < event[1]] for event in events}
-    found = count_overtakers(cluster_like.createDataFrame(events, "started bigint, arrived bigint"))
+    found = count_overtakers(cluster_like.createDataFrame(events, "started bigint, arrived bigint"), slice_pairs)
     assert_same_rows(found.collect(), [(*event, len(by), max(by)) for event, by in overtakers.items() if by])
 
 
+def test_slices_of_overtakers_stay_small_whatever_the_shuffle_partitions(spark, monkeypatch):
+    largest = []
+
+    def measured(*arguments):
+        sliced = ordering.slice_by(*arguments)
+        largest.append(sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0])
+        return sliced
+
+    monkeypatch.setattr("ledgermatch.operators.inversions.slice_by", measured)
+    count_overtakers(spark.range(3000).selectExpr("id AS started", "id * 7 % 3000 AS arrived"), slice_pairs=100)
+    assert len(largest) == 2 and max(largest) <= 150
+
+
+def test_a_journal_writes_each_row_once_and_earlier_readings_stand(spark):
+    journal = Journal(spark.range(3))
+    before = journal.so_far()
+    journal.append(before.where("id = 2").selectExpr("'extra' AS note", "id + 1 AS id"))
+    assert_same_rows(journal.latest().collect(), [(3,)])
+    assert_same_rows(journal.so_far().collect(), [(0,), (1,), (2,), (3,)])
+    assert before.count() == 3 and set(before.inputFiles()) < set(journal.so_far().inputFiles())
+
+
 def test_the_grid_of_an_ordered_log_is_nearly_linear_in_its_slices(spark):
     diagonal = spark.range(2000).selectExpr("int(id) AS _arrival_slice", f"int(id) AS {ordering.SLICE}", "1 AS weight")
     assert cells_by_level(diagonal).count() == 2000 * 11
