@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond the last code point, and Python refuses to read a number of thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Tags by how they lay out text, and the tags and class words that mark something as no part of an article.
 _CONTAINERS = set("html body main article section div td center form header footer nav aside details".split())
@@ -77,6 +79,11 @@ def _hash(text: str, within: int) -> int:
     return xxh64_intdigest(text.encode(), within) >> 1
 
 
+def _decode(text: str) -> str:
+    """The text with its character references resolved. A number that is no code point gives U+FFFD."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
     """The block elements, parents first, and each block's text, element and number of characters in links."""
     top = _Element("html", "", 0, None)
@@ -101,7 +108,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[str, _Element, int]]]:
         tag = tag.lower()
         if not tag:
             if not muted_depth:
-                pending.append(unescape(text) or bracket)
+                pending.append(_decode(text) or bracket)
                 link_chars += len(text) if in_link else 0
         elif tag in _CONTAINERS or tag in _PARAGRAPHS:
             end_block()

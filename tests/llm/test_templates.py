@@ -59,6 +59,7 @@ def test_single_pages_broken_markup_and_odd_rows(spark):
         "<h1>Above</h1><form><div><p>Wrapped in a form.</p><h1>Own title</h1></div></form>": (
             "Wrapped in a form.\nOwn title"
         ),
+        f"<p>&#{'1' * 5000}; &#{'0' * 5000}65;": "\ufffd A",  # damage made up for the test
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{long}<script>never closed": long,
     }
