@@ -75,6 +75,7 @@ _SHAPES = (
     r"^[0-9]{4}([ -][0-9]{4}){3}$",
     r"^(AKIA|ghp_|sk[-_]|xox)",
 )
+_ANNOUNCED = [rf"(?iu)(?<!\p{{L}})({'|'.join(words)})( (number|no|is|me at))?\W*\z" for words in CUES.values()]
 _BEFORE = (r"[=:] ?[\"']?\z", r"[\p{L}0-9_+@-]\z", r"[0-9)][ .:,]\z")
 _AFTER = (r"^[\"']", r"^[\p{L}0-9_@-]", r"^[ .:,)][0-9]", r"^ ?(%|€|USD|EUR|km|kg|bytes)")
 
@@ -132,9 +133,7 @@ def _features() -> Column:
         F.length(value),
         *(F.regexp_count(value, F.lit(f"[{members}]")) for members in _CHARACTER_COUNTS),
         *map(value.rlike, _SHAPES),
-        *(before.rlike(
-            rf"(?iu)(?<!\p{{L}})({'|'.join(words)})( (number|no|is|me at))?\W*\z"
-        ) for words in CUES.values()),
+        *map(before.rlike, _ANNOUNCED),
         *map(before.rlike, _BEFORE),
         *map(after.rlike, _AFTER),
     ]
