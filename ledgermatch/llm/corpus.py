@@ -21,9 +21,12 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
-def document_key() -> Column:
-    """A join key that is never null, and that tells different texts apart even if they share an id or have none."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+def document_key(*also: str) -> Column:
+    """A join key that is never null, and that tells different texts apart even if they share an id or have none.
+
+    ``also`` names further columns that a result depends on.
+    """
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *also).alias("document")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,7 +35,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     return rows.join(broadcast_if_small(summary, summary.count()), on, how)
 
 
-def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def drop_documents(docs: DataFrame, unwanted: DataFrame, *also: str) -> DataFrame:
     """The documents, with all their columns, whose key is not among the ``document`` keys of ``unwanted``."""
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    keyed = docs.select(document_key(*also), F.struct("*").alias("row"))
     return join_summary(keyed, unwanted.select("document").distinct(), "document", "left_anti").select("row.*")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.batches import boundaries, flatten, raw_bytes, split_words, text_function
-from ledgermatch.llm.corpus import join_summary, read_table
+from ledgermatch.llm.corpus import document_key, drop_documents, join_summary, read_table
 from ledgermatch.operators.joins import lookup
 from ledgermatch.sources.scratch import materialize
 
@@ -99,12 +99,15 @@ def _in_repeated_window(words: pa.Array, owner: np.ndarray) -> np.ndarray:
     return covered
 
 
-def measure_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the counts, and ``base_failed``: too few words or too many repeated ones."""
+def measure_documents(docs: DataFrame, *carried: Column) -> DataFrame:
+    """``doc_id``, ``lang``, ``source``, the counts, and ``base_failed``: too few words or too many repeated ones.
+
+    The expressions in ``carried`` are kept beside them.
+    """
     count = text_function(docs.sparkSession, count_texts, ", ".join(f"{name} bigint" for name in _COUNTS))
-    counted = docs.select("doc_id", "lang", "source", count("text").alias("counts"))
+    counted = docs.select("doc_id", "lang", "source", *carried, count("text").alias("counts"))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return counted.select("doc_id", "lang", "source", "counts.*").withColumn("base_failed", F.expr(failed))
+    return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", F.expr(failed))
 
 
 def sketch_metrics(measured: DataFrame) -> DataFrame:
@@ -128,9 +131,8 @@ def _peer_group(level: Column) -> Column:
 def group_quartiles(sketches: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """The ``quartiles`` of each metric for the corpus, and for all other ``peers`` of at least ``min_group``."""
     levels = sketches.withColumn("level", F.explode(F.lit([0, 1, 2])))
-    merged = levels.groupBy(
-        _peer_group(F.col("level")).alias("peers"), "metric", "bucket"
-    ).agg(F.sum("count").alias("n"))
+    peers = _peer_group(F.col("level")).alias("peers")
+    merged = levels.groupBy(peers, "metric", "bucket").agg(F.sum("count").alias("n"))
     sketch = Window.partitionBy("peers", "metric")  # a few thousand buckets at most
     running = {"below": F.sum("n").over(sketch.orderBy("bucket")), "total": F.sum("n").over(sketch)}
     value = F.pow(F.lit(_GROWTH), "bucket") * 2 / (1 + _GROWTH) - _ZERO
@@ -167,13 +169,23 @@ def apply_limits(measured: DataFrame, quartiles: DataFrame, fence: float = FENCE
     return judged.withColumn("kept", F.expr("NOT base_failed AND outliers = ''"))
 
 
+def _judge(measured: DataFrame, min_group: int, fence: float) -> DataFrame:
+    measured = materialize(measured)
+    return apply_limits(measured, group_quartiles(sketch_metrics(measured), min_group), fence)
+
+
 def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
     """Each document's counts and verdict. An empty text fails the base rules; a null language or source is a group."""
-    measured = materialize(measure_documents(docs))
-    judged = apply_limits(measured, group_quartiles(sketch_metrics(measured), min_group), fence)
+    judged = _judge(measure_documents(docs), min_group, fence)
     return judged.select("doc_id", *_BASE_COUNTS, "base_failed", "kept", "outliers")
 
 
+def drop_low_quality(docs: DataFrame, min_group: int = MIN_GROUP, fence: float = FENCE) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns. Rows that share an id are judged one by one."""
+    judged = _judge(measure_documents(docs, document_key("lang", "source")), min_group, fence)
+    return drop_documents(docs, judged.where("NOT kept"), "lang", "source")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and are no outliers for their language and source."""
     return judge_quality(read_table(spark, data_dir, "documents"))

@@ -79,3 +79,13 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, sample_dir):
         wanted: [found[key][0] for key, good in labels if good == wanted and not found[key][1]] for wanted in (0, 1)
     }
     assert np.mean(kept[1]) > 0.98 and np.mean(kept[0]) < 0.1
+
+
+def test_filtering_keeps_whole_rows_and_judges_one_text_by_each_of_its_sources(spark):
+    quiet = [(key, prose(key, 60), "aa", "quiet") for key in range(30)]
+    loud = [(key, prose(key, 60).upper(), "aa", None) for key in range(30)]
+    good = [*quiet, *loud, quiet[0], (None, prose("no id", 60), "aa", "quiet")]
+    docs = documents(spark, [*good, (*loud[0][:3], "quiet"), (1, None, None, None), (2, "", "aa", "quiet")])
+    kept = quality.drop_low_quality(docs, min_group=10)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows([row[:4] for row in kept.collect()], good)
