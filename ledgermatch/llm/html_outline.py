@@ -14,7 +14,7 @@ from html import unescape
 from xxhash import xxh64_intdigest
 
 SCHEMA = """
-    blocks array<struct<text: string, token: bigint, slot: bigint, is_styled: boolean>>,
+    blocks array<struct<text: string, token: bigint, role: bigint, slot: bigint, is_styled: boolean>>,
     tokens array<struct<token: bigint, parent: bigint, slot: bigint, is_text: boolean, count: int, chars: int>>,
     regions array<struct<slot: bigint, chars: int, prior: int, first: int, end: int, title: int>>"""
 
@@ -176,7 +176,7 @@ def outline(html: str) -> dict[str, list[tuple]]:
             element.first, element.end = min(element.first, len(blocks)), len(blocks) + 1
             element.slot.own_chars += chars
             titles.append(len(blocks) if element.tag == "h1" else titles[-1])
-            blocks.append((text, token, element.slot.role, element.label != element.tag))
+            blocks.append((text, token, element.role, element.slot.role, element.label != element.tag))
             _count(texts, (token, element.role, element.slot.role, True), chars)
     for element in elements[:0:-1]:
         parent = element.parent

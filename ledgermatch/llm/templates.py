@@ -4,7 +4,8 @@ A token's *occurrence vector* is its count on every page of a host. Tokens that
 vectors, which content almost never has, so they form an *equivalence class* (Arasu and Garcia-Molina, "Extracting
 Structured Data from Web Pages", 2003). A frequent class is valid if it includes markup, and on most pages has the same
 order and opens inside the same other class. The valid classes, nested, are the template. What they leave open are the
-slots, and the slot that takes the most text across the host is the article.
+slots, and the slot that takes the most text across the host is the article. An element that *rotates* through a stock
+of texts, as an advert box does, belongs to the template whichever of them it shows.
 
 A vector is only ever held as an order-free hash, so a host of any size is aggregated in parallel. A template has at
 most ``1 / min_share`` times the tokens of its host's average page.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ledgermatch.functions.columns import is_true
 from ledgermatch.llm.batches import text_function
 from ledgermatch.llm.corpus import read_table
 from ledgermatch.llm.html_outline import SCHEMA, outline
@@ -27,6 +29,7 @@ MIN_PAGES = 3
 MIN_SHARE = 0.1
 # A plain paragraph of the article counts as template text only on this much evidence, since articles share lines too.
 MIN_PAGES_FOR_PROSE = 8
+MIN_STOCK_SHOWINGS = 6
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
@@ -38,10 +41,24 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return materialize(parsed.select("page_id", "url", *marks, "outline.*"), compression="zstd")
 
 
+def _mark_rotating(tokens: DataFrame) -> DataFrame:
+    """Add whether a token is an element that ``rotates``: most of the time it shows a text that recurs by itself.
+
+    The texts of a reprinted article recur too, but together, and so they share a class.
+    """
+    classes = tokens.where("is_text AND support > 1").groupBy("host", "class_id").agg(
+        F.count("*").alias("n_texts"), F.min("parent").alias("token"), F.sum("showings").alias("showings")
+    )
+    stock = classes.where("n_texts = 1").groupBy("host", "token").agg(F.sum("showings").alias("from_stock"))
+    rotates = is_true(F.expr(f"from_stock >= {MIN_STOCK_SHOWINGS} AND 2 * from_stock > showings"))
+    return tokens.join(stock, ["host", "token"], "left").withColumn("rotates", rotates).drop("from_stock", "showings")
+
+
 def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """The tokens of each host's valid classes, with ``class_id``, ``parent_class`` and ``support`` in pages.
+    """The tokens of each host's valid classes, with ``class_id``, ``parent_class``, ``support`` and ``rotates``.
 
-    A class is frequent if it is on ``min_pages`` pages and ``min_share`` of its host. Pages without a host have none.
+    A class is frequent if its support is ``min_pages`` pages and ``min_share`` of its host. Pages without a host have
+    no classes.
     """
     hosted = outlines.where("host != ''")
     occurrences = hosted.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
@@ -50,17 +67,19 @@ def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES, min_share:
         F.count("*").alias("support"),
         F.min("slot").alias("slot"),
         F.sum("chars").alias("chars"),
+        F.sum("count").alias("showings"),
     )
-    repeated = lookup(tokens.where(F.col("support") >= min_pages), hosted.groupBy("host").count(), "host")
+    marked = _mark_rotating(materialize(tokens.where(F.col("support") >= min(min_pages, 2))))
+    repeated = lookup(marked.where(F.col("support") >= min_pages), hosted.groupBy("host").count(), "host")
     frequent = materialize(repeated.where(F.col("support") >= min_share * F.col("count")).drop("count"))
-    classes = broadcast_if_small(frequent.select("host", "token", "class_id"), frequent.count())
+    classes = broadcast_if_small(frequent.select("host", "token", "class_id", "rotates"), frequent.count())
 
     members = occurrences.join(classes, ["host", "token"])
-    members = members.join(classes.toDF("host", "parent", "outer"), ["host", "parent"])
+    members = members.join(classes.drop("rotates").toDF("host", "parent", "outer"), ["host", "parent"])
     on_page = members.groupBy("class_id", "page").agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"]).alias("order"),
         F.nullif(F.min_by("outer", "pos"), F.col("class_id")).alias("parent_class"),
-        (~F.every("is_text") & (F.count("*") > 1)).alias("has_markup"),
+        ((~F.every("is_text") & (F.count("*") > 1)) | F.some("rotates")).alias("has_markup"),
     )
     orders = on_page.where("has_markup").groupBy("class_id", "parent_class", "order").count()
     usual = orders.groupBy("class_id", "parent_class").agg(F.max("count").alias("in_order"))
@@ -68,10 +87,10 @@ def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES, min_share:
 
 
 def _per_host(templates: DataFrame) -> DataFrame:
-    """Each host's ``fixed`` texts with their support, and its ``slots`` with their mean length of other text."""
+    """Each host's ``fixed`` texts and rotating elements with their support, and its ``slots`` with their mean load."""
     is_text = F.col("is_text")
     slots = templates.repartition("host").groupBy("host", "slot").agg(
-        F.collect_list(F.when(is_text, F.struct("token", "support"))).alias("fixed"),
+        F.collect_list(F.when(is_text | F.col("rotates"), F.struct("token", "support"))).alias("fixed"),
         (F.sum(F.expr("IF(is_text, -chars, chars)")) / F.max(F.when(~is_text, F.col("support")))).alias("load"),
     )
     hosts = slots.groupBy("host").agg(
@@ -96,9 +115,10 @@ def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
         return ((number >= F.col("main.first")) & (number < F.col("main.end"))) | (number == F.col("main.title"))
 
     def describe(block: Column) -> Column:
-        support = F.coalesce(F.try_element_at("fixed", block["token"]), F.lit(0)).alias("support")
-        is_prose = ((block["slot"] == F.col("main.slot")) & ~block["is_styled"]).alias("is_prose")
-        return F.struct(block["text"].alias("text"), support, is_prose)
+        is_prose = (block["slot"] == F.col("main.slot")) & ~block["is_styled"]
+        as_element = F.when(~is_prose, F.try_element_at("fixed", block["role"]))
+        support = F.coalesce(F.try_element_at("fixed", block["token"]), as_element, F.lit(0))
+        return F.struct(block["text"].alias("text"), support.alias("support"), is_prose.alias("is_prose"))
 
     chosen = pages.withColumn("main", F.array_max(F.transform("regions", rate))["region"])
     inside = chosen.withColumn("blocks", F.transform(F.filter("blocks", in_main), describe))

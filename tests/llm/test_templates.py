@@ -40,6 +40,21 @@ def test_templates_separate_articles_from_unmarked_furniture(cluster_like):
     assert set(nesting.values()) <= {None, *nesting}
 
 
+def test_unmarked_adverts_that_rotate_inside_the_article_go_and_reprinted_leads_stay(spark):
+    boxes = {"always": "<div class=k2>{}</div>", "boxed": "<div class=k2><p>{}</div>", "often": "<p class=k2>{}"}
+    rows, expected = [], {}
+    for host, box in boxes.items():
+        for number in range(16):
+            story = min(number, 5) if host == "always" else number
+            lines = [prose(f"{host}{story}{line}", 12) for line in range(4)]
+            advert = prose(number % 3 if number < 15 else "shown once", 6, "bb")
+            shown = "" if host == "often" and number % 4 == 0 else box.format(advert)
+            page = "<div class=k0><h1>{}</h1><p class=k1>{}<p>{}{shown}<p>{}</div>".format(*lines, shown=shown)
+            expected[len(rows)] = "\n".join(lines)
+            rows.append((len(rows), f"https://{host}.test/{number}", page))
+    assert by_key(templates.extract_main_text(table(spark, PAGES, rows)), "page_id", "text") == expected
+
+
 def test_single_pages_broken_markup_and_odd_rows(spark):
     long = prose(1, 200_000)
     cases = {
