@@ -22,7 +22,7 @@ from ledgermatch.operators.joins import broadcast_if_small, lookup
 from ledgermatch.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A set of bare 8-byte hashes is worth broadcasting up to this size, since the alternative shuffles every shingle.
