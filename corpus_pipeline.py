@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch.llm import decontamination, language, packing, pii, simhash
 from ledgermatch.llm.corpus import read_table
 from ledgermatch.llm.tokens import read_tokenizer
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources import scratch
+from ledgermatch.sources.folders import Location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +48,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again by the next.
+
+    With ``output``, the results stay in that folder as ``<stage>.parquet``; ``pii.parquet`` has the texts that were
+    packed. A result gets its name only when it is complete, and a stage that has one is not run again. So a stopped
+    run resumes where it was, and another corpus needs another folder.
+    """
+    folder = Location(spark, str(output)).make_folder() if output else scratch.new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = folder / f"{name}.parquet"
+        if not result.exists():
+            draft = folder.new_subfolder(f"draft-{name}")
+            with scratch.scope(spark):
+                stage(spark, docs, sf_dir).write.mode("append").parquet(draft.path)
+            draft.move_to(result)
+        docs = spark.read.parquet(result.path)
     return docs
