@@ -63,9 +63,8 @@ def test_header_predicates_are_taken_over_with_the_null_rules_of_sql(tmp_path, c
 def test_odd_pages_are_restored_and_repeats_stored_once(spark, tmp_path):
     at_limit, below = "é" * 50, "x" * 99
     rows = [(9, "http://a.test/9", at_limit), (4, "http://a.test/4", at_limit), (4, "http://a.test/4", at_limit)]
-    rows += [(None, None, at_limit), (5, "", below), (
-        6, "http://é.test/", below
-    ), (7, "u", None), (-8, "u", prose(1, 500_000))]
+    rows += [(None, None, at_limit), (5, "", below), (6, "http://é.test/", below)]
+    rows += [(7, "u", None), (-8, "u", prose(1, 500_000))]
     archives.write_archives(table(spark, PAGES, rows), tmp_path / "web archives", NOON)
     restored = archives.restore_pages(spark, tmp_path / "web archives").collect()
     assert_same_rows(restored, [(key, url, page or "") for key, url, page in rows])

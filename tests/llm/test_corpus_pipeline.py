@@ -1,3 +1,4 @@
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -37,6 +38,26 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(pieces, [(row[0], len(tokenizer.encode(row[1]).ids) + 1) for row in redacted])
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, output, calls = write_corpus(spark, tmp_path, [(1, "dropped"), (2, "kept")]), tmp_path / "output", []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failure = ("first", keeping("doc_id > 1")), "assert_true(doc_id < 0, 'stopped') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failure))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, output)
+    assert [path.name for path in output.glob("*.parquet")] == ["first.parquet"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("true"))])
+    assert corpus_pipeline.run(spark, folder, output).select("doc_id", "text").collect() == [(2, "kept")]
+    assert calls == ["doc_id > 1", failure, "true"]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert packed.columns[:2] == ["doc_id", "piece"] and packed.collect() == []
