@@ -15,7 +15,7 @@ from ledgermatch.functions.verdicts import ledger_result, ledger_result_sql
 from ledgermatch.operators.joins import union_all
 from ledgermatch.operators.timeline import join_time_range, sum_within
 from ledgermatch.schemas import CALLBACKS, COUNT, ID, LEGS, MONEY, TEXT, TIME, TOTAL, Table
-from ledgermatch.sources.books import Books, Run, append, replace, working_copy
+from ledgermatch.sources.books import Books, Run, append, remove, replace, working_copy
 from ledgermatch.streaming.replay import replay, table_feed
 from ledgermatch.streaming.sink import into_books
 
@@ -25,21 +25,26 @@ MATCHES = Table(
     key=("log_id",),
 )
 
-# Undecided callbacks, which have a log_id, and the legs that they or callbacks still to come may need.
+# Undecided callbacks, which have a log_id, and the legs that they or callbacks still to come may need. The legs of
+# one second share a key, since they expire together.
 IN_FLIGHT = Table(
-    "live_matches_in_flight", {"log_id": ID, "gtw_txn_id": TEXT, "entry_type": TEXT, "amount": MONEY, "at": TIME}
+    "live_matches_in_flight",
+    {"log_id": ID, "gtw_txn_id": TEXT, "entry_type": TEXT, "amount": MONEY, "at": TIME},
+    key=("log_id", "at"),
 )
 
 
 def match_live(callbacks: DataFrame, legs: DataFrame, books: Books, reach: int = HOUR) -> DataStreamWriter:
     """Judge each callback on the legs within ``reach`` seconds of it, once the ledger has moved past that range.
 
-    Each stream must arrive in order of its own time. One may run any distance ahead of the other.
+    Each stream must arrive in order of its own time. One may run any distance ahead of the other: a batch writes
+    anew only the files in which rows have expired.
     """
     is_callback, second = F.col("log_id").isNotNull(), clock_seconds("at")
 
     def step(run: Run, arrived: DataFrame) -> None:
-        known = arrived.unionByName(books.read(IN_FLIGHT))
+        waiting = books.read(IN_FLIGHT)
+        known = arrived.unionByName(waiting)
         clocks = [or_zero(F.max(F.when(side, second))) for side in (is_callback, ~is_callback)]
         callback_clock, ledger_clock = known.agg(*clocks).first()
         is_due = second < ledger_clock - reach
@@ -47,8 +52,9 @@ def match_live(callbacks: DataFrame, legs: DataFrame, books: Books, reach: int =
         still_needed = F.when(is_callback, ~is_due).otherwise(second >= earliest_open_callback - reach)
         run.write(
             append(MATCHES, _decide(known.where(is_callback & is_due), known.where(~is_callback), reach)),
-            replace(IN_FLIGHT, known.where(still_needed)),
+            remove(IN_FLIGHT, waiting.where(~still_needed).select(*IN_FLIGHT.key).distinct()),
         )
+        run.write(append(IN_FLIGHT, arrived.where(still_needed)))
 
     both = union_all([callbacks.withColumnRenamed("log_timestamp", "at"), legs.withColumnRenamed("created_at", "at")])
     return into_books(IN_FLIGHT.conform(both).dropna(subset=["gtw_txn_id", "at"]), books, MATCHES.name, step)

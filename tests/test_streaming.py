@@ -203,3 +203,14 @@ def test_live_matching_waits_for_the_slower_stream(make_books, inbox, ahead):
     assert {row.gtw_txn_id for row in books.read(matching.IN_FLIGHT).collect()} == {"U"}
     matching.close_matching(books)
     assert by_key(books.read(matching.MATCHES), "log_id", "result") == {1: "MATCH", 2: "MISMATCH"}
+
+
+def test_live_matching_does_not_write_waiting_rows_again(make_books, inbox):
+    books, callbacks, files = make_books(), inbox(CALLBACKS), set()
+    job = matching.match_live(callbacks.stream, inbox(LEGS).stream, books)
+    for number in (1, 2):
+        callbacks.send(callback(number, "T", arrived=9 * number * HOUR))
+        catch_up(job)
+        before, files = files, set(books.read(matching.IN_FLIGHT).inputFiles())
+        assert before < files
+    assert ids(books.read(matching.IN_FLIGHT)) == [1, 2]
