@@ -7,8 +7,8 @@ order and opens inside the same other class. The valid classes, nested, are the
 slots, and the slot that takes the most text across the host is the article. An element that *rotates* through a stock
 of texts, as an advert box does, belongs to the template whichever of them it shows.
 
-A vector is only ever held as an order-free hash, so a host of any size is aggregated in parallel. A template has at
-most ``1 / min_share`` times the tokens of its host's average page.
+A vector is only ever held as an order-free hash, so a host of any size is aggregated in parallel. A host may have any
+number of layouts: a page meets only the template tokens that it has itself, so no row outgrows a page.
 """
 
 import pyarrow as pa
@@ -19,26 +19,30 @@ from pyspark.sql.types import StructType
 
 from ledgermatch.functions.columns import is_true
 from ledgermatch.llm.batches import text_function
-from ledgermatch.llm.corpus import read_table
+from ledgermatch.llm.corpus import join_summary, read_table
 from ledgermatch.llm.html_outline import SCHEMA, outline
 from ledgermatch.llm.urls import host_of
-from ledgermatch.operators.joins import broadcast_if_small, lookup
+from ledgermatch.operators.joins import broadcast_if_small, having_key_in, lookup
 from ledgermatch.sources.scratch import materialize
 
 MIN_PAGES = 3
-MIN_SHARE = 0.1
 # A plain paragraph of the article counts as template text only on this much evidence, since articles share lines too.
 MIN_PAGES_FOR_PROSE = 8
 MIN_STOCK_SHOWINGS = 6
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse every page once into a stored table of ``page_id``, ``url``, ``host``, ``page`` number and outline."""
+    """Parse every page once into a stored table of ``page_id``, ``url``, ``host``, ``page`` number and outline.
+
+    Pages of one host that have the same set of roles share a ``skeleton``.
+    """
     kind = to_arrow_type(StructType.fromDDL(SCHEMA))
     parse = text_function(pages.sparkSession, lambda htmls: pa.array(map(outline, htmls.to_pylist()), kind), SCHEMA)
     parsed = pages.select("page_id", "url", parse("html").alias("outline"))
     marks = host_of("url").alias("host"), F.monotonically_increasing_id().alias("page")
-    return materialize(parsed.select("page_id", "url", *marks, "outline.*"), compression="zstd")
+    skeleton = F.xxhash64("host", F.expr("sort_array(filter(tokens, t -> NOT t.is_text).token)"))
+    outlines = parsed.select("page_id", "url", *marks, "outline.*").withColumn("skeleton", skeleton)
+    return materialize(outlines, compression="zstd")
 
 
 def _mark_rotating(tokens: DataFrame) -> DataFrame:
@@ -54,60 +58,88 @@ def _mark_rotating(tokens: DataFrame) -> DataFrame:
     return tokens.join(stock, ["host", "token"], "left").withColumn("rotates", rotates).drop("from_stock", "showings")
 
 
-def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The tokens of each host's valid classes, with ``class_id``, ``parent_class``, ``support`` and ``rotates``.
 
-    A class is frequent if its support is ``min_pages`` pages and ``min_share`` of its host. Pages without a host have
-    no classes.
+    A class is frequent if it is on ``min_pages`` pages, however large its host, unless these all read the same. Pages
+    without a host have no classes.
     """
-    hosted = outlines.where("host != ''")
-    occurrences = hosted.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
+    wording = F.xxhash64(F.expr("filter(tokens, t -> t.is_text AND t.chars > 0).token")).alias("wording")
+    hosted = outlines.where("host != ''").select("host", "page", "tokens", wording)
+    occurrences = hosted.select("*", F.posexplode("tokens")).select("host", "page", "wording", "pos", "col.*")
     tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("class_id"),
         F.count("*").alias("support"),
         F.min("slot").alias("slot"),
         F.sum("chars").alias("chars"),
         F.sum("count").alias("showings"),
+        (F.min("wording") < F.max("wording")).alias("pages_differ"),
     )
     marked = _mark_rotating(materialize(tokens.where(F.col("support") >= min(min_pages, 2))))
-    repeated = lookup(marked.where(F.col("support") >= min_pages), hosted.groupBy("host").count(), "host")
-    frequent = materialize(repeated.where(F.col("support") >= min_share * F.col("count")).drop("count"))
-    classes = broadcast_if_small(frequent.select("host", "token", "class_id", "rotates"), frequent.count())
+    frequent = materialize(marked.where((F.col("support") >= min_pages) & F.col("pages_differ")).drop("pages_differ"))
+    classes = broadcast_if_small(frequent.select("host", "token", "class_id"), frequent.count())
 
     members = occurrences.join(classes, ["host", "token"])
-    members = members.join(classes.drop("rotates").toDF("host", "parent", "outer"), ["host", "parent"])
+    members = members.join(classes.toDF("host", "parent", "outer"), ["host", "parent"])
     on_page = members.groupBy("class_id", "page").agg(
         F.xxhash64(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"]).alias("order"),
         F.nullif(F.min_by("outer", "pos"), F.col("class_id")).alias("parent_class"),
-        ((~F.every("is_text") & (F.count("*") > 1)) | F.some("rotates")).alias("has_markup"),
+        (~F.every("is_text")).alias("has_markup"),  # Layouts may share no more than one element.
     )
     orders = on_page.where("has_markup").groupBy("class_id", "parent_class", "order").count()
     usual = orders.groupBy("class_id", "parent_class").agg(F.max("count").alias("in_order"))
     return frequent.join(usual, "class_id").where("2 * in_order > support").drop("in_order", "parent")
 
 
-def _per_host(templates: DataFrame) -> DataFrame:
-    """Each host's ``fixed`` texts and rotating elements with their support, and its ``slots`` with their mean load."""
-    is_text = F.col("is_text")
-    slots = templates.repartition("host").groupBy("host", "slot").agg(
-        F.collect_list(F.when(is_text | F.col("rotates"), F.struct("token", "support"))).alias("fixed"),
-        (F.sum(F.expr("IF(is_text, -chars, chars)")) / F.max(F.when(~is_text, F.col("support")))).alias("load"),
+def _per_skeleton(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each skeleton's ``fixed`` texts and rotating elements with their support, and its ``slots`` with their mean load.
+
+    Every valid class includes a role, so pages with one skeleton have the same template tokens, and any of them can
+    stand for all.
+    """
+    templates, is_text = materialize(templates), F.col("is_text")
+    loads = templates.groupBy("host", F.col("slot").alias("token")).agg(
+        (F.sum(F.expr("IF(is_text, -chars, chars)")) / F.max(F.when(~is_text, F.col("support")))).alias("load")
     )
-    hosts = slots.groupBy("host").agg(
-        F.map_from_entries(F.flatten(F.collect_list("fixed"))).alias("fixed"),
-        F.map_from_entries(F.collect_list(F.struct("slot", "load"))).alias("slots"),
+    # If nothing varies, the pages are mere copies.
+    varying = having_key_in(lookup(templates, loads, ["host", "token"]), loads.where("load > 0"), "host")
+    examples = outlines.select("host", "skeleton", "tokens.token").dropDuplicates(["skeleton"])
+    found = join_summary(examples.withColumn("token", F.explode("token")), varying, ["host", "token"], "inner")
+    fixed = F.when(is_text | F.col("rotates"), F.struct("token", "support"))
+    slot = F.when(~is_text, F.struct("token", F.struct("load", "support")))
+    return found.groupBy("skeleton").agg(
+        F.map_from_entries(F.collect_list(fixed)).alias("fixed"),
+        F.map_from_entries(F.collect_list(slot)).alias("slots"),
     )
-    return hosts.where(F.array_max(F.map_values("slots")) > 0)  # If nothing varies, the pages are mere copies.
+
+
+def _slot_of(part: Column) -> Column:
+    """What the template knows of the slot of a region or block; null if nothing."""
+    return F.try_element_at("slots", part["slot"])
+
+
+def _reprint_support() -> Column:
+    """The support below which a titled region that never varies is a reprinted article in markup of its own.
+
+    It must be rarer than the template around it and than every slot of the page that varies, and none of these may
+    look like an article itself.
+    """
+    varying = F.filter("regions", lambda region: F.coalesce(_slot_of(region)["load"], region["chars"]) > 0)
+    supports = F.transform(varying, lambda each: F.when(each["prior"] == 1, _slot_of(each)["support"]).otherwise(0))
+    return F.least(F.array_min(supports), F.array_max(F.map_values("slots")["support"]))
 
 
 def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     """Each ``page_id`` and ``url`` with the ``text`` of its main slot, less the template's own text."""
-    hosts = materialize(_per_host(templates))
-    n_entries = hosts.agg(F.sum(F.size("fixed") + F.size("slots"))).first()[0] or 0
-    pages = outlines.join(broadcast_if_small(hosts, n_entries), "host", "left")
+    skeletons = materialize(_per_skeleton(outlines, templates))
+    n_entries = skeletons.agg(F.sum(F.size("fixed") + F.size("slots"))).first()[0] or 0
+    pages = outlines.join(broadcast_if_small(skeletons, n_entries), "skeleton", "left")
+    pages = pages.withColumn("reprint_support", _reprint_support())
 
     def rate(region: Column) -> Column:
-        load = F.coalesce(F.try_element_at("slots", region["slot"]), region["chars"])
+        slot = _slot_of(region)
+        is_reprint = is_true((region["prior"] > 1) & (slot["support"] < F.col("reprint_support")))
+        load = F.coalesce(F.when(~is_reprint, slot["load"]), region["chars"])
         score = region["prior"] * (load + 1) - 1
         return F.when(score > 0, F.struct(score.alias("score"), -region["first"], region.alias("region")))
 
@@ -132,14 +164,14 @@ def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Each ``page_id`` and ``url`` with its article as ``text``, one block per line, and that text's ``n_chars``.
 
     A page whose host has no template is judged by its own markup and lengths of text. A null or empty page, or one
     without an article, gives an empty text. Of two equally good slots the first wins.
     """
     outlines = outline_pages(pages)
-    return fill_slots(outlines, deduce_templates(outlines, min_pages, min_share)).withColumn(
+    return fill_slots(outlines, deduce_templates(outlines, min_pages)).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
 

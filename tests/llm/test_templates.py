@@ -98,3 +98,22 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         expected.append((key, url, text, len(text)))
     assert_same_rows(templates.page_texts(spark, sample_dir).collect(), expected)
+
+
+def test_a_small_layout_keeps_its_template_beside_a_large_one(cluster_like):
+    sizes = {"divs": 12, "table": 120}
+    pages = [made_up_page(layout, number)[1:] for layout, size in sizes.items() for number in range(size)]
+    rows = [(key, f"https://mixed.test/{key}", page) for key, (page, _) in enumerate(pages)]
+    found = by_key(templates.extract_main_text(table(cluster_like, PAGES, rows)), "page_id", "text")
+    assert [key for key, (_, text) in enumerate(pages) if found[key] != text] == []
+
+
+def test_copies_with_markup_of_their_own_are_not_taken_for_a_template(spark):
+    pages = [made_up_page("divs", number)[1:] for number in range(60)]
+    copied, story = prose("copied", 40), prose("story", 40)
+    pages += [(f"<div class=m1><p>{copied}</p></div>", copied)] * 4
+    reprint = f"<div class=m2><h1>Title</h1><p>{story}</p></div><div class=k9>Printed {{}}</div>"
+    pages += [(reprint.format(prose(number, 5, "bb")), f"Title\n{story}") for number in range(4)]
+    rows = [(key, f"https://mixed.test/{key}", page) for key, (page, _) in enumerate(pages)]
+    found = by_key(templates.extract_main_text(table(spark, PAGES, rows)), "page_id", "text")
+    assert [key for key, (_, text) in enumerate(pages) if found[key] != text] == []
