@@ -13,10 +13,13 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
-SCHEMA = """
-    blocks array<struct<text: string, token: bigint, role: bigint, slot: bigint, is_styled: boolean>>,
-    tokens array<struct<token: bigint, parent: bigint, slot: bigint, is_text: boolean, count: int, chars: int>>,
-    regions array<struct<slot: bigint, chars: int, prior: int, first: int, end: int, title: int>>"""
+_FRAME = "struct<slot: bigint, depth: int, first: int, end: int>"
+SCHEMA = f"""
+    blocks array<struct<text: string, token: bigint, role: bigint, slot: bigint, is_styled: boolean, item_depth: int>>,
+    tokens array<struct<
+        token: bigint, parent: bigint, slot: bigint, is_text: boolean, count: int, chars: int, item_depth: int>>,
+    regions array<struct<
+        slot: bigint, chars: int, prior: int, first: int, end: int, title: int, frame: {_FRAME}, inner: {_FRAME}>>"""
 
 _MARKUP = re.compile(
     r"""([^<]+)
@@ -36,6 +39,7 @@ _PARAGRAPHS = set(
     "figcaption address summary fieldset legend".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TERMS, _CELLS = {"dt", "dd"}, {"td", "th", "tr"}
 _ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "tr": {"tr"}, "td": _CELLS, "th": _CELLS}
 _FURNITURE_TAGS = set("nav header footer aside form menu dialog button select svg template".split())
@@ -55,6 +59,11 @@ class _Element:
     is_furniture: bool = False
     article: "_Element | None" = None
     slot: "_Element | None" = None
+    titled: "_Element | None" = None
+    headed: "_Element | None" = None
+    main: "_Element | None" = None
+    depth: int = 0
+    item_depth: int = 0
     children: dict[str, int] = field(default_factory=dict)
     has_title: bool = False
     chars: int = 0
@@ -165,42 +174,87 @@ def outline(html: str) -> dict[str, list[tuple]]:
     """A page as a row of ``SCHEMA``. Text in elements that declare themselves furniture is left out.
 
     A region is the range of blocks, with the last title before it, that the page yields if its slot is the main one.
-    Its ``prior`` is highest for a titled ``<article>``.
+    Its ``prior`` is highest for a titled ``<article>``. The article's other parts lie in its ``frame``, the element
+    that holds both the slot and the title, or in the ``inner`` one if that title is only the name of the site.
     """
     elements, found = _parse(html)
     _settle(elements, found)
-    blocks, texts, titles = [], {}, [-1]
+    blocks, texts, titles, owners = [], {}, [-1], []
     for text, element, link_chars in found:
         if not element.is_furniture:
             token, chars = _hash(text, element.role), len(text) - link_chars
             element.first, element.end = min(element.first, len(blocks)), len(blocks) + 1
             element.slot.own_chars += chars
             titles.append(len(blocks) if element.tag == "h1" else titles[-1])
+            owners.append(element)
             blocks.append((text, token, element.role, element.slot.role, element.label != element.tag))
             _count(texts, (token, element.role, element.slot.role, True), chars)
     for element in elements[:0:-1]:
         parent = element.parent
         parent.first, parent.end = min(parent.first, element.first), max(parent.end, element.end)
+    tags = [owner.tag for owner in owners]
+    _place(elements, titles, tags)
+    blocks = [(*block, owner.item_depth) for block, owner in zip(blocks, owners)]
     roles, regions = {}, []
     for element in elements:
-        _count(roles, (element.role, (element.parent or element).role, element.role, False), element.own_chars)
+        token = element.role, (element.parent or element).role, element.role, False
+        _count(roles, token, element.own_chars, element.item_depth)
         if element.slot is element and (element.own_chars or (element.article and element.end)):
-            regions.append(_region(element, titles))
+            regions.append(_region(element, titles, tags))
     tokens = [(*token, *totals) for token, totals in (roles | texts).items()]
     return {"blocks": blocks, "tokens": tokens, "regions": regions}
 
 
-def _count(totals: dict[tuple, tuple[int, int]], token: tuple, chars: int) -> None:
-    count, earlier_chars = totals.get(token, (0, 0))
-    totals[token] = count + 1, earlier_chars + chars
+def _count(totals: dict[tuple, tuple[int, int, int]], token: tuple, chars: int, item_depth: int = 0) -> None:
+    count, earlier_chars, earlier_depth = totals.get(token, (0, 0, 0))
+    totals[token] = count + 1, earlier_chars + chars, max(earlier_depth, item_depth)
 
 
-def _region(slot: _Element, titles: list[int]) -> tuple:
+def _place(elements: list[_Element], titles: list[int], tags: list[str]) -> None:
+    """Give each element the nearest around it that holds a title, that opens with a heading, and that is ``<main>``.
+
+    ``item_depth`` is the depth of the nearest one that is an item in a list of like containers, as a comment is.
+    """
+    page = elements[0]
+    for element in elements:
+        parent, has_text = element.parent or page, element.end > 0
+        element.depth = parent.depth + 1
+        element.main = element if element.tag == "main" else parent.main
+        element.titled = element if has_text and titles[element.end] >= element.first else parent.titled
+        element.headed = element if has_text and tags[element.first] in _HEADINGS else parent.headed
+        is_item = element.slot is element and element.tag != "section" and _is_one_of_a_series(element)
+        element.item_depth = element.depth if is_item or element.tag == "article" else parent.item_depth
+
+
+def _region(slot: _Element, titles: list[int], tags: list[str]) -> tuple:
     whole = slot.article or (slot.parent if _is_one_of_a_series(slot) else slot)
     is_marked = whole.tag in ("article", "main")
     is_headed = any(label.partition(".")[0] == "h1" for label in whole.children)
     prior = 1000 if whole.article and whole.has_title else 5 if is_marked or is_headed else 1
-    return slot.role, slot.own_chars, prior, whole.first, whole.end, -1 if whole.has_title else titles[whole.first]
+    title = -1 if whole.has_title else titles[whole.first]
+    # What precedes the title at the top level of a page is its masthead.
+    frames = [
+        (each.slot.role, each.depth, max(each.first, title) if each.tag in ("html", "body") else each.first, each.end)
+        for each in _frames(whole, title, tags)
+    ]
+    return slot.role, slot.own_chars, prior, whole.first, whole.end, title, *frames
+
+
+def _frames(whole: _Element, title: int, tags: list[str]) -> tuple[_Element, _Element]:
+    """The elements that hold all of the article of which ``whole`` is a part, with its title and without."""
+    if whole.article and whole in (whole.titled, whole.headed):
+        return whole, whole
+    if whole.titled is whole:
+        # A title and a lead that are less than half of their parent only introduce the article.
+        is_minor = whole.parent is not None and 2 * whole.chars < whole.parent.chars
+        is_head = is_minor and tags[whole.first : whole.end].count("p") <= 1
+        frame = whole.main or (whole.parent if is_head else whole)
+        return frame, frame
+    inner = whole.article or whole.main or whole.headed or whole
+    if inner.titled is inner and inner is not whole.main:
+        inner = whole
+    frame = whole.titled if title >= 0 else inner
+    return min(frame, inner, key=lambda element: element.depth), inner
 
 
 def _is_one_of_a_series(element: _Element) -> bool:

@@ -4,8 +4,9 @@ A token's *occurrence vector* is its count on every page of a host. Tokens that
 vectors, which content almost never has, so they form an *equivalence class* (Arasu and Garcia-Molina, "Extracting
 Structured Data from Web Pages", 2003). A frequent class is valid if it includes markup, and on most pages has the same
 order and opens inside the same other class. The valid classes, nested, are the template. What they leave open are the
-slots, and the slot that takes the most text across the host is the article. An element that *rotates* through a stock
-of texts, as an advert box does, belongs to the template whichever of them it shows.
+slots. The slot that takes the most text across the host is the main one, and the article is all the slots under the
+element that holds it and the title. An element that *rotates* through a stock of texts, as an advert box does, belongs
+to the template whichever of them it shows.
 
 A vector is only ever held as an order-free hash, so a host of any size is aggregated in parallel. A host may have any
 number of layouts: a page meets only the template tokens that it has itself, so no row outgrows a page.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ledgermatch.functions.columns import is_true
+from ledgermatch.functions.columns import is_true, or_zero
 from ledgermatch.llm.batches import text_function
 from ledgermatch.llm.corpus import join_summary, read_table
 from ledgermatch.llm.html_outline import SCHEMA, outline
@@ -73,6 +74,7 @@ def deduce_templates(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFra
         F.min("slot").alias("slot"),
         F.sum("chars").alias("chars"),
         F.sum("count").alias("showings"),
+        F.max("item_depth").alias("item_depth"),
         (F.min("wording") < F.max("wording")).alias("pages_differ"),
     )
     marked = _mark_rotating(materialize(tokens.where(F.col("support") >= min(min_pages, 2))))
@@ -106,7 +108,8 @@ def _per_skeleton(outlines: DataFrame, templates: DataFrame) -> DataFrame:
     examples = outlines.select("host", "skeleton", "tokens.token").dropDuplicates(["skeleton"])
     found = join_summary(examples.withColumn("token", F.explode("token")), varying, ["host", "token"], "inner")
     fixed = F.when(is_text | F.col("rotates"), F.struct("token", "support"))
-    slot = F.when(~is_text, F.struct("token", F.struct("load", "support")))
+    is_printed = F.expr("2 * load * support < chars AS is_printed")  # The template prints most of the slot's text.
+    slot = F.when(~is_text, F.struct("token", F.struct("load", "support", "item_depth", is_printed)))
     return found.groupBy("skeleton").agg(
         F.map_from_entries(F.collect_list(fixed)).alias("fixed"),
         F.map_from_entries(F.collect_list(slot)).alias("slots"),
@@ -129,8 +132,35 @@ def _reprint_support() -> Column:
     return F.least(F.array_min(supports), F.array_max(F.map_values("slots")["support"]))
 
 
+def _frame() -> Column:
+    """The element that holds the whole article. A fixed title above a slot that varies is the name of the site."""
+    is_fixed = F.try_element_at("fixed", F.get("blocks", F.col("main.title"))["token"]).isNotNull()
+    names_site = is_fixed & ~is_true(F.col("main_slot.load") <= 0)
+    return F.when(names_site, F.col("main.inner")).otherwise(F.col("main.frame"))
+
+
+def _in_article(block: Column, number: Column) -> Column:
+    """Whether a block is in the main region, is its title, or is in another slot of the frame that is no extra.
+
+    Extras are boxes that the template mostly prints, and comments: like items after the main slot that some of its
+    pages lack. What lies between the title and the main slot is never an extra.
+    """
+    main, main_slot, frame, slot = F.col("main"), F.col("main_slot"), F.col("frame"), _slot_of(block)
+
+    def within(span: Column) -> Column:
+        return (number >= span["first"]) & (number < span["end"])
+
+    is_lead = (number > main["title"]) & (number < main["first"]) & (main["title"] >= frame["first"])
+    is_reprinted = is_true((main_slot["load"] <= 0) & (slot["support"] <= main_slot["support"]))
+    is_box = slot["is_printed"] & ~is_reprinted & (block["slot"] != frame["slot"])
+    is_item = F.greatest(slot["item_depth"], block["item_depth"]) > frame["depth"]
+    is_comment = is_item & (number >= main["end"]) & (or_zero(slot["support"]) < main_slot["support"])
+    is_extra = ~is_lead & is_true(is_box | is_comment)
+    return within(main) | (number == main["title"]) | (within(frame) & ~is_extra)
+
+
 def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each ``page_id`` and ``url`` with the ``text`` of its main slot, less the template's own text."""
+    """Each ``page_id`` and ``url`` with the ``text`` of its article's slots in page order, less the template's own."""
     skeletons = materialize(_per_skeleton(outlines, templates))
     n_entries = skeletons.agg(F.sum(F.size("fixed") + F.size("slots"))).first()[0] or 0
     pages = outlines.join(broadcast_if_small(skeletons, n_entries), "skeleton", "left")
@@ -143,9 +173,6 @@ def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
         score = region["prior"] * (load + 1) - 1
         return F.when(score > 0, F.struct(score.alias("score"), -region["first"], region.alias("region")))
 
-    def in_main(_: Column, number: Column) -> Column:
-        return ((number >= F.col("main.first")) & (number < F.col("main.end"))) | (number == F.col("main.title"))
-
     def describe(block: Column) -> Column:
         is_prose = (block["slot"] == F.col("main.slot")) & ~block["is_styled"]
         as_element = F.when(~is_prose, F.try_element_at("fixed", block["role"]))
@@ -153,7 +180,8 @@ def fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
         return F.struct(block["text"].alias("text"), support.alias("support"), is_prose.alias("is_prose"))
 
     chosen = pages.withColumn("main", F.array_max(F.transform("regions", rate))["region"])
-    inside = chosen.withColumn("blocks", F.transform(F.filter("blocks", in_main), describe))
+    framed = chosen.withColumn("main_slot", _slot_of(F.col("main"))).withColumn("frame", _frame())
+    inside = framed.withColumn("blocks", F.transform(F.filter("blocks", _in_article), describe))
     # Where the template seems to print most of the article, the host has published that article many times.
     signed_length = "IF(b.support > 0, 1, -1) * length(b.text)"
     fixed_surplus = f"aggregate(blocks, 0L, (sum, b) -> sum + IF(b.is_prose, {signed_length}, 0))"

@@ -117,3 +117,28 @@ def test_copies_with_markup_of_their_own_are_not_taken_for_a_template(spark):
     rows = [(key, f"https://mixed.test/{key}", page) for key, (page, _) in enumerate(pages)]
     found = by_key(templates.extract_main_text(table(spark, PAGES, rows)), "page_id", "text")
     assert [key for key, (_, text) in enumerate(pages) if found[key] != text] == []
+
+
+def test_an_article_in_several_containers_comes_whole_without_what_surrounds_it(spark):
+    lead, body, end = (f"<div class={name}><p>{{{name}}}</p></div>" for name in ("lead", "body", "end"))
+    around = "<div class=k5>Sign up.</div><div class=k6><p>{about}<p>{teaser}</div><div class=k7>{comments}</div>"
+    layouts = {
+        "main": f"<main><h1>{{title}}</h1>{lead}{body}{end}{around}</main><div>{{teaser}}</div>",
+        "nested": f"<div class=k1><h1>{{title}}</h1>{lead}<div class=k2>{body}{end}</div>{around}</div>",
+        "bare": f"<div>{{teaser}}</div><h1>{{title}}</h1>{lead}{body}{end}{around}",
+        "head": f"<div class=k1><div class=k2><h1>{{title}}</h1><p>{{lead}}</div>{body}{end}{around}</div>",
+        "above": f"<div class=k1><h1>{{title}}</h1>{lead}<article>{body}{end}</article>{around}</div>",
+        "named": f"<h1>Site</h1><div><p>{{teaser}}</div><div class=k1><h2>{{title}}</h2>{lead}{body}{end}</div>",
+        "single": f"<main><h1>{{title}}</h1>{lead}{body}{end}<div class=comments><p>{{teaser}}</div></main>",
+    }
+    rows, expected = [], {}
+    for host, layout in layouts.items():
+        for number in range(1 if host == "single" else 12):
+            sizes = {"title": 4, "lead": 30, "body": 90, "end": 25}
+            parts = {name: prose(f"{host}{number}{name}", size) for name, size in sizes.items()}
+            comments = "".join(f"<div class=k8><p>{prose(f'{number}{n}', 20, 'cc')}</div>" for n in range(number % 4))
+            page = layout.format(**parts, about=prose(host, 400), teaser=prose(number, 5, "bb"), comments=comments)
+            rows.append((len(rows), f"https://{host}.test/{number}", page))
+            expected[rows[-1][1]] = "\n".join(parts.values())
+    found = by_key(templates.extract_main_text(table(spark, PAGES, rows)), "url", "text")
+    assert [url for url, text in expected.items() if found[url] != text] == []
