@@ -102,10 +102,11 @@ def _in_repeated_window(words: pa.Array, owner: np.ndarray) -> np.ndarray:
 def measure_documents(docs: DataFrame, *carried: Column) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, the counts, and ``base_failed``: too few words or too many repeated ones.
 
-    The expressions in ``carried`` are kept beside them.
+    A ``text_hash`` and the expressions in ``carried`` are kept beside them.
     """
     count = text_function(docs.sparkSession, count_texts, ", ".join(f"{name} bigint" for name in _COUNTS))
-    counted = docs.select("doc_id", "lang", "source", *carried, count("text").alias("counts"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    counted = docs.select("doc_id", "lang", "source", text_hash, *carried, count("text").alias("counts"))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", F.expr(failed))
 
@@ -113,9 +114,9 @@ def measure_documents(docs: DataFrame, *carried: Column) -> DataFrame:
 def sketch_metrics(measured: DataFrame) -> DataFrame:
     """The sketches, as counts by ``lang``, ``source``, ``metric`` and ``bucket``. A union of such tables merges them.
 
-    Documents with equal counts enter once, so that a mass of copies does not become the norm.
+    Every different text of a group enters once, so that a mass of copies does not become the norm.
     """
-    peers = measured.where("NOT base_failed").select("lang", "source", *_COUNTS).distinct()
+    peers = measured.where("NOT base_failed").select("lang", "source", "text_hash", *_COUNTS).distinct()
     values = [F.expr(metric.formula).alias(name) for name, metric in METRICS.items()]
     long = peers.unpivot(["lang", "source"], [*values, F.expr("double(n_words) AS length")], "metric", "value")
     bucket = F.ceil(F.log(F.col("value") + _ZERO) / math.log(_GROWTH)).alias("bucket")

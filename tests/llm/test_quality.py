@@ -89,3 +89,9 @@ def test_filtering_keeps_whole_rows_and_judges_one_text_by_each_of_its_sources(s
     kept = quality.drop_low_quality(docs, min_group=10)
     assert kept.dtypes == docs.dtypes
     assert_same_rows([row[:4] for row in kept.collect()], good)
+
+
+def test_different_texts_with_equal_counts_all_enter_the_sketch_and_copies_once(spark):
+    rows = [(key, f"a b c d e f g h i {100 + min(key, 29)}", "aa", "s") for key in range(50)]
+    sketches = quality.sketch_metrics(quality.measure_documents(documents(spark, rows)))
+    assert by_key(sketches, "metric", "count") == dict.fromkeys([*quality.METRICS, "length"], 30)
