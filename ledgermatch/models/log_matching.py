@@ -5,8 +5,9 @@ gateway, amount and status agree with the true header and how long callbacks tak
 by chance, that gives each piece of evidence a weight, and the weights add up to the log odds of a pair.
 
 No list of candidates is formed or capped. Agreement never lowers the odds and a longer delay never raises them, so the
-best header is the nearest in time, before or after, among those that agree on some set of the fields. Its rivals,
-all the headers that agree on the same fields, are counted by their delay, and their odds lower its probability.
+best header is the nearest in time, before or after, among those that agree on some set of the fields, which may be
+empty. Its rivals, all the headers that agree on the same fields, are counted by their delay, and their odds lower its
+probability.
 """
 
 import math
@@ -27,7 +28,7 @@ from ledgermatch.sources.books import Books
 from ledgermatch.sources.scratch import materialize
 
 FIELDS = ("gateway_id", "amount", "status")
-_FIELD_SETS = [fields for size in (1, 2, 3) for fields in combinations(FIELDS, size)]
+_FIELD_SETS = [fields for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size)]
 _HEADER = ("gtw_txn_id", "created_at", *FIELDS)
 
 
@@ -182,7 +183,7 @@ def _blocks() -> Column:
 def _open_seconds(open_headers: DataFrame) -> DataFrame:
     """Per ``block`` and ``second``, the number of open headers and the lowest of them.
 
-    These rows are walked in slices of block and time, so a block as broad as one status is spread over all tasks.
+    These rows are walked in slices of block and time, so even the block of all open headers is spread over all tasks.
     """
     header, second = F.struct(*open_headers.columns).alias("header"), clock_seconds("created_at").alias("second")
     placed = open_headers.dropna(subset="created_at").select(_blocks(), second, header)

@@ -171,3 +171,12 @@ def test_made_up_fraud_comes_first_in_the_queue(spark, make_books):
     assert {row.gtw_txn_id for row in queue[:3]} == {"takeover", "mule in", "mule out"}
     first_tenth = {row.gtw_txn_id: row.main_reason for row in queue[:150]}
     assert (first_tenth["burst 7"], first_tenth["overpaid"]) == ("BURST", "RECORDS_DISAGREE")
+
+
+def test_linkage_suggests_the_nearest_transfer_when_no_field_agrees(make_books):
+    headers = [header(f"T{n}", amount=n + 1, created=1000 * n) for n in range(200)]
+    callbacks = [callback(n, f"T{n}" if n % 50 else None, n + 1, 1000 * n + n % 3) for n in range(200)]
+    books = make_books(gateway_txn=headers, gateway_logs=callbacks)
+    blanked = {field: F.when(F.col("gtw_txn_id").isNotNull(), F.col(field)) for field in log_matching.FIELDS}
+    linked = log_matching.match_lost_callbacks(books.callbacks.withColumns(blanked), books.headers)
+    assert by_key(linked, "log_id", "suggested_txn_id", "accepted") == {n: (f"T{n}", True) for n in range(0, 200, 50)}
