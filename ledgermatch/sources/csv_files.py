@@ -1,11 +1,12 @@
 """CSV files that keep every character, and the two layouts in which logs are exchanged."""
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from pathlib import PurePath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -130,22 +131,44 @@ def read_upload(spark: SparkSession, path: str | None, layout: Layout) -> Upload
     headings = read_csv(spark, path).columns
     if missing := [heading for heading in layout.headings.values() if heading not in headings]:
         raise SchemaError(f"{path} lacks the headings {missing}")
-    lines = spark.read.text(str(path)).groupBy("_metadata.file_path")
+    files = _scan_lines(spark, [str(path)])
+    identity = f"{PurePath(str(path)).name}:{sum(int(file.checksum) for file in files) % 2**64:016x}"
+    return Upload(_by_heading(_parse_files(spark, files, headings), layout, RAW_LINE), identity)
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a folder and its subfolders, and give the ``path`` of each new file without reading it."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", True)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(schema).load(str(folder)).select("path")
+
+
+def read_delivered(delivered: DataFrame, layout: Layout) -> DataFrame:
+    """The cells of a batch of ``stream_files`` with exactly the layout's headings, split as by ``read_upload``."""
+    spark = delivered.sparkSession
+    files = _scan_lines(spark, [_literal(file.path) for file in delivered.collect()])
+    return _by_heading(_parse_files(spark, files, layout.headings.values()), layout, RAW_LINE)
+
+
+def _scan_lines(spark: SparkSession, paths: list[str]) -> list[Row]:
+    """The ``file_path`` and ``checksum`` of each file that has lines, and whether a reader ``can_split`` it."""
+    lines = spark.read.text(paths).groupBy("_metadata.file_path")
     is_record, checksum = F.col("value").rlike(_WHOLE_RECORD), F.xxhash64("value").cast("decimal(28,0)")
-    files = lines.agg(F.every(is_record).alias("can_split"), F.sum(checksum).alias("checksum")).collect()
+    return lines.agg(F.every(is_record).alias("can_split"), F.sum(checksum).alias("checksum")).collect()
+
+
+def _parse_files(spark: SparkSession, files: list[Row], headings: Collection[str]) -> DataFrame:
     parts = [
         _configured(spark.read, headings, multiline=not can_split).csv(paths)
         for can_split in (True, False)
-        if (paths := [unquote(file.file_path) for file in files if file.can_split == can_split])
+        if (paths := [_literal(unquote(file.file_path)) for file in files if file.can_split == can_split])
     ]
-    identity = f"{PurePath(str(path)).name}:{sum(int(file.checksum) for file in files) % 2**64:016x}"
-    return Upload(_by_heading(union_all(parts), layout, RAW_LINE), identity)
+    return union_all(parts or [_configured(spark.read, headings, multiline=False).csv([])])
 
 
-def stream_cells(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """Watch a folder and its subfolders for exchange files with exactly the layout's headings."""
-    reader = _configured(spark.readStream, layout.headings.values(), multiline=True).option("recursiveFileLookup", True)
-    return _by_heading(reader.csv(str(folder)), layout, RAW_LINE)
+def _literal(path: str) -> str:
+    """A file's path with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _configured(reader, headings: Iterable[str], multiline: bool):

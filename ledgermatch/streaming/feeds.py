@@ -11,7 +11,8 @@ from ledgermatch.operators.joins import having_key_in
 from ledgermatch.schemas import CALLBACKS, COUNT, GATEWAY_UPLOAD, MONEY, STATUSES, TEXT, TIME, Table
 from ledgermatch.sources import cells
 from ledgermatch.sources.books import Books, Run, append, upsert, working_copy
-from ledgermatch.sources.csv_files import GATEWAY_FILE
+from ledgermatch.sources.csv_files import GATEWAY_FILE, read_delivered
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.streaming.replay import csv_feed, replay, table_feed
 from ledgermatch.streaming.sink import event_time, into_books, salt
 
@@ -62,8 +63,8 @@ def merge_reports(state: DataFrame, reports: DataFrame) -> DataFrame:
     ).select("gtw_txn_id", "latest.*", "n_rows")
 
 
-def ingest_uploads(upload: DataFrame, books: Books) -> DataStreamWriter:
-    """Keep each transaction's latest reported state from a stream of gateway file cells; quarantine invalid rows."""
+def ingest_uploads(files: DataFrame, books: Books) -> DataStreamWriter:
+    """Keep each transaction's latest reported state from a stream of gateway file paths; quarantine invalid rows."""
     faults = {
         **cells.id_faults(),
         "BAD_STATUS": cells.is_outside("status", STATUSES),
@@ -71,13 +72,14 @@ def ingest_uploads(upload: DataFrame, books: Books) -> DataStreamWriter:
         "BAD_TIME": cells.value("ts").isNull(),
     }
 
-    def step(run: Run, screened: DataFrame) -> None:
+    def step(run: Run, delivered: DataFrame) -> None:
+        screened = materialize(cells.screen(read_delivered(delivered, GATEWAY_FILE), faults))
         run.write(
             upsert(REPORTED_STATE, merge_reports(books.read(REPORTED_STATE), cells.normalize_gateway(screened))),
             append(cells.GATEWAY_QUARANTINE, cells.refused_rows(screened, run)),
         )
 
-    return into_books(cells.screen(upload, faults), books, REPORTED_STATE.name, step)
+    return into_books(files, books, REPORTED_STATE.name, step)
 
 
 def stream_dedupe_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgermatch.functions.columns import is_true
 from ledgermatch.schemas import TIME, Table
 from ledgermatch.sources import scratch
 from ledgermatch.sources.books import Books
-from ledgermatch.sources.csv_files import WRITE_OPTIONS, Layout, stream_cells, with_headings
+from ledgermatch.sources.csv_files import WRITE_OPTIONS, Layout, stream_files, with_headings
 from ledgermatch.streaming.sink import read_feed
 
 N_DELIVERIES = 3
@@ -58,9 +58,7 @@ def csv_feed(cells: DataFrame, layout: Layout, n_deliveries: int = N_DELIVERIES)
     """Text cells as a feed of CSV files, in no particular order."""
     headed = with_headings(cells, layout)
     delivery = _scattered(headed.columns, n_deliveries)
-    return Feed(
-        headed, delivery, lambda inbox: stream_cells(cells.sparkSession, inbox, layout), format="csv", **WRITE_OPTIONS
-    )
+    return Feed(headed, delivery, lambda inbox: stream_files(cells.sparkSession, inbox), format="csv", **WRITE_OPTIONS)
 
 
 def _scattered(columns: Sequence[str], n_deliveries: int) -> Column:

@@ -5,11 +5,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermatch.functions.clock import HOUR
 from ledgermatch.plans.judging import judged_sql, unprocessed
 from ledgermatch.schemas import CALLBACKS, HEADERS, LEGS
-from ledgermatch.sources.books import append
+from ledgermatch.sources.books import Books, append
+from ledgermatch.sources.cells import GATEWAY_QUARANTINE
+from ledgermatch.sources.csv_files import GATEWAY_FILE, stream_files
 from ledgermatch.streaming import alerts, feeds, matching, monitors, payments
 from ledgermatch.streaming.replay import catch_up
 from ledgermatch.streaming.sink import keep_current, read_feed
@@ -214,3 +217,31 @@ def test_live_matching_does_not_write_waiting_rows_again(make_books, inbox):
         before, files = files, set(books.read(matching.IN_FLIGHT).inputFiles())
         assert before < files
     assert ids(books.read(matching.IN_FLIGHT)) == [1, 2]
+
+
+def test_a_delivered_file_is_split_over_tasks_unless_its_cells_have_line_breaks(
+    spark, make_books, tmp_path, monkeypatch
+):
+    session, screen = spark.newSession(), feeds.cells.screen
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    books = Books(session, make_books().folder.path)
+    # Ingestion ignores the gateway, so that cell can tell which task parsed a refused row.
+    task = F.spark_partition_id().cast("string")
+    monkeypatch.setattr(feeds.cells, "screen", lambda rows, faults: screen(rows.withColumn("gateway_id", task), faults))
+    job = feeds.ingest_uploads(stream_files(session, tmp_path), books)
+
+    def deliver(name, *lines):
+        (tmp_path / name).write_text("\n".join([",".join(GATEWAY_FILE.headings.values()), *lines]) if lines else "")
+        catch_up(job)
+
+    # These reports and their faults are made up for the test.
+    time = "2024-01-01 00:00:00"
+    deliver("large [1] 100%.csv", *(f"T{n},1,5.00,{'SUCCESS' if n % 2 else 'ODD'},{time}" for n in range(2000)))
+    assert books.read(GATEWAY_QUARANTINE).select("gateway_id").distinct().count() == 5
+    deliver("empty.csv")
+    deliver("breaks.csv", f'"two\nlines",1,5.00,FAILED,{time}', "short,1")
+    expected = {f"T{n}": "SUCCESS" for n in range(1, 2000, 2)} | {"two\nlines": "FAILED"}
+    assert by_key(books.read(feeds.REPORTED_STATE).where("n_rows = 1"), "gtw_txn_id", "status") == expected
+    assert by_key(books.read(GATEWAY_QUARANTINE).groupBy("raw_line").count(), "raw_line", "count") == {
+        None: 1000, "short,1": 1
+    }
