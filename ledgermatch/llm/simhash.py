@@ -76,8 +76,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
         raise ValueError("max_distance must be from 0 to 4")
     variants = fingerprints.select("fingerprint", F.explode(_longs(signature_masks(max_distance))).alias("mask"))
     signed = variants.select("fingerprint", F.expr("xxhash64(mask, fingerprint & mask)").alias("signature"))
-    shared = materialize(lookup(signed, signed.groupBy("signature").count().where("count > 1"), "signature", "inner"))
-    sparse = shared.where(F.col("count") <= crowd).select("signature", "fingerprint")
+    # Spark takes exploded rows to be as small as the file they came from, and would gather them all on the driver.
+    counts = signed.groupBy("signature").count().where("count > 1").hint("merge")
+    shared = materialize(lookup(signed, counts, "signature", "inner"))
+    sparse = shared.where(F.col("count") <= crowd).select("signature", "fingerprint").hint("merge")
     candidates = sparse.toDF("signature", "a").join(sparse.toDF("signature", "b"), "signature")
     verified = candidates.where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
     crowded = shared.where(F.col("count") > crowd).select("fingerprint").distinct()

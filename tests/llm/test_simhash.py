@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from ledgermatch.llm import simhash
+from ledgermatch.sources.scratch import materialize
 from tests.llm.support import documents, prose, run_sql, table
 from tests.support import assert_same_rows
 
@@ -34,6 +35,14 @@ def distance(a, b):
     return ((a ^ b) % (1 << 64)).bit_count()
 
 
+@pytest.fixture
+def small_driver(spark):
+    """A session that plans broadcasts as usual, but has room only for small ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    return session
+
+
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_equal_the_plain_definition(size):
     texts = ["", " \t\n", "One", "one  TWO", "a b c", "É é\x0bİ\u00a0x y\r\nz", "x x x x y", prose(1, 3000), "last"]
@@ -65,6 +74,11 @@ def test_links_connect_what_all_pairs_would_however_crowded(cluster_like, max_di
     assert components(values, links) == components(values, close)
 
 
+def test_signatures_are_not_gathered_on_the_driver(small_driver):
+    twins = small_driver.range(10_000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    assert simhash.link_fingerprints(materialize(twins)).distinct().count() == 5_000
+
+
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
     prints = {key: plain_fingerprint(text) for key, text in run_sql(sample_dir, "SELECT doc_id, text FROM documents")}
     roots = components(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
