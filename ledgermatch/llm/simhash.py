@@ -112,7 +112,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     roots = connected_components(link_fingerprints(distinct, max_distance), "a", "b").toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = lookup(rooted, rooted.groupBy("root").agg(F.min("first")["document"].alias("leader")), "root")
-    return rows.join(leaders.select("fingerprint", "leader"), "fingerprint")
+    # Copies compress so well that millions of rows would pass for a table small enough to broadcast.
+    return lookup(rows, leaders.select("fingerprint", "leader").hint("merge"), "fingerprint", "inner")
 
 
 def near_duplicate_groups(

@@ -79,6 +79,12 @@ def test_signatures_are_not_gathered_on_the_driver(small_driver):
     assert simhash.link_fingerprints(materialize(twins)).distinct().count() == 5_000
 
 
+def test_many_copies_are_not_gathered_on_the_driver(small_driver):
+    docs = small_driver.range(150_000).selectExpr("id AS doc_id", "concat('text number ', id % 3) AS text")
+    sizes = simhash.near_duplicate_groups(docs).groupBy("component_id").agg({"doc_id": "count"})
+    assert_same_rows(sizes.collect(), [(0, 50_000), (1, 50_000), (2, 50_000)])
+
+
 def test_the_sample_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
     prints = {key: plain_fingerprint(text) for key, text in run_sql(sample_dir, "SELECT doc_id, text FROM documents")}
     roots = components(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
