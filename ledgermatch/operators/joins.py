@@ -10,6 +10,9 @@ from ledgermatch.sources.scratch import materialize
 # The most rows of a few numbers each that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# With more keys than this, a ``KeyScreen`` lets over two fifths of all other rows through.
+MAX_SCREENED_KEYS = 32 * MAX_BROADCAST_ROWS
+
 
 def broadcast_if_small(rows: DataFrame, at_most: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast narrow rows if a count has shown that there are few. Otherwise leave the join to Spark."""
@@ -68,14 +71,17 @@ class KeyScreen:
         return F.shiftrightunsigned(digest, 12) % self._n_words, first.bitwiseOR(second)
 
 
-def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
+def narrowed_to(batch: DataFrame, key: str, *tables: DataFrame, max_rows: int = MAX_SCREENED_KEYS) -> list[DataFrame]:
     """The tables without most rows that cannot join the batch, so that a small batch never shuffles a long history.
 
-    The batch is counted first. Up to ``max_rows``, the hashes of its keys are broadcast to filter the tables as they
-    are scanned. Beyond that, the tables are returned whole.
+    The batch is counted first. The hashes of its keys, or a ``KeyScreen`` if they are too many, are broadcast to
+    filter the tables as they are scanned. Beyond ``max_rows``, the tables are returned whole.
     """
-    if batch.count() > max_rows:
+    n_rows = batch.count()
+    if n_rows > max_rows:
         return list(tables)
+    if n_rows > MAX_BROADCAST_ROWS:
+        return list(map(KeyScreen(batch, [key]).candidates, tables))
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
     return [table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi") for table in tables]
 

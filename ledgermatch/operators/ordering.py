@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.columns import ColumnOrName, as_column, or_zero
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.scratch import compact_codec, materialize
 
 SLICE = "_slice"
 _GROUP = "_group"
@@ -86,7 +86,8 @@ def one_task_per_slice(rows: DataFrame, n_slices: int, name: str = SLICE) -> Dat
 def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
     """Number all rows by ``order`` without gaps, starting at ``after + 1``. Takes one shuffle."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    placed = in_order.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    placed = materialize(placed, compression=compact_codec(rows.sparkSession))
     slices = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min(name)).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     for number, size, first_id in slices:

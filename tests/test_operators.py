@@ -63,6 +63,13 @@ def test_history_is_narrowed_only_for_a_batch_that_is_small_enough_to_broadcast(
     assert [narrowed_to(batch, "id", history, max_rows=limit)[0].count() for limit in (3, 2)] == [3, 100]
 
 
+def test_history_is_screened_for_a_batch_with_too_many_keys_to_broadcast(spark):
+    batch, history = spark.range(1_100_000), spark.range(3_000_000)
+    [narrowed] = narrowed_to(batch, "id", history)
+    n_wanted, n_others = narrowed.selectExpr("count_if(id < 1100000)", "count_if(id >= 1100000)").first()
+    assert n_wanted == 1_100_000 and n_others < 19_000
+
+
 def test_percentiles_are_exact(skewed):
     rows, expected = skewed.collect(), []
     for key, n_rows in Counter(row.key for row in rows).items():
