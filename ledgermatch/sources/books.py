@@ -179,14 +179,16 @@ class Run:
         Only stored rows that may have one of the keys are joined. The others are copied without a shuffle.
         """
         stored, folder, screen = self.books._scan(table, paths), self.books.folder, KeyScreen(rows, table.key)
+        # Ids compress so well that millions of them would pass for a table small enough to broadcast.
+        keys = rows.select(*table.key).hint("merge")
         located = screen.candidates(stored.select(*table.key, "_metadata.file_path"))
-        holders = same_keys(located, rows, table.key).select("file_path")
+        holders = same_keys(located, keys, table.key).select("file_path")
         touched = {folder.relative(unquote(uri)) for (uri,) in holders.distinct().collect()}
         if not touched:
             return paths
         untouched = {folder.relative(unquote(uri)) for uri in stored.inputFiles()} - touched
         old = self.books._scan(table, list(touched))
-        kept = screen.ruled_out(old).union(without(screen.candidates(old), rows, table.key))
+        kept = screen.ruled_out(old).union(without(screen.candidates(old), keys, table.key))
         return [*sorted(untouched), self._save(table, kept)]
 
     def _save(self, table: Table, rows: DataFrame) -> str:

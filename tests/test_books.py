@@ -44,6 +44,15 @@ def test_only_the_files_that_hold_a_changed_row_are_written_anew(spark, notes, t
     assert stored(books) == {1: "a", 2: "a", 3: "b", 4: "a"}
 
 
+def test_the_keys_of_a_large_upsert_are_not_gathered_on_the_driver(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxBroadcastTableSize", "64m")
+    books = Books(session, tmp_path)
+    books.commit("old", append(NOTES, session.range(1_600_000).selectExpr("id", "'old' AS text")))
+    books.commit("new", upsert(NOTES, session.range(1_500_000).selectExpr("id", "'new' AS text")))
+    assert by_key(books.read(NOTES).groupBy("text").count(), "text", "count") == {"old": 100_000, "new": 1_500_000}
+
+
 def test_opening_books_changes_no_setting(spark, tmp_path):
     session = spark.newSession()
     before = session.conf.getAll
