@@ -1,5 +1,7 @@
 """Key and foreign-key checks. File tables enforce neither, so these queries find what a database would refuse."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from ledgermatch.schemas import (
 )
 from ledgermatch.sources.books import Books
 
+ROWS_PER_TASK = 500_000
+
 # The columns that must be unique besides each table's primary key.
 _ALTERNATE_KEYS = {
     BANKS: ("bank_code",),
@@ -46,10 +50,32 @@ FOREIGN_KEYS = (
 )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values, as text, that several rows hold in the column."""
-    counted = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows"))
-    return counted.where("n_rows > 1").select(F.col(column).cast("string").alias("key_value"), "n_rows")
+def repeated_values(rows: DataFrame, column: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The non-null values, as text, that several rows hold in the column.
+
+    Spark sizes tasks by compressed bytes, which for a lone key column means many millions of values in one hash
+    table. So the rows are counted first, and a long table is dealt out to tasks of about ``rows_per_task``.
+    """
+    values = rows.select(F.col(column).alias("value"), F.lit(1).alias("n_rows")).dropna()
+    n_rows = rows.count()
+    if n_rows > rows_per_task:
+        values = _possible_repeats(values, ceil(n_rows / rows_per_task), rows_per_task)
+    counted = values.groupBy("value").agg(F.sum("n_rows").alias("n_rows"))
+    return counted.where("n_rows > 1").select(F.col("value").cast("string").alias("key_value"), "n_rows")
+
+
+def _possible_repeats(values: DataFrame, n_tasks: int, rows_per_task: int) -> DataFrame:
+    """Partial counts that add up to the true count for every value that occurs more than once.
+
+    A value that a sample shows to fill a quarter of a task is counted in parts, one for each input partition. The
+    sample decides only where a row is counted.
+    """
+    sample = values.sample(min(1.0, 100 / rows_per_task), seed=0)
+    hot = sample.groupBy("value").count().where("count >= 25")
+    part = F.when(F.col("count").isNotNull(), F.spark_partition_id()).alias("part")
+    parted = values.join(F.broadcast(hot), "value", "left").select("value", part)
+    counted = parted.repartition(n_tasks, "value", "part").groupBy("value", "part").agg(F.count("*").alias("n_rows"))
+    return counted.where("n_rows > 1 OR part IS NOT NULL")
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

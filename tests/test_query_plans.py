@@ -1,15 +1,19 @@
 """Properties of the physical plans that matter on a cluster."""
 
+import re
+
 import pytest
 
 from ledgermatch.operators.joins import lookup
 from ledgermatch.plans.jobs import next_job
 from ledgermatch.plans.judging import judge_books, open_batch
 from ledgermatch.plans.reconcile import reconcile
+from ledgermatch.quality.integrity import repeated_values
 from ledgermatch.reports import accounts, dashboard
 from ledgermatch.session import allow_skew_splitting
 from ledgermatch.sources.books import Books, working_copy
 from ledgermatch.sources.scratch import materialize
+from tests.support import by_key
 
 
 @pytest.fixture
@@ -55,3 +59,11 @@ def test_limits_are_applied_before_the_shuffle(spark, sample_dir, final_plan):
     assert "row_number(), 5, Partial" in final_plan(accounts.search_accounts(spark, sample_dir))
     assert "row_number(), 10, Partial" in final_plan(accounts.top_exposed_accounts(spark, sample_dir))
     assert "TakeOrderedAndProject" in final_plan(dashboard.browse_results(spark, sample_dir))
+
+
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(900_000, 2), (2_400_000, 5)])
+def test_a_longer_key_column_is_counted_in_more_tasks(spark, final_plan, n_rows, n_tasks):
+    key = f"CASE WHEN id % 3 = 0 THEN -1 WHEN id IN (1, {n_rows - 1}) THEN 1 WHEN id > 9 THEN id END AS key"
+    repeated = repeated_values(spark.range(n_rows).selectExpr(key), "key")
+    assert by_key(repeated, "key_value", "n_rows") == {"-1": n_rows // 3, "1": 2}
+    assert re.search(rf"hashpartitioning\(value#\w+, part#\w+, {n_tasks}\), REPARTITION_BY_NUM", final_plan(repeated))
