@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgermatch.operators.joins import KeyScreen
+from ledgermatch.plans.holds import release_held_rollbacks
 from ledgermatch.plans.reconcile import reconcile_restart
-from tests.support import account, assert_same_rows, by_key, callback, header, legs_of, write_tables
+from ledgermatch.sources.scratch import materialize
+from tests.support import START, account, assert_same_rows, by_key, callback, header, legs_of, movement, write_tables
 
 N_TRANSFERS = 400
 
@@ -50,3 +52,10 @@ def test_a_rollback_shuffles_neither_all_headers_nor_all_legs(cluster_like, tmp_
     data_dir = long_history(tmp_path, gateway_logs=[callback(1, "T7", amount=99)])
     assert by_key(reconcile_restart(cluster_like, data_dir), "account_id", "new_balance") == {1: 1100, 2: 900}
     assert 0 < max(shuffles()) < N_TRANSFERS / 10
+
+
+def test_a_release_shuffles_neither_all_headers_nor_all_legs(cluster_like, tmp_path, shuffles):
+    tables = dict(gateway_logs=[callback(1, "T7", amount=99)], cash_movements=[movement(1, 2, 150, created=0)])
+    released = materialize(release_held_rollbacks(cluster_like, long_history(tmp_path, receiver_balance=0, **tables)))
+    assert_same_rows(released.collect(), [("T7", START.date(), 50)])
+    assert 0 < max(shuffles()) < N_TRANSFERS / 10
